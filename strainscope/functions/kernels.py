@@ -51,20 +51,21 @@ def _lowest_costs(
     again in a fixed order, so equal vectors tie exactly and the earlier right row wins.
     """
     k = min(k, len(right))
-    right_norms = np.einsum("ij,ij->i", right, right)
-    error = 8 * (left.shape[1] + 2) * np.finfo(float).eps
-    weights = np.ascontiguousarray(right.T * (-2.0 if cost == "distance" else -1.0))
+    # Distances don't depend on the origin; moving it into the data keeps the error bound tight.
+    origin = right.mean(axis=0) if cost == "distance" else 0.0
+    left_norms, right_norms = (np.square(side - origin).sum(axis=1) for side in (left, right))
+    slack = 8 * (left.shape[1] + 2) * np.finfo(float).eps * (left_norms + right_norms.max())
+    weights = np.ascontiguousarray((right - origin).T * (-2.0 if cost == "distance" else -1.0))
     step = max(1, COST_ENTRIES // len(right))
     for start in range(0, len(left), step):
         chunk = left[start : start + step]
-        rough = chunk @ weights
+        rough = (chunk - origin) @ weights
         if cost == "distance":
             rough += right_norms
         here = (barred[0] >= start) & (barred[0] < start + step)
         rough[barred[0][here] - start, barred[1][here]] = np.inf
         kth = rough.min(axis=1) if k == 1 else np.partition(rough, k - 1, axis=1)[:, k - 1]
-        slack = error * (np.einsum("ij,ij->i", chunk, chunk) + right_norms.max())
-        limit = np.minimum(kth + slack, np.finfo(float).max)
+        limit = np.minimum(kth + slack[start : start + step], np.finfo(float).max)
         rows, columns = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(right))
         exact = np.zeros(len(rows))
         for ours, theirs in zip(chunk.T, right.T):

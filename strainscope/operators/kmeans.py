@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainscope.config import SEED
@@ -16,8 +16,9 @@ from strainscope.sources.tables import CENTERS
 
 MAX_ITER = 200
 
-# A fit ends when no centre moves further than this.
-TOLERANCE = 1e-6
+# Sampling steps of the k-means|| start. MLlib's default of two spends most of its draws on the
+# outliers of a nearly collapsed model and then returns far fewer centres than were asked for.
+START_STEPS = 4
 
 # Distances to centres that make a task worth starting, and the most vectors that one task caches.
 MIN_TASK_DISTANCES = 1_000_000
@@ -34,22 +35,36 @@ def to_directions(vectors: DataFrame) -> DataFrame:
     return measured.withColumn("features", V.scaled("features", F.col("_scale"))).drop("_scale")
 
 
+def _mllib_iterates_slowly(k: int, rank: int) -> bool:
+    """In this range MLlib launches a task per centre in every iteration, to compare the centres."""
+    return k < 1000 and k * k * rank >= 1_000_000
+
+
+def cluster_centers(spark: SparkSession, model: KMeansModel) -> DataFrame:
+    """(cluster_id, center) for a fitted MLlib model."""
+    return CENTERS.of(spark, enumerate(center.tolist() for center in model.clusterCenters()))
+
+
 def fit_kmeans(
     vectors: DataFrame, id_column: str, k: int, max_iter: int = MAX_ITER, seed: int = SEED
 ) -> DataFrame:
     """(cluster_id, center) for at most ``k`` centres; fewer result where few vectors differ."""
     spark = vectors.sparkSession
-    n_vectors, rank = V.shape_of(vectors)
-    k = min(k, n_vectors)
-    if k < 2:
+    n_vectors, n_distinct, rank = vectors.selectExpr(
+        "count(*)", "approx_count_distinct(xxhash64(features), 0.02)", "max(size(features))"
+    ).first()
+    if min(k, n_vectors) < 2:
         everything = vectors.groupBy(F.lit(0).cast("bigint").alias("cluster_id"))
-        return everything.agg(V.mean_vector("features", rank).alias("center"))
+        return everything.agg(V.mean_vector("features", rank or 0).alias("center"))
     partitions = partitions_for(spark, n_vectors, 1 + MIN_TASK_DISTANCES // k, MAX_TASK_VECTORS)
     # A fixed layout makes the seeded start repeatable, however the input's files are cut.
     points = vectors.repartition(partitions, id_column).sortWithinPartitions(id_column)
     points = points.select(array_to_vector("features").alias("features"))
-    model = KMeans(k=k, maxIter=max_iter, tol=TOLERANCE, seed=seed).fit(points)
-    return CENTERS.of(spark, enumerate(center.tolist() for center in model.clusterCenters()))
+    estimator = KMeans(k=k, initSteps=START_STEPS, seed=seed)
+    if _mllib_iterates_slowly(min(k, n_distinct), rank):
+        start = cluster_centers(spark, estimator.setMaxIter(0).fit(points))
+        return refine_centers(vectors, start, id_column, max_iter).select(*CENTERS.columns)
+    return cluster_centers(spark, estimator.setMaxIter(max_iter).fit(points))
 
 
 def assign_clusters(
@@ -81,23 +96,13 @@ def _move_centers(centers: DataFrame, assigned: DataFrame, id_column: str, rank:
     """Move centres to their vectors' means. ``roster``, a checksum of the ids, shows any change."""
     gathered = assigned.groupBy("cluster_id").agg(
         V.mean_vector("features", rank).alias("mean"),
-        F.count("*").alias("n_vectors"),
-        F.sum("sq_dist").alias("around_old"),
-        F.bit_xor(F.xxhash64(id_column)).alias("new_roster"),
+        F.expr("count(*) AS n_vectors"),
+        F.expr("sum(sq_dist) AS old_sse"),
+        F.expr(f"bit_xor(xxhash64({id_column})) AS roster"),
     )
-    # Around their mean, vectors lie closer than around any other point by exactly this much.
-    sse = F.col("around_old") - F.col("n_vectors") * V.squared_distance("mean", "center", rank)
-    return (
-        centers.select("cluster_id", "center", "roster")
-        .join(gathered, "cluster_id", "left")
-        .select(
-            "cluster_id",
-            F.coalesce("mean", "center").alias("center"),
-            F.coalesce("n_vectors", F.lit(0)).alias("n_vectors"),
-            sse.alias("sse"),
-            F.col("new_roster").alias("roster"),
-            (~F.col("new_roster").eqNullSafe(F.col("roster"))).alias("changed"),
-        )
+    old = centers.selectExpr("cluster_id", "center AS old_center", "roster AS old_roster")
+    return old.join(gathered, "cluster_id", "left").selectExpr(
+        "*", "coalesce(mean, old_center) AS center", "roster IS DISTINCT FROM old_roster AS changed"
     )
 
 
@@ -116,8 +121,11 @@ def refine_centers(
         centers = materialize(_move_centers(centers, assigned, id_column, shape.rank))
         if centers.where("changed").isEmpty():
             break
-    sse = F.when(F.col("sse") >= NEGLIGIBLE_SSE, F.col("sse")).otherwise(0.0)
-    return centers.select("cluster_id", "center", "n_vectors", sse.alias("sse"))
+    # Around their mean, vectors lie closer than around any other point by exactly this much.
+    gain = F.col("n_vectors") * V.squared_distance("center", "old_center", shape.rank)
+    sse = F.col("old_sse") - gain
+    sized = centers.withColumn("sse", F.when(sse >= NEGLIGIBLE_SSE, sse))
+    return sized.select("cluster_id", "center", "n_vectors", "sse").fillna(0)
 
 
 def silhouettes(assigned: DataFrame, id_column: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strainscope.operators import matrix
 from strainscope.operators.scoring import Factors
-from strainscope.plans import analysis
+from strainscope.plans import analysis, stages
 from strainscope.runtime import materialize, run_together
 from strainscope.sources import tuple_text
 from strainscope.sources.report_text import read_cluster_report
@@ -32,6 +32,7 @@ _CELL_SCHEMA = "host_id bigint, family_id bigint, n_detections bigint"
 INDEX_TABLES = (HOST_INDEX, FAMILY_INDEX)
 CELL_TABLES = tuple(Table(name, _CELL_SCHEMA) for name in ("ratings", "train", "test"))
 FACTOR_TABLES = (HOST_FACTORS, FAMILY_FACTORS)
+RUN_FOLDERS = [table.name for table in (*INDEX_TABLES, *CELL_TABLES, *FACTOR_TABLES)]
 
 REJECTED_LINES = Table("rejected_lines", "folder string, line string, reason string")
 INDEX_ENTRIES = Table(
@@ -166,6 +167,28 @@ def _export(store: Store, folders: Mapping[str, DataFrame], single: Sequence[str
     return out
 
 
+def _matrix_lines(
+    cells: DataFrame, host_index: DataFrame, family_index: DataFrame
+) -> dict[str, DataFrame]:
+    train, test = matrix.split_ratings(cells)
+    pairs = matrix.decode_cells(cells, host_index, family_index)
+    return {
+        "host_index": tuple_text.format_index(host_index),
+        "family_index": tuple_text.format_index(family_index),
+        "ratings": tuple_text.format_ratings(cells),
+        "train": tuple_text.format_ratings(train),
+        "test": tuple_text.format_ratings(test),
+        "pair_counts": tuple_text.format_pair_counts(pairs),
+    }
+
+
+def _factor_lines(model: Factors) -> dict[str, DataFrame]:
+    return {
+        "host_factors": tuple_text.format_factors(model.hosts, "host_id"),
+        "family_factors": tuple_text.format_factors(model.families, "family_id"),
+    }
+
+
 def export_matrix(
     store: Store,
     cells: DataFrame,
@@ -177,25 +200,21 @@ def export_matrix(
 
     ``single_files`` gives one file each for all but the split, for tools that need it.
     """
-    train, test = matrix.split_ratings(cells)
-    pairs = matrix.decode_cells(cells, host_index, family_index)
-    whole = {
-        "host_index": tuple_text.format_index(host_index),
-        "family_index": tuple_text.format_index(family_index),
-        "ratings": tuple_text.format_ratings(cells),
-        "pair_counts": tuple_text.format_pair_counts(pairs),
-    }
-    split = {"train": tuple_text.format_ratings(train), "test": tuple_text.format_ratings(test)}
-    return _export(store, {**whole, **split}, list(whole) if single_files else ())
+    single = ("host_index", "family_index", "ratings", "pair_counts") if single_files else ()
+    return _export(store, _matrix_lines(cells, host_index, family_index), single)
 
 
 def export_factors(store: Store, model: Factors) -> Snapshot:
     """Write a text folder of vectors for each side, in full precision."""
-    folders = {
-        HOST_FACTORS.name: tuple_text.format_factors(model.hosts, "host_id"),
-        FAMILY_FACTORS.name: tuple_text.format_factors(model.families, "family_id"),
-    }
-    return _export(store, folders)
+    return _export(store, _factor_lines(model))
+
+
+def export_run(spark: SparkSession, root: str, store: Store) -> Snapshot:
+    """Write the output of stages 1 and 2 under a root as the text folders that ``import_run`` reads."""
+    saved = analysis.stage_store(spark, root, analysis.MATRIX).finished()
+    model = stages.read_model(analysis.stage_store(spark, root, analysis.FACTORS).finished())
+    matrix_lines = _matrix_lines(*map(saved.read, (RATINGS, HOST_INDEX, FAMILY_INDEX)))
+    return _export(store, {**matrix_lines, **_factor_lines(model)})
 
 
 def exported_lines(exported: Snapshot) -> DataFrame:

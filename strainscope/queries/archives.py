@@ -10,7 +10,7 @@ from strainscope.queries.common import saved_model, scratch_store
 from strainscope.sources import replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import Table
-from strainscope.sources.tuple_text import parse_factor_lines
+from strainscope.sources.tuple_text import ANY_STORED_ID, parse_factor_lines
 
 
 def _folders(spark: SparkSession, data_dir: str, wanted: Sequence[Table]) -> dict[str, str]:
@@ -123,5 +123,5 @@ FROM ratings JOIN host_index USING (host_id) JOIN family_index USING (family_id)
 def export_factors_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model's vectors written as text, each line beside the vector that it reads back as."""
     exported = exchange.export_factors(scratch_store(spark), saved_model(Dataset(spark, data_dir)))
-    parsed = parse_factor_lines(exchange.exported_lines(exported))
+    parsed = parse_factor_lines(exchange.exported_lines(exported), ANY_STORED_ID)
     return parsed.select("folder", "id", "line", "features")

@@ -49,6 +49,11 @@ class Snapshot:
     version: int
     manifest: Manifest
 
+    @property
+    def folder(self) -> str:
+        """Where this version's own files lie."""
+        return f"{self.root}/{_version_name(self.version)}"
+
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether a named delivery, or a stream's numbered batch, is already in the tables."""
         return self.manifest.applied.get(source, -1) >= sequence
@@ -81,11 +86,6 @@ class Snapshot:
 class Draft(Snapshot):
     """A commit in progress. It reads its own writes; nobody else sees them yet."""
 
-    @property
-    def folder(self) -> str:
-        """The new folder that this commit writes into."""
-        return f"{self.root}/{_version_name(self.version)}"
-
     def claim(self, name: str, subfolder: str | None = None, append: bool = False) -> str:
         """List a folder of this commit as an output, or as more of it, and return its path."""
         earlier = self.manifest.outputs.get(name, []) if append else []

@@ -9,14 +9,16 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Eighteen digits always fit a 64-bit integer.
+# Foreign text may hold ids of up to eighteen digits, which always fit a 64-bit integer. Text
+# written from a table may hold any id that the table can.
 _ID = "[0-9]{1,18}"
+ANY_STORED_ID = "-?[0-9]{1,19}"
 _NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[Ee][+-]?[0-9]++)?+"
 
 # What stands between a line's outer parentheses. A name runs to the last comma.
 _INDEX_BODY = f".*,{_ID}"
 _RATING_BODY = f"{_ID},{_ID},{_ID}"
-_FACTOR_BODY = rf"{_ID},{_NUMBER}(?:\t{_NUMBER})*+"
+_VECTOR = rf"{_NUMBER}(?:\t{_NUMBER})*+"
 
 
 def _unwrap(lines: DataFrame, body: str) -> DataFrame:
@@ -44,14 +46,14 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return _unwrap(lines, _RATING_BODY).withColumns(columns).drop("_body")
 
 
-def parse_factor_lines(lines: DataFrame) -> DataFrame:
+def parse_factor_lines(lines: DataFrame, id_pattern: str = _ID) -> DataFrame:
     """``(id,number<TAB>number...)``, every number finite."""
     columns = {
         "id": F.substring_index("_body", ",", 1).cast("bigint"),
         "features": F.split(F.substring_index("_body", ",", -1), "\t").cast("array<double>"),
     }
     overflows = (F.array_max("features") == math.inf) | (F.array_min("features") == -math.inf)
-    parsed = _unwrap(lines, _FACTOR_BODY).withColumns(columns).drop("_body")
+    parsed = _unwrap(lines, f"{id_pattern},{_VECTOR}").withColumns(columns).drop("_body")
     return parsed.withColumn("reason", F.when(overflows, "not_finite").otherwise(F.col("reason")))
 
 
