@@ -3,10 +3,8 @@
 Most functions take ``cells``: distinct (guid, family) pairs, stored, since they are read repeatedly.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +14,14 @@ from strainscope.operators.clusters import list_members
 from strainscope.operators.components import connected_components
 from strainscope.operators.grouping import exact_median, tiled_pairs
 from strainscope.operators.matrix import family_prevalence
-from strainscope.runtime import materialize, task_count
+from strainscope.runtime import materialize
 
 # A host with more families than this, such as a cloned machine image, is wide.
 WIDE_HOST_FAMILIES = 64
 
+# The most wide hosts that a family spares from pairing. Any further ones are paired in tiles.
+MAX_SPARED = 16
+
 
 def distinct_cells(detections: DataFrame) -> DataFrame:
     """The distinct (guid, family) pairs of identified detections, stored."""
@@ -32,7 +33,7 @@ def _describe_families(cells: DataFrame, wide_cells: DataFrame, min_shared: int)
     widest_first = Window.partitionBy("family").orderBy(F.desc("width"), "guid")
     spared = (
         wide_cells.withColumn("place", F.row_number().over(widest_first))
-        .where(F.col("place") < min_shared)
+        .where(F.col("place") <= min(min_shared - 1, MAX_SPARED))
         .groupBy("family")
         .agg(F.collect_list("guid").alias("spared"))
     )
@@ -41,11 +42,13 @@ def _describe_families(cells: DataFrame, wide_cells: DataFrame, min_shared: int)
     return described.withColumn("spared", F.coalesce("spared", F.array().cast("array<string>")))
 
 
-def shared_hosts(cells: DataFrame, min_shared: int = MIN_HOSTS) -> DataFrame:
-    """(family_a, family_b, n_a, n_b, n_both, jaccard) where at least ``min_shared`` hosts are shared.
+def shared_hosts(
+    cells: DataFrame, min_shared: int = MIN_HOSTS, min_jaccard: float = 0.0
+) -> DataFrame:
+    """(family_a, family_b, n_a, n_b, n_both, jaccard) for the pairs that reach both minimums.
 
     The counts are exact, yet the widest hosts are never expanded into pairs. This is prefix
-    filtering: each family spares its ``min_shared - 1`` widest hosts. A qualifying pair still
+    filtering: each family spares up to ``min_shared - 1`` wide hosts. A qualifying pair still
     meets on its narrowest shared host, which neither family can have spared. The spared hosts
     are then looked up for just the pairs that met.
     """
@@ -60,18 +63,17 @@ def shared_hosts(cells: DataFrame, min_shared: int = MIN_HOSTS) -> DataFrame:
         .join(families.toDF("family_a", "n_a", "spared_a"), "family_a")
         .join(families.toDF("family_b", "n_b", "spared_b"), "family_b")
         .withColumn("spared", F.array_union("spared_a", "spared_b"))
-        .where(F.col("n_met") + F.size("spared") >= min_shared)
+        .selectExpr("*", "least(n_met + size(spared), n_a, n_b) AS at_most")
+        .where(f"at_most >= {min_shared} AND at_most / (n_a + n_b - at_most) >= {min_jaccard}D")
     )
-    by_a = F.array_contains("spared_a", F.col("guid"))
-    n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     return (
         candidates.withColumn("guid", F.explode_outer("spared"))
-        .withColumn("family", F.when(by_a, F.col("family_b")).otherwise(F.col("family_a")))
+        .selectExpr("*", "if(array_contains(spared_a, guid), family_b, family_a) AS family")
         .join(wide_cells, ["guid", "family"], "left")
         .groupBy("family_a", "family_b", "n_a", "n_b")
-        .agg((F.max("n_met") + F.count("width")).alias("n_both"))
-        .where(F.col("n_both") >= min_shared)
-        .withColumn("jaccard", F.col("n_both") / n_either)
+        .agg(F.expr("max(n_met) + count(width) AS n_both"))
+        .selectExpr("*", "n_both / (n_a + n_b - n_both) AS jaccard")
+        .where((F.col("n_both") >= min_shared) & (F.col("jaccard") >= min_jaccard))
     )
 
 
@@ -109,8 +111,8 @@ def cooccurrence_groups(
     cells = distinct_cells(seen)
     twins = materialize(_twins(cells, min_shared))
     is_first = F.col("family") == F.col("first_twin")
-    similar = shared_hosts(cells.join(twins.where(is_first), "family", "left_semi"), min_shared)
-    links = similar.where(F.col("jaccard") >= min_jaccard).select("family_a", "family_b")
+    compared = cells.join(twins.where(is_first), "family", "left_semi")
+    links = shared_hosts(compared, min_shared, min_jaccard).select("family_a", "family_b")
     edges = links.union(twins.where(~is_first)).toDF("a", "b")
     groups = connected_components(edges).withColumnRenamed("node", "family")
     names = groups.groupBy("leader").agg(
@@ -147,36 +149,6 @@ def outbreak_components(cells: DataFrame, max_hosts: int = 5) -> DataFrame:
     return hosts.join(materialize(outbreaks), "leader").drop("leader")
 
 
-def frequent_family_sets(
-    cells: DataFrame,
-    one_host_in: int = 1000,
-    min_hosts: int = MIN_HOSTS,
-    generic: Sequence[str] = GENERIC_FAMILIES,
-) -> DataFrame:
-    """(families, n_hosts) for all sets of two or more specific families that many hosts hold.
-
-    Many means one in ``one_host_in`` of all hosts, and at least ``min_hosts``. Only families
-    that are frequent themselves enter a host's basket, which bounds even a cloned host's by
-    ``one_host_in`` times the mean basket.
-    """
-    n_hosts = cells.select("guid").distinct().count()
-    threshold = max(min_hosts, math.ceil(n_hosts / one_host_in))
-    specific = cells.where(~F.col("family").isin(list(generic)))
-    frequent = family_prevalence(specific, "family").where(F.col("n_hosts") >= threshold)
-    baskets = materialize(
-        cells.join(materialize(frequent), "family", "left_semi")
-        .groupBy("guid")
-        .agg(F.collect_list("family").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    # MLlib takes a share of the baskets; half a host less keeps it clear of floating-point error.
-    support = (threshold - 0.5) / max(baskets.count(), threshold)
-    model = FPGrowth(minSupport=support, numPartitions=task_count(cells.sparkSession)).fit(baskets)
-    sets = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= threshold))
-    return sets.select(F.sort_array("items").alias("families"), F.col("freq").alias("n_hosts"))
-
-
 def host_support(detections: DataFrame, clusters: DataFrame) -> DataFrame:
     """(cluster_id, n_held, n_hosts, n_members): how many hosts hold how many of a cluster's members."""
     n_members = F.size("families").cast("bigint").alias("n_members")

@@ -1,6 +1,6 @@
 """Episodes: a host's reports of one family that follow each other without a long pause."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainscope.functions.buckets import period_of
@@ -20,25 +20,25 @@ def episode_fragments(detections: DataFrame, max_gap: int = MAX_GAP_SECONDS) ->
     ).drop("slot")
 
 
-def number_episodes(spans: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
-    """Add ``episode``, which spans of a host and family share if they overlap or lie close."""
+def merge_spans(spans: DataFrame, max_gap: int = MAX_GAP_SECONDS, *extra: Column) -> DataFrame:
+    """Merge the spans of a host and family that overlap or lie close; ``extra`` are more aggregates."""
     in_order = Window.partitionBy("guid", "family").orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.try_subtract("start_ts", reached) <= max_gap
-    marked = spans.withColumn("episode", F.when(continues, 0).otherwise(1))
-    return marked.withColumn("episode", F.sum("episode").over(in_order))
-
-
-def merge_episodes(numbered: DataFrame) -> DataFrame:
-    """One row per episode of numbered spans."""
-    episodes = numbered.groupBy("guid", "family", "episode").agg(
-        F.min("start_ts").alias("start_ts"),
-        F.max("end_ts").alias("end_ts"),
-        F.sum("n_detections").alias("n_detections"),
+    return (
+        spans.withColumn("starts", F.when(continues, 0).otherwise(1))
+        .withColumn("episode", F.sum("starts").over(in_order))
+        .groupBy("guid", "family", "episode")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("n_detections").alias("n_detections"),
+            *extra,
+        )
+        .drop("episode")
     )
-    return episodes.drop("episode")
 
 
 def infection_episodes(detections: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """The episodes of timed detections. A pause of exactly ``max_gap`` seconds doesn't split."""
-    return merge_episodes(number_episodes(episode_fragments(detections, max_gap), max_gap))
+    return merge_spans(episode_fragments(detections, max_gap), max_gap)

@@ -4,6 +4,8 @@ The log holds each signature very many times, so the rule is evaluated once per
 The outcome is a *bridge* of (signature, cluster_id), which reaches the log by a plain equi-join.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,17 @@ from strainscope.config import MatchRule
 from strainscope.operators.clusters import list_members
 from strainscope.operators.prepare import normalize_family
 
-# What a member takes in a broadcast hash table besides its name.
-_MEMBER_OVERHEAD_BYTES = 64
+# What a row takes in a broadcast hash table besides its text.
+_ROW_OVERHEAD_BYTES = 64
+
+
+def _anchor_widths(name_widths: Iterable[int]) -> list[int]:
+    """A few widths, ascending, such that each name has one between its own width and half of it."""
+    chosen: list[int] = []
+    for width in sorted(name_widths):
+        if not chosen or width > 2 * chosen[-1]:
+            chosen.append(width)
+    return chosen
 
 
 class ClusterMatcher:
@@ -22,6 +33,10 @@ class ClusterMatcher:
     By the ``substring`` rule a signature matches a cluster if it contains a member's name
     literally, so ``JS_E`` also captures ``XJS_EX.A``. By the ``exact`` rule its family must equal
     a member.
+
+    Containment is found by an equi-join. The last bytes of a name are its *anchor*, and a
+    signature can contain the name only if one of its windows of that width equals the anchor. So
+    the work grows with a signature's length, but not with the number of members.
     """
 
     def __init__(self, clusters: DataFrame, rule: MatchRule = "substring") -> None:
@@ -30,46 +45,44 @@ class ClusterMatcher:
         self.rule = rule
         self.members = list_members(clusters)
         if rule == "substring":
-            width = F.octet_length("family")
-            self._widths, n_bytes = self.members.agg(
-                F.collect_set(width), F.sum(width + _MEMBER_OVERHEAD_BYTES)
+            name_widths, n_bytes = self.members.selectExpr(
+                "collect_set(octet_length(family))",
+                f"coalesce(sum(2 * octet_length(family) + {_ROW_OVERHEAD_BYTES}), 0)",
             ).first()
-            self._is_small = (n_bytes or 0) <= runtime.BROADCAST_BYTES
+            self._widths = F.lit(_anchor_widths(name_widths)).cast("array<int>")
+            self._is_small = n_bytes <= runtime.BROADCAST_BYTES
 
     def bridge(self, rows: DataFrame) -> DataFrame:
         """(signature, cluster_id, n_members_found) for the distinct signatures in ``rows``."""
-        signatures = rows.select("signature").where(F.isnotnull("signature")).distinct()
+        signatures = rows.select("signature").where("signature IS NOT NULL").distinct()
         if self.rule == "exact":
             named = normalize_family(signatures).join(self.members, "family")
             return named.selectExpr("signature", "cluster_id", "1L AS n_members_found")
-        if self._is_small:
-            return self._find_members(signatures, "signature", "broadcast")
-        # Every window is shuffled here, so it carries a digest instead of its whole signature.
-        keyed = signatures.withColumn("digest", F.unhex(F.sha2("signature", 256)))
-        found = self._find_members(keyed, "digest", "merge")
-        return keyed.join(found, "digest").drop("digest")
-
-    def _find_members(self, signatures: DataFrame, key: str, join_hint: str) -> DataFrame:
-        """Turn containment into equality: some window of a name's width must equal the name.
-
-        The work grows with a signature's length and the few distinct widths, not with the number
-        of members. Windows are cut from UTF-8 bytes, which needs no scan for the offset.
-        """
-        tasks = runtime.task_count(signatures.sparkSession)
-        widths = F.expr(f"array({', '.join(map(str, self._widths))})").cast("array<int>")
-        last_start = F.length("text") - F.col("width") + 1
-        starts = F.sequence(F.lit(1), F.when(F.col("width") > 0, last_start).otherwise(1))
+        found = self._candidates(signatures).where("contains(signature, family)")
+        n_found = F.expr("bigint(size(collect_set(family))) AS n_members_found")
+        return found.groupBy("signature", "cluster_id").agg(n_found)
+
+    def _candidates(self, signatures: DataFrame) -> DataFrame:
+        """Each signature beside the members whose anchor it shows."""
+        fitting = F.filter(self._widths, lambda width: width <= F.octet_length("family"))
+        anchored = self.members.withColumn("width", F.array_max(fitting)).selectExpr(
+            "cluster_id", "family", "substring(binary(family), -width, width) AS anchor"
+        )
+        # Windows are cut from UTF-8 bytes, where an offset needs no scan from the start.
         windows = (
-            signatures.repartition(tasks, key)
-            .select(key, F.col("signature").cast("binary").alias("text"))
-            .withColumn("width", F.explode(widths))
-            .where(last_start >= 1)
-            .withColumn("start", F.explode(starts))
-            .select(key, F.substring("text", F.col("start"), F.col("width")).alias("name"))
+            runtime.spread(signatures)
+            .selectExpr("signature", "binary(signature) AS bytes")
+            .withColumn("width", F.explode(self._widths))
+            .where("width <= length(bytes)")
+            .selectExpr("*", "explode(sequence(1, if(width > 0, length(bytes) - width + 1, 1))) at")
+            .selectExpr("signature", "substring(bytes, at, width) AS anchor")
         )
-        names = self.members.select("cluster_id", F.col("family").cast("binary").alias("name"))
-        found = windows.join(names.hint(join_hint), "name").groupBy(key, "cluster_id")
-        return found.agg(F.count_distinct("name").alias("n_members_found"))
+        if self._is_small:
+            return windows.join(F.broadcast(anchored), "anchor")
+        # Every window is shuffled here, so it carries a digest instead of its whole signature.
+        digest = F.xxhash64("signature").alias("digest")
+        hits = windows.select(digest, "anchor").join(anchored.hint("merge"), "anchor")
+        return hits.join(signatures.select("signature", digest), "digest")
 
 
 def match_detections(rows: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -83,8 +96,17 @@ def count_by_signature(detections: DataFrame, *columns: str) -> DataFrame:
 
 
 def count_matches(detections: DataFrame, bridge: DataFrame, *columns: str) -> DataFrame:
-    """``n_detections`` per cluster and value of ``columns``."""
-    matches = match_detections(count_by_signature(detections, *columns), bridge)
+    """``n_detections`` per cluster and value of ``columns``, given a stored bridge.
+
+    A bridge of measured, small size goes to the log, which then needs only one shuffle. Otherwise
+    the log goes to the bridge, and is shrunk first.
+    """
+    size = f"coalesce(sum(octet_length(signature) + {_ROW_OVERHEAD_BYTES}), 0)"
+    if bridge.selectExpr(size).first()[0] <= runtime.BROADCAST_BYTES:
+        counts, bridge = detections.withColumn("n_detections", F.lit(1)), F.broadcast(bridge)
+    else:
+        counts = count_by_signature(detections, *columns)
+    matches = match_detections(counts, bridge)
     return matches.groupBy("cluster_id", *columns).agg(F.sum("n_detections").alias("n_detections"))
 
 
@@ -104,7 +126,7 @@ def foreign_matches(detections: DataFrame, matcher: ClusterMatcher) -> DataFrame
     """Per cluster and family that isn't one of its members: the detections it captures anyway."""
     bridge = normalize_family(matcher.bridge(detections))
     foreign = bridge.join(matcher.members, ["cluster_id", "family"], "left_anti")
-    matches = count_by_signature(detections, "guid").join(runtime.materialize(foreign), "signature")
-    return matches.groupBy("cluster_id", "family").agg(
-        F.sum("n_detections").alias("n_detections"), F.count_distinct("guid").alias("n_hosts")
+    hosts = count_matches(detections, runtime.materialize(foreign), "family", "guid")
+    return hosts.groupBy("cluster_id", "family").agg(
+        F.sum("n_detections").alias("n_detections"), F.count("*").alias("n_hosts")
     )

@@ -19,7 +19,7 @@ from strainscope.operators.matching import (
     count_matches,
     match_detections,
 )
-from strainscope.runtime import materialize
+from strainscope.runtime import materialize, run_together
 
 ALL_VALUES = "*"
 
@@ -107,25 +107,24 @@ def _host_shares(rows: DataFrame, *keys: str) -> DataFrame:
     return counts.where(F.isnotnull("value")).join(totals, whole)
 
 
-def leading_values(detections: DataFrame, matcher: ClusterMatcher) -> DataFrame:
+def leading_values(detections: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per cluster and dimension: the value with the most hosts, against the whole population.
 
     ``share`` is the part of the cluster's hosts that show ``top_value``, ``base_share`` the part
     of all hosts that do, and ``n_values`` the number of values that the cluster shows.
     """
     context = ("guid", "industry", "country")
-    bridge = materialize(matcher.bridge(detections))
-    top = F.min(F.struct(-F.col("value_hosts"), "value"))
-    leaders = (
-        _host_shares(count_matches(detections, bridge, *context), "cluster_id")
-        .groupBy("cluster_id", "dimension", "n_hosts")
-        .agg(
-            top["value"].alias("top_value"),
-            (F.max("value_hosts") / F.col("n_hosts")).alias("share"),
-            F.count("*").alias("n_values"),
-        )
+    in_clusters, overall = run_together(
+        detections.sparkSession,
+        lambda: _host_shares(count_matches(detections, bridge, *context), "cluster_id"),
+        lambda: _host_shares(detections.select(*context).distinct()),
+    )
+    leaders = in_clusters.groupBy("cluster_id", "dimension", "n_hosts").agg(
+        F.min(F.struct(-F.col("value_hosts"), "value"))["value"].alias("top_value"),
+        (F.max("value_hosts") / F.col("n_hosts")).alias("share"),
+        F.count("*").alias("n_values"),
     )
-    population = _host_shares(detections.select(*context).distinct()).selectExpr(
+    population = overall.selectExpr(
         "dimension", "value AS top_value", "value_hosts / n_hosts AS base_share"
     )
     return leaders.join(population, ["dimension", "top_value"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainscope.operators import cooccurrence
+from strainscope.operators import cooccurrence, itemsets
 from strainscope.operators.prepare import identified, timed
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import by_line, reported_clusters
@@ -61,7 +61,7 @@ FROM arrivals a JOIN arrivals b USING (line_no, guid) WHERE a.family < b.family
 
 def frequent_family_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of families that many hosts hold together, as candidate kits."""
-    return cooccurrence.frequent_family_sets(_cells(spark, data_dir))
+    return itemsets.frequent_family_sets(_cells(spark, data_dir))
 
 
 def cooccurrence_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from strainscope.operators.prepare import identified
 from strainscope.plans.stages import write_profiles
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import by_line, report_matcher, reported_clusters, scratch_store
+from strainscope.runtime import materialize
 from strainscope.sources import evidence
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import CLUSTER_DETECTIONS
@@ -142,8 +143,9 @@ shares AS (
 def cluster_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly targeted clusters: the leading industry and country, its share, and how unusual that is."""
     data = Dataset(spark, data_dir)
-    leaders = targeting.leading_values(identified(data.detections), report_matcher(data))
-    return by_line(targeting.concentration(leaders))
+    detections = identified(data.detections)
+    bridge = materialize(report_matcher(data).bridge(detections))
+    return by_line(targeting.concentration(targeting.leading_values(detections, bridge)))
 
 
 CLUSTER_CONCENTRATION_SQL = f"""
@@ -156,8 +158,9 @@ QUALIFY row_number() OVER (PARTITION BY line_no, dimension ORDER BY share DESC,
 def targeting_by_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlikely it is that each finding's hosts share their industry or country by chance."""
     data = Dataset(spark, data_dir)
-    leaders = targeting.leading_values(identified(data.detections), report_matcher(data))
-    return by_line(targeting.targeting_by_chance(leaders))
+    detections = identified(data.detections)
+    bridge = targeting.assess_clusters(detections, report_matcher(data)).targeted_bridge()
+    return by_line(targeting.targeting_by_chance(targeting.leading_values(detections, bridge)))
 
 
 TARGETING_BY_CHANCE_SQL = f"""

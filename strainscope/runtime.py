@@ -21,7 +21,7 @@ from strainscope import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The most that is ever broadcast on purpose. Every such broadcast measures its data first.
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

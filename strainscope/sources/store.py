@@ -73,14 +73,10 @@ class Snapshot:
         reader = self.spark.read.schema(f"{table.schema}, _version int, _deleted boolean")
         changes = narrow(reader.parquet(*paths)).fillna({"_version": 0, "_deleted": False})
         values = [name for name in [*table.columns, "_deleted"] if name not in table.key]
-        newest = changes.groupBy(*table.key).agg(
-            *(F.max_by(name, "_version").alias(name) for name in values)
-        )
-        return newest.where(~F.col("_deleted")).select(*table.columns)
-
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with ``keys``, which holds some or all of the key columns."""
-        return self.read(table, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        merges = {name: f"max_by({name}, _version)" for name in values}
+        merges.update({name: f"{aggregate}({name})" for name, aggregate in table.combine})
+        merged = changes.groupBy(*table.key).agg(*(F.expr(f"{merges[n]} AS {n}") for n in values))
+        return merged.where("NOT _deleted").select(*table.columns)
 
 
 class Draft(Snapshot):
@@ -117,6 +113,8 @@ class Draft(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert, replace or delete rows by key, writing only those rows. Each key comes once."""
+        if table.combine and delete_where is not None:
+            raise ValueError(f"{table.name} combines its values, so its rows can't be deleted")
         rows = rows.withColumn("_deleted", F.lit(False) if delete_where is None else delete_where)
         if not self.paths(table.name):
             self.write(table, rows.where(~F.col("_deleted")))

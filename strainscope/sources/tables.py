@@ -13,13 +13,15 @@ from pyspark.sql.types import StructType
 class Table:
     """A named Parquet table.
 
-    Only tables that take upserts have a ``key``. ``sort_by`` orders the rows within each file, so
-    that filters on those columns skip row groups.
+    Only tables that take upserts have a ``key``. An upsert replaces a row's values, except where
+    ``combine`` pairs a column with an aggregate, such as ``sum``, that joins the old value to the
+    new. ``sort_by`` orders the rows within each file, so that filters on it skip row groups.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    combine: tuple[tuple[str, str], ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 

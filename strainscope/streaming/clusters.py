@@ -17,6 +17,7 @@ ALERTS = Table(
     "alerts",
     "cluster_id bigint, guid string, first_ts bigint, n_detections bigint, raised_in_batch bigint",
     key=("cluster_id", "guid"),
+    combine=(("first_ts", "min"), ("n_detections", "sum"), ("raised_in_batch", "min")),
 )
 CLUSTER_PLACES = Table(
     "cluster_places", "cluster_id bigint, industry string, country string, n_detections bigint"
@@ -32,7 +33,7 @@ def start_cluster_alerts(
     """Keep one alert per cluster and host.
 
     It is stored with the batch that brings the first match, which ``raised_in_batch`` records.
-    Later matches only update its count and its earliest time.
+    Later matches only update its count and its earliest time. No batch reads the stored alerts.
     """
 
     def by_signature_and_host(batch: DataFrame) -> DataFrame:
@@ -40,18 +41,12 @@ def start_cluster_alerts(
             F.min("ts").alias("first_ts"), F.count("*").alias("n_detections")
         )
 
-    def combine(alerts: DataFrame) -> DataFrame:
-        return alerts.groupBy(*ALERTS.key).agg(
-            F.min("first_ts").alias("first_ts"),
-            F.sum("n_detections").alias("n_detections"),
-            F.min("raised_in_batch").alias("raised_in_batch"),
-        )
-
     def upsert(out: Draft, seen: DataFrame, batch_id: int) -> None:
-        matches = match_detections(seen, matcher.bridge(seen))
-        fresh = materialize(combine(matches.withColumn("raised_in_batch", F.lit(batch_id))))
-        earlier = out.lookup(ALERTS, fresh.select(*ALERTS.key))
-        out.upsert(ALERTS, combine(fresh.unionByName(earlier)))
+        matches = match_detections(seen, materialize(matcher.bridge(seen)))
+        alerts = matches.groupBy(*ALERTS.key).agg(
+            F.min("first_ts").alias("first_ts"), F.sum("n_detections").alias("n_detections")
+        )
+        out.upsert(ALERTS, alerts.withColumn("raised_in_batch", F.lit(batch_id)))
 
     return start_commits(identified(detections), root, upsert, interval, by_signature_and_host)
 

@@ -44,10 +44,13 @@ def _near_in_time(fragments: DataFrame, max_gap: int) -> Column:
 
 def _changes(stored: DataFrame, fragments: DataFrame, max_gap: int) -> DataFrame:
     """Episodes that are new or have grown, and with a null count those that they replace."""
-    spans = episodes.number_episodes(stored.unionByName(fragments), max_gap)
-    before = stored.withColumnRenamed("n_detections", "n_before")
-    compared = episodes.merge_episodes(spans).join(before, list(EPISODES.key), "full")
-    return compared.where(~F.col("n_detections").eqNullSafe(F.col("n_before")))
+    marked = stored.withColumn("stored", F.struct("start_ts", "end_ts"))
+    spans = marked.unionByName(fragments, allowMissingColumns=True)
+    merged = episodes.merge_spans(spans, max_gap, F.collect_list("stored").alias("absorbed"))
+    bounds = F.struct("start_ts", "end_ts")
+    changed = merged.withColumn("changed", F.explode(F.array_union("absorbed", F.array(bounds))))
+    count = F.when(F.col("changed") == bounds, F.col("n_detections")).alias("n_detections")
+    return changed.select("guid", "family", "changed.*", count)
 
 
 def start_episode_tracking(

@@ -13,7 +13,12 @@ from strainscope.sources.store import Draft
 from strainscope.sources.tables import Table
 from strainscope.streaming.runner import sightings, start_commits
 
-ARRIVALS = Table("arrivals", "family string, guid string, ts bigint", key=("family", "guid"))
+ARRIVALS = Table(
+    "arrivals",
+    "family string, guid string, ts bigint",
+    key=("family", "guid"),
+    combine=(("ts", "min"),),
+)
 NEW_FAMILIES = Table(
     "new_families",
     "family string, n_hosts bigint, first_ts bigint, emerged_ts bigint",
@@ -24,14 +29,16 @@ DAILY_ACTIVITY = Table(
     "family string, day bigint, n_detections bigint, n_hosts bigint, n_industries bigint, "
     "n_countries bigint",
     key=("family", "day"),
+    combine=(
+        ("n_detections", "max"),
+        ("n_hosts", "sum"),
+        ("n_industries", "sum"),
+        ("n_countries", "sum"),
+    ),
     sort_by=("day",),
 )
 
 
-def _earliest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ARRIVALS.key).agg(F.min("ts").alias("ts"))
-
-
 def _emerged(arrivals: DataFrame, min_hosts: int) -> DataFrame:
     """Families that reached ``min_hosts`` hosts, and when. Tasks pass on only their earliest few."""
     place = F.row_number().over(Window.partitionBy("family").orderBy("ts"))
@@ -59,13 +66,14 @@ def start_emergence_watch(
     """
 
     def unknown_arrivals(batch: DataFrame) -> DataFrame:
-        named = _earliest(batch).join(family_index, "family", "left")
+        earliest = batch.groupBy(*ARRIVALS.key).agg(F.min("ts").alias("ts"))
+        named = earliest.join(family_index, "family", "left")
         return named.where(F.isnull("family_id")).select(*ARRIVALS.columns)
 
     def upsert(out: Draft, arrivals: DataFrame, batch_id: int) -> None:
-        earlier = out.lookup(ARRIVALS, arrivals.select(*ARRIVALS.key))
-        out.upsert(ARRIVALS, _earliest(arrivals.unionByName(earlier)))
-        touched = out.lookup(ARRIVALS, arrivals.select("family").distinct())
+        out.upsert(ARRIVALS, arrivals)
+        names = arrivals.select("family").distinct()
+        touched = out.read(ARRIVALS, lambda rows: rows.join(names, "family", "left_semi"))
         out.upsert(NEW_FAMILIES, _emerged(touched, min_hosts))
 
     return start_commits(timed(detections), root, upsert, interval, unknown_arrivals)
@@ -100,9 +108,6 @@ def start_daily_activity(
         )
 
     def upsert(out: Draft, gains: DataFrame, batch_id: int) -> None:
-        earlier = out.lookup(DAILY_ACTIVITY, gains.select(*DAILY_ACTIVITY.key))
-        days = gains.unionByName(earlier).groupBy(*DAILY_ACTIVITY.key)
-        totals = (F.sum(name).alias(name) for name in distinct)
-        out.upsert(DAILY_ACTIVITY, days.agg(F.max("n_detections").alias("n_detections"), *totals))
+        out.upsert(DAILY_ACTIVITY, gains)
 
     return start_commits(seen, root, upsert, interval, condense=by_day)

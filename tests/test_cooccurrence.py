@@ -6,14 +6,22 @@ import statistics
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from strainscope.config import GENERIC_FAMILIES
-from strainscope.operators import components, cooccurrence, grouping, matrix
+from strainscope.operators import components, cooccurrence, grouping, itemsets, matrix
 from strainscope.queries import kits, matrices
 from strainscope.sources import tables
 from tests.helpers import assert_rows, components_of, fetch, hosts_by_family
 
 
-def test_frequent_sets_equal_a_plain_search(spark, data_dir):
+@pytest.mark.parametrize(
+    ("folder", "longest_basket"),
+    [("sample_dir", itemsets.MAX_BASKET_ITEMS), ("awkward_dir", 100), ("awkward_dir", 3)],
+)
+def test_frequent_sets_equal_a_plain_search(spark, request, monkeypatch, folder, longest_basket):
+    monkeypatch.setattr(itemsets, "MAX_BASKET_ITEMS", longest_basket)
+    data_dir = request.getfixturevalue(folder)
     hosts = hosts_by_family(data_dir)
     everyone = set().union(*hosts.values())
     threshold = max(3, math.ceil(len(everyone) / 1000))
@@ -28,6 +36,14 @@ def test_frequent_sets_equal_a_plain_search(spark, data_dir):
     assert_rows(kits.frequent_family_sets(spark, data_dir), [row for row in found if len(row[0]) > 1])
 
 
+def test_a_host_with_thousands_of_frequent_families_counts_like_any_other(spark):
+    cells = [(guid, f"f{n:04}") for n in range(3000) for guid in ("clone", f"a{n // 3}", f"b{n // 3}")]
+    found = itemsets.frequent_family_sets(spark.createDataFrame(cells, "guid string, family string"))
+    kits_of_three = ([f"f{n:04}" for n in range(first, first + 3)] for first in range(0, 3000, 3))
+    expected = [(list(s), 3) for kit in kits_of_three for size in (2, 3) for s in combinations(kit, size)]
+    assert_rows(found, expected)
+
+
 def test_outbreaks_equal_plain_merging(spark, data_dir):
     uncommon = [hosts for hosts in hosts_by_family(data_dir).values() if 2 <= len(hosts) <= 5]
     expected = []

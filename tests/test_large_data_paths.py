@@ -35,6 +35,7 @@ def nothing_is_small(monkeypatch, settings):
         "hosts_at_risk",
         "holdout_ranking_quality",
         "match_signatures_to_clusters",
+        "substring_overmatches",
         "targeted_cluster_detections",
         "family_cooccurrence",
         "family_infection_order",

@@ -1,5 +1,6 @@
 """Stores publish whole versions, merge upserts and never touch what is already there."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -62,6 +63,17 @@ def test_upserts_and_deletes_survive_folding(spark, tmp_path, monkeypatch):
     assert len(store.current().paths(COUNTS.name)) == 2
 
 
+def test_combining_columns_join_old_and_new_values(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    store, totals = Store(spark, tmp_path), replace(COUNTS, combine=(("n", "sum"),))
+    for step in ({"a": 1}, {"a": 2, "b": 1}, {"a": 4}, {"b": 8}):
+        with store.commit() as out:
+            out.upsert(totals, totals.of(spark, step.items()))
+    assert rows(store.current().read(totals)) == [("a", 7), ("b", 9)]
+    with pytest.raises(ValueError, match="can't be deleted"), store.commit() as out:
+        out.upsert(totals, totals.of(spark, []), delete_where=F.lit(True))
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     outer = runtime.materialize(spark.range(3))
