@@ -1,7 +1,7 @@
 """Small metadata calls on whatever file system a path names: HDFS, an object store or a disk."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -27,12 +27,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of a folder's entries; none if the folder is missing."""
-    system, location = locate(spark, path)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that a glob matches, last first. They are fetched from the JVM only as needed."""
+    system, location = locate(spark, pattern)
+    entries = system.globStatus(location) or []
+    return (entries[index].getPath().getName() for index in reversed(range(len(entries))))
 
 
 def describe(spark: SparkSession, patterns: Sequence[str]) -> list[dict[str, Any]]:
@@ -50,7 +49,8 @@ def describe(spark: SparkSession, patterns: Sequence[str]) -> list[dict[str, Any
                     "path": entry.getPath().toString(),
                     "files": summary.getFileCount(),
                     "bytes": summary.getLength(),
-                    "modified": entry.getModificationTime(),
+                    # Object stores give folders no steady time.
+                    "modified": entry.getModificationTime() if entry.isFile() else None,
                 }
             )
     return found

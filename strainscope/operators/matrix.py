@@ -1,4 +1,4 @@
-"""The host-by-family matrix: counting, encoding, splitting and trimming its cells."""
+"""The host-by-family matrix: counting, encoding, splitting and updating its cells."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainscope.config import GENERIC_FAMILIES, MIN_HOSTS, SplitConfig
-from strainscope.runtime import materialize
 
 _SPLIT_BUCKETS = 1_000_000
 
@@ -176,24 +175,3 @@ def compare_matrices(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return counts.fillna(0, ["n_before", "n_after"]).withColumn("change", change)
-
-
-def dense_core(cells: DataFrame, min_hosts: int = MIN_HOSTS, min_families: int = 2) -> DataFrame:
-    """The largest set of cells in which every family and every host keeps its minimum of cells.
-
-    Ids that fall short are peeled off, families and hosts in turn, until a turn finds none. Only
-    the peeled ids are stored between turns; the matrix is scanned but never rewritten.
-    """
-    minimum = {"family_id": min_hosts, "host_id": min_families}
-    peeled: dict[str, DataFrame] = {}
-    core, settled = cells, set()
-    while len(settled) < len(minimum):
-        side = next(side for side in minimum if side not in settled)
-        counts = core.groupBy(side).count()
-        short = materialize(counts.where(F.col("count") < minimum[side]).select(side))
-        if not short.isEmpty():
-            settled.clear()
-            peeled[side] = materialize(peeled[side].union(short)) if side in peeled else short
-            core = reduce(lambda rest, key: rest.join(peeled[key], key, "left_anti"), peeled, cells)
-        settled.add(side)
-    return core.select(*cells.columns)

@@ -91,15 +91,19 @@ def targeted_families(
     return families.where((F.col("n_hosts") >= min_hosts) & labels.is_targeted())
 
 
-def _host_shares(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per key, ``dimension`` and ``value``: its ``value_hosts`` of the dimension's ``n_hosts``."""
+def _by_dimension(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns with (dimension, value): once for the industry, once for a known country."""
     values = F.create_map(
         F.lit("industry"), labels.industry_label(), F.lit("country"), labels.known_country()
     )
-    shown = rows.select(*keys, "guid", F.explode(values).alias("dimension", "value"))
+    return rows.select(*kept, F.explode(values).alias("dimension", "value")).dropna(subset="value")
+
+
+def _host_shares(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key, ``dimension`` and ``value``: its ``value_hosts`` of the dimension's ``n_hosts``."""
     whole = [*keys, "dimension"]
     counts = materialize(
-        shown.where(F.isnotnull("value"))
+        _by_dimension(rows, *keys, "guid")
         .groupingSets([whole, [*whole, "value"]], *whole, "value")
         .agg(F.count_distinct("guid").alias("value_hosts"))
     )
@@ -175,6 +179,25 @@ def campaign_timeline(matches: DataFrame) -> DataFrame:
     return days.withColumn("n_hosts_so_far", so_far)
 
 
+def breakouts(detections: DataFrame, matcher: ClusterMatcher) -> DataFrame:
+    """Per cluster and dimension: its ``origin``, its ``first_ts``, and when a second value came.
+
+    A campaign that began targeted and then spread fails the test over the whole log; a long time
+    until ``breakout_ts`` still gives it away. That time is null while it keeps to its origin.
+    """
+    earliest = F.min("ts").alias("ts")
+    firsts = materialize(detections.groupBy("signature", "industry", "country").agg(earliest))
+    shown = _by_dimension(match_detections(firsts, matcher.bridge(firsts)), "cluster_id", "ts")
+    in_order = Window.partitionBy("cluster_id", "dimension").orderBy("ts", "value")
+    return (
+        shown.groupBy("cluster_id", "dimension", "value")
+        .agg(earliest)
+        .withColumns({"place": F.row_number().over(in_order), "next": F.lead("ts").over(in_order)})
+        .where("place = 1")
+        .selectExpr("cluster_id", "dimension", "value origin", "ts first_ts", "next breakout_ts")
+    )
+
+
 def exposure_totals(detections: DataFrame, targeted_bridge: DataFrame) -> DataFrame:
     """Hosts, hit hosts and targeted clusters per industry and country, with subtotals and a total.
 

@@ -122,17 +122,16 @@ def find_targeted_clusters(
 
     The report is stage 3's table under the root, or else the text report at ``report_path``.
     """
-    if report_path is None:
-        clustered = stage_store(spark, root, CLUSTERS).finished()
-        origin, report = clustered.version, clustered.read(tables.REPORT)
-    else:
-        origin, report = files.describe(spark, [report_path]), read_cluster_report(spark, report_path)
+    clustered = None if report_path else stage_store(spark, root, CLUSTERS).finished()
+    origin = clustered.version if clustered else files.describe(spark, [report_path])
     loaded = load_logs(spark, log_paths, root, config)
-    return _run_stage(
-        stage_store(spark, root, TARGETS),
-        {LOG: loaded.version, CLUSTERS: origin, "match": config.match},
-        lambda out: stages.write_targets(out, loaded.read(tables.DETECTIONS), report, config.match),
-    )
+
+    def write(out: Draft) -> None:
+        report = clustered.read(tables.REPORT) if clustered else read_cluster_report(spark, report_path)
+        stages.write_targets(out, loaded.read(tables.DETECTIONS), report, config.match)
+
+    inputs = {LOG: loaded.version, CLUSTERS: origin, "match": config.match}
+    return _run_stage(stage_store(spark, root, TARGETS), inputs, write)
 
 
 class Run(NamedTuple):

@@ -45,6 +45,7 @@ def add_new_names(out: Draft, rows: DataFrame) -> None:
 
     def extend(index: Table) -> None:
         out.append(index, new_entries(out.read(index), rows))
+        out.tidy(index)
 
     run_together(out.spark, partial(extend, HOST_INDEX), partial(extend, FAMILY_INDEX))
 

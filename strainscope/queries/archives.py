@@ -4,14 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainscope.plans import exchange
+from strainscope.config import AnalysisConfig, ClusterConfig
+from strainscope.plans import analysis, exchange
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import saved_model, scratch_store
+from strainscope.runtime import scratch_path
 from strainscope.sources import replay
 from strainscope.sources.dataset import Dataset
-from strainscope.sources.tables import Table
+from strainscope.sources.tables import REPORT, Table
 from strainscope.sources.tuple_text import ANY_STORED_ID, parse_factor_lines
 
+# An old run may have fewer families than the standard number of clusters, so k follows its size.
+ARCHIVE_SETTINGS = AnalysisConfig(clusters=ClusterConfig(families_per_cluster=4))
+
 
 def _folders(spark: SparkSession, data_dir: str, wanted: Sequence[Table]) -> dict[str, str]:
     archive = Dataset(spark, data_dir).archive_lines
@@ -102,6 +107,14 @@ FROM pieces
 """
 
 
+def recluster_archived_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over an old run from its text folders and run stage 3 on it: its clean clusters, ranked."""
+    folders = replay.deliver_folders(Dataset(spark, data_dir).archive_lines, exchange.RUN_FOLDERS)
+    root = scratch_path(spark, "run")
+    exchange.import_run(spark, folders, root)
+    return analysis.cluster_families(spark, root, ARCHIVE_SETTINGS).read(REPORT)
+
+
 def export_matrix_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionaries, matrix, split and pair counts written as text folders, and read back."""
     data = Dataset(spark, data_dir)

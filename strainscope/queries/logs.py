@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainscope.operators import prepare, profiling
+from strainscope.operators import episodes, prepare, profiling
 from strainscope.plans.upkeep import ingest_delivery
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import scratch_store
@@ -109,3 +109,11 @@ SELECT guid, count(*) AS n_detections, count(DISTINCT family) AS n_families, {sq
                 FILTER (ts IS NOT NULL AND {sql.KNOWN_COUNTRY} IS NOT NULL), 'XXX') AS last_country
 FROM seen GROUP BY guid
 """
+
+
+def infection_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's unbroken runs of reports of one family, in one go over the loaded log."""
+    return episodes.infection_episodes(prepare.timed(Dataset(spark, data_dir).detections))
+
+
+INFECTION_EPISODES_SQL = f"WITH {sql.EPISODES} SELECT * FROM episodes"

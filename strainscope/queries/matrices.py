@@ -1,10 +1,11 @@
-"""Checking a saved matrix and keeping it, and its dictionaries, up to date."""
+"""Building a matrix and its dictionaries from the loaded log, checking them and keeping them current."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainscope.functions.buckets import WEEK_SECONDS
-from strainscope.operators import matrix
+from strainscope.operators import matrix, numbering, peeling
+from strainscope.operators.prepare import identified
 from strainscope.plans import upkeep
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import scratch_store
@@ -22,6 +23,35 @@ def _both_sides(hosts: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
+def count_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded log's matrix by name: how often each host reported each family."""
+    return matrix.count_pairs(identified(Dataset(spark, data_dir).detections))
+
+
+COUNT_PAIRS_SQL = f"WITH {sql.SEEN} SELECT guid, family, count(*) AS n_detections FROM seen GROUP BY ALL"
+
+
+def build_host_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new host dictionary for the loaded log: ids from 0 without gaps, in guid order."""
+    return numbering.build_host_index(identified(Dataset(spark, data_dir).detections))
+
+
+BUILD_HOST_INDEX_SQL = f"""
+WITH {sql.SEEN} SELECT guid, row_number() OVER (ORDER BY guid) - 1 AS host_id FROM seen GROUP BY guid
+"""
+
+
+def build_family_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new family dictionary for the loaded log: ids from 0 without gaps, in name order."""
+    return numbering.build_family_index(identified(Dataset(spark, data_dir).detections))
+
+
+BUILD_FAMILY_INDEX_SQL = f"""
+WITH {sql.SEEN}
+SELECT family, row_number() OVER (ORDER BY family) - 1 AS family_id FROM seen GROUP BY family
+"""
+
+
 def audit_saved_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that later stages would silently drop, as dictionaries, matrix and vectors disagree."""
     data = Dataset(spark, data_dir)
@@ -166,4 +196,4 @@ FROM ratings JOIN family_index USING (family_id) GROUP BY family_id, family
 
 def dense_matrix_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that can show co-occurrence: no rare family, and no host with a single family."""
-    return matrix.dense_core(Dataset(spark, data_dir).ratings)
+    return peeling.dense_core(Dataset(spark, data_dir).ratings)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strainscope.operators import matching, targeting
-from strainscope.operators.prepare import identified
+from strainscope.operators.prepare import identified, timed
 from strainscope.plans.stages import write_profiles
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import by_line, report_matcher, reported_clusters, scratch_store
@@ -27,6 +27,19 @@ SELECT line_no, signature, n_members_found, count(*) AS n_detections FROM matche
 """
 
 
+def match_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detection labelled with each reported cluster that it matches, targeted or not."""
+    data = Dataset(spark, data_dir)
+    detections = identified(data.detections)
+    matches = matching.match_detections(detections, materialize(report_matcher(data).bridge(detections)))
+    return by_line(matches.select(*CLUSTER_DETECTIONS.columns))
+
+
+MATCH_DETECTIONS_SQL = f"""
+WITH {sql.MATCHES} SELECT line_no, guid, ts, country, signature, industry FROM matches
+"""
+
+
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported cluster's detections, hosts, industries and countries, and if it is targeted."""
     data = Dataset(spark, data_dir)
@@ -192,6 +205,28 @@ FROM dated GROUP BY line_no, day
 """
 
 
+def cluster_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each cluster began, and when it first left that industry and that country, if ever."""
+    data = Dataset(spark, data_dir)
+    return by_line(targeting.breakouts(timed(data.detections), report_matcher(data)))
+
+
+CLUSTER_BREAKOUTS_SQL = f"""
+WITH {sql.MATCHES},
+shown AS (
+    SELECT line_no, ts, unnest(['industry', 'country']) AS dimension,
+           unnest([{sql.INDUSTRY}, {sql.KNOWN_COUNTRY}]) AS value
+    FROM matches WHERE ts IS NOT NULL
+),
+arrivals AS (
+    SELECT line_no, dimension, value, min(ts) AS ts FROM shown WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT line_no, dimension, first(value ORDER BY ts, value) AS origin, min(ts) AS first_ts,
+       list(ts ORDER BY ts)[2] AS breakout_ts
+FROM arrivals GROUP BY line_no, dimension
+"""
+
+
 def targeted_exposure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts hit by targeted clusters per industry and country, with subtotals and a total."""
     data = Dataset(spark, data_dir)

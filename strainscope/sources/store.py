@@ -1,13 +1,12 @@
 """An output folder whose tables change together or not at all.
 
-Each commit writes plain Parquet or text into a new folder ``v000001``, ``v000002``, ... and ends
+Each commit writes plain Parquet or text into a new, numbered folder such as ``v00000001`` and ends
 with a small manifest that lists the folders making up each table. Readers follow the newest
 manifest, so a stopped job leaves the previous state, and its half-written folder is never read.
 Nothing is overwritten or deleted: folders that the newest manifest doesn't list are history, and
 their retention is up to the owner. A store takes one writer at a time.
 """
 
-import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -22,6 +21,7 @@ from strainscope.runtime import run_together, scratch_scope
 from strainscope.sources.tables import Table
 
 MANIFEST = "_manifest.json"
+_VERSION_DIGITS = 8
 
 # Upserts are stored as change sets and merged on reading; this many are folded into one table.
 MAX_CHANGE_SETS = 16
@@ -37,7 +37,7 @@ class Manifest:
 
 
 def _version_name(version: int) -> str:
-    return f"v{version:06d}"
+    return f"v{version:0{_VERSION_DIGITS}d}"
 
 
 @dataclass
@@ -109,7 +109,12 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table that has no key."""
-        table.write(rows, self.claim(table.name, append=True))
+        table.write(rows, self.claim(table.name, f"{table.name}_added", append=True))
+
+    def tidy(self, table: Table) -> None:
+        """Fold a table into one folder if it has spread over many, to keep it quick to read."""
+        if len(self.paths(table.name)) > MAX_CHANGE_SETS:
+            self.write(table, self.read(table))
 
     def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert, replace or delete rows by key, writing only those rows. Each key comes once."""
@@ -121,8 +126,7 @@ class Draft(Snapshot):
             return
         path = self.claim(table.name, f"{table.name}_changes", append=True)
         table.write(rows, path, f"{self.version} AS _version", "_deleted")
-        if len(self.paths(table.name)) > MAX_CHANGE_SETS:
-            self.write(table, self.read(table))
+        self.tidy(table)
 
 
 class Store:
@@ -132,10 +136,10 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> Iterator[int]:
         """Every version that was begun, newest first."""
-        names = files.list_names(self.spark, self.root)
-        return sorted((int(n[1:]) for n in names if re.fullmatch(r"v\d+", n)), reverse=True)
+        pattern = f"{self.root}/v{'[0-9]' * _VERSION_DIGITS}"
+        return (int(name[1:]) for name in files.names_descending(self.spark, pattern))
 
     def current(self) -> Snapshot:
         """The newest finished version, or the empty store."""
@@ -162,7 +166,7 @@ class Store:
         Tables that the block doesn't write carry over, unless the version is ``fresh``. Scratch
         tables made in the block are freed with it, so read results from the store.
         """
-        version = max(self._versions(), default=0) + 1
+        version = next(self._versions(), 0) + 1
         manifest = Manifest() if fresh else self.current().manifest
         draft = Draft(self.spark, self.root, version, manifest)
         files.make_folder(self.spark, draft.folder)

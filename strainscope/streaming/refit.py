@@ -87,7 +87,9 @@ def start_refits(
         end = (day + 1) * DAY_SECONDS
         window = TimeWindow(end - policy.window_days * DAY_SECONDS, end)
         log.info("batch %d: refitting on %s", batch_id, window)
-        _refit(out, received.where(window.covers()), day, config)
+        # The window only moves forward, so what lies before it is never needed again.
+        recent = out.save(RECEIVED, received.where(F.col("ts") >= window.start))
+        _refit(out, recent.where(window.covers()), day, config)
         out.manifest.notes["refit_day"] = day
 
     return start_commits(timed(detections).drop("family"), root, take_batch, interval)

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from strainscope.config import GENERIC_FAMILIES
-from strainscope.operators import components, cooccurrence, grouping, itemsets, matrix
+from strainscope.operators import components, cooccurrence, grouping, itemsets, peeling
 from strainscope.queries import kits, matrices
 from strainscope.sources import tables
 from tests.helpers import assert_rows, components_of, fetch, hosts_by_family
@@ -74,12 +74,14 @@ def test_dense_core_equals_plain_peeling(spark, data_dir):
     assert_rows(matrices.dense_matrix_core(spark, data_dir), peel(fetch(data_dir, "FROM ratings")))
 
 
-def test_dense_core_follows_a_chain_of_losses(spark):
-    block = [(host, family) for host in (100, 101, 102) for family in (100, 101)]
-    chain = [(link, family) for link in range(6) for family in (link, link + 1)]
-    props = [(100, family) for family in range(7)] + [(101, 6)]
-    cells = [(*cell, 1, False) for cell in block + chain + props]
-    assert_rows(matrix.dense_core(tables.RATINGS.of(spark, cells)), cells[: len(block)])
+@pytest.mark.parametrize("length", [2, 5000])
+def test_dense_core_follows_a_chain_of_losses_and_spares_a_ring(spark, length):
+    block = [(host, family) for host in (-1, -2, -3) for family in (-1, -2)]
+    ring = [(host, -10 - n) for n in range(4) for host in (-1, -10 - n, -10 - (n + 1) % 4)]
+    chain = [(link, family) for link in range(length) for family in (link, link + 1)]
+    props = [(-1, family) for family in range(length + 1)] + [(-2, length)]
+    cells = [(*cell, 1, False) for cell in block + ring + chain + props]
+    assert_rows(peeling.dense_core(tables.RATINGS.of(spark, cells)), cells[: len(block + ring)])
 
 
 def test_shared_hosts_stay_exact_with_many_wide_hosts(spark, monkeypatch):

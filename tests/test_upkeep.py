@@ -142,3 +142,19 @@ def test_exported_vectors_read_back_exactly(spark, data_dir):
     for row in result:
         id_text, numbers = row.line.removeprefix("(").removesuffix(")").split(",")
         assert (int(id_text), list(map(float, numbers.split("\t")))) == (row.id, row.features)
+
+
+def test_an_archived_run_is_clustered_from_its_sound_part(spark, sample_dir):
+    report = sorted(archives.recluster_archived_run(spark, sample_dir).collect(), key=lambda r: r.position)
+    statement = f"""
+        WITH cells AS (
+            SELECT host_id, family_id FROM ({archives.IMPORT_RATINGS_TEXT_SQL})
+            WHERE is_consistent GROUP BY ALL HAVING count(*) = 1
+        )
+        SELECT name, count(*) FROM cells JOIN ({archives.IMPORT_INDEX_TEXT_SQL}) ON id = family_id
+        WHERE folder = 'family_index' AND NOT is_conflict GROUP BY name HAVING count(*) >= 3
+    """
+    members = [member for row in report for member in zip(row.families, row.host_counts)]
+    assert members and len(set(members)) == len(members)
+    assert set(members) <= set(fetch(sample_dir, statement))
+    assert [row.sse for row in report] == sorted(row.sse for row in report)
