@@ -1,6 +1,7 @@
 """The command line: the analysis and its stages, loading, exchange with text runs, and queries."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -9,15 +10,13 @@ from typing import Any, TypeVar
 from pyspark.sql import SparkSession
 
 from strainscope.config import IMPLICIT, STANDARD, AnalysisConfig
-from strainscope.operators.matching import ClusterMatcher
 from strainscope.plans import analysis, exchange, upkeep
 from strainscope.queries.catalog import all_queries
-from strainscope.runtime import materialize, session_builder
+from strainscope.runtime import session_builder
 from strainscope.sources import tables
 from strainscope.sources.log_text import stream_log_lines
-from strainscope.sources.report_text import read_cluster_report
 from strainscope.sources.store import Store
-from strainscope.streaming.clusters import start_target_watch
+from strainscope.streaming.catalog import JOBS
 
 Args = argparse.Namespace
 Settings = TypeVar("Settings")
@@ -37,11 +36,13 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "delivery": {"help": "name of the delivery; a name that is already loaded is skipped"},
     "folder": {"help": "folder of the run's text folders"},
     "inbox": {"help": "folder in which raw log files arrive"},
-    "report": {"help": "text report with the clusters to watch"},
+    "job": {"choices": list(JOBS)},
+    "--saved": {"help": "folder of saved tables, for jobs that use a report, dictionary or model"},
+    "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of input tables"},
-    "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
+    "--out": {"help": "folder for the result and all outputs; without it the first rows are shown"},
 }
 _MATRIX_OPTIONS = ("--root", "--logs", "--strict", "--seed")
 _FACTOR_OPTIONS = ("--root", "--implicit", "--counts", "--ranks", "--reg-params", "--seed")
@@ -113,18 +114,21 @@ def _export(spark: SparkSession, args: Args) -> None:
     print(exchange.export_run(spark, args.root, Store(spark, args.folder)).folder)
 
 
-def _watch(spark: SparkSession, args: Args) -> None:
-    """keep a table of targeted clusters current as log files arrive"""
-    matcher = ClusterMatcher(materialize(read_cluster_report(spark, args.report)))
-    lines = stream_log_lines(spark, args.inbox)
-    start_target_watch(lines, args.root, matcher, args.interval).awaitTermination()
+def _stream(spark: SparkSession, args: Args) -> None:
+    """run a streaming job on the raw log files that arrive in a folder"""
+    lines = stream_log_lines(spark, args.inbox, args.files_per_batch)
+    JOBS[args.job].start_on_lines(lines, args.root, args.saved, args.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Args) -> None:
     """run a ready-made query on a folder of tables"""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    writes = args.out and "root" in inspect.signature(query).parameters
+    result = query(spark, args.data, **({"root": args.out} if writes else {}))
     if args.out:
-        result.write.parquet(args.out)
+        with Store(spark, f"{args.out}/result").commit(fresh=True) as out:
+            result.write.parquet(out.claim(args.name))
+        print(*out.paths(args.name))
     else:
         result.show()
 
@@ -138,7 +142,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[str]]]
     "ingest": (_ingest, ("delivery", "--root", "--logs", "--strict")),
     "import": (_import, ("folder", "--root")),
     "export": (_export, ("folder", "--root")),
-    "watch": (_watch, ("inbox", "report", "--root", "--interval")),
+    "stream": (_stream, ("job", "inbox", "--root", "--saved", "--interval", "--files-per-batch")),
     "query": (_query, ("name", "--data", "--out")),
 }
 

@@ -12,6 +12,7 @@ from strainscope.operators.matrix import (
     flag_rare_families,
 )
 from strainscope.operators.numbering import number_rows
+from strainscope.runtime import materialize
 
 
 def cluster_count(family_factors: DataFrame, config: ClusterConfig) -> int:
@@ -89,7 +90,7 @@ def cluster_report(assignments: DataFrame, config: ClusterConfig = ClusterConfig
     kept = drop_small_clusters(drop_noisy_clusters(summary), config.min_size)
     listed = (
         only_members(assignments)
-        .join(kept.select("cluster_id", "sse"), "cluster_id")
+        .join(materialize(kept.select("cluster_id", "sse")), "cluster_id")
         .groupBy("cluster_id", "sse")
         .agg(F.sort_array(F.collect_list(F.struct("family", "n_hosts"))).alias("members"))
     )

@@ -53,13 +53,13 @@ def shared_hosts(
     are then looked up for just the pairs that met.
     """
     widths = cells.groupBy("guid").agg(F.count("*").alias("width"))
-    wide_cells = materialize(cells.join(widths.where(F.col("width") > WIDE_HOST_FAMILIES), "guid"))
+    wide_cells = cells.join(materialize(widths.where(F.col("width") > WIDE_HOST_FAMILIES)), "guid")
     families = materialize(_describe_families(cells, wide_cells, min_shared))
     unspared = cells.join(families, "family").where(~F.array_contains("spared", F.col("guid")))
     candidates = (
         tiled_pairs(unspared, ["guid"], "family")
         .groupBy(F.col("a").alias("family_a"), F.col("b").alias("family_b"))
-        .agg(F.count("*").alias("n_met"))
+        .agg(F.sum("n").alias("n_met"))
         .join(families.toDF("family_a", "n_a", "spared_a"), "family_a")
         .join(families.toDF("family_b", "n_b", "spared_b"), "family_b")
         .withColumn("spared", F.array_union("spared_a", "spared_b"))
@@ -89,10 +89,10 @@ def _twins(cells: DataFrame, min_hosts: int) -> DataFrame:
     """(family, first_twin): the first name with the very same hosts, by a 128-bit checksum."""
     checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "guid")).alias(f"sum{seed}") for seed in (0, 1)]
     host_sets = cells.groupBy("family").agg(F.count("*").alias("n_hosts"), *checksums)
-    host_sets = host_sets.where(F.col("n_hosts") >= min_hosts)
+    host_sets = materialize(host_sets.where(F.col("n_hosts") >= min_hosts))
     identity = ["n_hosts", "sum0", "sum1"]
     firsts = host_sets.groupBy(*identity).agg(F.min("family").alias("first_twin"))
-    return host_sets.join(firsts, identity).select("family", "first_twin")
+    return host_sets.join(materialize(firsts), identity).select("family", "first_twin")
 
 
 def cooccurrence_groups(
@@ -109,7 +109,7 @@ def cooccurrence_groups(
     specific = detections.where(~F.col("family").isin(list(generic)))
     seen = materialize(specific.select("guid", "family", "industry", "country").distinct())
     cells = distinct_cells(seen)
-    twins = materialize(_twins(cells, min_shared))
+    twins = _twins(cells, min_shared)
     is_first = F.col("family") == F.col("first_twin")
     compared = cells.join(twins.where(is_first), "family", "left_semi")
     links = shared_hosts(compared, min_shared, min_jaccard).select("family_a", "family_b")
@@ -131,7 +131,7 @@ def outbreak_components(cells: DataFrame, max_hosts: int = 5) -> DataFrame:
     A family's hosts are each linked to the first of them, which connects them all without pairs.
     """
     uncommon = family_prevalence(cells, "family").where(F.col("n_hosts").between(2, max_hosts))
-    links = materialize(cells.join(uncommon, "family", "left_semi"))
+    links = cells.join(materialize(uncommon), "family", "left_semi")
     anchors = links.groupBy("family").agg(F.min("guid").alias("anchor"))
     edges = links.join(anchors, "family").selectExpr("guid AS a", "anchor AS b").where("a != b")
     hosts = connected_components(edges).withColumnRenamed("node", "guid")
@@ -145,7 +145,6 @@ def outbreak_components(cells: DataFrame, max_hosts: int = 5) -> DataFrame:
             F.sum("count").alias("n_families"),
         )
     )
-    # Stored first, so that the join back can be broadcast, or split where one outbreak is huge.
     return hosts.join(materialize(outbreaks), "leader").drop("leader")
 
 
@@ -175,13 +174,14 @@ def infection_order(detections: DataFrame, clusters: DataFrame) -> DataFrame:
     held = arrivals.join(list_members(clusters), "family")
     held = materialize(held.select("cluster_id", "guid", F.struct("family", "ts").alias("arrival")))
     pair = ["cluster_id", "family_a", "family_b"]
-    gaps = tiled_pairs(held, ["cluster_id", "guid"], "arrival").selectExpr(
+    gaps = tiled_pairs(held, ["cluster_id", "guid"], "arrival", keep=["cluster_id"]).selectExpr(
         "cluster_id",
+        "n",
         "a.family AS family_a",
         "b.family AS family_b",
         "coalesce(double(try_subtract(b.ts, a.ts)), double(b.ts) - double(a.ts)) AS gap",
     )
-    histogram = materialize(gaps.groupBy(*pair, "gap").agg(F.count("*").alias("n")))
+    histogram = materialize(gaps.groupBy(*pair, "gap").agg(F.sum("n").alias("n")))
     outcomes = {"n_a_first": "gap > 0", "n_b_first": "gap < 0", "n_same": "gap = 0"}
     tallies = histogram.groupBy(*pair).agg(
         *(F.expr(f"sum(if({test}, n, 0))").alias(name) for name, test in outcomes.items())

@@ -21,7 +21,7 @@ from strainscope.sources import tables
 
 # MLlib solves for a vector in one task, which holds a partner vector for each of its cells.
 MAX_CELLS_PER_VECTOR = 2_000_000
-MIN_CELLS_PER_BLOCK = 25_000
+MIN_CELLS_PER_BLOCK = 15_000
 MAX_CELLS_PER_BLOCK = 5_000_000
 
 _INT_RANGE = range(-(2**31), 2**31)

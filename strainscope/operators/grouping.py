@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainscope.functions.buckets import every_bucket, hash_bucket
+from strainscope.runtime import materialize
 
 # Items on each side of a tile of pairs.
 TILE_ITEMS = 128
@@ -20,32 +21,42 @@ def split_groups(rows: DataFrame, keys: Sequence[str], item: str, max_rows: int)
     Items must differ within a group. Only the few oversized groups are joined back.
     """
     sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias("n_parts"))
-    marked = rows.join(sizes.where(F.col("n_parts") > 1), list(keys), "left").fillna({"n_parts": 1})
+    oversized = materialize(sizes.where(F.col("n_parts") > 1))
+    marked = rows.join(oversized, list(keys), "left").fillna({"n_parts": 1})
     return marked.withColumn("part", hash_bucket(item, F.col("n_parts")))
 
 
-def tiled_pairs(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
-    """The keys with ``a`` < ``b`` for items that meet in a group, to be aggregated straight away.
+def _tiles(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
+    """A row per group and two of its parts, with their items as ``lows`` and ``highs``.
 
-    A large group is cut into parts and each two parts form a tile, so no task holds a whole group
-    or produces more than a tile's pairs from it. Pairs arise after the shuffle and flow into the
-    caller's map-side aggregation, so they are never shuffled or stored one by one.
+    A part also forms a tile with itself, which has no ``highs``. A small group is one such tile.
     """
     parts = split_groups(rows.select(*keys, item), keys, item, TILE_ITEMS)
     copies = parts.withColumn("other", every_bucket(F.col("n_parts")))
-    is_low = F.col("part") <= F.col("other")
-    tiles = copies.groupBy(
-        *keys, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    ).agg(
-        F.collect_list(F.when(is_low, F.col(item))).alias("lows"),
-        F.collect_list(F.when(~is_low, F.col(item))).alias("highs"),
+    placed = copies.selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
+    return placed.groupBy(*keys, "low", "high").agg(
+        F.expr(f"sort_array(collect_list(if(part = low, {item}, NULL))) AS lows"),
+        F.expr(f"if(low < high, sort_array(collect_list(if(part > low, {item}, NULL))), NULL) AS highs"),
     )
-    later = F.slice("lows", F.col("index") + 2, F.size("lows"))
-    partners = F.when(F.col("low") == F.col("high"), later).otherwise(F.col("highs"))
+
+
+def tiled_pairs(
+    rows: DataFrame, keys: Sequence[str], item: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The ``keep`` keys with items ``a`` < ``b`` that meet in ``n`` groups, for the caller to sum.
+
+    A large group is cut into tiles, so no task holds a whole group or expands more than a tile of
+    it, and equal tiles, such as those of cloned machines, are expanded only once. Pairs arise after
+    the last shuffle and flow into the caller's map-side aggregation, never into a shuffle one by one.
+    """
+    tiles = _tiles(rows, keys, item).where("size(lows) > 1 OR highs IS NOT NULL")
+    partners = "coalesce(highs, slice(lows, index + 2, size(lows)))"
     return (
-        tiles.select("*", F.posexplode("lows").alias("index", "one"))
-        .select(*keys, "one", F.explode(partners).alias("two"))
-        .select(*keys, F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+        tiles.groupBy(*keep, "lows", "highs")
+        .agg(F.count("*").alias("n"))
+        .selectExpr("*", "posexplode(lows) AS (index, one)")
+        .selectExpr(*keep, "n", "one", f"explode({partners}) AS two")
+        .selectExpr(*keep, "least(one, two) AS a", "greatest(one, two) AS b", "n")
     )
 
 

@@ -47,7 +47,7 @@ def _branch(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
         F.array_intersect("items", "partners"),
         lambda partner: F.concat_ws(_TAB, "head", F.substring_index(partner, _TAB, -1)),
     )
-    heads = baskets.withColumn("head", F.explode("items")).join(partners, "head")
+    heads = baskets.withColumn("head", F.explode("items")).join(materialize(partners), "head")
     return heads.select(F.concat_ws(_TAB, "guid", "head").alias("guid"), grown.alias("items"))
 
 

@@ -51,7 +51,7 @@ def fit_kmeans(
     """(cluster_id, center) for at most ``k`` centres; fewer result where few vectors differ."""
     spark = vectors.sparkSession
     n_vectors, n_distinct, rank = vectors.selectExpr(
-        "count(*)", "approx_count_distinct(xxhash64(features), 0.02)", "max(size(features))"
+        "count(*)", "approx_count_distinct(xxhash64(features))", "max(size(features))"
     ).first()
     if min(k, n_vectors) < 2:
         everything = vectors.groupBy(F.lit(0).cast("bigint").alias("cluster_id"))
@@ -181,4 +181,4 @@ def stable_groups(assigned: DataFrame, id_column: str) -> DataFrame:
     groups = lists.groupBy("cluster_ids").agg(
         F.min(id_column).alias("group_id"), F.count("*").alias("group_size")
     )
-    return lists.join(groups, "cluster_ids").select(*lists.columns, "group_id", "group_size")
+    return lists.join(materialize(groups), "cluster_ids").select(*lists.columns, *groups.columns[1:])

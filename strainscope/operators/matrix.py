@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strainscope.config import GENERIC_FAMILIES, MIN_HOSTS, SplitConfig
+from strainscope.runtime import materialize
 
 _SPLIT_BUCKETS = 1_000_000
 
@@ -87,7 +88,7 @@ def split_coverage(cells: DataFrame) -> DataFrame:
     train, test = split_ratings(cells)
     for side in ("host", "family"):
         cold = split_sizes(cells, f"{side}_id").where(F.col("n_train") == 0)
-        cold = cold.select(F.col(f"{side}_id").alias(f"cold_{side}"))
+        cold = materialize(cold.selectExpr(f"{side}_id AS cold_{side}"))
         test = test.join(cold, F.col(f"{side}_id") == F.col(f"cold_{side}"), "left")
     is_scorable = F.col("is_test") & F.isnull("cold_host") & F.isnull("cold_family")
     return test.unionByName(train, allowMissingColumns=True).agg(

@@ -50,6 +50,6 @@ def new_entries(index: DataFrame, rows: DataFrame) -> DataFrame:
     """
     name, id_column = index.columns
     greatest = index.agg(F.max(id_column)).first()[0]
-    unlisted = rows.select(name).distinct().join(index, name, "left").where(F.isnull(id_column))
+    unlisted = rows.select(name).distinct().join(index, name, "left_anti")
     start = 0 if greatest is None else greatest + 1
-    return number_rows(unlisted.select(name), [name], id_column, start)
+    return number_rows(unlisted, [name], id_column, start)

@@ -97,9 +97,7 @@ def new_host_cells(
 ) -> DataFrame:
     """The distinct (guid, family_id) of hosts that have no id, or no vector, stored."""
     modelled = host_index.join(model.hosts, "host_id", "left_semi")
-    pairs = detections.select("guid", "family").distinct()
-    # An anti join would be moved below the distinct, where a busy host's rows are not yet combined.
-    new = pairs.join(modelled, "guid", "left").where(F.isnull("host_id"))
+    new = detections.select("guid", "family").distinct().join(modelled, "guid", "left_anti")
     return materialize(new.join(family_index, "family").select("guid", "family_id"))
 
 

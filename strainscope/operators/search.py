@@ -54,6 +54,7 @@ def search_tiles(
     Each pair of parts is one tile, so a crowded cell becomes many tasks.
     """
     tile = ["cell", "seeker_part", "candidate_part"]
+    # The aliases give each side columns of its own, which cogroup needs if both come from one table.
     left = seekers.select(
         *(F.col(name).alias(name) for name in ("cell", "id", "features")),
         hash_bucket("id", F.col("seeker_parts")).alias("seeker_part"),

@@ -111,8 +111,8 @@ def _band_keys(cells: DataFrame, min_hosts: int) -> DataFrame:
     With two different hosts in a key, one cloned host can't bring its families into one bucket.
     """
     draws = [f"xxhash64(host, {band})" for band in range(LSH_BANDS)]
-    hashed = cells.select("family", F.xxhash64("guid").alias("host"))
-    lowest = hashed.groupBy("family").agg(
+    hashed = cells.selectExpr("family", "xxhash64(family) AS tag", "xxhash64(guid) AS host")
+    lowest = hashed.groupBy("family", "tag").agg(
         F.count("*").alias("n_hosts"),
         F.expr(f"array({', '.join(f'min({draw})' for draw in draws)})").alias("lowest"),
     )
@@ -120,8 +120,10 @@ def _band_keys(cells: DataFrame, min_hosts: int) -> DataFrame:
         f"xxhash64(min(lowest[{band}]), min(nullif({draw}, lowest[{band}])))"
         for band, draw in enumerate(draws)
     )
+    # Joining on the tag but grouping by the name leaves Spark free to split a hot family's join.
     return (
-        hashed.join(materialize(lowest.where(F.col("n_hosts") >= min_hosts)), "family")
+        hashed.drop("family")
+        .join(materialize(lowest.where(F.col("n_hosts") >= min_hosts)), "tag")
         .groupBy("family", "n_hosts")
         .agg(F.expr(f"array({keys})").alias("keys"))
         .select("family", "n_hosts", F.posexplode("keys").alias("band", "key"))

@@ -64,7 +64,8 @@ def _flag_conflicts(entries: DataFrame) -> DataFrame:
     flagged = entries
     for column in ("name", "id"):
         uses = entries.groupBy("folder", column).agg(F.count("*").alias(f"{column}_uses"))
-        flagged = flagged.join(uses.where(F.col(f"{column}_uses") > 1), ["folder", column], "left")
+        reused = materialize(uses.where(F.col(f"{column}_uses") > 1))
+        flagged = flagged.join(reused, ["folder", column], "left")
     return flagged.withColumn("is_conflict", F.isnotnull("name_uses") | F.isnotnull("id_uses"))
 
 
@@ -134,7 +135,7 @@ def _unambiguous(rows: DataFrame, *key: str) -> DataFrame:
     """The distinct rows whose key has no second value."""
     distinct = rows.distinct()
     disputed = distinct.groupBy(*key).count().where(F.col("count") > 1)
-    return distinct.join(disputed, list(key), "left_anti")
+    return distinct.join(materialize(disputed), list(key), "left_anti")
 
 
 def import_run(spark: SparkSession, folders: Mapping[str, str], root: str) -> None:

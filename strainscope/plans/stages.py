@@ -77,7 +77,9 @@ def write_clusters(
     config: ClusterConfig = ClusterConfig(),
 ) -> None:
     """Stage 3: centres fitted to all family vectors, noise included, and the report around them."""
-    vectors = kmeans.to_directions(family_factors) if config.by_direction else family_factors
+    vectors = family_factors
+    if config.by_direction:
+        vectors = materialize(kmeans.to_directions(vectors))
     k = clusters.cluster_count(family_factors, config)
     centers, _ = run_together(
         out.spark,

@@ -1,7 +1,7 @@
 """Ready-made questions. Each takes a session and a folder of input tables and returns a DataFrame.
 
-A query that writes does so in scratch space and returns what it reads back; to keep the output,
-call the job in ``plans`` or ``streaming`` with a folder of your own. Clusters of a text report are
-identified by ``line_no``. Where plain SQL can state a result, it stands beside the query as
+A batch query that writes takes a ``root`` for its output and returns what it reads back. Without
+one it writes to scratch space, which lasts as long as the application. Clusters of a text report
+are identified by ``line_no``. Where plain SQL can state a result, it stands beside the query as
 ``<NAME>_SQL``, in DuckDB's dialect, and the tests hold the query to it.
 """

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainscope.config import AnalysisConfig, ClusterConfig
 from strainscope.plans import analysis, exchange
+from strainscope.plans.saved import saved_model
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import saved_model, scratch_store
-from strainscope.runtime import scratch_path
+from strainscope.queries.common import output_root, output_store
 from strainscope.sources import replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import REPORT, Table
@@ -23,10 +23,10 @@ def _folders(spark: SparkSession, data_dir: str, wanted: Sequence[Table]) -> dic
     return replay.deliver_folders(archive, [table.name for table in wanted])
 
 
-def import_index_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_index_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """An old run's dictionaries, with the entries flagged that aren't one to one."""
     folders = _folders(spark, data_dir, exchange.INDEX_TABLES)
-    return exchange.import_indexes(scratch_store(spark), folders).read(exchange.INDEX_ENTRIES)
+    return exchange.import_indexes(output_store(spark, root), folders).read(exchange.INDEX_ENTRIES)
 
 
 IMPORT_INDEX_TEXT_SQL = r"""
@@ -43,10 +43,10 @@ FROM entries
 """
 
 
-def import_ratings_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_ratings_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """An old run's matrix cells, with a check that its split is disjoint and complete."""
     folders = _folders(spark, data_dir, exchange.CELL_TABLES)
-    return exchange.check_split(exchange.import_ratings(scratch_store(spark), folders))
+    return exchange.check_split(exchange.import_ratings(output_store(spark, root), folders))
 
 
 IMPORT_RATINGS_TEXT_SQL = r"""
@@ -64,10 +64,10 @@ FROM triples GROUP BY n
 """
 
 
-def import_factors_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_factors_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """An old run's host and family vectors, without the damaged ones."""
     folders = _folders(spark, data_dir, exchange.FACTOR_TABLES)
-    return exchange.imported_vectors(exchange.import_factors(scratch_store(spark), folders))
+    return exchange.imported_vectors(exchange.import_factors(output_store(spark, root), folders))
 
 
 IMPORT_FACTORS_TEXT_SQL = r"""
@@ -89,10 +89,10 @@ SELECT * FROM good WHERE len(features) = (
 """
 
 
-def import_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_cluster_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each line of a text report with its members, and whether any were lost on the way."""
     report_path, line_numbers = replay.deliver_report(Dataset(spark, data_dir).report_lines)
-    imported = exchange.import_report(scratch_store(spark), report_path)
+    imported = exchange.import_report(output_store(spark, root), report_path)
     clusters = imported.read(exchange.IMPORTED_CLUSTERS)
     return line_numbers.join(clusters, "cluster_id").drop("cluster_id")
 
@@ -107,19 +107,19 @@ FROM pieces
 """
 
 
-def recluster_archived_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def recluster_archived_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take over an old run from its text folders and run stage 3 on it: its clean clusters, ranked."""
     folders = replay.deliver_folders(Dataset(spark, data_dir).archive_lines, exchange.RUN_FOLDERS)
-    root = scratch_path(spark, "run")
+    root = output_root(spark, root)
     exchange.import_run(spark, folders, root)
     return analysis.cluster_families(spark, root, ARCHIVE_SETTINGS).read(REPORT)
 
 
-def export_matrix_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_matrix_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Dictionaries, matrix, split and pair counts written as text folders, and read back."""
     data = Dataset(spark, data_dir)
     saved = (data.ratings, data.host_index, data.family_index)
-    return exchange.exported_lines(exchange.export_matrix(scratch_store(spark), *saved))
+    return exchange.exported_lines(exchange.export_matrix(output_store(spark, root), *saved))
 
 
 EXPORT_MATRIX_TEXT_SQL = """
@@ -133,8 +133,8 @@ FROM ratings JOIN host_index USING (host_id) JOIN family_index USING (family_id)
 """
 
 
-def export_factors_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_factors_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A model's vectors written as text, each line beside the vector that it reads back as."""
-    exported = exchange.export_factors(scratch_store(spark), saved_model(Dataset(spark, data_dir)))
+    exported = exchange.export_factors(output_store(spark, root), saved_model(Dataset(spark, data_dir)))
     parsed = parse_factor_lines(exchange.exported_lines(exported), ANY_STORED_ID)
     return parsed.select("folder", "id", "line", "features")

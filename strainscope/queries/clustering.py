@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strainscope.config import SEED, STANDARD
 from strainscope.operators import clusters, kmeans
 from strainscope.plans import stages
+from strainscope.plans.saved import reported_clusters
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import reported_clusters, scratch_store
+from strainscope.queries.common import output_store
 from strainscope.runtime import materialize
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import CENTERS, REPORT, Table
@@ -49,10 +50,10 @@ def summarize_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 SUMMARIZE_CLUSTERS_SQL = f"WITH {sql.SUMMARY} SELECT * EXCLUDE (families, host_counts) FROM summary"
 
 
-def rank_clean_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_clean_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stage 3 report from stored centres: clean clusters of several families, tightest first."""
     data = Dataset(spark, data_dir)
-    with scratch_store(spark).commit() as out:
+    with output_store(spark, root).commit() as out:
         stages.write_report(out, data.family_factors, data.centers, data.family_index, data.ratings)
     return out.read(REPORT)
 
@@ -64,24 +65,24 @@ FROM summary WHERE verdict = 'kept'
 """
 
 
-def _stored_centers(spark: SparkSession, centers: DataFrame) -> DataFrame:
+def _stored_centers(spark: SparkSession, root: str | None, centers: DataFrame) -> DataFrame:
     sized = centers.withColumnRenamed("n_vectors", "n_families")
-    return scratch_store(spark).publish(SIZED_CENTERS, sized)
+    return output_store(spark, root).publish(SIZED_CENTERS, sized)
 
 
-def refine_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_centers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored centres, moved until they fit the current family vectors, under the same ids."""
     data = Dataset(spark, data_dir)
     refined = kmeans.refine_centers(data.family_factors, data.centers, "family_id")
-    return _stored_centers(spark, refined)
+    return _stored_centers(spark, root, refined)
 
 
-def fit_family_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_family_centers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Centres newly fitted to the family vectors, each with its size and tightness."""
     vectors = Dataset(spark, data_dir).family_factors
     centers = kmeans.fit_kmeans(vectors, "family_id", STANDARD.clusters.k)
     assigned = kmeans.assign_clusters(vectors, centers, "family_id")
-    return _stored_centers(spark, kmeans.center_loads(centers, assigned))
+    return _stored_centers(spark, root, kmeans.center_loads(centers, assigned))
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,24 +118,24 @@ FROM clusters LEFT JOIN closest USING (line_no)
 """
 
 
-def sweep_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_cluster_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The clusters for several values of k, to compare their tightness and how many get reported."""
     data = Dataset(spark, data_dir)
     runs = [(k, SEED) for k in SWEPT_COUNTS]
     assigned = kmeans.cluster_repeatedly(data.family_factors, "family_id", runs)
     assignments = clusters.describe_families(assigned, data.family_index, data.ratings)
-    with scratch_store(spark).commit() as out:
+    with output_store(spark, root).commit() as out:
         swept = out.save(SWEEP_CLUSTERS, clusters.clusters_by_count(materialize(assignments)))
         totals = out.save(SWEEP_TOTALS, clusters.totals_by_count(swept))
     log.info("totals per k: %s", sorted(totals.take(len(runs))))
     return swept
 
 
-def segment_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_hosts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each host's segment of machines with similar infections."""
     vectors = Dataset(spark, data_dir).host_factors
     centers = kmeans.fit_kmeans(vectors, "host_id", HOST_SEGMENTS)
-    stored = scratch_store(spark).publish(CENTERS, centers)
+    stored = output_store(spark, root).publish(CENTERS, centers)
     assigned = kmeans.assign_clusters(vectors, stored, "host_id")
     return assigned.selectExpr("host_id", "int(cluster_id) AS segment_id", "sq_dist")
 

@@ -2,33 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainscope.config import MatchRule
-from strainscope.operators.matching import ClusterMatcher
-from strainscope.operators.scoring import Factors
 from strainscope.runtime import scratch_path
-from strainscope.sources.dataset import Dataset
-from strainscope.sources.report_text import parse_report_lines
 from strainscope.sources.store import Store
 
 
-def scratch_store(spark: SparkSession) -> Store:
-    """An empty store in scratch space."""
-    return Store(spark, scratch_path(spark, "output"))
+def output_root(spark: SparkSession, root: str | None = None) -> str:
+    """The folder that a query writes to: the given one, or else a new one in scratch space."""
+    return root or scratch_path(spark, "output")
 
 
-def saved_model(data: Dataset) -> Factors:
-    """The stored host and family vectors."""
-    return Factors(data.host_factors, data.family_factors)
-
-
-def reported_clusters(data: Dataset) -> DataFrame:
-    """(cluster_id, families) for the lines of the stored report."""
-    return parse_report_lines(data.report_lines).select("cluster_id", "families")
-
-
-def report_matcher(data: Dataset, rule: MatchRule = "substring") -> ClusterMatcher:
-    """A matcher for the clusters of the stored report."""
-    return ClusterMatcher(reported_clusters(data), rule)
+def output_store(spark: SparkSession, root: str | None = None) -> Store:
+    """The store in a query's ``output_root``."""
+    return Store(spark, output_root(spark, root))
 
 
 def by_line(rows: DataFrame) -> DataFrame:

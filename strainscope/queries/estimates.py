@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strainscope.operators import neighbors, sketches
 from strainscope.operators.cooccurrence import distinct_cells
 from strainscope.operators.prepare import identified, timed
-from strainscope.queries.common import by_line, report_matcher, scratch_store
+from strainscope.plans.saved import report_matcher
+from strainscope.queries.common import by_line, output_store
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import Table
 
@@ -19,12 +20,12 @@ def approx_family_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_family_prevalence(identified(Dataset(spark, data_dir).detections))
 
 
-def approx_cluster_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cluster_reach(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each reported cluster's hosts per week and so far, answered from stored weekly sketches."""
     data = Dataset(spark, data_dir)
     detections = timed(data.detections)
     weekly = sketches.weekly_reach_sketches(detections, report_matcher(data).bridge(detections))
-    return by_line(sketches.reach_by_week(scratch_store(spark).publish(REACH_SKETCHES, weekly)))
+    return by_line(sketches.reach_by_week(output_store(spark, root).publish(REACH_SKETCHES, weekly)))
 
 
 def approx_heavy_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

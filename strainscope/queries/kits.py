@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strainscope.operators import cooccurrence, itemsets
 from strainscope.operators.prepare import identified, timed
+from strainscope.plans.saved import reported_clusters
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import by_line, reported_clusters
+from strainscope.queries.common import by_line
 from strainscope.sources.dataset import Dataset
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strainscope.operators import episodes, prepare, profiling
 from strainscope.plans.upkeep import ingest_delivery
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import scratch_store
+from strainscope.queries.common import output_store
 from strainscope.sources import log_text, replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import DETECTIONS, QUARANTINE, Table
@@ -18,20 +18,20 @@ WANTED_PATTERNS = ("TROJ_GEN", "^(BKDR|WORM)_", "_V[0-9]+[.]")
 UNWANTED_PATTERNS = ("GENERIC", "[.]cfg")
 
 
-def ingest_detection_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_detection_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the raw shards into one typed table, setting bad lines aside."""
     log_paths = replay.deliver_log(Dataset(spark, data_dir).log_lines)
-    return ingest_delivery(scratch_store(spark), "log_lines", log_paths).read(DETECTIONS)
+    return ingest_delivery(output_store(spark, root), "log_lines", log_paths).read(DETECTIONS)
 
 
 INGEST_DETECTION_LOG_SQL = f"WITH {sql.DELIVERED} SELECT * EXCLUDE (family) FROM delivered"
 
 
-def quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_log_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The distinct lines that can't be loaded, with the reason, for the sender to repair."""
     bad = log_text.invalid_lines(log_text.parse_log_lines(Dataset(spark, data_dir).log_lines))
     counted = bad.groupBy(*bad.columns).agg(F.count("*").alias("n_copies"))
-    return scratch_store(spark).publish(REPAIR_LIST, counted)
+    return output_store(spark, root).publish(REPAIR_LIST, counted)
 
 
 QUARANTINE_LOG_LINES_SQL = f"""

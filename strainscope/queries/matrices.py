@@ -8,7 +8,7 @@ from strainscope.operators import matrix, numbering, peeling
 from strainscope.operators.prepare import identified
 from strainscope.plans import upkeep
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import scratch_store
+from strainscope.queries.common import output_store
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import FAMILY_INDEX, HOST_INDEX, PAIR_COUNTS
 
@@ -74,17 +74,17 @@ AUDIT_SAVED_RUN_SQL = " UNION ALL ".join(
 )
 
 
-def extend_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_indexes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The saved dictionaries with newly seen names added, each entry beside its id from before."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
-    with store.commit() as saved:
-        saved.write_all({HOST_INDEX: data.host_index, FAMILY_INDEX: data.family_index})
+    data, store = Dataset(spark, data_dir), output_store(spark, root)
+    saved = {HOST_INDEX: data.host_index, FAMILY_INDEX: data.family_index}
+    if not store.current().version:
+        with store.commit() as out:
+            out.write_all(saved)
     extended = upkeep.extend_indexes(store, data.detections)
     sides = (
-        saved.read(index)
-        .toDF("name", "saved_id")
-        .join(extended.read(index).toDF("name", "id"), "name", "right")
-        for index in (HOST_INDEX, FAMILY_INDEX)
+        entries.toDF("name", "saved_id").join(extended.read(index).toDF("name", "id"), "name", "right")
+        for index, entries in saved.items()
     )
     return _both_sides(*sides)
 
@@ -101,11 +101,11 @@ EXTEND_INDEXES_SQL = f"WITH {sql.SEEN} " + " UNION ALL ".join(
 )
 
 
-def encode_with_saved_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_with_saved_indexes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The log's matrix in the ids of the saved dictionaries, so that a saved model can use it."""
     data = Dataset(spark, data_dir)
     inputs = (data.detections, data.host_index, data.family_index)
-    return upkeep.encode_detections(scratch_store(spark), *inputs).read(upkeep.ENCODED_CELLS)
+    return upkeep.encode_detections(output_store(spark, root), *inputs).read(upkeep.ENCODED_CELLS)
 
 
 ENCODE_WITH_SAVED_INDEXES_SQL = f"""
@@ -115,9 +115,9 @@ FROM seen JOIN host_index USING (guid) JOIN family_index USING (family) GROUP BY
 """
 
 
-def merge_log_into_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_log_into_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The saved matrix after a new delivery is upserted into it, with what happened to each cell."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    data, store = Dataset(spark, data_dir), output_store(spark, root)
     before = upkeep.start_from_saved_matrix(store, data.ratings, data.host_index, data.family_index)
     after = upkeep.merge_delivery(store, "log_lines", data.log_lines)
     compared = matrix.compare_matrices(before.read(PAIR_COUNTS), after.read(PAIR_COUNTS))
@@ -138,9 +138,9 @@ FROM saved FULL JOIN added USING (guid, family)
 """
 
 
-def slide_matrix_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def slide_matrix_window(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A four-week matrix before and after it moves on by a delivery: cells come, change and go."""
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    data, store = Dataset(spark, data_dir), output_store(spark, root)
     before = upkeep.start_window(store, data.detections, LOADED_WEEKS)
     window = LOADED_WEEKS.moved(DELIVERY_SECONDS)
     after = upkeep.slide_window(store, "log_lines", data.detections, data.log_lines, window)

@@ -8,8 +8,9 @@ from strainscope.operators.clusters import list_members
 from strainscope.operators.matrix import split_ratings
 from strainscope.operators.prepare import identified
 from strainscope.plans import stages
+from strainscope.plans.saved import reported_clusters, saved_model
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import by_line, reported_clusters, saved_model, scratch_store
+from strainscope.queries.common import by_line, output_store
 from strainscope.sources.dataset import Dataset
 
 COUNT_SETTING = Setting(rank=20, reg_param=0.1)
@@ -187,20 +188,20 @@ def tune_factor_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored(spark: SparkSession, model: scoring.Factors) -> DataFrame:
-    with scratch_store(spark).commit() as out:
+def _stored(spark: SparkSession, root: str | None, model: scoring.Factors) -> DataFrame:
+    with output_store(spark, root).commit() as out:
         out.write_all(stages.model_tables(model))
     return stages.read_model(out).by_side()
 
 
-def fit_count_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_count_factors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Vectors learned from the training cells' detection counts instead of all-ones ratings."""
     train, _ = split_ratings(Dataset(spark, data_dir).ratings)
-    return _stored(spark, factorization.fit_als(scoring.count_ratings(train), COUNT_SETTING))
+    return _stored(spark, root, factorization.fit_als(scoring.count_ratings(train), COUNT_SETTING))
 
 
-def fit_implicit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_implicit_factors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Vectors that take absent cells as weak zeros, and so don't collapse on all-ones ratings."""
     train, _ = split_ratings(Dataset(spark, data_dir).ratings)
     rated = scoring.binarize_ratings(train)
-    return _stored(spark, factorization.fit_als(rated, IMPLICIT_SETTING, implicit=True))
+    return _stored(spark, root, factorization.fit_als(rated, IMPLICIT_SETTING, implicit=True))

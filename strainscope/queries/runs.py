@@ -7,23 +7,23 @@ from strainscope.config import IMPLICIT
 from strainscope.operators.matrix import decode_cells
 from strainscope.plans import analysis, stages
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import scratch_store
-from strainscope.runtime import run_together, scratch_path
+from strainscope.queries.common import output_root, output_store
+from strainscope.runtime import run_together
 from strainscope.sources import replay, tables
 from strainscope.sources.dataset import Dataset
 
 
-def build_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage 1: the raw shards as a counted host-by-family matrix with ids and a test split."""
     log_paths = replay.deliver_log(Dataset(spark, data_dir).log_lines)
-    saved = analysis.build_matrix(spark, log_paths, scratch_path(spark, "run"))
+    saved = analysis.build_matrix(spark, log_paths, output_root(spark, root))
     cells = decode_cells(*map(saved.read, (tables.RATINGS, tables.HOST_INDEX, tables.FAMILY_INDEX)))
     return cells.select("guid", "family", *tables.RATINGS.columns)
 
 
-def learn_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_factors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage 2: the vectors of the grid's best model, with that model's setting and test error."""
-    data, root = Dataset(spark, data_dir), scratch_path(spark, "run")
+    data, root = Dataset(spark, data_dir), output_root(spark, root)
     analysis.adopt(spark, root, analysis.MATRIX, data.paths(tables.RATINGS))
     saved = analysis.learn_factors(spark, root)
     best = saved.read(tables.GRID_SCORES).where("is_best").first()
@@ -31,9 +31,9 @@ def learn_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.read_model(saved).by_side().withColumns(setting)
 
 
-def cluster_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_families(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage 3: each family vector's cluster, and for members of a clean one its rank in the report."""
-    data, root = Dataset(spark, data_dir), scratch_path(spark, "run")
+    data, root = Dataset(spark, data_dir), output_root(spark, root)
     analysis.adopt(spark, root, analysis.MATRIX, data.paths(tables.RATINGS, tables.FAMILY_INDEX))
     analysis.adopt(spark, root, analysis.FACTORS, data.paths(tables.FAMILY_FACTORS))
     saved = analysis.cluster_families(spark, root)
@@ -44,7 +44,7 @@ def cluster_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*tables.ASSIGNMENTS.columns, "report_rank")
 
 
-def find_targeted_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_targeted_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stage 4: the reported clusters that the raw logs show in only one industry or one country."""
     data = Dataset(spark, data_dir)
     log_paths, (report_path, line_numbers) = run_together(
@@ -52,7 +52,7 @@ def find_targeted_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: replay.deliver_log(data.log_lines),
         lambda: replay.deliver_report(data.report_lines),
     )
-    root = scratch_path(spark, "run")
+    root = output_root(spark, root)
     saved = analysis.find_targeted_clusters(spark, log_paths, root, report_path=report_path)
     return line_numbers.join(saved.read(tables.FINDINGS), "cluster_id").drop("cluster_id")
 
@@ -64,24 +64,24 @@ FROM targeted JOIN clusters USING (line_no)
 """
 
 
-def logs_to_targeted_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def logs_to_targeted_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All four stages: each family's vector and cluster, and whether that cluster is targeted."""
     log_paths = replay.deliver_log(Dataset(spark, data_dir).log_lines)
-    run = analysis.run_analysis(spark, log_paths, scratch_path(spark, "run"))
+    run = analysis.run_analysis(spark, log_paths, output_root(spark, root))
     return analysis.family_outcomes(run)
 
 
-def logs_to_targets_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
+def logs_to_targets_implicit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All four stages on the directions of implicit-feedback vectors: every cluster's verdict."""
     log_paths = replay.deliver_log(Dataset(spark, data_dir).log_lines)
-    run = analysis.run_analysis(spark, log_paths, scratch_path(spark, "run"), IMPLICIT)
+    run = analysis.run_analysis(spark, log_paths, output_root(spark, root), IMPLICIT)
     return analysis.cluster_outcomes(run)
 
 
-def targets_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def targets_from_saved_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stages 3 and 4 on current detections with stored vectors and centres, fitting nothing."""
     data = Dataset(spark, data_dir)
-    with scratch_store(spark).commit() as out:
+    with output_store(spark, root).commit() as out:
         stages.write_report(out, data.family_factors, data.centers, data.family_index, data.ratings)
         report = out.read(tables.REPORT).select("cluster_id", "families", "sse")
         stages.write_targets(out, data.detections, report)

@@ -1,33 +1,31 @@
 """The streaming jobs, run over stored logs in several batches. Each returns its final table."""
 
-from collections.abc import Callable
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import by_line, report_matcher, saved_model, scratch_store
+from strainscope.queries.common import by_line, output_store
 from strainscope.runtime import scratch_path
 from strainscope.sources import log_text, replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.store import Snapshot
 from strainscope.streaming import clusters, episodes, families, ingest, matrix, refit
+from strainscope.streaming.catalog import JOBS
 
 
-def _run(start: Callable[..., StreamingQuery], stream: DataFrame, *static: Any) -> Snapshot:
-    """Run a job over everything in the stream and return what it has stored by then."""
-    store = scratch_store(stream.sparkSession)
-    start(stream, store.root, *static).awaitTermination()
+def _replay(name: str, spark: SparkSession, data_dir: str) -> Snapshot:
+    """Run a job over the whole stored log and return what it has stored by then."""
+    job, data, store = JOBS[name], Dataset(spark, data_dir), output_store(spark)
+    if job.reads_lines:
+        stream = replay.replay_log(data.log_lines)
+    else:
+        stream = replay.replay_detections(data.detections)
+    job.start_on(stream, store.root, data_dir).awaitTermination()
     return store.current()
 
 
 def stream_ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving log files, loaded exactly once into typed detections with family and day."""
-    root = scratch_path(spark, "output")
-    lines = replay.replay_log(Dataset(spark, data_dir).log_lines)
-    ingest.start_log_ingest(lines, root).awaitTermination()
-    return ingest.read_ingested(spark, root)
+    return ingest.read_ingested(spark, _replay("ingest", spark, data_dir).root)
 
 
 STREAM_INGEST_LOG_SQL = f"WITH {sql.DELIVERED} SELECT *, {sql.DAY} AS day FROM delivered"
@@ -35,16 +33,12 @@ STREAM_INGEST_LOG_SQL = f"WITH {sql.DELIVERED} SELECT *, {sql.DAY} AS day FROM d
 
 def stream_matrix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionaries and matrix kept current as detections arrive, never changing a given id."""
-    stream = replay.replay_detections(Dataset(spark, data_dir).detections)
-    return _run(matrix.start_matrix_upkeep, stream).read(matrix.LIVE_MATRIX)
+    return _replay("matrix", spark, data_dir).read(matrix.LIVE_MATRIX)
 
 
 def stream_cluster_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per reported cluster and host, updated by every later match."""
-    data = Dataset(spark, data_dir)
-    stream = replay.replay_detections(data.detections)
-    stored = _run(clusters.start_cluster_alerts, stream, report_matcher(data))
-    return by_line(stored.read(clusters.ALERTS).drop("raised_in_batch"))
+    return by_line(_replay("alerts", spark, data_dir).read(clusters.ALERTS).drop("raised_in_batch"))
 
 
 STREAM_CLUSTER_ALERTS_SQL = f"""
@@ -55,10 +49,7 @@ SELECT line_no, guid, min(ts) AS first_ts, count(*) AS n_detections FROM matches
 
 def stream_targeted_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4 on arriving log files; a finding is withdrawn once its cluster spreads further."""
-    data = Dataset(spark, data_dir)
-    stream = replay.replay_log(data.log_lines)
-    stored = _run(clusters.start_target_watch, stream, report_matcher(data))
-    return by_line(stored.read(clusters.LIVE_FINDINGS))
+    return by_line(_replay("targets", spark, data_dir).read(clusters.LIVE_FINDINGS))
 
 
 STREAM_TARGETED_CLUSTERS_SQL = f"""
@@ -68,10 +59,7 @@ WITH {sql.DELIVERED_MATCHES} SELECT line_no, n_detections, n_industries, n_count
 
 def stream_family_emergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families that the saved dictionary doesn't know, reported as soon as they stop being rare."""
-    data = Dataset(spark, data_dir)
-    stream = replay.replay_detections(data.detections)
-    stored = _run(families.start_emergence_watch, stream, data.family_index)
-    return stored.read(families.NEW_FAMILIES)
+    return _replay("emergence", spark, data_dir).read(families.NEW_FAMILIES)
 
 
 STREAM_FAMILY_EMERGENCE_SQL = f"""
@@ -87,8 +75,7 @@ FROM arrivals GROUP BY family HAVING n_hosts >= 3
 
 def stream_daily_family_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily detections, hosts, industries and countries per family, corrected by late rows."""
-    stream = replay.replay_detections(Dataset(spark, data_dir).detections)
-    return _run(families.start_daily_activity, stream).read(families.DAILY_ACTIVITY)
+    return _replay("activity", spark, data_dir).read(families.DAILY_ACTIVITY)
 
 
 STREAM_DAILY_FAMILY_ACTIVITY_SQL = f"""
@@ -101,8 +88,7 @@ FROM seen WHERE ts IS NOT NULL GROUP BY family, day
 
 def stream_infection_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated reports folded into episodes, which tells a stubborn infection from reinfections."""
-    stream = replay.replay_detections(Dataset(spark, data_dir).detections)
-    return _run(episodes.start_episode_tracking, stream).read(episodes.EPISODES)
+    return _replay("episodes", spark, data_dir).read(episodes.EPISODES)
 
 
 STREAM_INFECTION_EPISODES_SQL = f"WITH {sql.EPISODES} SELECT * FROM episodes"
@@ -110,10 +96,7 @@ STREAM_INFECTION_EPISODES_SQL = f"WITH {sql.EPISODES} SELECT * FROM episodes"
 
 def stream_score_new_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newly seen host and family pair with the stored model's score, so surprises stand out."""
-    data = Dataset(spark, data_dir)
-    saved = (saved_model(data), data.ratings, data.host_index, data.family_index)
-    stream = replay.replay_detections(data.detections)
-    return _run(matrix.start_cell_scoring, stream, *saved).read(matrix.NEW_CELLS)
+    return _replay("scores", spark, data_dir).read(matrix.NEW_CELLS)
 
 
 STREAM_SCORE_NEW_CELLS_SQL = f"""
@@ -130,7 +113,7 @@ def stream_refit_and_track(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The loaded log arrives first and the raw delivery after it; the job is restarted in between.
     """
-    data, store = Dataset(spark, data_dir), scratch_store(spark)
+    data, store = Dataset(spark, data_dir), output_store(spark)
     inbox = scratch_path(spark, "arrivals")
     delivered = log_text.valid_detections(log_text.parse_log_lines(data.log_lines))
     for arrival in (data.detections, delivered):

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strainscope.operators import matching, targeting
 from strainscope.operators.prepare import identified, timed
 from strainscope.plans.stages import write_profiles
+from strainscope.plans.saved import report_matcher, reported_clusters
 from strainscope.queries import shared_sql as sql
-from strainscope.queries.common import by_line, report_matcher, reported_clusters, scratch_store
+from strainscope.queries.common import by_line, output_store
 from strainscope.runtime import materialize
 from strainscope.sources import evidence
 from strainscope.sources.dataset import Dataset
@@ -74,10 +75,10 @@ FROM seen JOIN members ON family = member GROUP BY line_no HAVING {sql.IS_TARGET
 """
 
 
-def targeted_cluster_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+def targeted_cluster_detections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The evidence for each targeted cluster, saved in a folder per cluster and read back."""
     data = Dataset(spark, data_dir)
-    with scratch_store(spark).commit() as out:
+    with output_store(spark, root).commit() as out:
         matches, largest = write_profiles(out, data.detections, reported_clusters(data))
         evidence.write_cluster_detections(out, matches, largest)
     return by_line(out.read(CLUSTER_DETECTIONS))
@@ -89,10 +90,10 @@ SELECT line_no, guid, ts, {sql.COUNTRY} AS country, signature, industry FROM evi
 """
 
 
-def targeted_cluster_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def targeted_cluster_hosts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The hosts that each targeted cluster reached, saved as a list per cluster and read back."""
     data = Dataset(spark, data_dir)
-    with scratch_store(spark).commit() as out:
+    with output_store(spark, root).commit() as out:
         matches, largest = write_profiles(out, data.detections, reported_clusters(data))
         evidence.write_cluster_hosts(out, matching.cluster_hosts(matches), largest)
     return by_line(evidence.read_cluster_hosts(out))

@@ -3,6 +3,9 @@
 Results that are used twice, or that feed a loop, are written as Parquet under the folder named by
 ``spark.checkpoint.dir``. They outlive any executor, and the planner sees their true size, so it
 broadcasts them only when they are small.
+
+The same goes for per-key totals that are joined back to their rows. Left in the plan, such an
+aggregate would keep adaptive execution from splitting a hot key of that join.
 """
 
 import contextvars

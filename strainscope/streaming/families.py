@@ -67,8 +67,7 @@ def start_emergence_watch(
 
     def unknown_arrivals(batch: DataFrame) -> DataFrame:
         earliest = batch.groupBy(*ARRIVALS.key).agg(F.min("ts").alias("ts"))
-        named = earliest.join(family_index, "family", "left")
-        return named.where(F.isnull("family_id")).select(*ARRIVALS.columns)
+        return earliest.join(family_index, "family", "left_anti")
 
     def upsert(out: Draft, arrivals: DataFrame, batch_id: int) -> None:
         out.upsert(ARRIVALS, arrivals)

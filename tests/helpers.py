@@ -1,6 +1,7 @@
 """Plain, Spark-free ways to read the sample tables and to compare results."""
 
 import math
+import sys
 from collections import defaultdict
 from pathlib import Path
 
@@ -8,6 +9,14 @@ import duckdb
 import numpy as np
 
 from strainscope.queries import shared_sql
+from strainscope.queries.catalog import all_queries
+
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
 
 
 def connect(data_dir):
@@ -53,6 +62,17 @@ def assert_rows(frame, expected):
     assert len(ours) == len(theirs)
 
 
+def assert_matches_sql(spark, data_dir, name):
+    """A query has the columns and rows of its SQL statement. Returns how many rows those are."""
+    result = QUERIES[name](spark, data_dir)
+    with connect(data_dir) as connection:
+        stated = connection.execute(STATEMENTS[name])
+        assert result.columns == [column[0] for column in stated.description]
+        expected = stated.fetchall()
+    assert_rows(result, expected)
+    return len(expected)
+
+
 def vectors_of(data_dir, table):
     """A table of vectors as its ascending ids and the matrix of their vectors."""
     stored = fetch(data_dir, f"FROM {table} ORDER BY 1")

@@ -84,12 +84,13 @@ def test_dense_core_follows_a_chain_of_losses_and_spares_a_ring(spark, length):
     assert_rows(peeling.dense_core(tables.RATINGS.of(spark, cells)), cells[: len(block + ring)])
 
 
-def test_shared_hosts_stay_exact_with_many_wide_hosts(spark, monkeypatch):
+def test_shared_hosts_stay_exact_with_wide_and_cloned_hosts(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "WIDE_HOST_FAMILIES", 6)
     monkeypatch.setattr(grouping, "TILE_ITEMS", 5)
     rng = random.Random(1)
     widths = [40, 35, 30, 30, 20, 12, *[4] * 30]
     baskets = [sorted(rng.sample([f"f{n}" for n in range(40)], width)) for width in widths]
+    baskets += [baskets[4]] * 3
     cells = [(f"h{host}", family) for host, basket in enumerate(baskets) for family in basket]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     shared = cooccurrence.shared_hosts(spark.createDataFrame(cells, "guid string, family string"))

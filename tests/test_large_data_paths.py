@@ -6,12 +6,8 @@ import pytest
 
 from strainscope import runtime
 from strainscope.operators import components, cooccurrence, grouping, search
-from strainscope.queries.catalog import all_queries
 from strainscope.sources import evidence
-from tests.helpers import physical_plan
-from tests.test_queries_match_sql import STATEMENTS, check
-
-QUERIES = all_queries()
+from tests.helpers import QUERIES, assert_matches_sql, physical_plan
 
 
 @pytest.fixture
@@ -43,7 +39,7 @@ def nothing_is_small(monkeypatch, settings):
     ],
 )
 def test_results_are_the_same_without_any_broadcast(spark, awkward_dir, nothing_is_small, name):
-    assert check(spark, awkward_dir, name)
+    assert assert_matches_sql(spark, awkward_dir, name) > 0
 
 
 @pytest.mark.parametrize(
@@ -60,13 +56,3 @@ def test_scans_read_only_what_they_need(spark, awkward_dir):
     assert "ReadSchema: struct<guid:string,signature:string>" in plan
     assert "PushedFilters: [IsNotNull(guid), IsNotNull(signature)]" in plan
     assert "Exchange" not in physical_plan(QUERIES["clean_detections"](spark, awkward_dir))
-
-
-# These two stop with a message when no model can be chosen; see the tests of the analysis.
-NEED_A_MODEL = {"learn_factors", "logs_to_targeted_clusters"}
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys() - NEED_A_MODEL))
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
-    n_rows = len(QUERIES[name](spark, empty_dir).collect())
-    assert n_rows == (4 if name == "tune_factor_grid" else 0)

@@ -1,35 +1,28 @@
 """Every query that has a SQL statement returns what the statement says."""
 
-import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from strainscope.queries.catalog import all_queries
-from tests.helpers import assert_rows, connect
+from tests.helpers import STATEMENTS, assert_matches_sql
 
-QUERIES = all_queries()
-STATEMENTS = {
-    name: statement
-    for name, query in QUERIES.items()
-    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
 
-
-def check(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    with connect(data_dir) as connection:
-        stated = connection.execute(STATEMENTS[name])
-        assert result.columns == [column[0] for column in stated.description]
-        expected = stated.fetchall()
-    assert_rows(result, expected)
-    return expected
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert check(spark, data_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time, since one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["folder"], case["name"]): pool.submit(
+                assert_matches_sql, spark, request.getfixturevalue(case["folder"]), case["name"]
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+def test_query_matches_its_sql(comparisons, folder, name):
+    n_rows = comparisons[folder, name].result()
+    assert n_rows > 0 or folder == "empty_dir"

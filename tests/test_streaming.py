@@ -8,68 +8,38 @@ from pyspark.errors import StreamingQueryException
 from strainscope import files
 from strainscope.operators.campaigns import follow_campaigns
 from strainscope.operators.matching import ClusterMatcher
-from strainscope.queries import shared_sql, streams
-from strainscope.queries.common import report_matcher, saved_model
+from strainscope.queries import streams
+from strainscope.queries.matrices import COUNT_PAIRS_SQL
 from strainscope.sources import replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.log_text import stream_log_lines
 from strainscope.sources.store import Store
 from strainscope.sources.tables import DETECTIONS, FAMILY_INDEX, HOST_INDEX, QUARANTINE
 from strainscope.streaming import clusters, episodes, families, ingest, matrix, refit
+from strainscope.streaming.catalog import JOBS
 from tests.helpers import assert_rows, fetch, rows
 
-PAIR_COUNTS_SQL = f"WITH {shared_sql.SEEN} SELECT guid, family, count(*) FROM seen GROUP BY ALL"
-
-# For each job: its source, its static inputs, its table and what that should hold in the end.
-JOBS = {
-    matrix.start_matrix_upkeep: ("detections", lambda data: [], matrix.LIVE_MATRIX, PAIR_COUNTS_SQL),
-    matrix.start_cell_scoring: (
-        "detections",
-        lambda data: [saved_model(data), data.ratings, data.host_index, data.family_index],
-        matrix.NEW_CELLS,
-        streams.STREAM_SCORE_NEW_CELLS_SQL,
-    ),
-    clusters.start_cluster_alerts: (
-        "detections",
-        lambda data: [report_matcher(data)],
-        clusters.ALERTS,
-        streams.STREAM_CLUSTER_ALERTS_SQL,
-    ),
-    clusters.start_target_watch: (
-        "log_lines",
-        lambda data: [report_matcher(data)],
-        clusters.LIVE_FINDINGS,
-        streams.STREAM_TARGETED_CLUSTERS_SQL,
-    ),
-    families.start_emergence_watch: (
-        "detections",
-        lambda data: [data.family_index],
-        families.NEW_FAMILIES,
-        streams.STREAM_FAMILY_EMERGENCE_SQL,
-    ),
-    families.start_daily_activity: (
-        "detections",
-        lambda data: [],
-        families.DAILY_ACTIVITY,
-        streams.STREAM_DAILY_FAMILY_ACTIVITY_SQL,
-    ),
-    episodes.start_episode_tracking: (
-        "detections",
-        lambda data: [],
-        episodes.EPISODES,
-        streams.STREAM_INFECTION_EPISODES_SQL,
-    ),
+# Each job's table, and what it should hold in the end.
+OUTCOMES = {
+    "matrix": (matrix.LIVE_MATRIX, COUNT_PAIRS_SQL),
+    "scores": (matrix.NEW_CELLS, streams.STREAM_SCORE_NEW_CELLS_SQL),
+    "alerts": (clusters.ALERTS, streams.STREAM_CLUSTER_ALERTS_SQL),
+    "targets": (clusters.LIVE_FINDINGS, streams.STREAM_TARGETED_CLUSTERS_SQL),
+    "emergence": (families.NEW_FAMILIES, streams.STREAM_FAMILY_EMERGENCE_SQL),
+    "activity": (families.DAILY_ACTIVITY, streams.STREAM_DAILY_FAMILY_ACTIVITY_SQL),
+    "episodes": (episodes.EPISODES, streams.STREAM_INFECTION_EPISODES_SQL),
 }
-REPLAYS = {"detections": replay.replay_detections, "log_lines": replay.replay_log}
 
 
-@pytest.mark.parametrize("start", JOBS, ids=lambda start: start.__name__)
+@pytest.mark.parametrize("name", OUTCOMES)
 def test_stops_just_before_and_after_a_commit_lose_and_double_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, start
+    spark, awkward_dir, tmp_path, monkeypatch, name
 ):
-    source, static_inputs, table, statement = JOBS[start]
-    data = Dataset(spark, awkward_dir)
-    arguments = (REPLAYS[source](getattr(data, source)), str(tmp_path), *static_inputs(data))
+    job, data, (table, statement) = JOBS[name], Dataset(spark, awkward_dir), OUTCOMES[name]
+    if job.reads_lines:
+        stream = replay.replay_log(data.log_lines)
+    else:
+        stream = replay.replay_detections(data.detections)
     publish, fates = files.write_json, iter(["pass", "stop before", "stop after"])
 
     def unreliable_publish(*args):
@@ -82,8 +52,8 @@ def test_stops_just_before_and_after_a_commit_lose_and_double_nothing(
     monkeypatch.setattr(files, "write_json", unreliable_publish)
     for fate in ("stop before", "stop after"):
         with pytest.raises(StreamingQueryException, match=fate):
-            start(*arguments).awaitTermination()
-    start(*arguments).awaitTermination()
+            job.start_on(stream, str(tmp_path), awkward_dir).awaitTermination()
+    job.start_on(stream, str(tmp_path), awkward_dir).awaitTermination()
     stored = Store(spark, tmp_path).current().read(table)
     assert_rows(stored.drop("host_id", "family_id", "raised_in_batch"), fetch(awkward_dir, statement))
 
