@@ -111,7 +111,7 @@ def cooccurrence_groups(
     cells = distinct_cells(seen)
     twins = _twins(cells, min_shared)
     is_first = F.col("family") == F.col("first_twin")
-    compared = cells.join(twins.where(is_first), "family", "left_semi")
+    compared = materialize(cells.join(twins.where(is_first), "family", "left_semi"))
     links = shared_hosts(compared, min_shared, min_jaccard).select("family_a", "family_b")
     edges = links.union(twins.where(~is_first)).toDF("a", "b")
     groups = connected_components(edges).withColumnRenamed("node", "family")
@@ -131,7 +131,7 @@ def outbreak_components(cells: DataFrame, max_hosts: int = 5) -> DataFrame:
     A family's hosts are each linked to the first of them, which connects them all without pairs.
     """
     uncommon = family_prevalence(cells, "family").where(F.col("n_hosts").between(2, max_hosts))
-    links = cells.join(materialize(uncommon), "family", "left_semi")
+    links = materialize(cells.join(materialize(uncommon), "family", "left_semi"))
     anchors = links.groupBy("family").agg(F.min("guid").alias("anchor"))
     edges = links.join(anchors, "family").selectExpr("guid AS a", "anchor AS b").where("a != b")
     hosts = connected_components(edges).withColumnRenamed("node", "guid")

@@ -18,12 +18,13 @@ MEDIAN_RANGE = 65_536
 def split_groups(rows: DataFrame, keys: Sequence[str], item: str, max_rows: int) -> DataFrame:
     """Add ``n_parts`` and ``part``, which cut each group into parts of about ``max_rows`` at most.
 
-    Items must differ within a group. Only the few oversized groups are joined back.
+    Items must differ within a group. Only the few oversized groups are joined back, and by a hash
+    of the keys: a join on the keys themselves would leave all parts of a group in one partition.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / max_rows).alias("n_parts"))
-    oversized = materialize(sizes.where(F.col("n_parts") > 1))
-    marked = rows.join(oversized, list(keys), "left").fillna({"n_parts": 1})
-    return marked.withColumn("part", hash_bucket(item, F.col("n_parts")))
+    tagged = rows.withColumn("_tag", F.xxhash64(*keys))
+    sizes = tagged.groupBy("_tag").agg(F.ceil(F.count("*") / max_rows).alias("n_parts"))
+    marked = tagged.join(materialize(sizes.where("n_parts > 1")), "_tag", "left").fillna({"n_parts": 1})
+    return marked.drop("_tag").withColumn("part", hash_bucket(item, F.col("n_parts")))
 
 
 def _tiles(rows: DataFrame, keys: Sequence[str], item: str) -> DataFrame:

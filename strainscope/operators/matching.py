@@ -70,8 +70,7 @@ class ClusterMatcher:
         )
         # Windows are cut from UTF-8 bytes, where an offset needs no scan from the start.
         windows = (
-            runtime.spread(signatures)
-            .selectExpr("signature", "binary(signature) AS bytes")
+            signatures.selectExpr("signature", "binary(signature) AS bytes")
             .withColumn("width", F.explode(self._widths))
             .where("width <= length(bytes)")
             .selectExpr("*", "explode(sequence(1, if(width > 0, length(bytes) - width + 1, 1))) at")

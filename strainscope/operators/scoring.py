@@ -82,20 +82,21 @@ def worst_predictions(errors: DataFrame, k: int = 10) -> DataFrame:
     return errors.orderBy(*order).limit(k).select(position, *errors.columns)
 
 
+def vector_spread(vectors: DataFrame, *by: str) -> DataFrame:
+    """The length of the mean vector, the root mean squared distance to it, and ``is_collapsed``."""
+    return (
+        vectors.select(*by, F.posexplode("features").alias("axis", "value"))
+        .groupBy(*by, "axis")
+        .agg(F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        .groupBy(*by)
+        .agg(F.expr("sqrt(sum(mean * mean)) AS mean_length"), F.expr("sqrt(sum(variance)) AS spread"))
+        .withColumn("is_collapsed", F.col("spread") <= COLLAPSED_SPREAD)
+    )
+
+
 def collapse_check(vectors: DataFrame) -> DataFrame:
-    """Per ``side`` of (side, features): how many vectors differ, and how far from their mean."""
+    """Per ``side`` of (side, features): how many vectors differ, and their ``vector_spread``."""
     counts = vectors.groupBy("side").agg(
         F.count("*").alias("n_vectors"), F.count_distinct("features").alias("n_distinct")
     )
-    extent = (
-        vectors.select("side", F.posexplode("features").alias("axis", "value"))
-        .groupBy("side", "axis")
-        .agg(F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
-        .groupBy("side")
-        .agg(
-            F.sqrt(F.sum(F.col("mean") * F.col("mean"))).alias("mean_length"),
-            F.sqrt(F.sum("variance")).alias("spread"),
-        )
-    )
-    is_collapsed = F.col("spread") <= COLLAPSED_SPREAD
-    return counts.join(extent, "side").withColumn("is_collapsed", is_collapsed)
+    return counts.join(vector_spread(vectors, "side"), "side")

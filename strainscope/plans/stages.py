@@ -10,7 +10,7 @@ from strainscope.config import ClusterConfig, FactorConfig, MatchRule, SplitConf
 from strainscope.operators import clusters, factorization, kmeans, matching, matrix, targeting
 from strainscope.operators.numbering import build_family_index, build_host_index
 from strainscope.operators.prepare import fill_unknown_country, identified
-from strainscope.operators.scoring import Factors, collapse_check
+from strainscope.operators.scoring import Factors, vector_spread
 from strainscope.runtime import materialize, run_together
 from strainscope.sources import evidence, tables
 from strainscope.sources.report_text import write_cluster_report
@@ -64,8 +64,8 @@ def read_model(saved: Snapshot) -> Factors:
 
 
 def _warn_if_collapsed(family_factors: DataFrame) -> None:
-    check = collapse_check(family_factors.withColumn("side", F.lit("family"))).first()
-    if check and check.is_collapsed:
+    check = vector_spread(family_factors).first()
+    if check.is_collapsed:
         log.warning("family vectors have collapsed to one point; try implicit feedback: %s", check)
 
 

@@ -46,12 +46,17 @@ def session_builder(app_name: str = "strainscope") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+        if not named and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="strainscope-"))
     return named or context.getCheckpointDir()
@@ -114,7 +119,7 @@ def partitions_for(spark: SparkSession, n_rows: int, min_rows: int, max_rows: in
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before a step that costs far more per row than the shuffle does."""
-    return rows.repartition(task_count(rows.sparkSession))
+    return rows.hint("rebalance")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from strainscope.runtime import materialize, scratch_scope
+from strainscope.runtime import is_local, materialize, scratch_scope
 from strainscope.sources.store import Draft, Store
 
 STREAM = "stream"
@@ -24,9 +24,13 @@ STATE_DEFAULTS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults while a query starts, which is when it copies the session's settings."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Stateful stages are never coalesced, and each partition commits files in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -69,7 +69,9 @@ def test_heavy_signatures(spark, data_dir):
     assert_heavy(rows(estimates.approx_heavy_signatures(spark, data_dir)), dict(fetch(data_dir, statement)))
 
 
-def test_heavy_signatures_among_far_more_than_a_summary_holds(spark):
+def test_heavy_signatures_among_far_more_than_a_summary_holds(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings("spark.sql.shuffle.partitions", "11")
     signature = "string(if(id % 2 = 0, -id, int(sqrt(id % 100000))))"
     detections = spark.range(0, 600_000, 1, 6).selectExpr(f"{signature} AS signature")
     exact = dict(detections.groupBy("signature").count().toPandas().to_numpy())

@@ -112,6 +112,13 @@ def test_ids_never_change(spark, tmp_path):
     assert rows(stored.read(matrix.LIVE_MATRIX)) == [("a", "A", 1, 1, 1), ("m", "M", 0, 0, 2)]
 
 
+def test_streamed_ids_are_one_to_one_and_without_gaps(spark, awkward_dir):
+    cells = streams.stream_matrix_upsert(spark, awkward_dir).collect()
+    for name, id_column in (("guid", "host_id"), ("family", "family_id")):
+        entries = {(cell[name], cell[id_column]) for cell in cells}
+        assert sorted(id_ for _, id_ in entries) == list(range(len({cell[name] for cell in cells})))
+
+
 def test_a_later_match_updates_its_alert(spark, tmp_path, matcher):
     feed = Feed(spark, tmp_path, clusters.start_cluster_alerts, matcher)
     assert rows(feed.detections(("g1", "A_B", 50)).read(clusters.ALERTS)) == [(1, "g1", 50, 1, 0)]
