@@ -21,7 +21,8 @@ from strainscope.operators.cooccurrence import shared_hosts
 from strainscope.operators.matrix import family_prevalence
 from strainscope.runtime import materialize, task_count
 
-MAX_BASKET_ITEMS = 200
+# With the JVM's default stack size, FP-growth fails at about 300 items.
+MAX_BASKET_ITEMS = 128
 
 _TAB = "\t"
 

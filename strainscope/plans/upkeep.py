@@ -88,12 +88,15 @@ def start_from_saved_matrix(
 
 def _apply_steps(out: Draft, steps: DataFrame, parsed: DataFrame) -> None:
     """Write the changed cells, delete those that reach zero, and quarantine the invalid lines."""
-    changes = matrix.add_to_counts(out.read(PAIR_COUNTS), steps)
-    run_together(
+    changed, _ = run_together(
         out.spark,
-        lambda: out.upsert(PAIR_COUNTS, changes, delete_where=F.col("n_detections") == 0),
+        lambda: materialize(steps),
         lambda: out.append(QUARANTINE, log_text.invalid_lines(parsed)),
     )
+    # For a small delivery this filters the stored matrix in its scan, so it is never shuffled.
+    touched = out.read(PAIR_COUNTS, lambda cells: cells.join(changed, ["guid", "family"], "left_semi"))
+    totals = matrix.add_to_counts(touched, changed)
+    out.upsert(PAIR_COUNTS, totals, delete_where=F.col("n_detections") == 0)
 
 
 def merge_delivery(store: Store, delivery: str, lines: DataFrame) -> Snapshot:

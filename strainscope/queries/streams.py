@@ -8,6 +8,7 @@ from strainscope.runtime import scratch_path
 from strainscope.sources import log_text, replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.store import Snapshot
+from strainscope.sources.tables import DETECTIONS
 from strainscope.streaming import clusters, episodes, families, ingest, matrix, refit
 from strainscope.streaming.catalog import JOBS
 
@@ -118,5 +119,5 @@ def stream_refit_and_track(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = log_text.valid_detections(log_text.parse_log_lines(data.log_lines))
     for arrival in (data.detections, delivered):
         arrival.write.mode("append").parquet(inbox)
-        refit.start_refits(replay.stream_detections(spark, inbox), store.root).awaitTermination()
+        refit.start_refits(DETECTIONS.stream(spark, inbox), store.root).awaitTermination()
     return store.current().read(refit.CAMPAIGN_HISTORY)

@@ -61,19 +61,9 @@ def _land(rows: DataFrame, file_format: str, n_batches: int) -> tuple[str, int]:
     return path, max(1, math.ceil(n_files / n_batches))
 
 
-def stream_detections(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files of detections that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(DETECTIONS.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 def replay_detections(detections: DataFrame, n_batches: int = BATCHES) -> DataFrame:
     """Stored detections as a stream of about ``n_batches`` batches."""
-    return stream_detections(detections.sparkSession, *_land(detections, "parquet", n_batches))
+    return DETECTIONS.stream(detections.sparkSession, *_land(detections, "parquet", n_batches))
 
 
 def replay_log(log_lines: DataFrame, n_batches: int = BATCHES) -> DataFrame:

@@ -49,6 +49,13 @@ class Table:
             return self.of(spark, [])
         return spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
 
+    def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table's files that arrive in a folder, as a stream."""
+        reader = spark.readStream.schema(self.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder)
+
     def of(self, spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
         """A few rows held in Python, such as a model's scores, as this table."""
         schema = StructType.fromDDL(self.schema)

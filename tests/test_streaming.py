@@ -73,7 +73,7 @@ class Feed:
     def detections(self, *sightings):
         batch = [(guid, ts, "TW", signature, "Bank") for guid, signature, ts in sightings]
         DETECTIONS.of(self.spark, batch).write.mode("append").parquet(str(self.inbox))
-        return self._run(replay.stream_detections(self.spark, str(self.inbox)))
+        return self._run(DETECTIONS.stream(self.spark, str(self.inbox)))
 
     def lines(self, name, *lines):
         (self.inbox / name).write_text("".join(f"{line}\n" for line in lines))
