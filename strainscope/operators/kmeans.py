@@ -101,9 +101,11 @@ def _move_centers(centers: DataFrame, assigned: DataFrame, id_column: str, rank:
         F.expr(f"bit_xor(xxhash64({id_column})) AS roster"),
     )
     old = centers.selectExpr("cluster_id", "center AS old_center", "roster AS old_roster")
-    return old.join(gathered, "cluster_id", "left").selectExpr(
-        "*", "coalesce(mean, old_center) AS center", "roster IS DISTINCT FROM old_roster AS changed"
-    )
+    # A centre that all its vectors sit on is their exact mean. The computed one may be a bit off,
+    # which would hand them to an equal centre with a higher id.
+    center = "if(old_sse > 0, mean, old_center) AS center"
+    changed = "roster IS DISTINCT FROM old_roster AS changed"
+    return old.join(gathered, "cluster_id", "left").selectExpr("*", center, changed)
 
 
 def refine_centers(

@@ -45,6 +45,14 @@ def test_refined_centres_equal_plain_iteration(spark, data_dir):
     assert_rows(clustering.refine_centers(spark, data_dir), expected)
 
 
+def test_copies_on_equal_centres_stay_with_the_lowest_id(spark):
+    spot = [0.1, 0.7]
+    vectors = tables.FAMILY_FACTORS.of(spark, [(n, spot) for n in range(1000)])
+    centers = tables.CENTERS.of(spark, [(n, spot) for n in range(9)])
+    refined = kmeans.refine_centers(vectors, centers, "family_id", max_iter=4)
+    assert_rows(refined, [(n, spot, 0 if n else 1000, 0.0) for n in range(9)])
+
+
 def test_silhouettes_equal_the_pairwise_definition(spark, data_dir):
     _, points = vectors_of(data_dir, "family_factors")
     ids, centers = vectors_of(data_dir, "centers")
