@@ -41,6 +41,15 @@ def _row_lists(matrix: np.ndarray) -> pa.ListArray:
     return _lists(matrix.ravel(), np.full(len(matrix), matrix[0].size))
 
 
+def _earlier_copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row, how many equal rows come before it."""
+    order, places = np.lexsort(matrix.T), np.arange(len(matrix))
+    is_first = np.concatenate([[True], (matrix[order[1:]] != matrix[order[:-1]]).any(axis=1)])
+    counts = np.empty_like(places)
+    counts[order] = places - np.maximum.accumulate(places * is_first)
+    return counts
+
+
 def _lowest_costs(
     left: np.ndarray, right: np.ndarray, barred: tuple[np.ndarray, np.ndarray], cost: Cost, k: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -48,14 +57,17 @@ def _lowest_costs(
 
     A matrix product is fast, but its last bits depend on where a vector sits in the matrix. It
     only shortlists everything within its error bound of the k-th cost. The shortlist is summed
-    again in a fixed order, so equal vectors tie exactly and the earlier right row wins.
+    again in a fixed order, so equal vectors tie exactly and the earlier right row wins. Of many
+    equal right rows, as in a collapsed model, only those early enough to win are summed.
     """
     k = min(k, len(right))
     # Distances don't depend on the origin; moving it into the data keeps the error bound tight.
     origin = right.mean(axis=0) if cost == "distance" else 0.0
     left_norms, right_norms = (np.square(side - origin).sum(axis=1) for side in (left, right))
-    slack = 8 * (left.shape[1] + 2) * np.finfo(float).eps * (left_norms + right_norms.max())
+    doubles = np.finfo(float)
+    slack = 8 * (left.shape[1] + 2) * doubles.eps * (left_norms + right_norms.max()) + doubles.tiny
     weights = np.ascontiguousarray((right - origin).T * (-2.0 if cost == "distance" else -1.0))
+    copies, useful_copies = _earlier_copies(right), k + np.bincount(barred[0], minlength=len(left))
     step = max(1, COST_ENTRIES // len(right))
     for start in range(0, len(left), step):
         chunk = left[start : start + step]
@@ -65,8 +77,11 @@ def _lowest_costs(
         here = (barred[0] >= start) & (barred[0] < start + step)
         rough[barred[0][here] - start, barred[1][here]] = np.inf
         kth = rough.min(axis=1) if k == 1 else np.partition(rough, k - 1, axis=1)[:, k - 1]
-        limit = np.minimum(kth + slack[start : start + step], np.finfo(float).max)
-        rows, columns = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(right))
+        limit = np.minimum(kth + slack[start : start + step], doubles.max)
+        shortlist = rough <= limit[:, None]
+        if copies.max() >= k:
+            shortlist &= copies < useful_copies[start : start + step, None]
+        rows, columns = np.divmod(np.flatnonzero(shortlist), len(right))
         exact = np.zeros(len(rows))
         for ours, theirs in zip(chunk.T, right.T):
             a, b = ours[rows], theirs[columns]

@@ -53,14 +53,17 @@ class ClusterMatcher:
             self._is_small = n_bytes <= runtime.BROADCAST_BYTES
 
     def bridge(self, rows: DataFrame) -> DataFrame:
-        """(signature, cluster_id, n_members_found) for the distinct signatures in ``rows``."""
+        """The distinct (signature, cluster_id) that match, for the signatures in ``rows``."""
+        return self.members_found(rows).select("signature", "cluster_id").distinct()
+
+    def members_found(self, rows: DataFrame) -> DataFrame:
+        """(signature, cluster_id, family) for each member that a signature matches, once or more."""
         signatures = rows.select("signature").where("signature IS NOT NULL").distinct()
         if self.rule == "exact":
-            named = normalize_family(signatures).join(self.members, "family")
-            return named.selectExpr("signature", "cluster_id", "1L AS n_members_found")
-        found = self._candidates(signatures).where("contains(signature, family)")
-        n_found = F.expr("bigint(size(collect_set(family))) AS n_members_found")
-        return found.groupBy("signature", "cluster_id").agg(n_found)
+            found = normalize_family(signatures).join(self.members, "family")
+        else:
+            found = self._candidates(signatures).where("contains(signature, family)")
+        return found.select("signature", "cluster_id", "family")
 
     def _candidates(self, signatures: DataFrame) -> DataFrame:
         """Each signature beside the members whose anchor it shows."""
@@ -117,8 +120,10 @@ def cluster_hosts(matches: DataFrame) -> DataFrame:
 def signature_matches(detections: DataFrame, matcher: ClusterMatcher) -> DataFrame:
     """(cluster_id, signature, n_members_found, n_detections): what each cluster captures."""
     counts = runtime.materialize(count_by_signature(detections))
-    joined = matcher.bridge(counts).join(counts, "signature")
-    return joined.select("cluster_id", "signature", "n_members_found", "n_detections")
+    found = matcher.members_found(counts).join(counts, "signature")
+    return found.groupBy("cluster_id", "signature").agg(
+        F.count_distinct("family").alias("n_members_found"), F.max("n_detections").alias("n_detections")
+    )
 
 
 def foreign_matches(detections: DataFrame, matcher: ClusterMatcher) -> DataFrame:

@@ -45,7 +45,7 @@ class Assessment(NamedTuple):
     def targeted_bridge(self) -> DataFrame:
         """The small part of the bridge that picks the evidence out of the log."""
         targets = targeted_clusters(self.spread).select("cluster_id")
-        return materialize(self.bridge.join(targets, "cluster_id").drop("n_members_found"))
+        return materialize(self.bridge.join(targets, "cluster_id"))
 
 
 def assess_clusters(detections: DataFrame, matcher: ClusterMatcher) -> Assessment:

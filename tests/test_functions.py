@@ -64,7 +64,8 @@ def test_expressions_and_kernels_agree_to_the_last_bit(spark, rank):
 
 
 ELEMENTS = st.sampled_from([0.0, 0.1, 0.1 + 1e-12, -0.3, 1e6]) | st.floats(-10, 10)
-VECTORS = st.lists(st.lists(ELEMENTS, min_size=3, max_size=3), min_size=1, max_size=12)
+VECTOR = st.just([0.1, 0.2, 0.3]) | st.lists(ELEMENTS, min_size=3, max_size=3)
+VECTORS = st.lists(VECTOR, min_size=1, max_size=12)
 
 
 def plain_cost(ours, theirs, cost):
