@@ -12,7 +12,7 @@ def family_of(signature: str = "signature") -> Column:
     The variant after the first dot goes, then trailing underscores, then everything from the
     second underscore on.
     """
-    stem = F.rtrim(F.substring_index(signature, ".", 1), F.lit("_"))
+    stem = F.expr(f"trim(TRAILING '_' FROM substring_index({signature}, '.', 1))")
     return F.substring_index(stem, "_", 2)
 
 

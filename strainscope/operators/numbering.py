@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strainscope.runtime import materialize
+from strainscope.runtime import materialize, narrowed
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -50,6 +50,6 @@ def new_entries(index: DataFrame, rows: DataFrame) -> DataFrame:
     """
     name, id_column = index.columns
     greatest = index.agg(F.max(id_column)).first()[0]
-    unlisted = rows.select(name).distinct().join(index, name, "left_anti")
+    unlisted = rows.select(name).distinct().join(narrowed(index, rows, name), name, "left_anti")
     start = 0 if greatest is None else greatest + 1
     return number_rows(unlisted, [name], id_column, start)

@@ -14,7 +14,7 @@ from strainscope.operators import matrix
 from strainscope.operators.matrix import TimeWindow
 from strainscope.operators.numbering import new_entries
 from strainscope.operators.prepare import identified, normalize_family, timed
-from strainscope.runtime import materialize, run_together
+from strainscope.runtime import materialize, narrowed, run_together
 from strainscope.sources import log_text
 from strainscope.sources.store import Draft, Snapshot, Store
 from strainscope.sources.tables import FAMILY_INDEX, HOST_INDEX, PAIR_COUNTS, QUARANTINE, Table
@@ -93,8 +93,7 @@ def _apply_steps(out: Draft, steps: DataFrame, parsed: DataFrame) -> None:
         lambda: materialize(steps),
         lambda: out.append(QUARANTINE, log_text.invalid_lines(parsed)),
     )
-    # For a small delivery this filters the stored matrix in its scan, so it is never shuffled.
-    touched = out.read(PAIR_COUNTS, lambda cells: cells.join(changed, ["guid", "family"], "left_semi"))
+    touched = out.read(PAIR_COUNTS, lambda cells: narrowed(cells, changed, "guid", "family"))
     totals = matrix.add_to_counts(touched, changed)
     out.upsert(PAIR_COUNTS, totals, delete_where=F.col("n_detections") == 0)
 

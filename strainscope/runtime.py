@@ -122,6 +122,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def narrowed(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch, to take its place in a lookup.
+
+    An outer or anti join can't broadcast the batch, so it would shuffle all of the table. This
+    semi join can, if Spark finds the batch small, and the table is then only scanned.
+    """
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -43,7 +43,7 @@ def stream_log_lines(
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the five typed fields, ``has_extra_fields`` and ``reason``, which is null if valid."""
-    pieces = F.split(F.rtrim("line", F.lit("\t")), "\t", len(FIELDS) + 1)
+    pieces = F.split(F.expr("trim(TRAILING '\t' FROM line)"), "\t", len(FIELDS) + 1)
     # A one-row generator keeps later filters from inlining, and so repeating, the split.
     split = lines.select("*", F.explode(F.array(pieces)).alias("_fields"))
     fields = {name: F.get("_fields", position) for position, name in enumerate(FIELDS)}

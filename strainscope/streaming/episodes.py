@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strainscope.functions.buckets import day_of
 from strainscope.operators import episodes
 from strainscope.operators.prepare import timed
+from strainscope.runtime import narrowed
 from strainscope.sources.store import Draft
 from strainscope.sources.tables import Table
 from strainscope.streaming.runner import start_commits
@@ -44,10 +45,10 @@ def _near_in_time(fragments: DataFrame, max_gap: int) -> Column:
 
 def _changes(stored: DataFrame, fragments: DataFrame, max_gap: int) -> DataFrame:
     """Episodes that are new or have grown, and with a null count those that they replace."""
-    marked = stored.withColumn("stored", F.struct("start_ts", "end_ts"))
-    spans = marked.unionByName(fragments, allowMissingColumns=True)
-    merged = episodes.merge_spans(spans, max_gap, F.collect_list("stored").alias("absorbed"))
     bounds = F.struct("start_ts", "end_ts")
+    spans = stored.withColumn("stored", bounds).unionByName(fragments, allowMissingColumns=True)
+    origins = F.expr("collect_list(stored) AS absorbed"), F.expr("any(stored IS NULL) AS has_news")
+    merged = episodes.merge_spans(spans, max_gap, *origins).where("has_news")
     changed = merged.withColumn("changed", F.explode(F.array_union("absorbed", F.array(bounds))))
     count = F.when(F.col("changed") == bounds, F.col("n_detections")).alias("n_detections")
     return changed.select("guid", "family", "changed.*", count)
@@ -67,9 +68,7 @@ def start_episode_tracking(
 
     def upsert(out: Draft, fragments: DataFrame, batch_id: int) -> None:
         near = _near_in_time(fragments, max_gap)
-        stored = out.read(
-            EPISODES, lambda rows: rows.where(near).join(fragments, ["guid", "family"], "left_semi")
-        )
+        stored = out.read(EPISODES, lambda rows: narrowed(rows.where(near), fragments, "guid", "family"))
         changes = _changes(stored, fragments, max_gap)
         out.upsert(EPISODES, changes, delete_where=F.isnull("n_detections"))
 

@@ -9,6 +9,7 @@ from strainscope.functions.buckets import day_of
 from strainscope.functions.labels import industry_label, known_country
 from strainscope.operators.matrix import family_prevalence
 from strainscope.operators.prepare import timed
+from strainscope.runtime import narrowed
 from strainscope.sources.store import Draft
 from strainscope.sources.tables import Table
 from strainscope.streaming.runner import sightings, start_commits
@@ -71,8 +72,7 @@ def start_emergence_watch(
 
     def upsert(out: Draft, arrivals: DataFrame, batch_id: int) -> None:
         out.upsert(ARRIVALS, arrivals)
-        names = arrivals.select("family").distinct()
-        touched = out.read(ARRIVALS, lambda rows: rows.join(names, "family", "left_semi"))
+        touched = out.read(ARRIVALS, lambda rows: narrowed(rows, arrivals, "family"))
         out.upsert(NEW_FAMILIES, _emerged(touched, min_hosts))
 
     return start_commits(timed(detections), root, upsert, interval, unknown_arrivals)

@@ -8,7 +8,7 @@ from strainscope.operators import matrix
 from strainscope.operators.prepare import identified
 from strainscope.operators.scoring import Factors, predict_ratings
 from strainscope.plans.upkeep import add_new_names
-from strainscope.runtime import materialize
+from strainscope.runtime import materialize, narrowed
 from strainscope.sources.store import Draft
 from strainscope.sources.tables import FAMILY_INDEX, HOST_INDEX, Table
 from strainscope.streaming.runner import sightings, start_commits
@@ -54,10 +54,13 @@ def start_cell_scoring(
     has_ids = F.isnotnull("host_id") & F.isnotnull("family_id")
 
     def append(out: Draft, pairs: DataFrame, batch_id: int) -> None:
-        encoded = materialize(matrix.encode_pairs(pairs, host_index, family_index, "left"))
+        hosts = narrowed(host_index, pairs, "guid")
+        encoded = materialize(matrix.encode_pairs(pairs, hosts, family_index, "left"))
         # Pairs without an id bypass the joins by id, where they would all share the null key.
-        unseen = encoded.where(has_ids).join(known_cells, ["host_id", "family_id"], "left_anti")
-        scored = predict_ratings(unseen, model, "left").withColumnRenamed("prediction", "score")
+        cells, key = encoded.where(has_ids), ["host_id", "family_id"]
+        unseen = cells.join(narrowed(known_cells, cells, *key), key, "left_anti")
+        vectors = model._replace(hosts=narrowed(model.hosts, cells, "host_id"))
+        scored = predict_ratings(unseen, vectors, "left").withColumnRenamed("prediction", "score")
         out.append(NEW_CELLS, scored.unionByName(encoded.where(~has_ids), allowMissingColumns=True))
 
     def first_seen(batch: DataFrame) -> DataFrame:

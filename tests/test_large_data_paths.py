@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from strainscope import runtime
 from strainscope.operators import components, cooccurrence, grouping, search
@@ -56,3 +57,16 @@ def test_scans_read_only_what_they_need(spark, awkward_dir):
     assert "ReadSchema: struct<guid:string,signature:string>" in plan
     assert "PushedFilters: [IsNotNull(guid), IsNotNull(signature)]" in plan
     assert "Exchange" not in physical_plan(QUERIES["clean_detections"](spark, awkward_dir))
+
+
+def test_a_huge_group_is_gathered_in_small_parts_on_all_partitions(spark, nothing_is_small):
+    members = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS item")
+    parts = grouping.split_groups(members, ["key"], "item", 20).groupBy("key", "part").count()
+    hot = [row for row in parts.withColumn("partition", F.spark_partition_id()).collect() if row.key < 0]
+    assert sum(row["count"] for row in hot) == 1000 and max(row["count"] for row in hot) <= 40
+    assert len({row.partition for row in hot}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_small_batch_narrows_a_huge_table_without_shuffling_it(spark):
+    plan = physical_plan(runtime.narrowed(spark.range(10**12), spark.range(5), "id"))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
