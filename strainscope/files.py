@@ -68,11 +68,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a small JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(value, indent=1).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     system, location = locate(spark, path)
     pending = location.suffix(".pending")
     stream = system.create(pending, False)
     try:
-        stream.write(json.dumps(value, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(pending, location):

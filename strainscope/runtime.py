@@ -10,7 +10,7 @@ aggregate would keep adaptive execution from splitting a hot key of that join.
 
 import contextvars
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -46,6 +46,22 @@ def session_builder(app_name: str = "strainscope") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run the block's actions with these settings, then put the session's own back."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
     return spark.sparkContext.master.startswith("local")
@@ -62,7 +78,7 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
     return named or context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
     """A folder of this application's own inside the shared one; it goes when the application ends."""
     shared = ensure_checkpoint_folder(spark).rstrip("/")
     key = (spark.sparkContext.applicationId, shared)
@@ -77,7 +93,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in shared scratch space."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
