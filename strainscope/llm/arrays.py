@@ -10,6 +10,8 @@ import zstandard
 # Text handled at a time within a task. The arrays derived from it are some ten times as large.
 SLICE_BYTES = 2 << 20
 
+_COMPRESSOR = zstandard.ZstdCompressor(level=1)
+
 
 def column(rows: pa.Table | pa.RecordBatch, name: str) -> pa.Array:
     """A column as one contiguous array."""
@@ -45,6 +47,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By binary search, where each value lies among the sorted ``known`` ones, and whether it is one."""
+    places = np.searchsorted(known, values)
+    return places, known.take(places, mode="clip") == values if len(known) else np.zeros(places.shape, bool)
+
+
 def lists(values: pa.Array | np.ndarray, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """Consecutive runs of values as a list column."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
@@ -58,10 +66,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``SLICE_BYTES``."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about ``n_bytes``."""
     if len(texts):
-        starts = np.flatnonzero(changes(text_bytes(texts)[1][:-1] // SLICE_BYTES))
+        starts = np.flatnonzero(changes(text_bytes(texts)[1][:-1] // n_bytes))
         yield from (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
@@ -82,7 +90,7 @@ def pack(*columns: np.ndarray) -> bytes:
     table -= least[:, None]
     used = np.bitwise_or.reduce(table, axis=1)
     planes = _byte_planes(table)[_byte_planes(used[:, None])[..., 0] > 0]
-    return zstandard.compress(np.concatenate([table.shape, least, used]).tobytes() + planes.tobytes(), 1)
+    return _COMPRESSOR.compress(np.concatenate([table.shape, least, used]).tobytes() + planes.tobytes())
 
 
 def unpack(packed: bytes) -> np.ndarray:

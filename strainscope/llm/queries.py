@@ -3,11 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strainscope.llm import mixing, packing, sharding, warc
+from strainscope.llm import (
+    language_id,
+    mixing,
+    multi_index,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    uniform_threshold,
+    warc,
+)
 from strainscope.llm.rows import named, text_or_empty
-from strainscope.llm.tables import STANDARD_RECIPE, read_table
+from strainscope.llm.tables import STANDARD_RECIPE, graded_ratings, read_table
 from strainscope.runtime import materialize, scratch_path
 
+# The vectors whose neighbours the two searches report.
+_IS_QUERY = "vec_id % 50 = 0"
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when every repeated string of 100 bytes is removed."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 100)
+    summary = named(n_spans=F.size("spans").cast("long"), kept_sha256=F.sha2("kept", 256))
+    return cut.select("doc_id", "n_bytes", "n_removed", *summary)
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once the corpus is packed into 2048-token sequences."""
@@ -54,3 +75,80 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each use of a document in the standard mix, with its domain, epoch and tokens."""
     docs = read_table(spark, data_dir, "documents")
     return mixing.mix_sources(docs, STANDARD_RECIPE, columns=("doc_id", "lang", "source"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from junk to clean, its probability of being clean, and the verdict."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality_model(docs, graded_ratings(read_table(spark, data_dir, "labels")))
+    return quality.score_quality(docs, model).drop("text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third are ``held_out`` of the training, to judge it by."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text", "lang")
+    model = language_id.fit_language_model(docs.where("NOT held_out"))
+    predicted = language_id.identify_languages(docs.drop("lang"), model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word, 1) OVER run, lead(word, 2) OVER run, lead(word, 3) OVER run) AS shingle
+    FROM placed WINDOW run AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 3, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+        JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared >= 85 * (x.n + y.n - shared)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM sizes
+    UNION SELECT doc_id, b FROM reach JOIN links ON a = reached
+)
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of at least 0.85."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.label_near_duplicates(docs, width=4, threshold=0.85).drop("text")
+
+
+def approximate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine that a multi-index finds for every fiftieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return multi_index.nearest_neighbors(multi_index.build_index(embeddings), embeddings.where(_IS_QUERY), k=5)
+
+
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact five highest integer inner products of every fiftieth embedding."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return uniform_threshold.top_inner_products(embeddings, embeddings.where(_IS_QUERY))
