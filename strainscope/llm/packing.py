@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from strainscope.llm import arrays
 from strainscope.llm.rows import named, text_or_empty
-from strainscope.llm.tokens import Encoder, share_tokenizer, worker_encoder
+from strainscope.llm.tokens import ENCODE_BYTES, Encoder, share_tokenizer, worker_encoder
 from strainscope.runtime import task_count
 
 ID_TYPE = np.dtype("<u4")
@@ -103,7 +103,7 @@ def harmonic_bins(pieces: Iterable[Piece], capacity: int) -> Iterator[tuple[int
 
 def _pieces(batches: Iterable[pa.RecordBatch], encoder: Encoder, config: PackingConfig) -> Iterator[Piece]:
     for batch in batches:
-        for part in arrays.text_slices(batch["text"]):
+        for part in arrays.text_slices(batch["text"], ENCODE_BYTES):
             ids, offsets = encoder.encode(batch["text"][part])
             ids = np.insert(ids, offsets[1:], config.end_id).astype(ID_TYPE)
             documents = np.split(ids, offsets[1:-1] + np.arange(1, len(offsets) - 1))

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,7 +20,15 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # Words whose ids a Python worker remembers, and new words handed to the tokenizer at a time.
 MAX_REMEMBERED = 500_000
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 500
+_MAX_WORD_BYTES = 32
+
+# Text encoded at a time. Each time, the remembered words are hashed anew.
+ENCODE_BYTES = 4 << 20
+
+_CLAUSE_MARKS = ",.;:?!"
+_IS_CLAUSE_MARK = np.isin(np.arange(256), list(_CLAUSE_MARKS.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 # The next-to-last UTF-8 byte of every white space character outside ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -35,56 +44,71 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def _encodes_word_by_word(settings: dict) -> bool:
-    """Whether no token can span a space that follows a word, so that texts may be cut there."""
+    """Whether no token can span one of the ``_word_boundaries``, so that texts may be cut there."""
     splitter = settings.get("pre_tokenizer") or {}
+    separators = set(" \n" + _CLAUSE_MARKS)
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(added["rstrip"] or " " in added["content"] for added in settings["added_tokens"])
+        and not any(
+            added["lstrip"] or added["rstrip"] or separators & set(added["content"])
+            for added in settings["added_tokens"]
+        )
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, before_last = data[spaces - 1], data[spaces - 2]
-    return spaces[(last > ord(" ")) & ((last < 0x80) | ~np.isin(before_last, _WIDE_SPACE_BYTES))]
+def _word_boundaries(data: np.ndarray) -> np.ndarray:
+    """Before white space that follows a word, after a lone line break, and between a word and its comma."""
+    at = np.flatnonzero(data[2:-1] < ord("A")) + 2
+    before_last, last, here, after = (data[at + step] for step in (-2, -1, 0, 1))
+    follows_word = (last > ord(" ")) & ((last < 0x80) | ~np.isin(before_last, _WIDE_SPACE_BYTES))
+    is_break = follows_word & (here == ord("\n"))
+    ends_word = is_break | follows_word & (here == ord(" ")) | _IS_LETTER[last] & _IS_CLAUSE_MARK[here]
+    return np.concatenate([at[ends_word], at[is_break & _IS_LETTER[after]] + 1])
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, but asks it only once for each distinct word."""
+    """Gives exactly the tokenizer's ids, but remembers them for the words that it meets most often."""
 
     def __init__(self, definition: str) -> None:
         self._by_word = _encodes_word_by_word(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._uses = np.empty(0, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
         """Take over a list of words that starts with the known ones."""
         parts = [self._ids]
         for start in range(len(self._words), len(words), _WORDS_PER_CALL):
-            new = words[start : start + _WORDS_PER_CALL].to_pylist()
+            new = words[start : start + _WORDS_PER_CALL].to_numpy(False).tolist()
             encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
         self._words, self._ids = words, pa.concat_arrays(parts)
 
+    def _count_uses(self, used: np.ndarray) -> None:
+        """Note which words were met, and forget the rarest once there are too many."""
+        uses = np.bincount(used, minlength=len(self._words))
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
+        if len(uses) > MAX_REMEMBERED or self._words.nbytes > 2 * _MAX_WORD_BYTES * MAX_REMEMBERED:
+            short = np.flatnonzero(np.diff(arrays.text_bytes(self._words)[1]) <= _MAX_WORD_BYTES)
+            kept = short[np.argsort(-uses[short], kind="stable")[: 2 * MAX_REMEMBERED // 3]]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), uses[kept]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and the offsets that part them."""
         data, offsets = arrays.text_bytes(texts)
-        cuts = np.sort(np.concatenate([offsets, _spaces_after_words(data)])) if self._by_word else offsets
+        cuts = np.sort(np.concatenate([offsets, _word_boundaries(data)])) if self._by_word else offsets
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()[len(self._words) :]
         self._learn(coded.dictionary)
         ids = self._ids.take(coded.indices)
-        if len(self._words) > MAX_REMEMBERED or self._words.nbytes > 32 * MAX_REMEMBERED:
-            self._forget()
+        self._count_uses(coded.indices.to_numpy())
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
 
@@ -101,7 +125,7 @@ def token_count(text: Column, tokenizer: Broadcast) -> Column:
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:
         counts = np.zeros(len(texts), np.int64)
-        for part in arrays.text_slices(texts):
+        for part in arrays.text_slices(texts, ENCODE_BYTES):
             counts[part] = np.diff(worker_encoder(tokenizer.value).encode(texts[part])[1])
         return pa.array(counts)
 

@@ -75,7 +75,7 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     rows = [
         *odd_rows(),
         (1000, prose("no id", 40).upper()),
-        (1, "É a"), (2, "é A"), (3, "É\x0bA\n"), (4, "É a"),
+        (1, "É a"), (2, "é A"), (3, "É\x0bA\n"), (4, "É\u00a0a"),
         (5, " ".join(counted)), (6, " ".join(counted[:12])), (7, " ".join(counted[3:])),
     ]
     docs = with_clashing_columns(documents(spark, rows))

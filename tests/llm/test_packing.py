@@ -17,7 +17,7 @@ from strainscope.llm.packing import ID_TYPE, PackingConfig, pack_documents, piec
 from strainscope.llm.tables import read_table
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\x1c\x85    　aé漢😀7.", "  ", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0  　aé漢😀7.,!$", "  ", "'s", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1)
 
 
