@@ -30,6 +30,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--counts": {"action": "store_true", "help": "rate cells by their counts instead of 1"},
     "--ranks": {"type": int, "nargs": "+", "help": "vector lengths to try"},
     "--reg-params": {"type": float, "nargs": "+", "help": "regularisations to try"},
+    "--parallel-fits": {"type": int, "help": "most models to fit at once; each caches the matrix"},
     "--k": {"type": int, "help": "most clusters to fit"},
     "--match": {"choices": ["substring", "exact"], "help": "how clusters match signatures"},
     "--report": {"help": "text report to use instead of stage 3's output"},
@@ -45,7 +46,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--out": {"help": "folder for the result and all outputs; without it the first rows are shown"},
 }
 _MATRIX_OPTIONS = ("--root", "--logs", "--strict", "--seed")
-_FACTOR_OPTIONS = ("--root", "--implicit", "--counts", "--ranks", "--reg-params", "--seed")
+_FACTOR_OPTIONS = ("--root", "--implicit", "--counts", "--ranks", "--reg-params", "--parallel-fits", "--seed")
 _CLUSTER_OPTIONS = ("--root", "--implicit", "--k", "--seed")
 _TARGET_OPTIONS = ("--root", "--logs", "--strict", "--match")
 
@@ -59,7 +60,7 @@ def config_from(args: Args) -> AnalysisConfig:
     """The standard or the implicit settings, with whatever the command line overrides."""
     given = vars(args).get
     base, seed = IMPLICIT if given("implicit") else STANDARD, given("seed")
-    grid = {"ranks": given("ranks"), "reg_params": given("reg_params")}
+    grid = {name: given(name) for name in ("ranks", "reg_params", "parallel_fits")}
     return _override(
         base,
         split=_override(base.split, seed=seed),

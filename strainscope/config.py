@@ -46,7 +46,7 @@ class FactorConfig:
 
     ``binary`` rates every cell 1 instead of using its count. ``implicit`` treats absent cells as
     weak zeros instead of unknowns. Without ``holdout`` the grid's only setting is fitted on all
-    cells, and nothing is selected.
+    cells, and nothing is selected. Each of the ``parallel_fits`` caches its own copy of the matrix.
     """
 
     ranks: tuple[int, ...] = (10, 20)
@@ -56,6 +56,7 @@ class FactorConfig:
     implicit: bool = False
     holdout: bool = True
     seed: int = SEED
+    parallel_fits: int = 4
 
     def __post_init__(self) -> None:
         if not self.grid:

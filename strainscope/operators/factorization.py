@@ -10,17 +10,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strainscope.config import SEED, FactorConfig, Setting
-from strainscope.functions.buckets import every_bucket, hash_bucket
-from strainscope.functions.vectors import mean_vector, scaled
 from strainscope.operators import scoring
 from strainscope.operators.matrix import split_ratings
-from strainscope.operators.numbering import number_rows
+from strainscope.operators.numbering import build_index
 from strainscope.operators.scoring import Factors
 from strainscope.runtime import ensure_checkpoint_folder, materialize, partitions_for, run_together
 from strainscope.sources import tables
 
-# MLlib solves for a vector in one task, which holds a partner vector for each of its cells.
-MAX_CELLS_PER_VECTOR = 2_000_000
 MIN_CELLS_PER_BLOCK = 15_000
 MAX_CELLS_PER_BLOCK = 5_000_000
 
@@ -34,9 +30,8 @@ class NoModelError(RuntimeError):
 class TrainingSet:
     """Rated cells made ready for MLlib, once for any number of fits.
 
-    MLlib takes 32-bit ids and can't divide the work of one id. Where a side has wider ids, or an
-    id with very many cells, its ids are replaced by numbered slots. A crowded id gets several
-    slots, each with a random share of its cells, and their vectors are combined after the fit.
+    MLlib takes 32-bit ids, so a side with wider ones is renumbered for the fit. Every id is fitted
+    whole. The task that solves for it holds one partner vector for each of its cells.
     """
 
     def __init__(self, rated: DataFrame) -> None:
@@ -45,55 +40,24 @@ class TrainingSet:
         extremes = [F.array(F.min(side), F.max(side)).alias(side) for side in sides]
         extent = rated.agg(F.count("*").alias("n_cells"), *extremes).first()
         self.n_cells = extent.n_cells
-        self.slots = {
-            side: self._number_slots(rated, side)
+        self.numbers = {
+            side: build_index(rated, side, "number")
             for side in sides
-            if self.n_cells and self._needs_slots(rated, side, extent[side])
+            if self.n_cells and any(extreme not in _INT_RANGE for extreme in extent[side])
         }
-        self.cells = self._in_slots(rated.select(*sides, "rating"))
-
-    def _needs_slots(self, rated: DataFrame, side: str, extremes: list[int]) -> bool:
-        if any(extreme not in _INT_RANGE for extreme in extremes):
-            return True
-        crowded = rated.groupBy(side).count().where(F.col("count") > MAX_CELLS_PER_VECTOR)
-        return self.n_cells > MAX_CELLS_PER_VECTOR and not crowded.isEmpty()
-
-    @staticmethod
-    def _number_slots(rated: DataFrame, side: str) -> DataFrame:
-        n_shares = F.ceil(F.count("*") / MAX_CELLS_PER_VECTOR).alias("n_shares")
-        shares = rated.groupBy(side).agg(n_shares)
-        shares = shares.withColumn("share", every_bucket(F.col("n_shares")))
-        return number_rows(shares, [side, "share"], "slot")
-
-    def _in_slots(self, cells: DataFrame) -> DataFrame:
-        if not self.slots:
-            return cells
-        cells = cells.withColumn("cell", F.xxhash64("host_id", "family_id"))
-        for side, slots in self.slots.items():
-            # An id's slots are consecutive, so the first one and a hash of the cell lead to any.
-            slot = F.col("slot") + hash_bucket("cell", F.col("n_shares"))
-            joined = cells.join(slots.where(F.col("share") == 0), side)
-            cells = joined.withColumn(side, slot).select(*cells.columns)
-        return materialize(cells.drop("cell"))
-
-    def _vectors(self, fitted: DataFrame, side: str, rank: int, implicit: bool) -> DataFrame:
-        vectors = fitted.selectExpr(
-            "bigint(id) AS slot", "CAST(features AS array<double>) AS features"
-        )
-        if side not in self.slots:
-            return vectors.withColumnRenamed("slot", side)
-        means = (
-            vectors.join(self.slots[side], "slot")
-            .groupBy(side, "n_shares")
-            .agg(mean_vector("features", rank).alias("features"))
-        )
-        # Explicit shares each estimate the whole vector. Implicit ones see the other shares' cells
-        # as zeros, so it is their sum that scores all of the id's cells.
-        features = scaled("features", F.col("n_shares")) if implicit else F.col("features")
-        return means.select(side, features.alias("features"))
+        cells = rated.select(*sides, "rating")
+        for side, numbers in self.numbers.items():
+            cells = cells.join(numbers, side).withColumn(side, F.col("number")).select(*cells.columns)
+        self.cells = materialize(cells) if self.numbers else cells
+
+    def _vectors(self, fitted: DataFrame, side: str) -> DataFrame:
+        vectors = fitted.selectExpr("bigint(id) AS number", "CAST(features AS array<double>) AS features")
+        if side not in self.numbers:
+            return vectors.withColumnRenamed("number", side)
+        return vectors.join(self.numbers[side], "number").select(side, "features")
 
     def fit(self, setting: Setting, implicit: bool = False, seed: int = SEED) -> Factors:
-        """A stored vector for every host and family that has a cell."""
+        """A vector for every host and family that has a cell. MLlib keeps them cached."""
         if not self.n_cells:
             empty = (t.of(self.spark, []) for t in (tables.HOST_FACTORS, tables.FAMILY_FACTORS))
             return Factors(*empty)
@@ -110,10 +74,8 @@ class TrainingSet:
             numItemBlocks=blocks,
             seed=seed,
         ).fit(self.cells)
-        hosts = self._vectors(model.userFactors, "host_id", setting.rank, implicit)
-        families = self._vectors(model.itemFactors, "family_id", setting.rank, implicit)
-        store = (partial(materialize, vectors) for vectors in (hosts, families))
-        return Factors(*run_together(self.spark, *store))
+        hosts = self._vectors(model.userFactors, "host_id")
+        return Factors(hosts, self._vectors(model.itemFactors, "family_id"))
 
 
 def rate_cells(cells: DataFrame, config: FactorConfig) -> DataFrame:
@@ -140,6 +102,7 @@ class Trial:
     model: Factors
     scores: Row
     worst: list[Row]
+    train_rmse: float | None
 
 
 def best_position(errors: Sequence[float | None]) -> int | None:
@@ -167,8 +130,8 @@ class GridSearch:
     def scores(self) -> DataFrame:
         """A row of errors for each setting."""
         rows = [
-            (at, *trial.setting, *trial.scores, [c.sq_error for c in trial.worst], at == self._best)
-            for at, trial in enumerate(self.trials)
+            (at, *t.setting, *t.scores, t.train_rmse, [cell.sq_error for cell in t.worst], at == self._best)
+            for at, t in enumerate(self.trials)
         ]
         return tables.GRID_SCORES.of(self.trials[0].model.hosts.sparkSession, rows)
 
@@ -178,22 +141,26 @@ class GridSearch:
         return tables.WORST_PREDICTIONS.of(self.trials[0].model.hosts.sparkSession, rows)
 
 
-def tune_als(cells: DataFrame, config: FactorConfig = FactorConfig()) -> GridSearch:
-    """Fit every setting of the grid on the training cells, side by side, and test each one."""
+def tune_als(
+    cells: DataFrame, config: FactorConfig = FactorConfig(), score_training: bool = False
+) -> GridSearch:
+    """Fit every setting of the grid on the training cells and test each one.
+
+    The error on the training cells plays no part in the choice, so it is measured only on request.
+    """
     spark = cells.sparkSession
-    rated = rate_cells(cells, config)
-    train, test = split_ratings(rated)
+    train, test = split_ratings(rate_cells(cells, config))
     training_set = TrainingSet(train)
 
     def try_setting(setting: Setting) -> Trial:
         model = training_set.fit(setting, config.implicit, config.seed)
-        on_test = scoring.error_measures(F.col("is_test"))
-        scores = scoring.prediction_errors(rated, model, "left").agg(
-            *(on_test[name].alias(name) for name in ("n_test", "n_scored", "rmse")),
-            scoring.error_measures(~F.col("is_test"))["rmse"].alias("train_rmse"),
-        )
-        test_errors = scoring.prediction_errors(test.select("host_id", "family_id", "rating"), model)
-        worst = scoring.worst_predictions(test_errors)
-        return Trial(setting, model, *run_together(spark, scores.first, worst.collect))
-
-    return GridSearch(run_together(spark, *(partial(try_setting, point) for point in config.grid)))
+        tested = test.select("host_id", "family_id", "rating")
+        errors = materialize(scoring.prediction_errors(tested, model, "left"))
+        measures = scoring.error_measures()
+        scores = errors.agg(*(measures[name].alias(name) for name in ("n_test", "n_scored", "rmse")))
+        worst = scoring.worst_predictions(errors.where(F.isnotnull("sq_error")))
+        train_rmse = scoring.rmse(train, model).first().rmse if score_training else None
+        return Trial(setting, model, *run_together(spark, scores.first, worst.collect), train_rmse)
+
+    trials = (partial(try_setting, point) for point in config.grid)
+    return GridSearch(run_together(spark, *trials, at_once=config.parallel_fits))

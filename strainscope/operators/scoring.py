@@ -53,14 +53,14 @@ def prediction_errors(rated: DataFrame, model: Factors, how: str = "inner") -> D
     return predict_ratings(rated, model, how).withColumn("sq_error", error * error)
 
 
-def error_measures(counts: Column | bool = True) -> dict[str, Column]:
-    """Aggregates over the rows of ``sq_error`` for which ``counts`` holds.
+def error_measures() -> dict[str, Column]:
+    """Aggregates over ``sq_error``.
 
-    ``rmse`` divides by all of those cells, so a cell without a prediction counts as no error.
+    ``rmse`` divides by all cells, so a cell without a prediction counts as no error.
     That is the measure by which models are chosen. ``rmse_scored`` divides by the scored ones.
     """
-    sq_error = F.when(F.lit(counts), F.col("sq_error"))
-    n_test, n_scored = F.count_if(F.lit(counts)), F.count(sq_error)
+    sq_error = F.col("sq_error")
+    n_test, n_scored = F.count("*"), F.count(sq_error)
     return {
         "n_test": n_test,
         "n_scored": n_scored,

@@ -86,9 +86,10 @@ def build_matrix(
 def learn_factors(spark: SparkSession, root: str, config: AnalysisConfig = STANDARD) -> Snapshot:
     """Stage 2: from the saved training and test cells to the best model's vectors."""
     matrix = stage_store(spark, root, MATRIX).finished()
+    settings = {name: value for name, value in asdict(config.factors).items() if name != "parallel_fits"}
     return _run_stage(
         stage_store(spark, root, FACTORS),
-        {MATRIX: matrix.version, **asdict(config.factors)},
+        {MATRIX: matrix.version, **settings},
         lambda out: stages.write_factors(out, matrix.read(tables.RATINGS), config.factors),
     )
 

@@ -182,7 +182,7 @@ FROM closest
 
 def tune_factor_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid search of stage 2: each setting's errors and worst predictions, and the winner."""
-    scores = factorization.tune_als(Dataset(spark, data_dir).ratings).scores()
+    scores = factorization.tune_als(Dataset(spark, data_dir).ratings, score_training=True).scores()
     return scores.select(
         "rank", "reg_param", "n_test", "n_scored", "rmse", "worst_errors", "train_rmse", "is_best"
     )

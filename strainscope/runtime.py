@@ -147,9 +147,9 @@ def narrowed(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         pending = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

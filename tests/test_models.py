@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
-from strainscope.config import FactorConfig, Setting
+from strainscope.config import SEED, FactorConfig, Setting
 from strainscope.operators import factorization, recommend, scoring
 from strainscope.queries import models, runs, shared_sql
 from strainscope.sources import tables
@@ -94,21 +95,14 @@ def test_implicit_factors_rank_training_cells_high(spark, data_dir):
     assert mean_share_outranked(hosts, families, training_cells(data_dir)) >= 0.8
 
 
-@pytest.mark.parametrize("implicit", [False, True])
-def test_crowded_ids_are_fitted_in_shares(spark, sample_dir, monkeypatch, implicit):
-    monkeypatch.setattr(factorization, "MAX_CELLS_PER_VECTOR", 100)
-    rated = scoring.binarize_ratings(Dataset(spark, sample_dir).ratings.where("NOT is_test"))
-    training_set = factorization.TrainingSet(rated)
-    assert rated.groupBy("family_id").count().where("count > 150").count() > 0
-    assert training_set.cells.groupBy("family_id").count().where("count > 150").count() == 0
-
-    train = training_cells(sample_dir)
-    hosts, families = vectors_by_side(training_set.fit(Setting(20, 0.1), implicit).by_side())
-    assert (set(hosts), set(families)) == ({c[0] for c in train}, {c[1] for c in train})
-    if implicit:
-        assert mean_share_outranked(hosts, families, train) >= 0.8
-    else:
-        assert np.sqrt(np.mean([(hosts[h] @ families[f] - 1) ** 2 for h, f, _ in train])) < 0.15
+def test_a_family_on_millions_of_hosts_is_fitted_whole(spark):
+    family = "if(id < 2100000, 0, 1 + id % 7) AS family_id"
+    rated = spark.range(2_130_000).selectExpr("id % 2100000 AS host_id", family, "1D AS rating")
+    blocks = spark.sparkContext.defaultParallelism
+    plain = ALS(rank=2, regParam=0.1, maxIter=1, implicitPrefs=True, seed=SEED).setNumBlocks(blocks)
+    expected = plain.fit(rated.toDF("user", "item", "rating")).itemFactors.orderBy("id").collect()
+    found = factorization.fit_als(rated, Setting(2, 0.1, 1), True).families.orderBy("family_id").collect()
+    assert np.allclose([row.features for row in found], [row.features for row in expected], atol=1e-5)
 
 
 @pytest.mark.parametrize("vectors_per_row", [recommend.MAX_VECTORS_PER_ROW, 2])
