@@ -35,11 +35,6 @@ def to_directions(vectors: DataFrame) -> DataFrame:
     return measured.withColumn("features", V.scaled("features", F.col("_scale"))).drop("_scale")
 
 
-def _mllib_iterates_slowly(k: int, rank: int) -> bool:
-    """In this range MLlib launches a task per centre in every iteration, to compare the centres."""
-    return k < 1000 and k * k * rank >= 1_000_000
-
-
 def cluster_centers(spark: SparkSession, model: KMeansModel) -> DataFrame:
     """(cluster_id, center) for a fitted MLlib model."""
     return CENTERS.of(spark, enumerate(center.tolist() for center in model.clusterCenters()))
@@ -50,9 +45,7 @@ def fit_kmeans(
 ) -> DataFrame:
     """(cluster_id, center) for at most ``k`` centres; fewer result where few vectors differ."""
     spark = vectors.sparkSession
-    n_vectors, n_distinct, rank = vectors.selectExpr(
-        "count(*)", "approx_count_distinct(xxhash64(features))", "max(size(features))"
-    ).first()
+    n_vectors, rank = vectors.selectExpr("count(*)", "max(size(features))").first()
     if min(k, n_vectors) < 2:
         everything = vectors.groupBy(F.lit(0).cast("bigint").alias("cluster_id"))
         return everything.agg(V.mean_vector("features", rank or 0).alias("center"))
@@ -60,28 +53,28 @@ def fit_kmeans(
     # A fixed layout makes the seeded start repeatable, however the input's files are cut.
     points = vectors.repartition(partitions, id_column).sortWithinPartitions(id_column)
     points = points.select(array_to_vector("features").alias("features"))
-    estimator = KMeans(k=k, initSteps=START_STEPS, seed=seed)
-    if _mllib_iterates_slowly(min(k, n_distinct), rank):
-        start = cluster_centers(spark, estimator.setMaxIter(0).fit(points))
-        return refine_centers(vectors, start, id_column, max_iter).select(*CENTERS.columns)
-    return cluster_centers(spark, estimator.setMaxIter(max_iter).fit(points))
+    estimator = KMeans(k=k, initSteps=START_STEPS, maxIter=max_iter, seed=seed)
+    return cluster_centers(spark, estimator.fit(points))
 
 
 def assign_clusters(
-    vectors: DataFrame, centers: DataFrame, id_column: str, shape: V.Shape | None = None
+    vectors: DataFrame,
+    centers: DataFrame,
+    id_column: str,
+    shape: V.Shape | None = None,
+    keep_features: bool = False,
 ) -> DataFrame:
-    """Each vector with ``cluster_id`` and ``sq_dist`` of its nearest centre, ties to the lower id."""
+    """Each id with ``cluster_id`` and ``sq_dist`` of its vector's nearest centre, ties to the lower id."""
+    kept = ["features"] if keep_features else []
     nearest = search_among_few(
         vectors.selectExpr(f"{id_column} AS id", "features"),
         centers.selectExpr("cluster_id AS id", "center AS features"),
         "distance",
         1,
-        keep=("id", "features"),
+        keep=["id", *kept],
         shape=shape,
     )
-    return nearest.selectExpr(
-        f"id AS {id_column}", "features", "top[0].id AS cluster_id", "top[0].cost AS sq_dist"
-    )
+    return nearest.selectExpr(f"id AS {id_column}", *kept, "top[0].id cluster_id", "top[0].cost sq_dist")
 
 
 def center_loads(centers: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -119,7 +112,7 @@ def refine_centers(
     shape = V.shape_of(centers, "center")
     centers = centers.withColumn("roster", F.lit(None).cast("bigint"))
     for _ in range(max_iter):
-        assigned = assign_clusters(vectors, centers, id_column, shape)
+        assigned = assign_clusters(vectors, centers, id_column, shape, keep_features=True)
         centers = materialize(_move_centers(centers, assigned, id_column, shape.rank))
         if centers.where("changed").isEmpty():
             break
@@ -169,7 +162,7 @@ def cluster_repeatedly(
 
     def cluster(run: int, k: int, seed: int) -> DataFrame:
         centers = fit_kmeans(vectors, id_column, k, max_iter, seed)
-        assigned = assign_clusters(vectors, centers, id_column).drop("features")
+        assigned = assign_clusters(vectors, centers, id_column)
         return assigned.withColumns({"run": F.lit(run), "k": F.lit(k)})
 
     fits = (partial(cluster, run, k, seed) for run, (k, seed) in enumerate(runs))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainscope.config import AnalysisConfig, ClusterConfig
+from strainscope.config import STANDARD, AnalysisConfig, ClusterConfig
 from strainscope.plans import analysis, exchange
 from strainscope.plans.saved import saved_model
 from strainscope.queries import shared_sql as sql
@@ -14,9 +14,6 @@ from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import REPORT, Table
 from strainscope.sources.tuple_text import ANY_STORED_ID, parse_factor_lines
 
-# An old run may have fewer families than the standard number of clusters, so k follows its size.
-ARCHIVE_SETTINGS = AnalysisConfig(clusters=ClusterConfig(families_per_cluster=4))
-
 
 def _folders(spark: SparkSession, data_dir: str, wanted: Sequence[Table]) -> dict[str, str]:
     archive = Dataset(spark, data_dir).archive_lines
@@ -107,12 +104,17 @@ FROM pieces
 """
 
 
-def recluster_archived_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Take over an old run from its text folders and run stage 3 on it: its clean clusters, ranked."""
+def recluster_archived_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, k: int = STANDARD.clusters.k
+) -> DataFrame:
+    """Take over an old run from its text folders and run stage 3 on it: its clean clusters, ranked.
+
+    Stage 3 fits ``k`` centres, by default the standard 1600.
+    """
     folders = replay.deliver_folders(Dataset(spark, data_dir).archive_lines, exchange.RUN_FOLDERS)
     root = output_root(spark, root)
     exchange.import_run(spark, folders, root)
-    return analysis.cluster_families(spark, root, ARCHIVE_SETTINGS).read(REPORT)
+    return analysis.cluster_families(spark, root, AnalysisConfig(clusters=ClusterConfig(k))).read(REPORT)
 
 
 def export_matrix_text(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

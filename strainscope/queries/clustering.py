@@ -34,7 +34,7 @@ def _assigned(data: Dataset) -> DataFrame:
 
 def assign_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every family vector's nearest stored centre, and its squared distance to it."""
-    return _assigned(Dataset(spark, data_dir)).drop("features")
+    return _assigned(Dataset(spark, data_dir))
 
 
 ASSIGN_FAMILIES_SQL = f"WITH {sql.ASSIGNED} SELECT * FROM assigned"
@@ -87,8 +87,9 @@ def fit_family_centers(spark: SparkSession, data_dir: str, root: str | None = No
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each cluster around the stored centres stands apart from the others, from -1 to 1."""
-    scores = kmeans.silhouettes(_assigned(Dataset(spark, data_dir)), "family_id")
-    return scores.withColumnRenamed("n_vectors", "n_families")
+    data = Dataset(spark, data_dir)
+    assigned = kmeans.assign_clusters(data.family_factors, data.centers, "family_id", keep_features=True)
+    return kmeans.silhouettes(assigned, "family_id").withColumnRenamed("n_vectors", "n_families")
 
 
 def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
