@@ -5,7 +5,8 @@ from collections.abc import Iterator, Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -34,26 +35,27 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (entries[index].getPath().getName() for index in reversed(range(len(entries))))
 
 
-def describe(spark: SparkSession, patterns: Sequence[str]) -> list[dict[str, Any]]:
-    """File count, size and age of each path that the patterns match, to notice changed inputs."""
-    found = []
-    for pattern in sorted(patterns):
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def digest(rows: DataFrame) -> str:
+    """A short name for the contents of a table, whatever their order. Repeated rows count."""
+    hashes = F.xxhash64(*rows.columns).cast("decimal(28)")
+    n_rows, total = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:016x}"
+
+
+def describe(spark: SparkSession, patterns: Sequence[str]) -> str:
+    """A digest of the path, length and age of every file under the patterns, to notice changed inputs."""
+    for pattern in patterns:
         system, location = locate(spark, pattern)
-        entries = system.globStatus(location)
-        if not entries:
+        if not system.globStatus(location):
             raise FileNotFoundError(pattern)
-        for entry in entries:
-            summary = system.getContentSummary(entry.getPath())
-            found.append(
-                {
-                    "path": entry.getPath().toString(),
-                    "files": summary.getFileCount(),
-                    "bytes": summary.getLength(),
-                    # Object stores give folders no steady time.
-                    "modified": entry.getModificationTime() if entry.isFile() else None,
-                }
-            )
-    return found
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(patterns))
+    return digest(listing.select("path", "length", "modificationTime"))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
