@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strainscope import files
-from strainscope.runtime import run_together, scratch_scope
+from strainscope.runtime import run_together, scratch_scope, spread
 from strainscope.sources.tables import Table
 
 MANIFEST = "_manifest.json"
 _VERSION_DIGITS = 8
 
-# Upserts are stored as change sets and merged on reading; this many are folded into one table.
+# Upserts are stored as change sets and merged on reading. Beyond this many, the newest are folded.
 MAX_CHANGE_SETS = 16
 
 
@@ -40,6 +40,14 @@ def _version_name(version: int) -> str:
     return f"v{version:0{_VERSION_DIGITS}d}"
 
 
+def _merge(table: Table, changes: DataFrame) -> DataFrame:
+    """The net change to each key."""
+    values = [name for name in [*table.columns, "_deleted"] if name not in table.key]
+    merges = {name: f"max_by({name}, _version)" for name in values}
+    merges.update({name: f"{aggregate}({name})" for name, aggregate in table.combine})
+    return changes.groupBy(*table.key).agg(*(F.expr(f"{merges[name]} AS {name}") for name in values))
+
+
 @dataclass
 class Snapshot:
     """A store's tables as one commit left them. Version 0 is the empty store."""
@@ -70,13 +78,11 @@ class Snapshot:
         paths = self.paths(table.name)
         if not table.key or len(paths) <= 1:
             return narrow(table.read(self.spark, *paths)).select(*table.columns)
+        return _merge(table, narrow(self._changes(table, paths))).where("NOT _deleted").select(*table.columns)
+
+    def _changes(self, table: Table, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, _version int, _deleted boolean")
-        changes = narrow(reader.parquet(*paths)).fillna({"_version": 0, "_deleted": False})
-        values = [name for name in [*table.columns, "_deleted"] if name not in table.key]
-        merges = {name: f"max_by({name}, _version)" for name in values}
-        merges.update({name: f"{aggregate}({name})" for name, aggregate in table.combine})
-        merged = changes.groupBy(*table.key).agg(*(F.expr(f"{merges[n]} AS {n}") for n in values))
-        return merged.where("NOT _deleted").select(*table.columns)
+        return reader.parquet(*paths).fillna({"_version": 0, "_deleted": False})
 
 
 class Draft(Snapshot):
@@ -112,9 +118,26 @@ class Draft(Snapshot):
         table.write(rows, self.claim(table.name, f"{table.name}_added", append=True))
 
     def tidy(self, table: Table) -> None:
-        """Fold a table into one folder if it has spread over many, to keep it quick to read."""
-        if len(self.paths(table.name)) > MAX_CHANGE_SETS:
+        """Fold a table's newest folders into one if it has spread over many, to keep it quick to read.
+
+        A folder is taken in only once the newer ones together are as large. So a row is rewritten a
+        logarithmic number of times, and small changes never rewrite a large table.
+        """
+        paths = self.paths(table.name)
+        if len(paths) <= MAX_CHANGE_SETS:
+            return
+        sizes = [files.total_bytes(self.spark, path) for path in paths]
+        first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(paths) - 2)
+        if first == 0:
             self.write(table, self.read(table))
+            return
+        del self.manifest.outputs[table.name][first:]
+        path = self.claim(table.name, f"{table.name}_folded", append=True)
+        if table.key:
+            folded = _merge(table, self._changes(table, paths[first:]))
+            table.write(folded, path, f"{self.version} AS _version", "_deleted")
+        else:
+            table.write(spread(table.read(self.spark, *paths[first:])), path)
 
     def upsert(self, table: Table, rows: DataFrame, delete_where: Column | None = None) -> None:
         """Insert, replace or delete rows by key, writing only those rows. Each key comes once."""
@@ -135,20 +158,33 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-
-    def _versions(self) -> Iterator[int]:
-        """Every version that was begun, newest first."""
-        pattern = f"{self.root}/v{'[0-9]' * _VERSION_DIGITS}"
-        return (int(name[1:]) for name in files.names_descending(self.spark, pattern))
+        self._newest = 0
+
+    def _holds(self, version: int, name: str = "") -> bool:
+        return files.exists(self.spark, f"{self.root}/{_version_name(version)}/{name}")
+
+    def _newest_begun(self) -> int:
+        """The last version that was begun. The folder is listed once; then looking ahead is enough."""
+        if not self._holds(self._newest):
+            names = files.names_descending(self.spark, f"{self.root}/v{'[0-9]' * _VERSION_DIGITS}")
+            self._newest = int(next(names, "v0")[1:])
+        while self._holds(self._newest + 1):
+            self._newest += 1
+        return self._newest
+
+    def at(self, version: int) -> Snapshot:
+        """A finished version, or the empty store for 0."""
+        path = f"{self.root}/{_version_name(version)}/{MANIFEST}"
+        manifest = Manifest(**files.read_json(self.spark, path)) if version else Manifest()
+        return Snapshot(self.spark, self.root, version, manifest)
 
     def current(self) -> Snapshot:
         """The newest finished version, or the empty store."""
-        for version in self._versions():
-            path = f"{self.root}/{_version_name(version)}/{MANIFEST}"
-            if files.exists(self.spark, path):
-                manifest = Manifest(**files.read_json(self.spark, path))
-                return Snapshot(self.spark, self.root, version, manifest)
-        return Snapshot(self.spark, self.root, 0, Manifest())
+        return self.before(self._newest_begun() + 1)
+
+    def before(self, version: int) -> Snapshot:
+        """The finished version that another was built on, or the empty store."""
+        return self.at(next((n for n in range(version - 1, 0, -1) if self._holds(n, MANIFEST)), 0))
 
     def finished(self) -> Snapshot:
         """The newest finished version, which must exist."""
@@ -166,8 +202,8 @@ class Store:
         Tables that the block doesn't write carry over, unless the version is ``fresh``. Scratch
         tables made in the block are freed with it, so read results from the store.
         """
-        version = next(self._versions(), 0) + 1
-        manifest = Manifest() if fresh else self.current().manifest
+        version = self._newest_begun() + 1
+        manifest = Manifest() if fresh else self.before(version).manifest
         draft = Draft(self.spark, self.root, version, manifest)
         files.make_folder(self.spark, draft.folder)
         with scratch_scope(self.spark):

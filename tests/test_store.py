@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from strainscope import runtime
+from strainscope import files, runtime
 from strainscope.sources import store as store_module
 from strainscope.sources.store import Store
 from strainscope.sources.tables import Table
@@ -74,6 +74,19 @@ def test_combining_columns_join_old_and_new_values(spark, tmp_path, monkeypatch)
         out.upsert(totals, totals.of(spark, []), delete_where=F.lit(True))
 
 
+def test_many_small_changes_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    store, n_rows = Store(spark, tmp_path), 100_000
+    store.publish(COUNTS, spark.range(n_rows).selectExpr("string(id) AS name", "1 AS n"))
+    (base,) = store.current().paths(COUNTS.name)
+    monkeypatch.delattr(files, "names_descending")
+    for batch in range(50):
+        with store.commit() as out:
+            changes = COUNTS.of(spark, [(str(batch), 0), ("latest", batch + 1)]).coalesce(1)
+            out.upsert(COUNTS, changes, delete_where=F.col("n") == 0)
+        assert out.paths(COUNTS.name)[0] == base and len(out.paths(COUNTS.name)) <= 16
+    assert rows(out.read(COUNTS).selectExpr("count(*)", "sum(n)")) == [(n_rows - 49, n_rows)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING)
     outer = runtime.materialize(spark.range(3))
