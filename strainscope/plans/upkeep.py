@@ -86,8 +86,9 @@ def start_from_saved_matrix(
     return store.current()
 
 
-def _apply_steps(out: Draft, steps: DataFrame, parsed: DataFrame) -> None:
+def _apply_steps(out: Draft, delivery: str, steps: DataFrame, parsed: DataFrame) -> None:
     """Write the changed cells, delete those that reach zero, and quarantine the invalid lines."""
+    out.manifest.notes.setdefault("delivered_in", {})[delivery] = out.version
     changed, _ = run_together(
         out.spark,
         lambda: materialize(steps),
@@ -104,7 +105,7 @@ def merge_delivery(store: Store, delivery: str, lines: DataFrame) -> Snapshot:
         with store.commit(delivery) as out:
             parsed = log_text.parse_log_lines(lines)
             delivered = normalize_family(log_text.valid_detections(parsed))
-            _apply_steps(out, matrix.count_pairs(delivered), parsed)
+            _apply_steps(out, delivery, matrix.count_pairs(delivered), parsed)
     return store.current()
 
 
@@ -130,6 +131,13 @@ def slide_window(
             old = TimeWindow(*out.manifest.notes["window"])
             parsed = log_text.parse_log_lines(lines)
             delivered = normalize_family(log_text.valid_detections(parsed))
-            _apply_steps(out, matrix.window_steps(timed(history), delivered, old, window), parsed)
+            _apply_steps(out, delivery, matrix.window_steps(timed(history), delivered, old, window), parsed)
             out.manifest.notes["window"] = window
     return store.current()
+
+
+def effect_of(store: Store, delivery: str) -> DataFrame:
+    """The matrix just before and just after a delivery was applied, whatever has happened since."""
+    version = store.finished().manifest.notes["delivered_in"][delivery]
+    before, after = store.before(version), store.at(version)
+    return matrix.compare_matrices(before.read(PAIR_COUNTS), after.read(PAIR_COUNTS))

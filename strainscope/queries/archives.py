@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strainscope.config import STANDARD, AnalysisConfig, ClusterConfig
+from strainscope.config import AnalysisConfig, ClusterConfig
 from strainscope.plans import analysis, exchange
 from strainscope.plans.saved import saved_model
 from strainscope.queries import shared_sql as sql
@@ -14,6 +14,9 @@ from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import REPORT, Table
 from strainscope.sources.tuple_text import ANY_STORED_ID, parse_factor_lines
 
+# Old runs are small, and the standard 1600 centres would leave each of their families alone.
+ARCHIVE_CLUSTERS = 100
+
 
 def _folders(spark: SparkSession, data_dir: str, wanted: Sequence[Table]) -> dict[str, str]:
     archive = Dataset(spark, data_dir).archive_lines
@@ -105,11 +108,11 @@ FROM pieces
 
 
 def recluster_archived_run(
-    spark: SparkSession, data_dir: str, root: str | None = None, k: int = STANDARD.clusters.k
+    spark: SparkSession, data_dir: str, root: str | None = None, k: int = ARCHIVE_CLUSTERS
 ) -> DataFrame:
     """Take over an old run from its text folders and run stage 3 on it: its clean clusters, ranked.
 
-    Stage 3 fits ``k`` centres, by default the standard 1600.
+    Stage 3 fits ``k`` centres, however many families the run has.
     """
     folders = replay.deliver_folders(Dataset(spark, data_dir).archive_lines, exchange.RUN_FOLDERS)
     root = output_root(spark, root)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strainscope.files import digest
 from strainscope.operators import episodes, prepare, profiling
 from strainscope.plans.upkeep import ingest_delivery
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import output_store
+from strainscope.runtime import run_together
 from strainscope.sources import log_text, replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import DETECTIONS, QUARANTINE, Table
@@ -18,10 +20,16 @@ WANTED_PATTERNS = ("TROJ_GEN", "^(BKDR|WORM)_", "_V[0-9]+[.]")
 UNWANTED_PATTERNS = ("GENERIC", "[.]cfg")
 
 
-def ingest_detection_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the raw shards into one typed table, setting bad lines aside."""
-    log_paths = replay.deliver_log(Dataset(spark, data_dir).log_lines)
-    return ingest_delivery(output_store(spark, root), "log_lines", log_paths).read(DETECTIONS)
+def ingest_detection_log(
+    spark: SparkSession, data_dir: str, root: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Load the raw shards into one typed table, setting bad lines aside.
+
+    A ``delivery``, which by default is named after its lines, is loaded only once into a root.
+    """
+    lines = Dataset(spark, data_dir).log_lines
+    name, paths = run_together(spark, lambda: delivery or digest(lines), lambda: replay.deliver_log(lines))
+    return ingest_delivery(output_store(spark, root), name, paths).read(DETECTIONS)
 
 
 INGEST_DETECTION_LOG_SQL = f"WITH {sql.DELIVERED} SELECT * EXCLUDE (family) FROM delivered"

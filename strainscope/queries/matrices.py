@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strainscope.files import digest
 from strainscope.functions.buckets import WEEK_SECONDS
 from strainscope.operators import matrix, numbering, peeling
 from strainscope.operators.prepare import identified
 from strainscope.plans import upkeep
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import output_store
+from strainscope.runtime import run_together
 from strainscope.sources.dataset import Dataset
-from strainscope.sources.tables import FAMILY_INDEX, HOST_INDEX, PAIR_COUNTS
+from strainscope.sources.tables import FAMILY_INDEX, HOST_INDEX
 
 # The four weeks from 2024-03-04 UTC that the loaded log covers, and the length of a delivery.
 LOADED_WEEKS = matrix.TimeWindow(1709510400, 1711929600)
@@ -115,12 +117,21 @@ FROM seen JOIN host_index USING (guid) JOIN family_index USING (family) GROUP BY
 """
 
 
-def merge_log_into_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The saved matrix after a new delivery is upserted into it, with what happened to each cell."""
+def merge_log_into_matrix(
+    spark: SparkSession, data_dir: str, root: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """The saved matrix after a new delivery is upserted into it, with what happened to each cell.
+
+    A ``delivery``, which by default is named after its lines, is merged only once into a root.
+    """
     data, store = Dataset(spark, data_dir), output_store(spark, root)
-    before = upkeep.start_from_saved_matrix(store, data.ratings, data.host_index, data.family_index)
-    after = upkeep.merge_delivery(store, "log_lines", data.log_lines)
-    compared = matrix.compare_matrices(before.read(PAIR_COUNTS), after.read(PAIR_COUNTS))
+    name, _ = run_together(
+        spark,
+        lambda: delivery or digest(data.log_lines),
+        lambda: upkeep.start_from_saved_matrix(store, data.ratings, data.host_index, data.family_index),
+    )
+    upkeep.merge_delivery(store, name, data.log_lines)
+    compared = upkeep.effect_of(store, name)
     return compared.select("guid", "family", F.col("n_after").alias("n_detections"), "change")
 
 
@@ -138,13 +149,18 @@ FROM saved FULL JOIN added USING (guid, family)
 """
 
 
-def slide_matrix_window(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """A four-week matrix before and after it moves on by a delivery: cells come, change and go."""
+def slide_matrix_window(
+    spark: SparkSession, data_dir: str, root: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """A four-week matrix before and after it moves on by a delivery: cells come, change and go.
+
+    A ``delivery``, which by default is named after its lines, is applied only once to a root.
+    """
     data, store = Dataset(spark, data_dir), output_store(spark, root)
-    before = upkeep.start_window(store, data.detections, LOADED_WEEKS)
-    window = LOADED_WEEKS.moved(DELIVERY_SECONDS)
-    after = upkeep.slide_window(store, "log_lines", data.detections, data.log_lines, window)
-    return matrix.compare_matrices(before.read(PAIR_COUNTS), after.read(PAIR_COUNTS))
+    name = delivery or digest(data.log_lines)
+    upkeep.start_window(store, data.detections, LOADED_WEEKS)
+    upkeep.slide_window(store, name, data.detections, data.log_lines, LOADED_WEEKS.moved(DELIVERY_SECONDS))
+    return upkeep.effect_of(store, name)
 
 
 SLIDE_MATRIX_WINDOW_SQL = f"""

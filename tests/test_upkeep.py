@@ -7,12 +7,24 @@ import pytest
 from strainscope.operators import matrix, numbering
 from strainscope.operators.prepare import timed, union_logs
 from strainscope.plans import exchange, upkeep
-from strainscope.queries import archives
-from strainscope.queries.matrices import DELIVERY_SECONDS, LOADED_WEEKS
+from strainscope.queries import archives, logs
+from strainscope.queries.matrices import (
+    DELIVERY_SECONDS,
+    LOADED_WEEKS,
+    merge_log_into_matrix,
+    slide_matrix_window,
+)
 from strainscope.sources import log_text, replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.store import Store
-from strainscope.sources.tables import DETECTIONS, FAMILY_INDEX, HOST_INDEX, PAIR_COUNTS, QUARANTINE
+from strainscope.sources.tables import (
+    DETECTIONS,
+    FAMILY_INDEX,
+    HOST_INDEX,
+    LOG_LINES,
+    PAIR_COUNTS,
+    QUARANTINE,
+)
 from tests import awkward
 from tests.helpers import fetch, file_states, rows
 
@@ -111,6 +123,26 @@ def test_a_window_that_slides_twice_equals_a_rebuilt_one(data, store):
         assert rows(moved.read(PAIR_COUNTS)) == rows(rebuilt)
 
 
+@pytest.fixture
+def next_delivery(tmp_path_factory):
+    lines = [("shard", f"newcomer\t{LOADED_WEEKS.end}\tTW\tA_B\tBank")]
+    return awkward.write_tables(tmp_path_factory.mktemp("next"), awkward.tables() | {LOG_LINES: lines})
+
+
+def test_different_deliveries_into_one_root_all_count(spark, awkward_dir, next_delivery, store):
+    folders = awkward_dir, next_delivery, awkward_dir
+    first, *later = (logs.ingest_detection_log(spark, folder, store.root).count() for folder in folders)
+    assert later == [first + 1] * 2
+
+
+@pytest.mark.parametrize("apply", [merge_log_into_matrix, slide_matrix_window])
+def test_a_repeated_delivery_reports_its_own_changes_again(spark, awkward_dir, next_delivery, store, apply):
+    first = rows(apply(spark, awkward_dir, store.root))
+    second = apply(spark, next_delivery, store.root).where("change <> 'kept'")
+    assert rows(second.select("guid", "change")) == [("newcomer", "inserted")]
+    assert rows(apply(spark, awkward_dir, store.root)) == first
+
+
 def test_imports_account_for_every_line(spark, data, tmp_path):
     folders = replay.deliver_folders(data.archive_lines, exchange.RUN_FOLDERS)
     indexes = exchange.import_indexes(Store(spark, tmp_path / "indexes"), folders)
