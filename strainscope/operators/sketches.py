@@ -6,22 +6,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strainscope.config import MIN_HOSTS
-from strainscope.functions.buckets import week_of
+from strainscope.functions.buckets import every_bucket, week_of
 from strainscope.operators.grouping import tiled_pairs
-from strainscope.operators.matching import match_detections
-from strainscope.runtime import materialize
+from strainscope.operators.matching import ClusterMatcher, match_detections
+from strainscope.runtime import materialize, session_settings
 
 # HyperLogLog sketches have 2^13 registers: at most 8 kB, with a standard error of about 1.2%.
 HLL_BITS = 13
 
+# Sketches that a task keeps in memory. One takes some 300 bytes, plus about ten for each host in it.
+MAX_TASK_SKETCHES = 1 << 18
+_SORT_FALLBACK_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 # Frequent-item summaries of single tasks are merged in this many groups before the last merge.
 MERGE_GROUPS = 256
 
-# A pair of similarity 0.5 meets in one band with chance 1/6 or more, so in some band with 98.7%.
-LSH_BANDS = 24
+# A family's signature is this many of its hosts, those of least hash. Similarities are exact where
+# that is all of them, and otherwise have a standard error of at most 0.032.
+SIGNATURE_HOSTS = 256
+_ESTIMATE_MARGIN = 0.05
+
+# A pair of similarity 0.5 meets in one band with chance 1/9 or more, so in some band with 97%.
+LSH_BANDS = 30
+
+
+def store_sketched(sketched: DataFrame) -> DataFrame:
+    """Compute and store an aggregate of sketches. Left alone, Spark sorts its input after 128 keys."""
+    with session_settings(sketched.sparkSession, {_SORT_FALLBACK_SETTING: str(MAX_TASK_SKETCHES)}):
+        return materialize(sketched)
 
 
-def _host_sketch() -> Column:
+def host_sketch() -> Column:
+    """Aggregate a sketch of the distinct guids."""
     # Sketches pass over empty strings, so they get the guid's hash; the empty guid is a host too.
     return F.hll_sketch_agg(F.xxhash64("guid"), HLL_BITS)
 
@@ -30,17 +46,19 @@ def approx_family_prevalence(detections: DataFrame) -> DataFrame:
     """(family, n_detections, approx_hosts). Tasks shuffle a sketch per family and no guid."""
     return detections.groupBy("family").agg(
         F.count("*").alias("n_detections"),
-        F.hll_sketch_estimate(_host_sketch()).alias("approx_hosts"),
+        F.hll_sketch_estimate(host_sketch()).alias("approx_hosts"),
     )
 
 
-def weekly_reach_sketches(detections: DataFrame, bridge: DataFrame) -> DataFrame:
-    """(cluster_id, week, n_detections, hosts), where ``hosts`` is a sketch of bounded size."""
-    by_signature = detections.groupBy("signature", week_of().alias("week")).agg(
-        F.count("*").alias("n_detections"), _host_sketch().alias("hosts")
+def weekly_reach_sketches(detections: DataFrame, matcher: ClusterMatcher) -> DataFrame:
+    """(cluster_id, week, n_detections, hosts), where ``hosts`` is a sketch. The log is read once."""
+    by_signature = store_sketched(
+        detections.groupBy("signature", week_of().alias("week")).agg(
+            F.count("*").alias("n_detections"), host_sketch().alias("hosts")
+        )
     )
     return (
-        match_detections(by_signature, bridge)
+        match_detections(by_signature, matcher.bridge(by_signature))
         .groupBy("cluster_id", "week")
         .agg(F.sum("n_detections").alias("n_detections"), F.hll_union_agg("hosts").alias("hosts"))
     )
@@ -105,54 +123,49 @@ def repeat_quantiles(cells: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     )
 
 
-def _band_keys(cells: DataFrame, min_hosts: int) -> DataFrame:
-    """(family, n_hosts, band, key), the key being the family's two hosts of least hash in the band.
+def _signatures(detections: DataFrame, min_hosts: int) -> DataFrame:
+    """(family, hosts, reach): a family's least host hashes, which are all that it has up to ``reach``."""
+    cells = detections.select("family", F.xxhash64("guid").alias("host")).distinct()
+    place = F.row_number().over(Window.partitionBy("family").orderBy("host"))
+    least = cells.withColumn("place", place).where(F.col("place") <= SIGNATURE_HOSTS)
+    reach = F.when(F.count("*") == SIGNATURE_HOSTS, F.max("host")).alias("reach")
+    signatures = least.groupBy("family").agg(F.collect_list("host").alias("hosts"), reach)
+    return signatures.where(F.size("hosts") >= min(min_hosts, SIGNATURE_HOSTS))
+
+
+def _band_keys(signatures: DataFrame) -> DataFrame:
+    """(sized, band, key), the key being the signature's two hosts of least hash in the band.
 
     With two different hosts in a key, one cloned host can't bring its families into one bucket.
     """
-    draws = [f"xxhash64(host, {band})" for band in range(LSH_BANDS)]
-    hashed = cells.selectExpr("family", "xxhash64(family) AS tag", "xxhash64(guid) AS host")
-    lowest = hashed.groupBy("family", "tag").agg(
-        F.count("*").alias("n_hosts"),
-        F.expr(f"array({', '.join(f'min({draw})' for draw in draws)})").alias("lowest"),
-    )
-    keys = ", ".join(
-        f"xxhash64(min(lowest[{band}]), min(nullif({draw}, lowest[{band}])))"
-        for band, draw in enumerate(draws)
-    )
-    # Joining on the tag but grouping by the name leaves Spark free to split a hot family's join.
-    return (
-        hashed.drop("family")
-        .join(materialize(lowest.where(F.col("n_hosts") >= min_hosts)), "tag")
-        .groupBy("family", "n_hosts")
-        .agg(F.expr(f"array({keys})").alias("keys"))
-        .select("family", "n_hosts", F.posexplode("keys").alias("band", "key"))
+    draws = F.sort_array(F.transform("hosts", lambda host: F.xxhash64(host, "band")))
+    return signatures.withColumn("band", every_bucket(LSH_BANDS)).select(
+        F.struct(F.size("hosts").alias("n_hosts"), "family").alias("sized"),
+        "band",
+        F.xxhash64(F.slice(draws, 1, 2)).alias("key"),
     )
 
 
 def similar_families(
-    cells: DataFrame, min_jaccard: float = 0.5, min_hosts: int = MIN_HOSTS
+    detections: DataFrame, min_jaccard: float = 0.5, min_hosts: int = MIN_HOSTS
 ) -> DataFrame:
     """(family_a, family_b, jaccard) for nearly all pairs of families with very similar hosts.
 
-    Locality-sensitive hashing proposes pairs, and each is checked by looking up the smaller
-    family's hosts in the larger. A few pairs may be missed, but none with identical hosts, and
-    every returned similarity is exact.
+    One pass reduces each family to a MinHash signature of fixed size. Locality-sensitive hashing of
+    the signatures proposes pairs, and they alone estimate each pair's similarity, so a pair costs the
+    same however many hosts it has. A few pairs may be missed, but none with identical hosts.
     """
-    keyed = materialize(_band_keys(cells, min_hosts))
-    sized = keyed.withColumn("sized", F.struct("n_hosts", "family"))
-    candidates = materialize(
-        tiled_pairs(sized, ["band", "key"], "sized")
+    signatures = materialize(_signatures(detections, min_hosts))
+    candidates = (
+        tiled_pairs(materialize(_band_keys(signatures)), ["band", "key"], "sized")
         .where(F.col("a.n_hosts") >= min_jaccard * F.col("b.n_hosts"))
-        .selectExpr("a.family AS small", "b.family AS large", "a.n_hosts + b.n_hosts AS n_summed")
+        .selectExpr("least(a.family, b.family) AS family_a", "greatest(a.family, b.family) AS family_b")
         .distinct()
     )
-    jaccard = F.count("*") / (F.col("n_summed") - F.count("*"))
-    return (
-        candidates.join(cells.selectExpr("guid", "family AS small"), "small")
-        .join(cells.selectExpr("guid", "family AS large"), ["guid", "large"])
-        .groupBy("small", "large", "n_summed")
-        .agg(jaccard.alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
-        .selectExpr("least(small, large) family_a", "greatest(small, large) family_b", "jaccard")
-    )
+    paired = candidates.join(signatures.toDF("family_a", "hosts_a", "reach_a"), "family_a")
+    paired = paired.join(signatures.toDF("family_b", "hosts_b", "reach_b"), "family_b")
+    reach = F.least("reach_a", "reach_b")
+    either = F.filter(F.array_union("hosts_a", "hosts_b"), lambda host: F.isnull(reach) | (host <= reach))
+    jaccard = F.size(F.array_intersect("hosts_a", "hosts_b")) / F.size(either)
+    least_jaccard = F.when(F.isnull(reach), min_jaccard).otherwise(min_jaccard - _ESTIMATE_MARGIN)
+    return paired.where(jaccard >= least_jaccard).select("family_a", "family_b", jaccard.alias("jaccard"))

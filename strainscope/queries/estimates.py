@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strainscope.operators import neighbors, sketches
-from strainscope.operators.cooccurrence import distinct_cells
 from strainscope.operators.prepare import identified, timed
 from strainscope.plans.saved import report_matcher
 from strainscope.queries.common import by_line, output_store
@@ -17,14 +16,14 @@ REACH_SKETCHES = Table(
 
 def approx_family_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's hosts to within a few percent, straight from the log, without the matrix."""
-    return sketches.approx_family_prevalence(identified(Dataset(spark, data_dir).detections))
+    detections = identified(Dataset(spark, data_dir).detections)
+    return sketches.store_sketched(sketches.approx_family_prevalence(detections))
 
 
 def approx_cluster_reach(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each reported cluster's hosts per week and so far, answered from stored weekly sketches."""
     data = Dataset(spark, data_dir)
-    detections = timed(data.detections)
-    weekly = sketches.weekly_reach_sketches(detections, report_matcher(data).bridge(detections))
+    weekly = sketches.weekly_reach_sketches(timed(data.detections), report_matcher(data))
     return by_line(sketches.reach_by_week(output_store(spark, root).publish(REACH_SKETCHES, weekly)))
 
 
@@ -35,8 +34,8 @@ def approx_heavy_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all pairs of families that share half of their hosts, such as aliases or kit members."""
-    cells = distinct_cells(identified(Dataset(spark, data_dir).detections))
-    return sketches.similar_families(cells).withColumnRenamed("jaccard", "approx_jaccard")
+    detections = identified(Dataset(spark, data_dir).detections)
+    return sketches.similar_families(detections).withColumnRenamed("jaccard", "approx_jaccard")
 
 
 def approx_nearest_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strainscope.operators import neighbors, search, sketches
+from strainscope.operators.matching import ClusterMatcher
+from strainscope.operators.prepare import union_logs
 from strainscope.queries import estimates, shared_sql
 from strainscope.sources import tables
 from tests.helpers import fetch, hosts_by_family, rows, squared_distances, vectors_of
@@ -49,8 +51,8 @@ def test_sketches_stay_small_and_answer_any_run_of_weeks(spark):
         "604800 * (id div 60000) AS ts",
         "'A' AS signature",
     )
-    bridge = spark.createDataFrame([("A", 1)], "signature string, cluster_id bigint")
-    weekly = sketches.weekly_reach_sketches(detections, bridge)
+    report = spark.createDataFrame([(1, ["A"])], "cluster_id bigint, families array<string>")
+    weekly = sketches.weekly_reach_sketches(detections, ClusterMatcher(report))
     assert weekly.agg(F.max(F.length("hosts"))).first()[0] < 9000
     ((_, n_detections, approx_hosts),) = sketches.reach_between(weekly, 1, 2).collect()
     assert n_detections == 120_000 and approx_hosts == pytest.approx(90_000, rel=0.05)
@@ -92,6 +94,13 @@ def test_similar_families(spark, data_dir):
     assert all(pair in found for pair in similar if similar[pair] == 1)
 
 
+def test_large_families_are_compared_by_their_signatures(spark):
+    spans = {"a": (0, 6000), "alias": (0, 6000), "most": (1500, 6000), "some": (4800, 9000)}
+    parts = (spark.range(*spans[name]).selectExpr("string(id) guid", f"'{name}' family") for name in spans)
+    found = {row[:2]: row[2] for row in rows(sketches.similar_families(union_logs(*parts)))}
+    assert found == pytest.approx({("a", "alias"): 1, ("a", "most"): 0.75, ("alias", "most"): 0.75}, abs=0.1)
+
+
 def assert_near(result, ids, points):
     distances = squared_distances(points, points)
     np.fill_diagonal(distances, np.inf)

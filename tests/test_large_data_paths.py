@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strainscope import runtime
-from strainscope.operators import components, cooccurrence, grouping, search
+from strainscope.operators import components, cooccurrence, grouping, search, sketches
+from strainscope.operators.prepare import identified
 from strainscope.sources import evidence
+from strainscope.sources.dataset import Dataset
 from tests.helpers import QUERIES, assert_matches_sql, physical_plan
 
 
@@ -53,7 +55,8 @@ def test_counting_stays_in_the_jvm_and_joins_on_keys(spark, awkward_dir, nothing
 
 
 def test_scans_read_only_what_they_need(spark, awkward_dir):
-    plan = physical_plan(QUERIES["approx_family_prevalence"](spark, awkward_dir))
+    detections = identified(Dataset(spark, awkward_dir).detections)
+    plan = physical_plan(sketches.approx_family_prevalence(detections))
     assert "ReadSchema: struct<guid:string,signature:string>" in plan
     assert "PushedFilters: [IsNotNull(guid), IsNotNull(signature)]" in plan
     assert "Exchange" not in physical_plan(QUERIES["clean_detections"](spark, awkward_dir))
