@@ -8,7 +8,7 @@ from strainscope.runtime import scratch_path
 from strainscope.sources import log_text, replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.store import Snapshot
-from strainscope.sources.tables import DETECTIONS
+from strainscope.sources.tables import DETECTIONS, QUARANTINE
 from strainscope.streaming import clusters, episodes, families, ingest, matrix, refit
 from strainscope.streaming.catalog import JOBS
 
@@ -110,14 +110,16 @@ ANTI JOIN ratings USING (host_id, family_id)
 
 
 def stream_refit_and_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaigns followed across refits on the latest four weeks: new, continued or ended each time.
+    """Campaigns followed across weekly refits on the latest four weeks: new, continued or ended each time.
 
     The loaded log arrives first and the raw delivery after it; the job is restarted in between.
+    The delivery's invalid lines are quarantined.
     """
     data, store = Dataset(spark, data_dir), output_store(spark)
     inbox = scratch_path(spark, "arrivals")
-    delivered = log_text.valid_detections(log_text.parse_log_lines(data.log_lines))
-    for arrival in (data.detections, delivered):
+    parsed = log_text.parse_log_lines(data.log_lines)
+    ingest.rejects_store(spark, store.root).publish(QUARANTINE, log_text.invalid_lines(parsed))
+    for arrival in (data.detections, log_text.valid_detections(parsed)):
         arrival.write.mode("append").parquet(inbox)
         refit.start_refits(DETECTIONS.stream(spark, inbox), store.root).awaitTermination()
     return store.current().read(refit.CAMPAIGN_HISTORY)

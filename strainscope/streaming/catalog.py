@@ -32,10 +32,12 @@ class Job:
 
     def start_on_lines(
         self, lines: DataFrame, root: str, data_dir: str | None = None, interval: str | None = None
-    ) -> StreamingQuery:
-        """Start the job on raw lines. One that takes detections sees only the valid ones."""
-        stream = lines if self.reads_lines else valid_detections(parse_log_lines(lines))
-        return self.start_on(stream, root, data_dir, interval)
+    ) -> list[StreamingQuery]:
+        """Start the job on raw lines. If it takes detections, a second query quarantines the rest."""
+        if self.reads_lines:
+            return [self.start_on(lines, root, data_dir, interval)]
+        job = self.start_on(valid_detections(parse_log_lines(lines)), root, data_dir, interval)
+        return [job, ingest.start_quarantine(lines, root, interval)]
 
 
 JOBS = {

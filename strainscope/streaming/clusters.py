@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strainscope.operators.matching import ClusterMatcher, count_by_signature, match_detections
+from strainscope.operators.matching import ClusterMatcher, match_detections
 from strainscope.operators.prepare import identified
 from strainscope.operators.targeting import spread_of, targeted_clusters
 from strainscope.runtime import materialize, run_together
@@ -60,11 +60,13 @@ def start_target_watch(
     from it anew after each batch, so a cluster that has spread further loses its row.
     """
 
-    def parse(batch: DataFrame) -> DataFrame:
-        return log_text.sort_out(log_text.parse_log_lines(batch))
+    def count_valid_lines(batch: DataFrame) -> DataFrame:
+        parsed = log_text.sort_out(log_text.parse_log_lines(batch))
+        own_row = F.when(F.isnotnull("reason"), F.monotonically_increasing_id())
+        keys = ("signature", "industry", "country", *QUARANTINE.columns, "own_row")
+        return parsed.withColumn("own_row", own_row).groupBy(*keys).agg(F.count("*").alias("n_detections"))
 
-    def retest(out: Draft, parsed: DataFrame) -> None:
-        counts = count_by_signature(log_text.valid_detections(parsed), "industry", "country")
+    def retest(out: Draft, counts: DataFrame) -> None:
         fresh = match_detections(counts, matcher.bridge(counts)).select(*CLUSTER_PLACES.columns)
         places = fresh.unionByName(out.read(CLUSTER_PLACES))
         totals = places.groupBy("cluster_id", "industry", "country").agg(
@@ -73,11 +75,12 @@ def start_target_watch(
         spread = spread_of(out.save(CLUSTER_PLACES, totals), "cluster_id")
         out.write(LIVE_FINDINGS, targeted_clusters(spread))
 
-    def update(out: Draft, parsed: DataFrame, batch_id: int) -> None:
+    def update(out: Draft, counted: DataFrame, batch_id: int) -> None:
         run_together(
             out.spark,
-            lambda: retest(out, parsed),
-            lambda: out.append(QUARANTINE, log_text.invalid_lines(parsed)),
+            lambda: retest(out, counted.where(F.isnull("reason"))),
+            lambda: out.append(QUARANTINE, log_text.invalid_lines(counted)),
         )
+        out.tidy(QUARANTINE)
 
-    return start_commits(lines, root, update, interval, condense=parse)
+    return start_commits(lines, root, update, interval, condense=count_valid_lines)

@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from strainscope import files
 from strainscope.functions.buckets import day_of
 from strainscope.operators.prepare import normalize_family
-from strainscope.sources.log_text import parse_log_lines, sort_out
+from strainscope.runtime import spread
+from strainscope.sources.log_text import invalid_lines, parse_log_lines, sort_out
+from strainscope.sources.store import Draft, Store
 from strainscope.sources.tables import DETECTIONS, QUARANTINE, Table
-from strainscope.streaming.runner import checkpointed
+from strainscope.streaming.runner import checkpointed, start_commits
 
 DAILY_DETECTIONS = Table(DETECTIONS.name, f"{DETECTIONS.schema}, family string, day bigint")
 
@@ -17,12 +19,13 @@ DAILY_DETECTIONS = Table(DETECTIONS.name, f"{DETECTIONS.schema}, family string,
 def start_log_ingest(lines: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream of (shard, line) to detections stored by day, and to a quarantine.
 
-    Both are partitions of one file sink, whose log commits a batch to the two at once.
+    Both are partitions of one file sink, whose log commits a batch to the two at once. Rows are
+    gathered by day first, so late ones make one file a day, while Spark splits a busy day by size.
     """
     files.make_folder(lines.sparkSession, f"{root}/log")
     rows = normalize_family(sort_out(parse_log_lines(lines))).withColumn("day", day_of())
-    writer = checkpointed(rows, root, interval).partitionBy("table", "day")
-    return writer.format("parquet").start(f"{root}/log")
+    writer = checkpointed(rows.hint("rebalance", "table", "day"), root, interval)
+    return writer.partitionBy("table", "day").format("parquet").start(f"{root}/log")
 
 
 def read_ingested(spark: SparkSession, root: str, table: Table = DAILY_DETECTIONS) -> DataFrame:
@@ -30,3 +33,19 @@ def read_ingested(spark: SparkSession, root: str, table: Table = DAILY_DETECTION
     schema = f"{DAILY_DETECTIONS.schema}, {QUARANTINE.schema}, table string"
     rows = spark.read.schema(schema).parquet(f"{root}/log")
     return rows.where(F.col("table") == table.name).select(*table.columns)
+
+
+def rejects_store(spark: SparkSession, root: str) -> Store:
+    """Where the ``QUARANTINE`` of a job lies if the job itself sees only valid detections."""
+    return Store(spark, f"{root}/rejects")
+
+
+def start_quarantine(lines: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+    """Append the invalid ones of a stream of (shard, line) to the ``rejects_store``, exactly once."""
+
+    def append(out: Draft, invalid: DataFrame, batch_id: int) -> None:
+        out.append(QUARANTINE, spread(invalid))
+        out.tidy(QUARANTINE)
+
+    store = rejects_store(lines.sparkSession, root)
+    return start_commits(invalid_lines(parse_log_lines(lines)), store.root, append, interval)

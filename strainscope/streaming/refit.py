@@ -2,8 +2,9 @@
 
 import logging
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,14 +13,18 @@ from strainscope.functions.buckets import DAY_SECONDS, day_of
 from strainscope.operators.campaigns import follow_campaigns
 from strainscope.operators.matrix import TimeWindow
 from strainscope.operators.prepare import timed
+from strainscope.operators.sketches import host_sketch
 from strainscope.plans import stages
 from strainscope.sources import tables
-from strainscope.sources.store import Draft
+from strainscope.sources.store import Draft, Store
 from strainscope.streaming.runner import start_commits
 
 log = logging.getLogger(__name__)
 
 RECEIVED = replace(tables.DETECTIONS, sort_by=("ts",))
+DAILY_HOSTS = tables.Table(
+    "daily_hosts", "day bigint, hosts binary", key=("day",), combine=(("hosts", "hll_union_agg"),)
+)
 CAMPAIGN_HISTORY = tables.Table(
     "campaign_history",
     f"refit_day bigint, campaign string, status string, jaccard double, {tables.PROFILES.schema}",
@@ -30,9 +35,12 @@ CAMPAIGN_HISTORY = tables.Table(
 class RefitPolicy:
     """When to refit, and on how much.
 
-    Time is read from the log, not the wall clock, so that a replay gives the same reports. The
-    log has reached a day if it ends ``steady_days`` days in a row that each have ``busy_share``
-    of the busiest day's hosts. Stray wrong clocks never make such a run.
+    Time is read from the log, not the wall clock, so that a replay gives the same reports. The log
+    has reached a day if that ends ``steady_days`` days in a row that each have ``busy_share`` of the
+    usual hosts. Stray wrong clocks never make such a run.
+
+    The first refit is due when the log reaches day ``window_days`` of its life, and then one after
+    each ``every_days``. It takes the ``window_days`` whole days before, however they were batched.
     """
 
     window_days: int = 28
@@ -41,13 +49,37 @@ class RefitPolicy:
     busy_share: float = 0.2
 
 
-def latest_day(detections: DataFrame, policy: RefitPolicy) -> int | None:
-    """The day that the log has reached, or None while it is too short to tell."""
-    days = detections.groupBy(day_of().alias("day")).agg(F.approx_count_distinct("guid").alias("n"))
-    busy = days.where(F.col("n") >= policy.busy_share * days.agg(F.max("n")).scalar())
-    runs = busy.select(F.explode(F.sequence("day", F.col("day") + policy.steady_days - 1)).alias("end"))
-    steady = runs.groupBy("end").count().where(F.col("count") == policy.steady_days)
-    return steady.agg(F.max("end")).first()[0]
+class Progress(NamedTuple):
+    """The day that a log began, the day that it has reached, and the hosts of an ordinary day."""
+
+    first_day: int
+    latest_day: int
+    usual_hosts: int
+
+
+def _periods(days: DataFrame, length: int) -> GroupedData:
+    """Group days by the ``end`` of every period of this length that holds them."""
+    return days.withColumn("end", F.explode(F.sequence("day", F.col("day") + length - 1))).groupBy("end")
+
+
+def log_progress(days: DataFrame, policy: RefitPolicy, known: Progress | None = None) -> Progress | None:
+    """How far a log with these (day, n_hosts) has come, or None while it is too short to tell.
+
+    The usual day is the median day of the busiest window. Once known, it can only be revised
+    downwards, so that no outbreak makes ordinary days look idle.
+    """
+    median = F.get(F.sort_array(F.collect_list("n_hosts"), asc=False), policy.window_days // 2)
+    usual = _periods(days, policy.window_days).agg(median.alias("median")).agg(F.max("median")).first()[0]
+    if known:
+        usual = min(usual or known.usual_hosts, known.usual_hosts)
+    if usual is None:
+        return None
+    busy = days.where(F.col("n_hosts") >= policy.busy_share * usual)
+    steady = _periods(busy, policy.steady_days).count().where(F.col("count") == policy.steady_days)
+    first_end, latest = steady.agg(F.min("end"), F.max("end")).first()
+    if latest is None:
+        return known
+    return Progress(known.first_day if known else first_end - policy.steady_days + 1, latest, usual)
 
 
 def _refit(out: Draft, detections: DataFrame, day: int, config: AnalysisConfig) -> None:
@@ -72,24 +104,31 @@ def start_refits(
 ) -> StreamingQuery:
     """Collect arriving detections, and refit on the latest window whenever the log has moved on.
 
-    Dictionaries, vectors, report, findings and history are published in one commit, so a reader
-    never meets a report whose ids or evidence belong to another fit.
+    Every refit that is due is made, also where one batch brings several. Each publishes dictionaries,
+    vectors, report, findings and history in one commit, so a reader never meets a report whose ids
+    or evidence belong to another fit.
     """
 
-    def take_batch(out: Draft, batch: DataFrame, batch_id: int) -> None:
+    def receive(out: Draft, batch: DataFrame, batch_id: int) -> None:
         out.append(RECEIVED, batch)
-        received = out.read(RECEIVED)
-        last_refit = out.manifest.notes.get("refit_day")
-        since = F.lit(True) if last_refit is None else F.col("ts") >= last_refit * DAY_SECONDS
-        day = latest_day(received.where(since), policy)
-        if day is None or (last_refit is not None and day < last_refit + policy.every_days):
+        out.tidy(RECEIVED)
+        out.upsert(DAILY_HOSTS, batch.groupBy(day_of().alias("day")).agg(host_sketch().alias("hosts")))
+
+    def refit_as_due(store: Store) -> None:
+        current = store.current()
+        notes = current.manifest.notes
+        days = current.read(DAILY_HOSTS).select("day", F.hll_sketch_estimate("hosts").alias("n_hosts"))
+        progress = log_progress(days, policy, Progress(*notes["progress"]) if "progress" in notes else None)
+        if progress is None:
             return
-        end = (day + 1) * DAY_SECONDS
-        window = TimeWindow(end - policy.window_days * DAY_SECONDS, end)
-        log.info("batch %d: refitting on %s", batch_id, window)
-        # The window only moves forward, so what lies before it is never needed again.
-        recent = out.save(RECEIVED, received.where(F.col("ts") >= window.start))
-        _refit(out, recent.where(window.covers()), day, config)
-        out.manifest.notes["refit_day"] = day
-
-    return start_commits(timed(detections).drop("family"), root, take_batch, interval)
+        next_day = notes.get("next_refit_day", progress.first_day + policy.window_days - 1)
+        for day in range(next_day, progress.latest_day + 1, policy.every_days):
+            window = TimeWindow((day - policy.window_days) * DAY_SECONDS, day * DAY_SECONDS)
+            log.info("day %d: refitting on %s", day, window)
+            with store.commit() as out:
+                # The window only moves forward, so what lies before it is never needed again.
+                recent = out.save(RECEIVED, out.read(RECEIVED).where(F.col("ts") >= window.start))
+                _refit(out, recent.where(window.covers()), day, config)
+                out.manifest.notes.update(next_refit_day=day + policy.every_days, progress=progress)
+
+    return start_commits(timed(detections).drop("family"), root, receive, interval, catch_up=refit_as_due)

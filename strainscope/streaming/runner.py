@@ -1,6 +1,6 @@
 """Feeding a stream's batches into a store, each exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +50,14 @@ def start_commits(
     apply: Callable[[Draft, DataFrame, int], None],
     interval: str | None = None,
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    catch_up: Callable[[Store], None] = lambda store: None,
 ) -> StreamingQuery:
     """Call ``apply(commit, rows, batch_id)`` for each batch of new or updated rows.
 
     ``condense`` shrinks a batch before it is stored for ``apply`` to read as often as it likes.
     The batch's number is published in the same commit as its changes, so one that Spark repeats
-    after a stop is recognised and skipped.
+    after a stop is recognised and skipped. ``catch_up`` follows every batch, also a repeated one, for
+    work that has become due and makes commits of its own.
     """
     spark = stream.sparkSession
     store = Store(spark, root)
@@ -67,12 +69,23 @@ def start_commits(
             if not store.current().has_applied(STREAM, batch_id):
                 with store.commit(STREAM, batch_id) as out:
                     apply(out, rows, batch_id)
+        catch_up(store)
 
     writer = checkpointed(stream, root, interval).outputMode("update")
     with _state_defaults(spark):
         return writer.foreachBatch(commit_batch).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def sightings(stream: DataFrame, *keys: str) -> DataFrame:
     """Per key touched by a batch: its running ``n_detections``, and ``is_new`` on its first batch.
 

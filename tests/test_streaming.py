@@ -1,5 +1,6 @@
 """Streams reach the same tables whatever the batches, also when they are stopped at the worst moment."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -103,6 +104,18 @@ def test_ingest_stores_by_day_and_skips_a_repeated_batch(spark, tmp_path):
     assert sorted(day.name for day in days) == ["day=-1", "day=1"]
 
 
+def test_ingest_writes_one_file_for_a_late_day_and_several_for_the_busy_one(spark, tmp_path, settings):
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    feed = Feed(spark, tmp_path, ingest.start_log_ingest)
+    for shard in range(8):
+        times = [*range(5000), -1, -86401]
+        (feed.inbox / str(shard)).write_text("".join(f"g{shard}\t{ts}\tTW\tA\tBank\n" for ts in times))
+    feed.lines("last")
+    days = Path(feed.root, "log", "table=detections").iterdir()
+    n_files = {day.name: len(list(day.glob("part-*"))) for day in days}
+    assert n_files["day=0"] > 1 and min(n_files["day=-1"], n_files["day=-2"]) == 1
+
+
 def test_ids_never_change(spark, tmp_path):
     feed = Feed(spark, tmp_path, matrix.start_matrix_upkeep)
     feed.detections(("m", "M", 1))
@@ -150,14 +163,32 @@ def test_a_late_row_joins_two_episodes(spark, tmp_path):
     assert rows(stored.read(episodes.EPISODES)) == [("g", "A", 0, 3600, 3), ("g", "A", 5401, 5401, 1)]
 
 
+def progress_of(spark, hosts_by_day, known=None):
+    days = spark.createDataFrame(hosts_by_day.items(), "day bigint, n_hosts bigint")
+    return refit.log_progress(days, refit.RefitPolicy(), known)
+
+
 def test_wrong_clocks_do_not_move_the_log_on(spark):
-    ordinary = [(f"g{host}", day) for day in range(100, 105) for host in range(20)]
-    one_busy_host = [("clone", day) for day in range(9000, 9010) for _ in range(50)]
-    one_busy_day = [(f"g{host}", 5000) for host in range(20)]
-    seen = [(guid, day * 86400) for guid, day in ordinary + one_busy_host + one_busy_day]
-    detections = spark.createDataFrame(seen, "guid string, ts bigint")
-    assert refit.latest_day(detections, refit.RefitPolicy()) == 104
-    assert refit.latest_day(detections.where("ts < 102 * 86400"), refit.RefitPolicy()) is None
+    ordinary, one_busy_host = dict.fromkeys(range(100, 160), 20), dict.fromkeys(range(9000, 9100), 1)
+    assert progress_of(spark, ordinary | one_busy_host | {5000: 20, 0: 120}) == (100, 159, 20)
+    assert progress_of(spark, {100: 20, 101: 20}) is None
+
+
+def test_outbreaks_do_not_hold_the_log_back(spark):
+    ordinary = dict.fromkeys(range(100, 200), 20)
+    assert progress_of(spark, ordinary | {130: 200}) == (100, 199, 20)
+    long_outbreak = dict.fromkeys(range(130, 170), 200)
+    assert progress_of(spark, ordinary | long_outbreak, refit.Progress(100, 127, 20)) == (100, 199, 20)
+
+
+@pytest.mark.parametrize("rows_per_batch", [1000, 141])
+def test_refits_do_not_depend_on_the_batches(spark, tmp_path, monkeypatch, rows_per_batch):
+    refits, feed = [], Feed(spark, tmp_path, refit.start_refits)
+    monkeypatch.setattr(refit, "_refit", lambda out, window, day, _: refits.append((day, window.count())))
+    seen = [(f"g{host}", "A", day * 86400) for day in range(100, 142) for host in range(10)]
+    for start in range(0, len(seen), rows_per_batch):
+        feed.detections(*seen[start : start + rows_per_batch])
+    assert refits == [(127, 270), (134, 280), (141, 280)]
 
 
 def test_a_campaign_passes_to_its_closest_heir_only(spark):
@@ -177,10 +208,11 @@ def test_a_campaign_passes_to_its_closest_heir_only(spark):
 
 def test_refits_account_for_every_earlier_campaign(spark, sample_dir):
     history = streams.stream_refit_and_track(spark, sample_dir).collect()
-    first_day, second_day = sorted({row.refit_day for row in history})
-    assert second_day - first_day == 14
-    first = [row for row in history if row.refit_day == first_day]
-    followed = [row for row in history if row.refit_day == second_day and row.status != "new"]
-    assert {row.status for row in first} == {"new"}
-    assert sorted(row.campaign for row in followed) == sorted(row.campaign for row in first)
-    assert {row.status for row in followed} == {"continued", "ended"}
+    days = sorted({row.refit_day for row in history})
+    assert [day - days[0] for day in days] == [0, 7, 14]
+    assert {row.status for row in history if row.refit_day == days[0]} == {"new"}
+    for earlier, later in pairwise(days):
+        alive = [row for row in history if row.refit_day == earlier and row.status != "ended"]
+        followed = [row for row in history if row.refit_day == later and row.status != "new"]
+        assert sorted(row.campaign for row in followed) == sorted(row.campaign for row in alive)
+        assert {row.status for row in followed} == {"continued", "ended"}
