@@ -2,7 +2,8 @@
 
 FP-growth recurses once per item of a basket, so a cloned host with a thousand families would
 overflow an executor's stack. No host is dropped for that. Instead, while any basket is too long,
-the baskets are branched into shorter ones that hold the same frequent sets.
+the baskets are branched into shorter ones that hold the same frequent sets. Until all are short
+they stay apart as (guid, family) rows, where guid names the basket and family the item.
 
 An item is a set of families, written with tabs between the names; logs are tab-separated, so no
 name holds one. At first every item is a single family.
@@ -27,14 +28,13 @@ MAX_BASKET_ITEMS = 128
 _TAB = "\t"
 
 
-def _host_baskets(cells: DataFrame, threshold: int) -> DataFrame:
-    """(guid, items) with only frequent families, of which there are at most cells / threshold."""
+def _frequent_cells(cells: DataFrame, threshold: int) -> DataFrame:
+    """The cells of frequent families, of which there are at most cells / threshold."""
     frequent = family_prevalence(cells, "family").where(F.col("n_hosts") >= threshold)
-    kept = cells.join(materialize(frequent), "family", "left_semi")
-    return kept.groupBy("guid").agg(F.collect_list("family").alias("items"))
+    return cells.join(materialize(frequent), "family", "left_semi")
 
 
-def _branch(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
+def _branch(contents: DataFrame, pairs: DataFrame) -> DataFrame:
     """Replace each basket by one per item, holding that item's frequent pairs with commoner items.
 
     Every frequent set of three or more items is then found exactly once, under its rarest item.
@@ -42,14 +42,11 @@ def _branch(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     oriented = pairs.selectExpr(
         "if(n_a <= n_b, family_a, family_b) AS head", "if(n_a <= n_b, family_b, family_a) AS partner"
     )
-    partners = oriented.groupBy("head").agg(F.collect_list("partner").alias("partners"))
+    offered = contents.withColumnRenamed("family", "head").join(oriented, "head")
+    held = offered.join(contents.withColumnRenamed("family", "partner"), ["guid", "partner"], "left_semi")
     # Items of one basket differ only in their last family.
-    grown = F.transform(
-        F.array_intersect("items", "partners"),
-        lambda partner: F.concat_ws(_TAB, "head", F.substring_index(partner, _TAB, -1)),
-    )
-    heads = baskets.withColumn("head", F.explode("items")).join(materialize(partners), "head")
-    return heads.select(F.concat_ws(_TAB, "guid", "head").alias("guid"), grown.alias("items"))
+    grown = F.concat_ws(_TAB, "head", F.substring_index("partner", _TAB, -1))
+    return held.select(F.concat_ws(_TAB, "guid", "head").alias("guid"), grown.alias("family"))
 
 
 def frequent_family_sets(
@@ -64,17 +61,19 @@ def frequent_family_sets(
     least ``min_hosts``.
     """
     threshold = max(min_hosts, math.ceil(cells.select("guid").distinct().count() / one_host_in))
-    baskets = _host_baskets(cells.where(~F.col("family").isin(list(generic))), threshold)
+    contents = _frequent_cells(cells.where(~F.col("family").isin(list(generic))), threshold)
     found = []
     while True:
-        baskets = materialize(baskets.where(F.size("items") > 1))
-        n_baskets, longest = baskets.agg(F.count("*"), F.max(F.size("items"))).first()
+        contents = materialize(contents)
+        sizes = contents.groupBy("guid").count().where("count > 1")
+        n_baskets, longest = sizes.agg(F.count("*"), F.max("count")).first()
         if not n_baskets or longest <= MAX_BASKET_ITEMS:
             break
-        contents = baskets.select("guid", F.explode("items").alias("family"))
         pairs = materialize(shared_hosts(contents, threshold))
         found.append(pairs.selectExpr("array(family_a, family_b) AS items", "n_both AS freq"))
-        baskets = _branch(baskets, pairs)
+        contents = _branch(contents, pairs)
+    baskets = contents.groupBy("guid").agg(F.collect_list("family").alias("items"))
+    baskets = materialize(baskets.where(F.size("items") > 1))
     # MLlib takes a share of the baskets; half a host less keeps it clear of floating-point error.
     support = (threshold - 0.5) / max(n_baskets, threshold)
     model = FPGrowth(minSupport=support, numPartitions=task_count(cells.sparkSession)).fit(baskets)

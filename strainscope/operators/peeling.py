@@ -1,7 +1,7 @@
 """The dense core of the matrix: what is left when thin families and hosts are peeled off."""
 
 from collections.abc import Mapping
-from itertools import cycle
+from itertools import cycle, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,48 +14,50 @@ from strainscope.runtime import materialize
 TURNS_PER_CHAIN_SEARCH = 8
 
 
-def _short_ids(core: DataFrame, side: str, minimum: int) -> DataFrame:
-    """(side, id) for one side's ids with fewer cells than the minimum."""
-    counts = core.groupBy(side).count().where(F.col("count") < minimum)
-    return counts.selectExpr(f"'{side}' AS side", f"{side} AS id")
-
-
-def _on_side(ids: DataFrame, side: str) -> DataFrame:
-    return ids.where(f"side = '{side}'").selectExpr(f"id AS {side}")
-
-
-def _doomed_chains(core: DataFrame, minimums: Mapping[str, int]) -> DataFrame:
+def _doomed_chains(
+    cells: DataFrame, degrees: Mapping[str, DataFrame], minimums: Mapping[str, int]
+) -> DataFrame:
     """(side, id) for all that a short id takes with it through ids that have no cell to spare.
 
     Such an id falls with any of its neighbours, so a connected run of them falls as a whole. It
     is found in a logarithmic number of steps, where peeling would take a turn per link.
     """
-    links, node = core, "concat(side, ':', id) AS node"
+    nodes, links, short = {side: f"concat('{side}:', {side}) AS node" for side in minimums}, cells, []
     for side, minimum in minimums.items():
-        links = links.join(_on_side(_short_ids(core, side, minimum + 1), side), side, "left_semi")
-    edges = links.selectExpr(*(f"concat('{side}:', {side})" for side in minimums)).toDF("a", "b")
-    runs = connected_components(edges)
-    short = DataFrame.union(*(_short_ids(core, *limit) for limit in minimums.items()))
-    doomed = runs.join(runs.join(short.selectExpr(node), "node"), "leader", "left_semi")
+        links = links.join(degrees[side].where(F.col("degree") <= minimum), side, "left_semi")
+        short.append(degrees[side].where(F.col("degree") < minimum).selectExpr(nodes[side]))
+    runs = connected_components(links.selectExpr(*nodes.values()).toDF("a", "b"))
+    doomed = runs.join(runs.join(DataFrame.union(*short), "node"), "leader", "left_semi")
     return doomed.selectExpr("split(node, ':')[0] AS side", "bigint(split(node, ':')[1]) AS id")
 
 
+def _lowered(degrees: DataFrame, side: str, losses: DataFrame) -> DataFrame:
+    """Take one from an id's degree for each time that it is among the ``losses``."""
+    lost = degrees.join(losses.groupBy(side).count(), side, "left")
+    return materialize(lost.selectExpr(side, "degree - coalesce(count, 0) AS degree"))
+
+
 def dense_core(cells: DataFrame, min_hosts: int = MIN_HOSTS, min_families: int = 2) -> DataFrame:
     """The largest set of cells in which every family and every host keeps its minimum of cells.
 
-    Ids that fall short are peeled off, families and hosts in turn, until a turn finds none. Only
-    the peeled ids are stored between turns; the matrix is scanned but never rewritten.
+    Ids that fall short are peeled off, families and hosts in turn, until a turn finds none. Cells
+    are counted once. After that a turn looks up only the cells of the ids that it peels, and lowers
+    the degrees at their other ends.
     """
     minimums = {"family_id": min_hosts, "host_id": min_families}
-    core, peeled = cells, None
-    for turn, side in enumerate(cycle(minimums), 1):
-        short = materialize(_short_ids(core, side, minimums[side]))
-        if turn > 1 and short.isEmpty():
+    degrees = {side: materialize(cells.groupBy(side).agg(F.count("*").alias("degree"))) for side in minimums}
+    for turn, (side, other) in enumerate(cycle(permutations(minimums)), 1):
+        is_short = F.col("degree") < minimums[side]
+        short, degrees[side] = degrees[side].where(is_short), degrees[side].where(~is_short)
+        if turn > 1 and short.isEmpty() and degrees[other].where(F.col("degree") < minimums[other]).isEmpty():
             break
-        peeled = short if peeled is None else peeled.union(short)
+        degrees[other] = _lowered(degrees[other], other, cells.join(materialize(short), side, "left_semi"))
         if turn % TURNS_PER_CHAIN_SEARCH == 0:
-            peeled = materialize(peeled.union(_doomed_chains(core, minimums)))
-        core = cells
-        for column in minimums:
-            core = core.join(_on_side(peeled, column), column, "left_anti")
+            doomed = materialize(_doomed_chains(cells, degrees, minimums))
+            for end in minimums:
+                falling = doomed.where(F.col("side") == end).selectExpr(f"id AS {end}")
+                degrees[end] = _lowered(degrees[end], end, falling)
+    core = cells
+    for side, left in degrees.items():
+        core = core.join(left, side, "left_semi")
     return core.select(*cells.columns)

@@ -144,13 +144,11 @@ def write_targets(
     It passes over the log twice however many clusters there are: to test, and to pick evidence.
     """
     matches, largest = write_profiles(out, detections, report, rule)
-    matches = materialize(matches)
-    hosts = matching.cluster_hosts(matches)
+    evidence.write_cluster_detections(out, matches, largest)
+    hosts = materialize(matching.cluster_hosts(out.read(tables.CLUSTER_DETECTIONS)))
     n_hosts = hosts.groupBy("cluster_id").agg(F.count("*").alias("n_hosts"))
-    findings = out.read(tables.PROFILES).join(n_hosts, "cluster_id")
     run_together(
         out.spark,
-        lambda: evidence.write_cluster_detections(out, matches, largest),
         lambda: evidence.write_cluster_hosts(out, hosts, largest),
-        lambda: out.write(tables.FINDINGS, findings),
+        lambda: out.write(tables.FINDINGS, out.read(tables.PROFILES).join(n_hosts, "cluster_id")),
     )
