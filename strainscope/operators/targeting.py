@@ -19,6 +19,8 @@ from strainscope.operators.matching import (
     count_matches,
     match_detections,
 )
+from strainscope.operators.matrix import TimeWindow
+from strainscope.operators.prepare import union_logs
 from strainscope.runtime import materialize, run_together
 
 ALL_VALUES = "*"
@@ -179,23 +181,70 @@ def campaign_timeline(matches: DataFrame) -> DataFrame:
     return days.withColumn("n_hosts_so_far", so_far)
 
 
-def breakouts(detections: DataFrame, matcher: ClusterMatcher) -> DataFrame:
+def breakouts(detections: DataFrame, matcher: ClusterMatcher, period: TimeWindow) -> DataFrame:
     """Per cluster and dimension: its ``origin``, its ``first_ts``, and when a second value came.
 
     A campaign that began targeted and then spread fails the test over the whole log; a long time
-    until ``breakout_ts`` still gives it away. That time is null while it keeps to its origin.
+    until ``breakout_ts`` still gives it away. That time is null while it keeps to its origin. Times
+    outside the ``period`` that the log covers are wrong clocks, and are only counted, as ``n_untimely``.
     """
-    earliest = F.min("ts").alias("ts")
-    firsts = materialize(detections.groupBy("signature", "industry", "country").agg(earliest))
-    shown = _by_dimension(match_detections(firsts, matcher.bridge(firsts)), "cluster_id", "ts")
-    in_order = Window.partitionBy("cluster_id", "dimension").orderBy("ts", "value")
-    return (
-        shown.groupBy("cluster_id", "dimension", "value")
-        .agg(earliest)
-        .withColumns({"place": F.row_number().over(in_order), "next": F.lead("ts").over(in_order)})
-        .where("place = 1")
-        .selectExpr("cluster_id", "dimension", "value origin", "ts first_ts", "next breakout_ts")
+    firsts = materialize(
+        detections.groupBy("signature", "industry", "country").agg(
+            F.min(F.when(period.covers(), F.col("ts"))).alias("ts"), F.count_if(~period.covers()).alias("n")
+        )
+    )
+    shown = _by_dimension(match_detections(firsts, matcher.bridge(firsts)), "cluster_id", "ts", "n")
+    values = Window.partitionBy("cluster_id", "dimension")
+    in_order = values.orderBy(F.asc_nulls_last("ts"), "value")
+    arrivals = shown.groupBy("cluster_id", "dimension", "value").agg(F.expr("min(ts) ts"), F.expr("sum(n) n"))
+    ranked = arrivals.select(
+        "cluster_id",
+        "dimension",
+        F.when(F.isnotnull("ts"), F.col("value")).alias("origin"),
+        F.col("ts").alias("first_ts"),
+        F.lead("ts").over(in_order).alias("breakout_ts"),
+        F.sum("n").over(values).alias("n_untimely"),
+        F.row_number().over(in_order).alias("place"),
+    )
+    return ranked.where("place = 1").drop("place")
+
+
+def backtest(earlier: DataFrame, later: DataFrame, matcher: ClusterMatcher) -> DataFrame:
+    """Hold each single industry or country that a cluster showed earlier, its ``target``, against later.
+
+    ``n_hosts`` are its earlier hosts. Of the later ones ``n_inside`` show the target, ``n_new`` of those
+    for the first time, and ``n_outside`` show another value. Any of these has ``refuted`` the finding;
+    failing that a new host has ``confirmed`` it, and otherwise it is ``untested``.
+    """
+    assessment = assess_clusters(earlier, matcher)
+    extended = assessment._replace(bridge=assessment.bridge.union(matcher.bridge(later)).distinct())
+    traits, finding = ["guid", "industry", "country"], ["cluster_id", "dimension"]
+    periods = (
+        log.select("signature", *traits, F.lit(is_later).alias("is_later"))
+        for log, is_later in ((earlier, False), (later, True))
+    )
+    matches = count_matches(union_logs(*periods), extended.targeted_bridge(), *traits, "is_later")
+    shown = materialize(_by_dimension(matches, "cluster_id", "guid", "is_later"))
+    only_value = F.when(F.min("value") == F.max("value"), F.min("value")).alias("target")
+    targets = materialize(shown.where("NOT is_later").groupBy(finding).agg(only_value).dropna())
+    hosts = (
+        shown.join(targets, finding)
+        .repartition(*finding, "guid")
+        .groupBy(*finding, "target", "guid")
+        .agg(
+            F.expr("any(NOT is_later) AS is_known"),
+            F.expr("any(is_later AND value = target) AS is_inside"),
+            F.expr("any(is_later AND value <> target) AS is_outside"),
+        )
+    )
+    counts = hosts.groupBy(*finding, "target").agg(
+        F.expr("count_if(is_known) AS n_hosts"),
+        F.expr("count_if(is_inside) AS n_inside"),
+        F.expr("count_if(is_inside AND NOT is_known) AS n_new"),
+        F.expr("count_if(is_outside) AS n_outside"),
     )
+    verdict = F.when(F.col("n_outside") > 0, "refuted").when(F.col("n_new") > 0, "confirmed")
+    return counts.withColumn("verdict", verdict.otherwise("untested"))
 
 
 def exposure_totals(detections: DataFrame, targeted_bridge: DataFrame) -> DataFrame:

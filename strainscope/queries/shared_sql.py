@@ -57,7 +57,8 @@ clusters AS (
 members AS (SELECT line_no, unnest(families) AS member FROM clusters)"""
 
 
-def _matches(log: str) -> str:
+def matches_in(log: str) -> str:
+    """The reported clusters held against the table ``log``: matches, profiles and evidence."""
     return f"""{MEMBERS},
 bridge AS (
     SELECT line_no, signature, count(*) AS n_members_found
@@ -73,8 +74,8 @@ targeted AS (SELECT * FROM profiles WHERE {IS_TARGETED}),
 evidence AS (SELECT * FROM matches SEMI JOIN targeted USING (line_no))"""
 
 
-MATCHES = f"{SEEN}, {_matches('seen')}"
-DELIVERED_MATCHES = f"{DELIVERED}, {_matches('delivered')}"
+MATCHES = f"{SEEN}, {matches_in('seen')}"
+DELIVERED_MATCHES = f"{DELIVERED}, {matches_in('delivered')}"
 
 SCORED = """
 scored AS (

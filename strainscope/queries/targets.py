@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strainscope.operators import matching, targeting
+from strainscope.operators.matrix import TimeWindow
 from strainscope.operators.prepare import identified, timed
-from strainscope.plans.stages import write_profiles
 from strainscope.plans.saved import report_matcher, reported_clusters
+from strainscope.plans.stages import write_profiles
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import by_line, output_store
+from strainscope.queries.matrices import LOADED_WEEKS
 from strainscope.runtime import materialize
-from strainscope.sources import evidence
+from strainscope.sources import evidence, log_text
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.tables import CLUSTER_DETECTIONS
 
@@ -206,28 +208,60 @@ FROM dated GROUP BY line_no, day
 """
 
 
-def cluster_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each cluster began, and when it first left that industry and that country, if ever."""
+def cluster_breakouts(spark: SparkSession, data_dir: str, period: TimeWindow = LOADED_WEEKS) -> DataFrame:
+    """Where each cluster began within the log's period, and when it first left that industry and country."""
     data = Dataset(spark, data_dir)
-    return by_line(targeting.breakouts(timed(data.detections), report_matcher(data)))
+    return by_line(targeting.breakouts(timed(data.detections), report_matcher(data), period))
 
 
 CLUSTER_BREAKOUTS_SQL = f"""
 WITH {sql.MATCHES},
 shown AS (
-    SELECT line_no, ts, unnest(['industry', 'country']) AS dimension,
+    SELECT line_no, if(ts >= {LOADED_WEEKS.start} AND ts < {LOADED_WEEKS.end}, ts, NULL) AS ts,
+           unnest(['industry', 'country']) AS dimension,
            unnest([{sql.INDUSTRY}, {sql.KNOWN_COUNTRY}]) AS value
-    FROM matches WHERE ts IS NOT NULL
+    FROM matches WHERE matches.ts IS NOT NULL
 ),
 arrivals AS (
-    SELECT line_no, dimension, value, min(ts) AS ts FROM shown WHERE value IS NOT NULL GROUP BY ALL
+    SELECT line_no, dimension, value, min(ts) AS ts, count(*) - count(ts) AS n_untimely
+    FROM shown WHERE value IS NOT NULL GROUP BY ALL
 )
-SELECT line_no, dimension, first(value ORDER BY ts, value) AS origin, min(ts) AS first_ts,
-       list(ts ORDER BY ts)[2] AS breakout_ts
+SELECT line_no, dimension, first(value ORDER BY ts, value) FILTER (ts IS NOT NULL) AS origin,
+       min(ts) AS first_ts, list(ts ORDER BY ts)[2] AS breakout_ts, sum(n_untimely)::BIGINT AS n_untimely
 FROM arrivals GROUP BY line_no, dimension
 """
 
 
+def backtest_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finding of the loaded log, confirmed, refuted or left untested by the next delivery."""
+    data = Dataset(spark, data_dir)
+    delivered = log_text.valid_detections(log_text.parse_log_lines(data.log_lines))
+    return by_line(targeting.backtest(identified(data.detections), delivered, report_matcher(data)))
+
+
+BACKTEST_FINDINGS_SQL = f"""
+WITH {sql.SEEN}, {sql.DELIVERED},
+records AS (SELECT *, false AS is_later FROM seen UNION ALL SELECT *, true FROM delivered),
+{sql.matches_in("records")},
+shown AS (
+    SELECT line_no, guid, is_later, unnest(['industry', 'country']) AS dimension,
+           unnest([{sql.INDUSTRY}, {sql.KNOWN_COUNTRY}]) AS value
+    FROM matches
+),
+findings AS (
+    SELECT line_no, dimension, min(value) AS target FROM shown WHERE NOT is_later
+    GROUP BY ALL HAVING count(DISTINCT value) = 1
+)
+SELECT line_no, dimension, target, count(DISTINCT guid) FILTER (NOT is_later) AS n_hosts,
+       count(DISTINCT guid) FILTER (is_later AND value = target) AS n_inside,
+       count(DISTINCT guid) FILTER (value = target) - n_hosts AS n_new,
+       count(DISTINCT guid) FILTER (value <> target) AS n_outside,
+       CASE WHEN n_outside > 0 THEN 'refuted' WHEN n_new > 0 THEN 'confirmed' ELSE 'untested' END AS verdict
+FROM findings JOIN shown USING (line_no, dimension) WHERE value IS NOT NULL
+GROUP BY line_no, dimension, target
+"""
+
+
 def targeted_exposure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts hit by targeted clusters per industry and country, with subtotals and a total."""
     data = Dataset(spark, data_dir)
