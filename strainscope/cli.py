@@ -9,6 +9,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
+from strainscope import files
 from strainscope.config import IMPLICIT, STANDARD, AnalysisConfig
 from strainscope.plans import analysis, exchange, upkeep
 from strainscope.queries.catalog import all_queries
@@ -17,6 +18,7 @@ from strainscope.sources import tables
 from strainscope.sources.log_text import stream_log_lines
 from strainscope.sources.store import Store
 from strainscope.streaming.catalog import JOBS
+from strainscope.streaming.runner import await_all
 
 Args = argparse.Namespace
 Settings = TypeVar("Settings")
@@ -36,6 +38,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "--report": {"help": "text report to use instead of stage 3's output"},
     "delivery": {"help": "name of the delivery; a name that is already loaded is skipped"},
     "folder": {"help": "folder of the run's text folders"},
+    "--single-files": {"action": "store_true", "help": "one file per text folder, where that is offered"},
     "inbox": {"help": "folder in which raw log files arrive"},
     "job": {"choices": list(JOBS)},
     "--saved": {"help": "folder of saved tables, for jobs that use a report, dictionary or model"},
@@ -105,20 +108,27 @@ def _ingest(spark: SparkSession, args: Args) -> None:
 
 
 def _import(spark: SparkSession, args: Args) -> None:
-    """take over a run saved as text folders, so that stages 2 and 3 can start from it"""
+    """take over whichever text folders of a run are there, so that stage 2 or 3 can start from them"""
     folders = {name: f"{args.folder}/{name}" for name in exchange.RUN_FOLDERS}
-    exchange.import_run(spark, folders, args.root)
+    present = {name: path for name, path in folders.items() if files.exists(spark, path)}
+    exchange.import_run(spark, present, args.root)
 
 
 def _export(spark: SparkSession, args: Args) -> None:
-    """write the output of stages 1 and 2 as text folders"""
-    print(exchange.export_run(spark, args.root, Store(spark, args.folder)).folder)
+    """write the output of stage 1, and of stage 2 if it has run, as text folders"""
+    print(exchange.export_run(spark, args.root, Store(spark, args.folder), args.single_files).folder)
+
+
+def _evidence(spark: SparkSession, args: Args) -> None:
+    """write the detections and hosts of stage 4's findings as readable text"""
+    targets = analysis.stage_store(spark, args.root, analysis.TARGETS).finished()
+    print(exchange.export_evidence(targets, Store(spark, args.folder), args.single_files).folder)
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
     """run a streaming job on the raw log files that arrive in a folder"""
     lines = stream_log_lines(spark, args.inbox, args.files_per_batch)
-    JOBS[args.job].start_on_lines(lines, args.root, args.saved, args.interval).awaitTermination()
+    await_all(JOBS[args.job].start_on_lines(lines, args.root, args.saved, args.interval))
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -142,7 +152,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[str]]]
     "targets": (_targets, (*_TARGET_OPTIONS, "--report")),
     "ingest": (_ingest, ("delivery", "--root", "--logs", "--strict")),
     "import": (_import, ("folder", "--root")),
-    "export": (_export, ("folder", "--root")),
+    "export": (_export, ("folder", "--root", "--single-files")),
+    "evidence": (_evidence, ("folder", "--root", "--single-files")),
     "stream": (_stream, ("job", "inbox", "--root", "--saved", "--interval", "--files-per-batch")),
     "query": (_query, ("name", "--data", "--out")),
 }

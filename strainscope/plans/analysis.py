@@ -94,11 +94,16 @@ def learn_factors(spark: SparkSession, root: str, config: AnalysisConfig = STAND
     )
 
 
+def is_stale(factors: Snapshot, matrix: Snapshot) -> bool:
+    """Whether vectors were learned from another version of the matrix."""
+    return factors.manifest.notes.get("inputs", {}).get(MATRIX, matrix.version) != matrix.version
+
+
 def cluster_families(spark: SparkSession, root: str, config: AnalysisConfig = STANDARD) -> Snapshot:
     """Stage 3: from the saved vectors, dictionary and matrix to the ranked report of clean clusters."""
     matrix = stage_store(spark, root, MATRIX).finished()
     factors = stage_store(spark, root, FACTORS).finished()
-    if factors.manifest.notes.get("inputs", {}).get(MATRIX, matrix.version) != matrix.version:
+    if is_stale(factors, matrix):
         raise StaleStageError(f"the matrix in {root} is newer than the vectors; learn them again")
     saved = (
         factors.read(tables.FAMILY_FACTORS),

@@ -1,24 +1,28 @@
 """Moving runs between typed tables and the text folders that other tools read and write.
 
-Imports take the path of each text folder by its name, and set bad lines aside with a reason.
+Imports take the path of each text folder by its name, and set bad lines aside with a reason. A folder
+that isn't given is taken as empty.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strainscope.config import STANDARD, AnalysisConfig
 from strainscope.operators import matrix
 from strainscope.operators.scoring import Factors
 from strainscope.plans import analysis, stages
 from strainscope.runtime import materialize, run_together
-from strainscope.sources import tuple_text
+from strainscope.sources import evidence, tuple_text
 from strainscope.sources.report_text import read_cluster_report
 from strainscope.sources.store import Snapshot, Store
 from strainscope.sources.tables import (
+    CLUSTER_DETECTIONS,
     FAMILY_FACTORS,
     FAMILY_INDEX,
+    FINDINGS,
     HOST_FACTORS,
     HOST_INDEX,
     RATINGS,
@@ -33,6 +37,7 @@ INDEX_TABLES = (HOST_INDEX, FAMILY_INDEX)
 CELL_TABLES = tuple(Table(name, _CELL_SCHEMA) for name in ("ratings", "train", "test"))
 FACTOR_TABLES = (HOST_FACTORS, FAMILY_FACTORS)
 RUN_FOLDERS = [table.name for table in (*INDEX_TABLES, *CELL_TABLES, *FACTOR_TABLES)]
+SINGLE_FILE_FOLDERS = ("host_index", "family_index", "ratings", "pair_counts")
 
 REJECTED_LINES = Table("rejected_lines", "folder string, line string, reason string")
 INDEX_ENTRIES = Table(
@@ -49,10 +54,14 @@ def _by_folder(parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, labelled)
 
 
+def _given(folders: Mapping[str, str], wanted: Sequence[Table]) -> list[Table]:
+    return [table for table in wanted if table.name in folders]
+
+
 def _read_folders(
     spark: SparkSession, folders: Mapping[str, str], wanted: Sequence[Table]
 ) -> DataFrame:
-    return _by_folder({table.name: read_lines(spark, [folders[table.name]]) for table in wanted})
+    return _by_folder({t.name: read_lines(spark, [folders[t.name]]) for t in _given(folders, wanted)})
 
 
 def _good_rows(parsed: DataFrame, table: Table) -> DataFrame:
@@ -138,30 +147,51 @@ def _unambiguous(rows: DataFrame, *key: str) -> DataFrame:
     return distinct.join(materialize(disputed), list(key), "left_anti")
 
 
+def _sound_cells(imported: Snapshot, folders: Mapping[str, str]) -> DataFrame:
+    """The cells that stand once in the matrix and once in the split, as far as those were given."""
+    cells = check_split(imported).withColumn("is_test", F.expr("n_in_test = 1"))
+    if "ratings" in folders:
+        cells = cells.where("n_in_ratings = 1")
+    if "train" in folders:
+        cells = cells.where("n_in_train + n_in_test = 1")
+    return _unambiguous(cells.select(*RATINGS.columns), "host_id", "family_id")
+
+
 def import_run(spark: SparkSession, folders: Mapping[str, str], root: str) -> None:
-    """Import all of an old run and make its sound part the output of stages 1 and 2 under a root.
+    """Import the given folders of a run, and make their sound part the output of stages 1 and 2.
 
-    Stages 2 and 3 can then be started there. Keys with two values and cells outside the split
-    stay behind in the imports, under ``imported``, along with the rejected lines.
+    Stage 2 can then start under the root from ``train`` and ``test`` alone, and stage 3 from
+    ``family_index``, ``family_factors`` and ``ratings``. Keys with two values and cells outside the
+    split stay behind in the imports, under ``imported``, along with the rejected lines.
     """
-    jobs = {"indexes": import_indexes, "ratings": import_ratings, "factors": import_factors}
+    if not folders.keys() & RUN_FOLDERS or ("train" in folders) != ("test" in folders):
+        raise ValueError(f"expected some of {RUN_FOLDERS}, with train and test only together")
+
+    def imported(name: str, job: Callable[..., Snapshot], wanted: Sequence[Table]) -> Snapshot | None:
+        return job(Store(spark, f"{root}/imported/{name}"), folders) if _given(folders, wanted) else None
+
     indexes, ratings, factors = run_together(
         spark,
-        *(partial(job, Store(spark, f"{root}/imported/{n}"), folders) for n, job in jobs.items()),
+        lambda: imported("indexes", import_indexes, INDEX_TABLES),
+        lambda: imported("ratings", import_ratings, CELL_TABLES),
+        lambda: imported("factors", import_factors, FACTOR_TABLES),
     )
-    cells = check_split(ratings).where("is_consistent").withColumn("is_test", F.expr("n_in_test = 1"))
-    with analysis.stage_store(spark, root, analysis.MATRIX).commit(fresh=True) as out:
-        out.write(RATINGS, _unambiguous(cells.select(*RATINGS.columns), "host_id", "family_id"))
-        for table in INDEX_TABLES:
-            out.link(table, *indexes.paths(table.name))
-    with analysis.stage_store(spark, root, analysis.FACTORS).commit(fresh=True) as out:
-        out.write_all({t: _unambiguous(factors.read(t), t.columns[0]) for t in FACTOR_TABLES})
-
-
-def _export(store: Store, folders: Mapping[str, DataFrame], single: Sequence[str] = ()) -> Snapshot:
+    if indexes or ratings:
+        with analysis.stage_store(spark, root, analysis.MATRIX).commit(fresh=bool(ratings)) as out:
+            if ratings:
+                out.write(RATINGS, _sound_cells(ratings, folders))
+            for table in _given(folders, INDEX_TABLES):
+                out.link(table, *indexes.paths(table.name))
+    if factors:
+        with analysis.stage_store(spark, root, analysis.FACTORS).commit(fresh=True) as out:
+            sides = _given(folders, FACTOR_TABLES)
+            out.write_all({table: _unambiguous(factors.read(table), table.columns[0]) for table in sides})
+
+
+def _export(store: Store, folders: Mapping[str, DataFrame], single_files: bool = False) -> Snapshot:
     with store.commit(fresh=True) as out:
         writes = (
-            partial(write_lines, lines, out.claim(name), name in single)
+            partial(write_lines, lines, out.claim(name), single_files and name in SINGLE_FILE_FOLDERS)
             for name, lines in folders.items()
         )
         run_together(store.spark, *writes)
@@ -201,8 +231,7 @@ def export_matrix(
 
     ``single_files`` gives one file each for all but the split, for tools that need it.
     """
-    single = ("host_index", "family_index", "ratings", "pair_counts") if single_files else ()
-    return _export(store, _matrix_lines(cells, host_index, family_index), single)
+    return _export(store, _matrix_lines(cells, host_index, family_index), single_files)
 
 
 def export_factors(store: Store, model: Factors) -> Snapshot:
@@ -210,15 +239,63 @@ def export_factors(store: Store, model: Factors) -> Snapshot:
     return _export(store, _factor_lines(model))
 
 
-def export_run(spark: SparkSession, root: str, store: Store) -> Snapshot:
-    """Write the output of stages 1 and 2 under a root as the text folders that ``import_run`` reads."""
+def export_run(spark: SparkSession, root: str, store: Store, single_files: bool = False) -> Snapshot:
+    """Write stage 1's output under a root, and stage 2's if it has run, as text for ``import_run``."""
     saved = analysis.stage_store(spark, root, analysis.MATRIX).finished()
-    model = stages.read_model(analysis.stage_store(spark, root, analysis.FACTORS).finished())
-    matrix_lines = _matrix_lines(*map(saved.read, (RATINGS, HOST_INDEX, FAMILY_INDEX)))
-    return _export(store, {**matrix_lines, **_factor_lines(model)})
+    folders = _matrix_lines(*map(saved.read, (RATINGS, HOST_INDEX, FAMILY_INDEX)))
+    factors = analysis.stage_store(spark, root, analysis.FACTORS).current()
+    if factors.version and not analysis.is_stale(factors, saved):
+        folders |= _factor_lines(stages.read_model(factors))
+    return _export(store, folders, single_files)
+
+
+def export_evidence(targets: Snapshot, store: Store, single_files: bool = False) -> Snapshot:
+    """Write stage 4's evidence as text for an analyst, with a list of each folder's ``members``."""
+    members = F.concat_ws("\t", F.concat(F.lit("cluster_id="), "cluster_id"), "families").alias("line")
+    matches, hosts = targets.read(CLUSTER_DETECTIONS), evidence.read_cluster_hosts(targets)
+    with store.commit(fresh=True) as out:
+        run_together(
+            store.spark,
+            lambda: evidence.write_evidence_text(out, matches, hosts, single_files),
+            lambda: write_lines(targets.read(FINDINGS).select(members), out.claim("members"), single_files),
+        )
+    return out
+
+
+def hand_over_stages(
+    spark: SparkSession,
+    log_paths: Sequence[str],
+    root: str,
+    config: AnalysisConfig = STANDARD,
+    single_files: bool = False,
+) -> dict[str, str]:
+    """Run stages 1 to 3 under roots of their own, each given only the text folders that it needs.
+
+    Returns the path of every text folder that they wrote, and that of the ``report``.
+    """
+    first, second, third = (f"{root}/stage{number}" for number in (1, 2, 3))
+    analysis.build_matrix(spark, log_paths, first, config)
+    folders = exported_folders(export_run(spark, first, Store(spark, f"{first}/text"), single_files))
+
+    import_run(spark, {name: folders[name] for name in ("train", "test")}, second)
+    model = stages.read_model(analysis.learn_factors(spark, second, config))
+    folders |= exported_folders(export_factors(Store(spark, f"{second}/text"), model))
+
+    import_run(spark, {name: folders[name] for name in ("family_index", "family_factors", "ratings")}, third)
+    (report,) = analysis.cluster_families(spark, third, config).paths(stages.REPORT_TEXT)
+    return folders | {"report": report}
+
+
+def exported_folders(exported: Snapshot) -> dict[str, str]:
+    """The path of each text folder that an export wrote."""
+    return {name: exported.paths(name)[0] for name in exported.manifest.outputs}
+
+
+def folder_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """(folder, line) for all lines of some text folders."""
+    return _by_folder({name: read_lines(spark, [path]) for name, path in folders.items()})
 
 
 def exported_lines(exported: Snapshot) -> DataFrame:
     """(folder, line) for everything that an export wrote."""
-    names = exported.manifest.outputs
-    return _by_folder({name: read_lines(exported.spark, exported.paths(name)) for name in names})
+    return folder_lines(exported.spark, exported_folders(exported))

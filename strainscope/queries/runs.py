@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from strainscope.config import IMPLICIT
 from strainscope.operators.matrix import decode_cells
-from strainscope.plans import analysis, stages
+from strainscope.plans import analysis, exchange, stages
 from strainscope.queries import shared_sql as sql
 from strainscope.queries.common import output_root, output_store
 from strainscope.runtime import run_together
 from strainscope.sources import replay, tables
 from strainscope.sources.dataset import Dataset
+from strainscope.sources.evidence import read_evidence_text
+from strainscope.sources.store import Snapshot
 
 
 def build_matrix(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -44,16 +46,20 @@ def cluster_families(spark: SparkSession, data_dir: str, root: str | None = None
     return ranked.select(*tables.ASSIGNMENTS.columns, "report_rank")
 
 
-def find_targeted_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stage 4: the reported clusters that the raw logs show in only one industry or one country."""
+def _run_stage_four(spark: SparkSession, data_dir: str, root: str) -> tuple[Snapshot, DataFrame]:
+    """Stage 4's output for the stored log and report, and each cluster's ``line_no``."""
     data = Dataset(spark, data_dir)
     log_paths, (report_path, line_numbers) = run_together(
         spark,
         lambda: replay.deliver_log(data.log_lines),
         lambda: replay.deliver_report(data.report_lines),
     )
-    root = output_root(spark, root)
-    saved = analysis.find_targeted_clusters(spark, log_paths, root, report_path=report_path)
+    return analysis.find_targeted_clusters(spark, log_paths, root, report_path=report_path), line_numbers
+
+
+def find_targeted_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage 4: the reported clusters that the raw logs show in only one industry or one country."""
+    saved, line_numbers = _run_stage_four(spark, data_dir, output_root(spark, root))
     return line_numbers.join(saved.read(tables.FINDINGS), "cluster_id").drop("cluster_id")
 
 
@@ -64,6 +70,34 @@ FROM targeted JOIN clusters USING (line_no)
 """
 
 
+def export_evidence_text(
+    spark: SparkSession, data_dir: str, root: str | None = None, single_files: bool = False
+) -> DataFrame:
+    """Stage 4, then each targeted cluster's detections and hosts written as readable text and read back."""
+    root = output_root(spark, root)
+    saved, line_numbers = _run_stage_four(spark, data_dir, root)
+    exported = exchange.export_evidence(saved, output_store(spark, f"{root}/text"), single_files)
+    return line_numbers.join(read_evidence_text(exported), "cluster_id").drop("cluster_id")
+
+
+EXPORT_EVIDENCE_TEXT_SQL = f"""
+WITH {sql.DELIVERED_MATCHES}
+SELECT line_no, 'raw' AS folder,
+       concat('(', guid, ',MD_info(', ts, ',', country, ',', signature, ',', industry, '))') AS line
+FROM evidence
+UNION ALL SELECT DISTINCT line_no, 'guid', guid FROM evidence
+"""
+
+
+def hand_over_stages_as_text(
+    spark: SparkSession, data_dir: str, root: str | None = None, single_files: bool = False
+) -> DataFrame:
+    """Stages 1 to 3 run apart, passing each other only text: every line that they wrote, by folder."""
+    log_paths = replay.deliver_log(Dataset(spark, data_dir).log_lines)
+    folders = exchange.hand_over_stages(spark, log_paths, output_root(spark, root), single_files=single_files)
+    return exchange.folder_lines(spark, folders)
+
+
 def logs_to_targeted_clusters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All four stages: each family's vector and cluster, and whether that cluster is targeted."""
     log_paths = replay.deliver_log(Dataset(spark, data_dir).log_lines)

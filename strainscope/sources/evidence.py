@@ -1,12 +1,16 @@
 """The evidence behind findings: a folder of detections and a host list per targeted cluster."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strainscope.runtime import task_count
 from strainscope.sources.store import Draft, Snapshot
 from strainscope.sources.tables import CLUSTER_DETECTIONS
+from strainscope.sources.text_files import read_lines
+from strainscope.sources.tuple_text import detection_line
 
 CLUSTER_HOSTS = "cluster_hosts"
+EVIDENCE_TEXT = "evidence"
 
 # The most rows of one cluster that a single task is asked to write.
 MAX_TASK_ROWS = 1_000_000
@@ -36,3 +40,24 @@ def read_cluster_hosts(saved: Snapshot) -> DataFrame:
     lines = reader.text(saved.paths(CLUSTER_HOSTS), recursiveFileLookup=True)
     folder = "regexp_extract(_metadata.file_path, 'cluster_id=(-?[0-9]+)/[^/]*$')"
     return lines.selectExpr(f"CAST({folder} AS bigint) AS cluster_id", "guid")
+
+
+def write_evidence_text(out: Draft, matches: DataFrame, hosts: DataFrame, single_files: bool = False) -> None:
+    """Write detections under ``cluster_id=<id>/folder=raw`` and guids under ``folder=guid`` beside it.
+
+    With ``single_files`` each of those is one file, and so the work of one task.
+    """
+    raw = matches.select("cluster_id", F.lit("raw").alias("folder"), detection_line().alias("line"))
+    lines, folder = raw.union(hosts.select("cluster_id", F.lit("guid"), "guid")), ("cluster_id", "folder")
+    gathered = lines.repartition(*folder) if single_files else lines.hint("rebalance", *folder)
+    gathered.write.partitionBy(*folder).text(out.claim(EVIDENCE_TEXT))
+
+
+def read_evidence_text(saved: Snapshot) -> DataFrame:
+    """(cluster_id, folder, line) from the evidence as text."""
+    cluster_id, folder = (
+        F.regexp_extract("_metadata.file_path", "cluster_id=(-?[0-9]+)/folder=([a-z]+)/[^/]*$", group)
+        for group in (1, 2)
+    )
+    lines = read_lines(saved.spark, saved.paths(EVIDENCE_TEXT))
+    return lines.select(cluster_id.cast("bigint").alias("cluster_id"), folder.alias("folder"), "line")

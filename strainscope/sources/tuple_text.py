@@ -20,6 +20,9 @@ _INDEX_BODY = f".*,{_ID}"
 _RATING_BODY = f"{_ID},{_ID},{_ID}"
 _VECTOR = rf"{_NUMBER}(?:\t{_NUMBER})*+"
 
+# What stands before the details of a detection.
+DETECTION_TAG = "MD_info"
+
 
 def _unwrap(lines: DataFrame, body: str) -> DataFrame:
     """Add ``_body``, the text inside the parentheses if the line has that form, and ``reason``."""
@@ -81,3 +84,10 @@ def format_factors(factors: DataFrame, id_column: str) -> DataFrame:
     """``(id,number<TAB>number...)``, each number spelled so that it reads back as the same double."""
     numbers = F.array_join(F.col("features").cast("array<string>"), "\t")
     return factors.select(wrap(id_column, numbers).alias("line"))
+
+
+def detection_line() -> Column:
+    """``(guid,MD_info(ts,country,signature,industry))``. A null field is written as an empty one."""
+    names = ("guid", "ts", "country", "signature", "industry")
+    guid, *details = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names)
+    return wrap(guid, F.concat(F.lit(DETECTION_TAG), wrap(*details)))

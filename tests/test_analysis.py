@@ -1,5 +1,6 @@
 """The four stages: a worked example, the laws of a full run, and stopping and resuming."""
 
+from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from strainscope.plans import analysis, stages
 from strainscope.queries import runs, shared_sql
 from strainscope.sources import tables
 from strainscope.sources.evidence import CLUSTER_HOSTS, read_cluster_hosts
-from tests.helpers import assert_kmeans_has_settled, fetch, file_states, rows
+from tests.helpers import assert_kmeans_has_settled, fetch, file_states, rows, total_scatter
 
 # A made-up log. Each host has one country and industry; each signature lists its detections' hosts.
 PLACES = {
@@ -127,6 +128,72 @@ def test_stage_four_reads_the_text_report_of_stage_three(spark, example, tmp_pat
     ]
 
 
+def test_an_edit_of_the_same_length_inside_a_folder_is_noticed(spark, tmp_path):
+    shard, report = tmp_path / "logs" / "day" / "shard", tmp_path / "report" / "part"
+    for path, text in ((shard, "g1\t1\tTW\tA_B\tBank\ng2\t1\tTW\tC_D\tGov\n"), (report, "(A_B,3)(C_D,3)\n")):
+        path.parent.mkdir(parents=True)
+        path.write_text(text)
+
+    def run():
+        logs, root = [f"{tmp_path}/logs"], f"{tmp_path}/run"
+        saved = analysis.find_targeted_clusters(spark, logs, root, report_path=str(report.parent))
+        return saved.version, saved.read(tables.FINDINGS).count()
+
+    assert run() == run() == (1, 1)
+    shard.write_text(shard.read_text().replace("TW", "JP", 1))
+    assert run() == (2, 0)
+    report.write_text("(A_B,3)(X_Y,3)\n")
+    assert run() == (3, 1)
+
+
+def test_evidence_is_exported_as_one_text_file_per_folder(spark, example, tmp_path, capsys):
+    logs, root, _ = example
+    analysis.find_targeted_clusters(spark, logs, root)
+    cli.main(["evidence", str(tmp_path), "--root", root, "--single-files"])
+    exported = Path(capsys.readouterr().out.strip())
+    (members,) = exported.glob("members/part-*")
+    folders = {tuple(names): folder for folder, *names in map(str.split, members.read_text().splitlines())}
+    folder = exported / "evidence" / folders["ELF_J", "OSX_I"]
+    (raw,), (guids,) = folder.glob("folder=raw/part-*"), folder.glob("folder=guid/part-*")
+    assert sorted(guids.read_text().split()) == ["g6", "g7", "g8"] and len(folders) == 3
+    assert "(g8,MD_info(100,XXX,ELF_J.X,-))" in raw.read_text().split()
+
+
+def test_stage_two_starts_from_the_text_of_stage_one_alone(spark, tmp_path, capsys):
+    cli.main(["matrix", "--root", f"{tmp_path}/here", "--logs", *write_shards(tmp_path)])
+    cli.main(["export", f"{tmp_path}/text", "--root", f"{tmp_path}/here", "--single-files"])
+    exported = Path(capsys.readouterr().out.strip())
+    assert len(list(exported.glob("ratings/part-*"))) == 1 and not (exported / "host_factors").exists()
+    cli.main(["import", str(exported), "--root", f"{tmp_path}/there"])
+    assert analysis.learn_factors(spark, f"{tmp_path}/there", QUICK).read(tables.FAMILY_FACTORS).count() > 0
+
+
+def test_stages_hand_over_as_text(spark, sample_dir):
+    lines = defaultdict(list)
+    for folder, line in runs.hand_over_stages_as_text(spark, sample_dir).collect():
+        lines[folder].append(line[1:-1])
+    hosts, families = (
+        {id_: name for name, id_ in (line.rsplit(",", 1) for line in lines[f"{side}_index"])}
+        for side in ("host", "family")
+    )
+    cells = [line.split(",") for line in lines["ratings"]]
+    statement = f"WITH {shared_sql.DELIVERED} SELECT guid, family, count(*) FROM delivered GROUP BY ALL"
+    pairs = sorted(f"{guid},({family},{n})" for guid, family, n in fetch(sample_dir, statement))
+    assert sorted(lines["pair_counts"]) == pairs
+    assert sorted(f"{hosts[host]},({families[family]},{n})" for host, family, n in cells) == pairs
+    assert sorted(lines["train"] + lines["test"]) == sorted(lines["ratings"])
+    for column, folder in enumerate(("host_factors", "family_factors")):
+        vectors = dict(line.split(",") for line in lines[folder])
+        assert vectors.keys() == {line.split(",")[column] for line in lines["train"]}
+    by_name = {families[id_]: np.array(text.split("\t"), float) for id_, text in vectors.items()}
+    n_hosts = Counter(families[family] for _, family, _ in cells)
+    for sse, size, listed in (line.split(",", 2) for line in lines["report"]):
+        members = dict(member[1:-1].rsplit(",", 1) for member in listed.split("\t"))
+        assert len(members) == int(size) > 1 and all(n_hosts[m] == int(n) > 2 for m, n in members.items())
+        scatter = total_scatter(np.array([by_name[name] for name in members]))
+        assert float(sse) == pytest.approx(scatter, abs=0.001 * len(members))
+
+
 def test_a_stopped_run_resumes_and_a_finished_one_is_left_alone(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -8,8 +8,9 @@ from strainscope import cli
 from strainscope.config import IMPLICIT, STANDARD
 from strainscope.queries.logs import REPAIR_LIST
 from strainscope.sources.store import Store
-from strainscope.sources.tables import DETECTIONS
+from strainscope.sources.tables import DETECTIONS, QUARANTINE
 from strainscope.streaming.episodes import EPISODES
+from strainscope.streaming.ingest import rejects_store
 from tests.helpers import rows
 
 
@@ -43,6 +44,8 @@ def test_ingest_loads_a_delivery_once(spark, inbox, tmp_path):
 def test_a_stream_of_detections_runs_on_raw_files(spark, inbox, tmp_path):
     cli.main(["stream", "episodes", inbox, "--root", str(tmp_path / "out")])
     assert rows(Store(spark, tmp_path / "out").current().read(EPISODES)) == [("g1", "A_B", 10, 20, 2)]
+    rejects = rejects_store(spark, tmp_path / "out").current().read(QUARANTINE)
+    assert rows(rejects.drop("shard")) == [("g1\t3", "too_few_fields")]
     with pytest.raises(ValueError, match="saved tables"):
         cli.main(["stream", "alerts", inbox, "--root", str(tmp_path / "alerts")])
 
