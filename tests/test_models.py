@@ -10,7 +10,6 @@ from strainscope.config import SEED, FactorConfig, Setting
 from strainscope.operators import factorization, recommend, scoring
 from strainscope.queries import models, runs, shared_sql
 from strainscope.sources import tables
-from strainscope.sources.dataset import Dataset
 from tests.helpers import assert_rows, fetch
 
 
