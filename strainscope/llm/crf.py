@@ -46,7 +46,8 @@ class Chain:
         """How well each label fits each word alone, relative to the best."""
         word, feature = features
         scores = np.array([np.bincount(word, weights[feature]) for weights in self.weights])
-        return np.exp(np.maximum(scores - scores.max(axis=0), _LEAST_LOG_ODDS)).T.astype(np.float32, order="C")
+        log_odds = np.maximum(scores - scores.max(axis=0), _LEAST_LOG_ODDS)
+        return np.exp(log_odds).T.astype(np.float32, order="C")
 
     def forward_backward(self, potentials: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's label probabilities given its whole sequence, and the expected transition counts.
@@ -94,7 +95,8 @@ def fit_chain(
         chain = unfold(point)
         errors, expected = chain.forward_backward(chain.potentials(features)[words], lengths)
         errors[np.arange(len(words)), labels] -= 1
-        by_weight = (np.bincount(feature, np.bincount(words, error)[word], 1 << FEATURE_BITS) for error in errors.T)
+        by_word = (np.bincount(words, error) for error in errors.T)
+        by_weight = (np.bincount(feature, error[word], 1 << FEATURE_BITS) for error in by_word)
         return np.concatenate([expected.ravel() - seen, *by_weight]) + l2 * point
 
     return unfold(minimize(gradient, np.zeros(n * n + (n << FEATURE_BITS)), steps, _RATE))

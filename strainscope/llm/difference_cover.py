@@ -60,7 +60,9 @@ def prefixes(symbols: np.ndarray, positions: np.ndarray, width: int) -> np.ndarr
     return np.array([symbols[step:][positions] for step in range(width)])
 
 
-def suffix_keys(symbols: np.ndarray, sample_names: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
+def suffix_keys(
+    symbols: np.ndarray, sample_names: np.ndarray, positions: np.ndarray, depth: int
+) -> np.ndarray:
     """The keys of the suffixes at ``positions``, given the names at their ``reduced_positions``."""
     names = np.zeros(len(symbols), np.int64)
     names[sample_positions(len(symbols))[reduced_positions(positions, len(symbols))]] = sample_names

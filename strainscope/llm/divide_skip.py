@@ -46,7 +46,9 @@ class InvertedIndex:
         self._starts = arrays.offsets_of(self._lengths)
         self._entries = np.sort(list_of * self._n_sets + arrays.owners(set_sizes))
 
-    def search(self, query: np.ndarray, threshold: int, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, threshold: int, eligible: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The eligible sets that share at least ``threshold`` elements with the query, and how many.
 
         A set on all of the long lists still needs the rest of the threshold from the short ones. So

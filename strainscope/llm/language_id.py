@@ -100,7 +100,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in batches:
         for language in docs["lang"].unique():
             vocabulary, _, codes = letter_words(docs["text"].filter(pc.equal(docs["lang"], language)))
-            yield pa.record_batch({"lang": pa.repeat(language, len(vocabulary)), "word": vocabulary, "n": np.bincount(codes)})
+            columns = [pa.repeat(language, len(vocabulary)), vocabulary, np.bincount(codes)]
+            yield pa.record_batch(columns, ["lang", "word", "n"])
 
 
 def _build_lexicon(counts: DataFrame, totals: DataFrame, config: LanguageConfig) -> pa.Table:
@@ -133,10 +134,12 @@ def _fit_on_spliced_text(sample: pa.Table, lexicon: pa.Table, config: LanguageCo
     n_words = np.bincount(owners)
     n_taken = np.ceil(n_words * chance.random(len(n_words))).astype(np.int64)
     taken = arrays.expand(arrays.offsets_of(n_words)[:-1], n_taken)
-    languages, labels = np.unique(arrays.numbers(sample, "lang").astype(str)[owners[taken]], return_inverse=True)
+    word_languages = arrays.numbers(sample, "lang").astype(str)[owners[taken]]
+    languages, labels = np.unique(word_languages, return_inverse=True)
     used, words = np.unique(codes[taken], return_inverse=True)
     lengths = np.bincount(owners[taken] // _STRETCHES_PER_SEQUENCE)
-    chain = crf.fit_chain(_features(vocabulary.take(used), lexicon), words, labels, lengths, config.steps, config.l2)
+    features = _features(vocabulary.take(used), lexicon)
+    chain = crf.fit_chain(features, words, labels, lengths, config.steps, config.l2)
     return LanguageModel(tuple(languages.tolist()), lexicon, chain)
 
 
@@ -171,6 +174,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_PREDICTION))
     def label_words(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value.label(texts[part]) for part in arrays.text_slices(texts, slice_bytes)])
+        parts = arrays.text_slices(texts, slice_bytes)
+        return pa.concat_arrays([shared.value.label(texts[part]) for part in parts])
 
     return unboxed(boxed(docs, found=label_words("text")).select("row", "found.*"), *_PREDICTION.names)

@@ -11,7 +11,6 @@ A query travels only to the shards that hold its cells.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import pairwise
 from math import isqrt
 
 import numpy as np
@@ -99,13 +98,22 @@ def _calibrate(index: MultiIndex, sample: pa.Table, config: IndexConfig) -> int:
 
     truth = best_per_query(index.entries.mapInArrow(search_all, from_arrow_schema(_HITS)), config.k).toArrow()
     query_ids, true_cells = arrays.numbers(truth, "query_id"), arrays.numbers(truth, "cell")
-    needed = []
-    for vec_id, *halves in zip(sample["vec_id"].to_pylist(), *index.grid.distances(arrays.column(sample, "vector"))):
+    distances, needed = index.grid.distances(arrays.column(sample, "vector")), []
+    for vec_id, *halves in zip(sample["vec_id"].to_pylist(), *distances):
         summed = np.add.outer(*halves).ravel()
         needed += [index.cell_sizes @ (summed < summed[cell]) + 1 for cell in true_cells[query_ids == vec_id]]
     return int(np.quantile(needed or [1], config.recall, method="higher"))
 
 
+def _in_shards(quantised: DataFrame, cell_sizes: np.ndarray, shard_rows: int) -> DataFrame:
+    """Lay the cells end to end, scatter each one's entries over its stretch, and cut that into shards."""
+    cells = np.flatnonzero(cell_sizes)
+    stretches = {"cell": cells, "start": arrays.offsets_of(cell_sizes)[cells], "size": cell_sizes[cells]}
+    placed = quantised.join(F.broadcast(quantised.sparkSession.createDataFrame(pa.table(stretches))), "cell")
+    shard = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / shard_rows)
+    return placed.select("vec_id", "vector", "cell", shard.alias("shard"))
+
+
 def build_index(embeddings: DataFrame, config: IndexConfig = IndexConfig()) -> MultiIndex:
     """Index the rows (vec_id, embedding). Which take part is as for ``nearest_neighbors``."""
     spark, draw = embeddings.sparkSession, F.xxhash64("vec_id")
@@ -119,18 +127,19 @@ def build_index(embeddings: DataFrame, config: IndexConfig = IndexConfig()) -> M
 
         cell_of = F.arrow_udf(lambda batch: pa.array(grid.cells(batch)), "long")
         quantised = materialize(vectors.withColumn("cell", cell_of("vector")))
-        counts, cell_sizes = quantised.groupBy("cell").count().toArrow(), np.zeros(size * size, np.int64)
+        counts = quantised.groupBy("cell").count().toArrow()
+        cell_sizes = np.zeros(size * size, np.int64)
         cell_sizes[arrays.numbers(counts, "cell")] = arrays.numbers(counts, "count")
-        starts = counts.append_column("start", [arrays.offsets_of(cell_sizes)[arrays.numbers(counts, "cell")]])
         shard_rows = 1 + n_rows // partitions_for(spark, n_rows, MIN_SHARD_ROWS, MAX_SHARD_ROWS)
-        shard = F.floor((F.col("start") + F.pmod(draw, "count")) / shard_rows).alias("shard")
-        entries = keep(quantised.join(F.broadcast(spark.createDataFrame(starts)), "cell").select("vec_id", "vector", "cell", shard))
+        entries = keep(_in_shards(quantised, cell_sizes, shard_rows))
 
         index = MultiIndex(entries, grid, cell_sizes, shard_rows, n_rows)
         return replace(index, n_candidates=_calibrate(index, sample.take(np.arange(n_held_out)), config))
 
 
-def _route(layout: Broadcast, n_candidates: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route(
+    layout: Broadcast, n_candidates: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Walk the grid for each query, and address it to every shard that holds some of its cells."""
     grid, cell_sizes, shard_rows = layout.value
     sizes, starts = cell_sizes.tolist(), arrays.offsets_of(cell_sizes)

@@ -57,7 +57,9 @@ def _count_unshared(probes: np.ndarray) -> pa.Table:
     return pa.table([doc[starts], variant[starts], np.diff(starts, append=len(doc))], [*_KEY, "n_unshared"])
 
 
-def _describe_sets(width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_sets(
+    width: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each document's set size, and the set itself unless too much of it is known to be unshared."""
     for docs in batches:
         sets = list(_shingle_sets(docs["text"], width))
@@ -65,30 +67,41 @@ def _describe_sets(width: int, threshold: Fraction, batches: Iterator[pa.RecordB
         at_most_shared = size - docs["n_unshared"].fill_null(0).to_numpy()
         may_link = (size > 0) & (at_most_shared * threshold.denominator >= size * threshold.numerator)
         digests = pa.array([xxh3_128_digest(found) for found in sets], pa.binary(), mask=~may_link)
-        elements = arrays.lists(np.concatenate(sets).view(np.int64)[np.repeat(may_link, size)], size * may_link)
+        hashes = np.concatenate(sets).view(np.int64)
+        elements = arrays.lists(hashes[np.repeat(may_link, size)], size * may_link)
         names = {name: docs[name] for name in (*_KEY, "doc_id")}
         yield pa.record_batch({**names, "size": size, "digest": digests, "elements": elements})
 
 
+def _screened_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Each document's key, id and set size, and the set's digest and elements if it may have a link."""
+    texts = docs.select(*named(**document_key()), F.col("doc_id").cast("long"), "text")
+    probes = partial(_probes, width, min(int(_PROBE_FACTOR * (1 - threshold) * 2**64), 2**64 - 1))
+    counts = find_recurring(texts, "text", probes, _count_unshared, "doc long, variant long, n_unshared long")
+    unshared = materialize(counts.groupBy(_KEY).agg(F.sum("n_unshared").alias("n_unshared")))
+    return texts.join(unshared, _KEY, "left").mapInArrow(partial(_describe_sets, width, threshold), _SETS)
+
+
+def _first_documents(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """(digest, first): for each distinct set, the earliest document that links reach from it."""
+    earliest = F.min(F.struct(*_KEY, "doc_id"))
+    one_of_each = named(first=earliest, size=F.first("size"), elements=F.first("elements"))
+    distinct = sets.where("digest IS NOT NULL").groupBy("digest").agg(*one_of_each)
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    linked = nodes.join(similar_groups(nodes, threshold), "node", "left")
+    led = materialize(linked.select("digest", "first", F.coalesce("leader", "node").alias("leader")))
+    firsts = materialize(led.groupBy("leader").agg(F.min("first").alias("first")))
+    return led.drop("first").join(firsts, "leader").drop("leader")
+
+
 def _find_groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """(doc, variant, n_shingles, first): ``first`` is the earliest document of the group, if it has one."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator()
-    limit = min(int(_PROBE_FACTOR * (1 - threshold) * 2**64), 2**64 - 1)
-    texts = docs.select(*named(**document_key()), F.col("doc_id").cast("long"), "text")
     with workspace(docs.sparkSession) as keep:
-        counts = find_recurring(texts, "text", partial(_probes, width, limit), _count_unshared, "doc long, variant long, n_unshared long")
-        unshared = materialize(counts.groupBy(_KEY).agg(F.sum("n_unshared").alias("n_unshared")))
-        sets = materialize(texts.join(unshared, _KEY, "left").mapInArrow(partial(_describe_sets, width, exact), _SETS))
-
-        one_of_each = named(first=F.min(F.struct(*_KEY, "doc_id")), size=F.first("size"), elements=F.first("elements"))
-        distinct = sets.where("digest IS NOT NULL").groupBy("digest").agg(*one_of_each)
-        nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-        linked = nodes.join(similar_groups(nodes, exact), "node", "left")
-        led = materialize(linked.select("digest", "first", F.coalesce("leader", "node").alias("leader")))
-        firsts = materialize(led.groupBy("leader").agg(F.min("first").alias("first")))
-        by_digest = materialize(led.drop("first").join(firsts, "leader").drop("leader"))
+        sets = materialize(_screened_sets(docs, width, exact))
+        by_digest = materialize(_first_documents(sets, exact))
 
         sizes = sets.select(*_KEY, F.col("size").alias("n_shingles"), "digest")
         labelled = sizes.join(by_digest, "digest").unionByName(sizes.where("digest IS NULL"), True)

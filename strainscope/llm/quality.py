@@ -92,7 +92,8 @@ def text_features(texts: pa.Array) -> Features:
     words = _tally(owners, stems, 0)
 
     outlines = pc.replace_substring_regex(vocabulary, r"[\pL\pM]+", "a").dictionary_encode()
-    shape_hashes = hash_strings(pc.replace_substring_regex(outlines.dictionary, r"\pN+", "0"))[outlines.indices]
+    patterns = pc.replace_substring_regex(outlines.dictionary, r"\pN+", "0")
+    shape_hashes = hash_strings(patterns)[outlines.indices]
     shapes = _tally(owners, (shape_hashes + pc.utf8_is_upper(vocabulary).to_numpy(False))[codes], 1)
 
     doublings = np.log2(n_words[worded]).astype(np.int64) + 1
@@ -104,7 +105,8 @@ def text_features(texts: pa.Array) -> Features:
     ]
     for width in (1, 2, 4):
         runs, run_owners = shingles(stems, owners, width)
-        n_runs, n_distinct = (np.bincount(found)[worded] for found in (run_owners, _tally(run_owners, runs, 0).text))
+        n_runs = np.bincount(run_owners)[worded]
+        n_distinct = np.bincount(_tally(run_owners, runs, 0).text)[worded]
         repetition = _tally(worded, np.full(len(worded), width, np.uint64), 3)
         parts.append(repetition._replace(value=2 * _STYLE_SCALE * (1 - n_distinct / n_runs)))
     return Features(*map(np.concatenate, zip(*parts)))
@@ -131,7 +133,8 @@ def fit_cumulative_link(examples: Features, grades: np.ndarray, config: QualityC
         by_lower, by_upper = _sigmoid(lower - scores) + squeeze, -_sigmoid(scores - upper) - squeeze
         by_edge = np.bincount(grades, by_lower, len(edges)) + np.bincount(grades + 1, by_upper, len(edges))
         by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.array([1, *np.diff(thresholds)])
-        by_weight = by_step[0] * means - np.bincount(column, (by_lower + by_upper)[row] * value, len(features))
+        by_score = -(by_lower + by_upper)
+        by_weight = np.bincount(column, by_score[row] * value, len(features)) + by_step[0] * means
         return np.concatenate([by_weight, by_step])
 
     penalty = np.repeat([config.sparsity * np.sqrt(len(grades)), 0], [len(features), config.n_grades - 1])
@@ -147,12 +150,14 @@ def _sample_examples(docs: DataFrame, ratings: DataFrame, config: QualityConfig)
     sizes = texts.select("doc_id", "variant", F.octet_length("text").alias("n_bytes")).where("n_bytes > 0")
     rated = materialize(sizes.join(grades, "doc_id").distinct())
     drawn = bounded_sample(rated, F.col("variant"), rated.count(), config.max_examples).toArrow()
-    drawn = drawn.filter(np.cumsum(arrays.numbers(drawn, "n_bytes"), dtype=np.int64) <= config.max_sample_bytes)
+    drawn = drawn.filter(np.cumsum(arrays.numbers(drawn, "n_bytes")) <= config.max_sample_bytes)
     chosen = texts.join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), ["doc_id", "variant"])
     return chosen.select("variant", "text", "grade").distinct().toArrow().sort_by("variant")
 
 
-def fit_quality_model(docs: DataFrame, ratings: DataFrame, config: QualityConfig = QualityConfig()) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, ratings: DataFrame, config: QualityConfig = QualityConfig()
+) -> QualityModel:
     """Learn from documents (doc_id, text) and ratings (doc_id, grade), with grades from 0 upwards.
 
     Ratings that are null, off the scale or without a text are ignored, and the lowest of several
@@ -166,7 +171,8 @@ def fit_quality_model(docs: DataFrame, ratings: DataFrame, config: QualityConfig
     for part in arrays.text_slices(texts):
         found = text_features(texts[part])
         parts.append(found._replace(text=found.text + part.start))
-    return fit_cumulative_link(Features(*map(np.concatenate, zip(*parts))), arrays.numbers(sample, "grade"), config)
+    examples = Features(*map(np.concatenate, zip(*parts)))
+    return fit_cumulative_link(examples, arrays.numbers(sample, "grade"), config)
 
 
 def score_quality(

@@ -103,8 +103,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        concat_ws(' ', word, lead(word, 1) OVER run, lead(word, 2) OVER run, lead(word, 3) OVER run) AS shingle
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER run, lead(word, 2) OVER run, lead(word, 3) OVER run) AS shingle
     FROM placed WINDOW run AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 3, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -131,7 +131,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings by cosine that a multi-index finds for every fiftieth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return multi_index.nearest_neighbors(multi_index.build_index(embeddings), embeddings.where(_IS_QUERY), k=5)
+    index = multi_index.build_index(embeddings)
+    return multi_index.nearest_neighbors(index, embeddings.where(_IS_QUERY), k=5)
 
 
 HIGHEST_INNER_PRODUCTS_SQL = """

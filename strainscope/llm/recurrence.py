@@ -58,4 +58,5 @@ def find_recurring(
         entries[1] |= counts[which] > 1
         return summarize(entries)
 
-    return texts.mapInArrow(scatter, "bucket long, entries binary").groupBy("bucket").applyInArrow(count, schema)
+    buckets = texts.mapInArrow(scatter, "bucket long, entries binary").groupBy("bucket")
+    return buckets.applyInArrow(count, schema)

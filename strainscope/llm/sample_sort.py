@@ -80,7 +80,8 @@ class SampleSort:
 
         def gather(runs: pa.Table) -> pa.Table:
             runs = runs.sort_by("range").to_pydict()
-            replies, members = (np.hstack([*map(arrays.unpack, runs[part])])[0] for part in ("run", "members"))
+            replies = np.hstack([*map(arrays.unpack, runs["run"])])[0]
+            members = np.hstack([*map(arrays.unpack, runs["members"])])[0]
             return pa.table({"block": runs["block"][:1], name: [arrays.pack(self.deliver(replies, members))]})
 
         merged = blocks.mapInArrow(scatter, _RUNS).groupBy("range").applyInArrow(merge, _RUNS)

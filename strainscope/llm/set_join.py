@@ -35,7 +35,8 @@ def _shared_elements(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = sets.select("node", "size", F.explode("elements").alias("element"))
     frequencies = materialize(postings.groupBy("element").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("elements")
-    shared = postings.join(frequencies, "element").repartition("node").groupBy("node", "size").agg(rarest_first)
+    counted = postings.join(frequencies, "element").repartition("node")
+    shared = counted.groupBy("node", "size").agg(rarest_first)
     needed = F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1")
     return shared.withColumn("n_prefix", F.size("elements") - needed + 1).where("n_prefix > 0")
 
@@ -44,9 +45,10 @@ def _gather_around_hubs(sets: DataFrame) -> DataFrame:
     """(hub, n_tiles, tile, node, weight): any two similar sets have a hub in common."""
     n_shared = F.size("elements")
     prefix = F.explode(F.slice("elements", 1, F.col("n_prefix").cast("int")))
-    postings = sets.select("node", *named(typical=n_shared / F.col("size"), weight=n_shared + _SET_WEIGHT, element=prefix))
-    most_typical = F.max(F.struct("typical", "node"))["node"]
-    hubs = materialize(postings.groupBy("element").agg(*named(hub=most_typical, n=F.count("*"))).where("n > 1"))
+    traits = named(typical=n_shared / F.col("size"), weight=n_shared + _SET_WEIGHT)
+    postings = sets.select("node", *traits, prefix.alias("element"))
+    most_typical = F.max(F.struct("typical", "node"))["node"].alias("hub")
+    hubs = materialize(postings.groupBy("element").agg(most_typical, F.count("*").alias("n")).where("n > 1"))
     members = materialize(postings.join(hubs, "element").select("hub", "node", "weight").distinct())
     tiles = materialize(members.groupBy("hub").agg(F.ceil(F.sum("weight") / TILE_WEIGHT).alias("n_tiles")))
     return members.join(tiles, "hub").withColumn("tile", F.pmod(F.xxhash64("node"), "n_tiles"))
@@ -54,15 +56,18 @@ def _gather_around_hubs(sets: DataFrame) -> DataFrame:
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> list[tuple[int, int]]:
     """Enough links between the tile's groups to connect all that are similar. Indexed rows come first."""
-    size, is_indexed, is_query = (arrays.numbers(tile, name) for name in ("size", "is_indexed", "is_query"))
-    group, sets, n = arrays.numbers(tile, "group").copy(), arrays.column(tile, "elements"), is_indexed.sum()
+    size, group = arrays.numbers(tile, "size"), arrays.numbers(tile, "group").copy()
+    sets = arrays.column(tile, "elements")
     elements, n_shared = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
     offsets = arrays.offsets_of(n_shared)
-    index, is_open, links = InvertedIndex(elements[: offsets[n]], n_shared[:n]), is_indexed.copy(), []
-    for query in sorted(np.flatnonzero(is_query), key=lambda row: size[row] / n_shared[row]):
-        is_open[query] = False
-        needed = -(-(size[:n] + size[query]) * threshold.numerator // (threshold.numerator + threshold.denominator))
-        eligible = is_open[:n] & (group[:n] != group[query]) & (np.minimum(n_shared[:n], n_shared[query]) >= needed)
+    unsearched = arrays.numbers(tile, "is_indexed").copy()
+    index = InvertedIndex(elements[: offsets[unsearched.sum()]], n_shared[unsearched])
+    overlap_share, links = threshold / (1 + threshold), []
+    queries = np.flatnonzero(arrays.numbers(tile, "is_query"))
+    for query in queries[np.argsort(size[queries] / n_shared[queries], kind="stable")]:
+        unsearched[query] = False
+        needed = -(-(size + size[query]) * overlap_share.numerator // overlap_share.denominator)
+        eligible = unsearched & (group != group[query]) & (np.minimum(n_shared, n_shared[query]) >= needed)
         if eligible.any():
             wanted = elements[offsets[query] : offsets[query + 1]]
             found, overlaps = index.search(wanted, int(needed[eligible].min()), eligible)
@@ -75,11 +80,12 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> list[tuple[int, int]]:
 def _search(residents: DataFrame, visitors: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Links (a, b) between groups. Residents are indexed in their tile; visitors query their hub's others."""
     elsewhere = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("n_tiles") - 1), F.col("tile")))
-    visits = visitors.withColumn("tile", elsewhere).withColumns({"is_query": F.lit(True), "is_indexed": F.lit(False)})
-    rows = residents.withColumn("is_indexed", F.lit(True)).unionByName(visits)
+    visits = visitors.withColumn("tile", elsewhere).withColumn("is_query", F.lit(True))
+    rows = residents.withColumn("is_indexed", F.lit(True)).unionByName(visits, True).fillna(False)
     weight = rows.agg(F.sum("weight")).first()[0] or 0
     n_tasks = partitions_for(sets.sparkSession, weight, TILE_WEIGHT, _TILES_PER_TASK * TILE_WEIGHT)
-    tiles = rows.join(sets, "node").withColumn("task", F.pmod(F.xxhash64("hub") % n_tasks + F.col("tile"), F.lit(n_tasks)))
+    in_turn = F.pmod(F.xxhash64("hub") % n_tasks + F.col("tile"), F.lit(n_tasks))
+    tiles = rows.join(sets, "node").withColumn("task", in_turn)
 
     def link_tiles(task: pa.Table) -> pa.Table:
         task = task.sort_by([(name, "descending") for name in ("hub", "tile", "is_indexed", "node")])
@@ -109,5 +115,6 @@ def similar_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     strays = materialize(grouped.join(largest, ["hub", "group"], "left_anti"))
     if strays.isEmpty():
         return leaders
-    residents = grouped.join(materialize(strays.select("hub").distinct()), "hub").withColumn("is_query", F.lit(False))
+    unsettled = materialize(strays.select("hub").distinct())
+    residents = grouped.join(unsettled, "hub").withColumn("is_query", F.lit(False))
     return connected_components(links.union(_search(residents, strays, sets, threshold)))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from strainscope.llm import arrays
 from strainscope.llm import difference_cover as cover
@@ -32,6 +33,8 @@ _BLOCKS_PER_TASK = 16
 # The shortest prefix that still holds a whole triple after the largest shift.
 MIN_DEPTH = 5
 
+_BLOCK = pa.schema({"block": pa.int64(), "places": pa.binary(), "symbols": pa.binary()})
+
 
 def _unpacked(block: Block, name: str) -> np.ndarray:
     return arrays.unpack(block[name])[0]
@@ -56,9 +59,11 @@ class _Level:
     def positions(self, block: Block) -> np.ndarray:
         """The suffixes of a block that have to be sorted at this level."""
         lengths = arrays.unpack(block["places"])[-1]
-        positions, length = arrays.expand(np.cumsum(lengths) - lengths, lengths - self.window + 1), lengths.sum()
+        positions = arrays.expand(np.cumsum(lengths) - lengths, lengths - self.window + 1)
+        length = lengths.sum()
         for _ in range(self.n_above):
-            positions, length = cover.reduced_positions(positions, length), len(cover.sample_positions(length))
+            positions = cover.reduced_positions(positions, length)
+            length = len(cover.sample_positions(length))
         return positions
 
     def places(self, block: Block) -> np.ndarray:
@@ -89,7 +94,7 @@ def _lay_out(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             passages = batch[part].sort_by([(name, "ascending") for name in PLACE])
             data, offsets = arrays.text_bytes(passages["content"])
             places = arrays.pack(*(arrays.numbers(passages, name) for name in PLACE), np.diff(offsets))
-            yield pa.record_batch({"block": [next(numbers)], "places": [places], "symbols": [arrays.pack(data)]})
+            yield pa.record_batch([[next(numbers)], [places], [arrays.pack(data)]], _BLOCK.names)
 
 
 def _sampled_triples(block: Block) -> np.ndarray:
@@ -101,7 +106,8 @@ def _name_byte_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """The first reduced string. Three bytes, read as a number, already sort as they should."""
     for block in each_block(batches):
         first, second, third = _sampled_triples(block)
-        yield pa.RecordBatch.from_pylist([block | {"symbols": arrays.pack(first << 16 | second << 8 | third)}])
+        names = first << 16 | second << 8 | third
+        yield pa.RecordBatch.from_pylist([block | {"symbols": arrays.pack(names)}])
 
 
 def _with_sample_names(blocks: DataFrame, reduced: DataFrame, level: _Level) -> DataFrame:
@@ -110,7 +116,7 @@ def _with_sample_names(blocks: DataFrame, reduced: DataFrame, level: _Level) ->
 
 
 def _name_suffixes(blocks: DataFrame, level: _Level) -> DataFrame:
-    """(block, names): the order of a level's suffixes. Prefixes no longer than a key are sorted as they are."""
+    """(block, names): the order of a level's suffixes. Prefixes that fit in a key end the recursion."""
     if level.depth <= cover.KEY_WIDTH:
         return SampleSort(level.whole_prefixes, cover.lexical_ranks).run(blocks, level.n_suffixes, "names")
     triples = SampleSort(_sampled_triples, cover.lexical_ranks).run(blocks, level.below.n_symbols, "symbols")
@@ -161,9 +167,10 @@ def repeated_spans(passages: DataFrame, window: int) -> DataFrame:
     blocks = materialize(
         passages.repartitionByRange(n_tasks, "signature", *PLACE)
         .sortWithinPartitions("signature", *PLACE)
-        .mapInArrow(partial(_lay_out, BLOCK_BYTES), "block long, places binary, symbols binary")
+        .mapInArrow(partial(_lay_out, BLOCK_BYTES), from_arrow_schema(_BLOCK))
     )
     named = _with_sample_names(blocks, blocks.mapInArrow(_name_byte_triples, blocks.schema), top)
-    marks = _NeighborComparison(top.placed_suffix_keys, _rank_placed_keys).run(named, top.n_suffixes, "repeats")
+    last_merge = _NeighborComparison(top.placed_suffix_keys, _rank_placed_keys)
+    marks = last_merge.run(named, top.n_suffixes, "repeats")
     marked = blocks.drop("symbols").join(marks, "block")
     return marked.mapInArrow(partial(_spans, top), "doc long, variant long, start long, end long")

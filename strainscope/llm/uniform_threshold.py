@@ -19,9 +19,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from strainscope.functions.buckets import every_bucket, hash_bucket
 from strainscope.llm import arrays
 from strainscope.llm.rows import named
 from strainscope.llm.session import workspace
@@ -54,13 +55,15 @@ class ThresholdConfig:
 
 
 def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
-    return finite_vectors(embeddings).withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
+    whole_numbers = F.transform("vector", lambda x: F.floor(x * scale))
+    return finite_vectors(embeddings).withColumn("vector", whole_numbers)
 
 
 def _measure(vectors: DataFrame) -> tuple[int, int, float]:
     """The number of vectors, their greatest length, and the greatest magnitude of a component."""
     magnitude = F.greatest(F.array_max("vector").cast("double"), -F.array_min("vector").cast("double"))
-    return tuple(value or 0 for value in vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(magnitude)).first())
+    measures = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(magnitude)).first()
+    return tuple(value or 0 for value in measures)
 
 
 def _head(length: int, query: dict, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -72,6 +75,14 @@ def _above_cutoff(query: dict, ids: np.ndarray, scores: np.ndarray) -> np.ndarra
     return reaching[(ids[reaching] <= query["last_id"]) | (scores[reaching] >= query["later_cutoff"])]
 
 
+def _products(width: int, number_type: type, askers: pa.Table, block: pa.Table) -> Iterator[np.ndarray]:
+    """Each query's partial scores for all candidates of a block."""
+    queries = as_matrix(arrays.column(askers, "part"), width).astype(number_type)
+    candidates = as_matrix(arrays.column(block, "part"), width).astype(number_type)
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        yield from queries[start : start + _QUERIES_PER_PRODUCT] @ candidates.T
+
+
 class _ScoreLists:
     """The lists of stored queries and candidates, which are computed block by block when asked for."""
 
@@ -80,44 +91,47 @@ class _ScoreLists:
         (n_queries, n_candidates), lengths, magnitudes = zip(_measure(queries), _measure(candidates))
         self.width = max(1, -(-max(lengths) // n_lists))
         self.n_groups = max(1, -(-n_queries // MAX_BLOCK_QUERIES))
-        self.n_blocks = partitions_for(queries.sparkSession, n_candidates, MIN_BLOCK_CANDIDATES, MAX_BLOCK_CANDIDATES)
+        spark = queries.sparkSession
+        self.n_blocks = partitions_for(spark, n_candidates, MIN_BLOCK_CANDIDATES, MAX_BLOCK_CANDIDATES)
         greatest_score = max(lengths) * magnitudes[0] * magnitudes[1]
         if greatest_score >= 2**62:
             raise ValueError("these vectors could score beyond 64 bits; use a smaller scale")
         # Doubles multiply much faster, and are exact up to this size.
         self.number_type = np.float64 if greatest_score < 2**53 else np.int64
 
-    def _tiled(self, vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
+    def _tiled(self, vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
+        """Hash vectors over one named axis of tiles, copy them along the other, and part them by list."""
         parts = F.array(*(F.slice("vector", 1 + n * self.width, self.width) for n in range(self.n_lists)))
-        placed = vectors.withColumn(own[0], F.pmod(F.hash("vec_id"), F.lit(own[1])))
-        copied = placed.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
-        return copied.select("*", F.posexplode(parts).alias("list", "part")).drop("vector")
+        placed = vectors.withColumn(own[0], hash_bucket("vec_id", own[1]))
+        copied = placed.withColumn(other[0], every_bucket(other[1]))
+        parted = copied.select("*", F.posexplode(parts).alias("list", "part")).drop("vector")
+        return parted.groupBy("list", "block", "group")
 
     def entries(self, queries: DataFrame, select: Selection) -> DataFrame:
         """(query_id, vec_id, score, list): the entries that ``select`` picks from each block of each list."""
-        width, number_type = self.width, self.number_type
+        multiply = partial(_products, self.width, self.number_type)
 
         def scan(key: tuple, block: pa.Table, askers: pa.Table) -> pa.Table:
-            ids, nothing = arrays.numbers(block, "vec_id"), np.empty(0, np.int64)
-            matrix, wanted = (as_matrix(arrays.column(side, "part"), width).astype(number_type) for side in (block, askers))
-            products = (wanted[at : at + _QUERIES_PER_PRODUCT] @ matrix.T for at in range(0, len(askers), _QUERIES_PER_PRODUCT))
-            found = []
-            for query, scores in zip(askers.drop_columns("part").to_pylist(), (row for rows in products for row in rows)):
+            ids, found = arrays.numbers(block, "vec_id"), []
+            for query, scores in zip(askers.drop_columns("part").to_pylist(), multiply(askers, block)):
                 picked = select(query, ids, scores)
                 picked = picked[ids[picked] != query["vec_id"]]
                 found.append((ids[picked], scores[picked].astype(np.int64)))
-            hits = pair_batch(arrays.numbers(askers, "vec_id"), found or [(nothing, nothing)], ["vec_id", "score"])
+            query_ids = arrays.numbers(askers, "vec_id")
+            hits = pair_batch(query_ids, found or [(query_ids, query_ids)], ["vec_id", "score"])
             return pa.table(hits.append_column("list", pa.repeat(key[0], len(hits))))
 
-        block, group, tile = ("block", self.n_blocks), ("group", self.n_groups), ("list", "block", "group")
-        tiles = self._tiled(self.candidates, block, group).groupBy(*tile).cogroup(self._tiled(queries, group, block).groupBy(*tile))
+        block, group = ("block", self.n_blocks), ("group", self.n_groups)
+        tiles = self._tiled(self.candidates, block, group).cogroup(self._tiled(queries, group, block))
         return tiles.applyInArrow(scan, "query_id long, vec_id long, score long, list int")
 
     def totals(self, pairs: DataFrame) -> DataFrame:
         """(query_id, vec_id, score): the exact totals of some pairs."""
-        both = pairs.select(_PAIR).join(self.candidates, "vec_id").join(self.queries.toDF("query_id", "query"), "query_id")
+        queries = self.queries.toDF("query_id", "query")
+        both = pairs.select(_PAIR).join(self.candidates, "vec_id").join(queries, "query_id")
         terms = F.zip_with("vector", "query", lambda a, b: F.coalesce(a * b, F.lit(0)))
-        return both.select(*_PAIR, F.aggregate(terms, F.lit(0).cast("long"), lambda a, b: a + b).alias("score"))
+        total = F.aggregate(terms, F.lit(0).cast("long"), lambda a, b: a + b)
+        return both.select(*_PAIR, total.alias("score"))
 
 
 def _bounds(best: DataFrame) -> DataFrame:
@@ -125,7 +139,31 @@ def _bounds(best: DataFrame) -> DataFrame:
     return best.groupBy("query_id").agg(*named(bound=F.min("score"), last_id=F.max_by("vec_id", "rank")))
 
 
-def top_inner_products(candidates: DataFrame, queries: DataFrame, config: ThresholdConfig = ThresholdConfig()) -> DataFrame:
+def _cutoffs(best: DataFrame, n_lists: int) -> DataFrame:
+    """Each query's bound divided among the lists. A candidate after ``last_id`` has to beat the bound."""
+
+    def share(total: Column) -> Column:
+        return F.call_function("div", total + F.pmod(-total, F.lit(n_lists)), F.lit(n_lists))
+
+    shares = named(cutoff=share(F.col("bound")), later_cutoff=share(F.col("bound") + 1))
+    return _bounds(best).select("query_id", "last_id", *shares)
+
+
+def _still_open(seen: DataFrame, cutoffs: DataFrame, best: DataFrame) -> DataFrame:
+    """The partly seen pairs that would reach the bound if each missing entry were just under its cutoff."""
+    limits = materialize(cutoffs.join(_bounds(best).drop("last_id"), "query_id"))
+    cutoff = F.when(F.col("vec_id") <= F.col("last_id"), F.col("cutoff")).otherwise(F.col("later_cutoff"))
+    at_most = F.col("score") + F.col("n_missing") * (cutoff - 1)
+    return seen.where("n_missing > 0").join(limits, "query_id").where(at_most >= F.col("bound"))
+
+
+def _improved(best: DataFrame, scored: DataFrame, k: int) -> DataFrame:
+    return best_per_query(best.drop("rank").union(scored).distinct(), k)
+
+
+def top_inner_products(
+    candidates: DataFrame, queries: DataFrame, config: ThresholdConfig = ThresholdConfig()
+) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` highest integer inner products, exactly.
 
     Both inputs are (vec_id, embedding). Ties go to the smaller id. A query never finds its own id, and
@@ -139,22 +177,16 @@ def top_inner_products(candidates: DataFrame, queries: DataFrame, config: Thresh
         # Equal vectors tie, so only their first k can ever be returned, or one more if one is the query.
         copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
         useful = _quantised(candidates, config.scale).withColumn("copy", copy).where(F.col("copy") <= k + 1)
-        lists = _ScoreLists(materialize(_quantised(queries, config.scale)), materialize(useful.drop("copy")), n_lists)
+        asked = materialize(_quantised(queries, config.scale))
+        lists = _ScoreLists(asked, materialize(useful.drop("copy")), n_lists)
 
-        heads = best_per_query(lists.entries(lists.queries, partial(_head, head)), head, "list")
+        heads = best_per_query(lists.entries(asked, partial(_head, head)), head, "list")
         best = materialize(best_per_query(lists.totals(heads.select(_PAIR).distinct()), k))
 
-        # A candidate with a later id than the last place has to beat the bound, not just reach it.
-        cutoff, later_cutoff = (F.expr(f"({least} + pmod(-({least}), {n_lists})) div {n_lists}") for least in ("bound", "bound + 1"))
-        cutoffs = materialize(_bounds(best).select("query_id", "last_id", *named(cutoff=cutoff, later_cutoff=later_cutoff)))
-        informed = lists.queries.join(cutoffs.withColumnRenamed("query_id", "vec_id"), "vec_id")
+        cutoffs = materialize(_cutoffs(best, n_lists))
+        informed = asked.join(cutoffs.withColumnRenamed("query_id", "vec_id"), "vec_id")
         sums = named(score=F.sum("score"), n_missing=n_lists - F.count("*"))
         seen = materialize(lists.entries(informed, _above_cutoff).groupBy(_PAIR).agg(*sums))
-        complete = seen.where("n_missing = 0").drop("n_missing")
-        best = materialize(best_per_query(best.drop("rank").union(complete).distinct(), k))
-
-        limits = materialize(cutoffs.join(_bounds(best).drop("last_id"), "query_id"))
-        most_missing = F.when(F.col("vec_id") <= F.col("last_id"), F.col("cutoff")).otherwise(F.col("later_cutoff")) - 1
-        open_pairs = seen.where("n_missing > 0").join(limits, "query_id")
-        remaining = open_pairs.where(F.col("score") + F.col("n_missing") * most_missing >= F.col("bound"))
-        return keep(best_per_query(best.drop("rank").union(lists.totals(remaining)).distinct(), k))
+        best = materialize(_improved(best, seen.where("n_missing = 0").drop("n_missing"), k))
+
+        return keep(_improved(best, lists.totals(_still_open(seen, cutoffs, best)), k))

@@ -13,9 +13,10 @@ def finite_vectors(embeddings: DataFrame) -> DataFrame:
 
     Those need an id and a vector of finite numbers. An id that repeats keeps its greatest vector.
     """
-    vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    is_finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    return vectors.where(F.col("vec_id").isNotNull() & is_finite).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    vector = F.col("embedding").cast("array<double>")
+    is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    usable = embeddings.where(F.isnotnull("vec_id") & is_finite)
+    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
 
 
 def as_matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
@@ -28,11 +29,14 @@ def as_matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
 
 def highest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Where the ``k`` highest scores are, best first and with ties to the smaller id."""
-    contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+    least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+    contenders = np.flatnonzero(scores >= least)
     return contenders[np.lexsort([ids[contenders], -scores[contenders]])[:k]]
 
 
-def pair_batch(query_ids: np.ndarray, found: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
+def pair_batch(
+    query_ids: np.ndarray, found: list[tuple[np.ndarray, ...]], names: list[str]
+) -> pa.RecordBatch:
     """One row per query and hit, from each query's columns of hits."""
     repeated = query_ids[arrays.owners([len(hits[0]) for hits in found])]
     return pa.record_batch([repeated, *map(np.concatenate, zip(*found))], ["query_id", *names])
@@ -42,4 +46,5 @@ def best_per_query(scored: DataFrame, k: int, *within: str) -> DataFrame:
     """Rank rows (query_id, vec_id, score) from 1 and keep ``k`` per query. Tasks prune before shuffling."""
     order = Window.partitionBy("query_id", *within).orderBy(F.desc("score"), "vec_id")
     others = [name for name in scored.columns if name != "query_id"]
-    return scored.select("query_id", F.row_number().over(order).alias("rank"), *others).where(F.col("rank") <= k)
+    ranked = scored.select("query_id", F.row_number().over(order).alias("rank"), *others)
+    return ranked.where(F.col("rank") <= k)

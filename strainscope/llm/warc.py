@@ -103,7 +103,8 @@ def _write_files(records: DataFrame, path: str, dictionary: bytes, date: str, le
         compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), None, True)
         opening = warc_format.skippable_frame(zstandard.compress(dictionary), warc_format.DICTIONARY_MAGIC)
         for batch in batches:
-            frames = (compressor.compress(warc_format.render_record(page, date)) for page in batch.to_pylist())
+            rendered = (warc_format.render_record(page, date) for page in batch.to_pylist())
+            frames = map(compressor.compress, rendered)
             yield pa.record_batch({"frames": [b"".join([opening, *frames])]})
             opening = b""
 
@@ -138,8 +139,9 @@ def write_archives(
         n_pages, n_bytes = index.agg(F.count("*"), F.sum("payload_bytes")).first()
         dictionary = _train_dictionary(pages, n_pages, date, config)
         is_revisit = (F.col("original.key") != F.col("key")) | (F.col("copy") > 0)
+        n_files = partitions_for(spark, n_bytes or 0, _MIN_FILE_BYTES, config.file_bytes)
         records = (
-            described.repartition(partitions_for(spark, n_bytes or 0, _MIN_FILE_BYTES, config.file_bytes), "key")
+            described.repartition(n_files, "key")
             .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1)
             .join(_find_originals(index, config.min_revisit_bytes), "key", "left")
             .withColumn("original", F.when(is_revisit, F.col("original")))

@@ -61,14 +61,15 @@ def _anchor_runs(data: np.ndarray, window: int, substring: int) -> tuple[np.ndar
 
 
 def _text_runs(window: int, substring: int, texts: pa.RecordBatch) -> np.ndarray:
-    """Rows of anchor, whether it is known to recur, the text's place, offset, windows and whether it opens."""
+    """Rows of anchor, whether it is known to recur, the text's place, offset, windows and opening."""
     data, bounds = arrays.text_bytes(texts["content"])
     run_starts, anchors, recurs = _anchor_runs(data, window, substring)
     starts = np.insert(run_starts, np.searchsorted(run_starts, bounds[:-1]), bounds[:-1])
     run, row = (np.searchsorted(known, starts, "right") - 1 for known in (run_starts, bounds))
     counts = np.minimum(np.append(starts[1:], len(data)), bounds[row + 1] - window + 1) - starts
     starts, run, row, counts = (values[counts > 0] for values in (starts, run, row, counts))
-    anchors, opens = (arrays.scramble(anchors[run].view(np.uint64)) >> 8).view(np.int64), np.ones(len(run), bool)
+    anchors = (arrays.scramble(anchors[run].view(np.uint64)) >> 8).view(np.int64)
+    opens = np.ones(len(run), bool)
     for step in range(1, _OPENING_RADIUS + 1):
         apart = row[step:] != row[:-step]
         opens[step:] &= apart | (anchors[step:] <= anchors[:-step])
@@ -83,7 +84,8 @@ def _recurring_runs(runs: np.ndarray) -> pa.Table:
     places, details = runs[2:5], np.rec.fromarrays(runs[[0, 5, 6, 7]], _RUN).view(np.uint8)
     firsts = np.flatnonzero(arrays.changes(*places))
     bounds = np.append(firsts * _RUN.itemsize, len(details)).astype(np.int32)
-    joined = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(bounds), pa.py_buffer(details)])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(details)]
+    joined = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
     return pa.table([*places[:, firsts], joined], [*PLACE, "runs"])
 
 
@@ -114,7 +116,8 @@ def candidate_passages(texts: DataFrame, window: int, substring: int) -> DataFra
     its passages again.
     """
     texts = texts.where(F.length("content") >= window)
-    runs = materialize(find_recurring(texts, "content", partial(_text_runs, window, substring), _recurring_runs, _RUNS))
+    runs_of = partial(_text_runs, window, substring)
+    runs = materialize(find_recurring(texts, "content", runs_of, _recurring_runs, _RUNS))
     joined = F.listagg("runs").alias("runs")
     marked = texts.join(runs.repartition(*PLACE).groupBy(PLACE).agg(joined), PLACE)
     return marked.mapInArrow(partial(_cut_passages, window), _PASSAGES)

@@ -23,12 +23,14 @@ def split_words(texts: pa.Array) -> Words:
     parts = pc.ascii_split_whitespace(texts.fill_null(""))
     is_word = pc.binary_length(parts.flatten()).to_numpy() > 0
     coded = parts.flatten().dictionary_encode()
-    return Words(coded.dictionary, pc.list_parent_indices(parts).to_numpy()[is_word], coded.indices.to_numpy()[is_word])
+    owners, codes = pc.list_parent_indices(parts).to_numpy(), coded.indices.to_numpy()
+    return Words(coded.dictionary, owners[is_word], codes[is_word])
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string, the same on every machine."""
-    return np.fromiter(map(xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64, len(strings))
+    contents = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(strings))
 
 
 def shingles(hashes: np.ndarray, texts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -47,7 +47,7 @@ def odd_rows():
         (904, prose("one text", 40), "en", "web"),
         (904, prose("another text", 40), "en", "web"),
         (905, prose("long", 60_000), "en", "web"),
-        (-7, "\x00 😀  a  b   c\r\n <|endoftext|>  it's 12", "es", "web"),
+        (-7, "\x00 😀 \u00a0a\u2003 b   c\r\n <|endoftext|>  it's 12", "es", "web"),
     ]
 
 

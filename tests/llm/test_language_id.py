@@ -25,7 +25,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, transitions = np.zeros((11, 3)), np.zeros((3, 3))
     for places in filter(len, np.split(np.arange(11), np.cumsum(lengths))):
         paths = np.array(list(product(range(3), repeat=len(places))))
-        weights = potentials[places, paths].prod(1) * np.exp(chain.transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        moves = chain.transitions[paths[:, :-1], paths[:, 1:]]
+        weights = potentials[places, paths].prod(axis=1) * np.exp(moves.sum(axis=1))
         for path, probability in zip(paths, weights / weights.sum()):
             marginals[places, path] += probability
             np.add.at(transitions, (path[:-1], path[1:]), probability)

@@ -38,7 +38,7 @@ def test_a_larger_budget_extends_the_same_stream_of_epochs(spark, encode):
     rows = [(n, prose(n, 5 + n % 20)) for n in range(120)]
     supply, docs = sum(len(encode(text)) for _, text in rows), documents(spark, rows)
     recipe = Recipe(corpus_share=1.5, max_epochs=3)
-    recipes = recipe, replace(recipe, corpus_share=1.8), replace(recipe, corpus_share=2.5), replace(recipe, seed=1)
+    recipes = [*(replace(recipe, corpus_share=share) for share in (1.5, 1.8, 2.5)), replace(recipe, seed=1)]
     mixes = [mix_sources(docs, each).collect() for each in recipes]
     for each, mix in zip(recipes, mixes):
         assert sum(row.n_budgeted for row in mix) == round(each.corpus_share * supply)
@@ -53,7 +53,9 @@ def test_odd_rows_and_clashing_columns(spark, encode):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (1, "left out", "fr", "web")]))
     mix = mix_sources(docs, Recipe({"lost": ["unknown"]}, {(ANY, "fr"): 0}, corpus_share=9)).collect()
     expected = [
-        (*row, "other" if row[3] else "lost", epoch, len(encode(row[1]))) for row in odd_rows() for epoch in (0, 1)
+        (*row, "other" if row[3] else "lost", epoch, len(encode(row[1])))
+        for row in odd_rows()
+        for epoch in (0, 1)
     ]
     assert in_order((*row[:4], row.domain, row.epoch, row.n_tokens) for row in mix) == in_order(expected)
     assert {(row.row, row.path, row.quota) for row in mix} == {("mine",) * 3}

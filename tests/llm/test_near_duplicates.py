@@ -29,10 +29,15 @@ def brute_force(rows, width, threshold):
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
             groups = [groups[a] if group == groups[b] else group for group in groups]
-    ids = [[row[0] for row, own in zip(rows, groups) if own == group and row[0] is not None] for group in groups]
+    named = [(row[0], group) for row, group in zip(rows, groups) if row[0] is not None]
+    ids = [[doc_id for doc_id, own in named if own == group] for group in groups]
     return [(row[0], len(found), min(members, default=None)) for row, found, members in zip(rows, sets, ids)]
 
 
+def labels_of(rows):
+    return in_order((row.doc_id, row.n_shingles, row.component_id) for row in rows)
+
+
 def edited(text, n_edits, chance):
     text = list(text)
     for _ in range(n_edits):
@@ -66,21 +71,18 @@ def test_large_loose_and_chained_groups_across_tiles(spark, monkeypatch, width,
     texts += [words("frame", 60) + words(n, chance.randrange(90 // width**2 + 6)) for n in range(80)]
     texts += [chance.choices("xyz", k=chance.randrange(12)) for _ in range(60)]
     rows = list(zip(chance.sample(range(1000), len(texts)), map(" ".join, texts)))
-    found = label_near_duplicates(documents(spark, rows), width, threshold).select("doc_id", "n_shingles", "component_id")
-    assert in_order(found.collect()) == in_order(brute_force(rows, width, threshold))
+    labelled = label_near_duplicates(documents(spark, rows), width, threshold).collect()
+    assert labels_of(labelled) == in_order(brute_force(rows, width, threshold))
 
 
 def test_odd_rows_ties_and_clashing_columns(spark):
     counted = [f"w{n}" for n in range(14)]
-    rows = [
-        *odd_rows(),
-        (1000, prose("no id", 40).upper()),
-        (1, "É a"), (2, "é A"), (3, "É\x0bA\n"), (4, "É\u00a0a"),
-        (5, " ".join(counted)), (6, " ".join(counted[:12])), (7, " ".join(counted[3:])),
-    ]
+    short = ["É a", "é A", "É\x0bA\n", "É\u00a0a"]
+    at_and_below_threshold = [" ".join(part) for part in (counted, counted[:12], counted[3:])]
+    rows = [*enumerate(short + at_and_below_threshold, 1), *odd_rows(), (1000, prose("no id", 40).upper())]
     docs = with_clashing_columns(documents(spark, rows))
     labelled = label_near_duplicates(docs).collect()
-    assert in_order((r.doc_id, r.n_shingles, r.component_id) for r in labelled) == in_order(brute_force(rows, 5, 0.8))
+    assert labels_of(labelled) == in_order(brute_force(rows, 5, 0.8))
     assert {(row.doc, row.size, row.digest) for row in labelled} == {("mine",) * 3}
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

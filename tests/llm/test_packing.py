@@ -17,7 +17,7 @@ from strainscope.llm.packing import ID_TYPE, PackingConfig, pack_documents, piec
 from strainscope.llm.tables import read_table
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0  　aé漢😀7.,!$", "  ", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u2028\u3000aé漢😀7.,!$", "  ", "'s", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1)
 
 
@@ -29,7 +29,8 @@ def unpack(sequences):
         for piece in sequence.pieces:
             assert piece.offset == offset
             offset += piece.length
-            pieces[piece.doc_id, piece.copy, piece.doc_tokens].append((piece.start, ids[piece.offset : offset]))
+            document = piece.doc_id, piece.copy, piece.doc_tokens
+            pieces[document].append((piece.start, ids[piece.offset : offset]))
         assert offset == len(ids) == sequence.n_tokens
     return [(key[0], [n for _, ids in sorted(parts) for n in ids]) for key, parts in pieces.items()]
 
@@ -67,8 +68,8 @@ def test_round_trip_with_odd_rows(spark, encode):
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     for sequence in sequences:
         assert sequence.n_tokens <= 128
-        if sequence.size_class is not None:
-            assert [128 // piece.length for piece in sequence.pieces] == [sequence.size_class] * sequence.size_class
+        if size_class := sequence.size_class:
+            assert [128 // piece.length for piece in sequence.pieces] == [size_class] * size_class
     assert in_order(pack_documents(docs.repartition(7), config).collect()) == in_order(sequences)
 
 

@@ -11,7 +11,8 @@ LABELS = "doc_id long, quality int, toxic int"
 
 def test_each_stage_does_its_part(spark, folder_of, encode):
     original, passage = prose("original", 60), prose("passage", 55)
-    planted = [(400, original), (401, original), (402, f"{original} th"), (403, f"a {passage}"), (404, f"{prose(1, 50)}\n{passage}")]
+    copies = [(400, original), (401, original), (402, f"{original} th")]
+    planted = [*copies, (403, f"a {passage}"), (404, f"{prose(1, 50)}\n{passage}")]
     rows = [(n, example(n, n % 3)) for n in range(330)] + planted + odd_rows()
     labels = [(n, min(n % 3, 1), int(n % 3 == 1)) for n in range(300)] + [(None, 1, 0), (302, None, None)]
     tables = [with_clashing_columns(documents(spark, rows))]

@@ -29,15 +29,17 @@ def test_fit_recovers_the_weights_and_thresholds_of_simulated_ratings():
 
 def test_odd_rows_and_ratings(spark):
     rows = [(n, example(n, n % 3)) for n in range(330)] + odd_rows()
-    ratings = [(n, n % 3) for n in range(300)] + [(0, 2), (1, None), (None, 1), (2, 7), (900, 2), (903, 2), (999, 0)]
+    odd_ratings = [(0, 2), (1, None), (None, 1), (2, 7), (900, 2), (903, 2), (999, 0)]
+    ratings = spark.createDataFrame([(n, n % 3) for n in range(300)] + odd_ratings, RATINGS)
     docs = with_clashing_columns(documents(spark, rows))
-    model = quality.fit_quality_model(docs, spark.createDataFrame(ratings, RATINGS), QualityConfig(max_examples=200))
+    model = quality.fit_quality_model(docs, ratings, QualityConfig(max_examples=200))
     scored = quality.score_quality(docs, model).collect()
     by_id = {row.doc_id: row for row in scored}
     assert [round(by_id[n].expected_grade) for n in range(300, 330)] == [JUNK, TOXIC, CLEAN] * 10
     assert [by_id[n][-3:] for n in (900, 901, 902)] == [(0, 0, False)] * 3
     assert len(scored) == len(rows) and len({row[-3:] for row in scored if row.doc_id == 903}) == 1
-    assert in_order(quality.keep_accepted(docs, model).collect()) == in_order(r[:-3] for r in scored if r.accepted)
+    accepted = in_order(row[:-3] for row in scored if row.accepted)
+    assert in_order(quality.keep_accepted(docs, model).collect()) == accepted
     lenient = {row.doc_id for row in quality.keep_accepted(docs, model, min_grade=TOXIC).collect()}
     assert [n in lenient for n in (300, 301, 302)] == [False, True, True]
 
@@ -45,11 +47,13 @@ def test_odd_rows_and_ratings(spark):
 def test_without_ratings_every_text_with_words_is_kept(spark):
     model = quality.fit_quality_model(documents(spark, []), spark.createDataFrame([], RATINGS))
     assert quality.score_quality(documents(spark, []), model).collect() == []
-    assert [row.doc_id for row in quality.keep_accepted(documents(spark, [(1, "a"), (2, " ")]), model).collect()] == [1]
+    kept = quality.keep_accepted(documents(spark, [(1, "a"), (2, " ")]), model)
+    assert [row.doc_id for row in kept.collect()] == [1]
 
 
 def test_held_out_sample_documents_are_graded_in_order(spark, sample_dir):
-    docs, ratings = read_table(spark, sample_dir, "documents"), graded_ratings(read_table(spark, sample_dir, "labels"))
+    docs = read_table(spark, sample_dir, "documents")
+    ratings = graded_ratings(read_table(spark, sample_dir, "labels"))
     model = quality.fit_quality_model(docs, ratings.where("doc_id % 3 > 0"))
     scored = quality.score_quality(docs.join(ratings.where("doc_id % 3 = 0"), "doc_id"), model).toPandas()
     means = scored.groupby("grade")[["expected_grade", "accepted"]].mean()

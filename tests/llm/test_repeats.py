@@ -58,7 +58,8 @@ def test_merging_by_the_cover_sorts_the_suffixes(symbols, depth):
 
     reduced = names(symbols, 3)[cover.sample_positions(len(symbols))]
     positions = np.arange(len(symbols) - depth + 1)
-    sample_names = names(reduced, cover.reduced_depth(depth))[cover.reduced_positions(positions, len(symbols))]
+    needed = cover.reduced_positions(positions, len(symbols))
+    sample_names = names(reduced, cover.reduced_depth(depth))[needed]
     keys = cover.suffix_keys(np.array(symbols, np.int64), sample_names, positions, depth)
     assert np.array_equal(cover.merge_ranks(keys), names(symbols, depth))
 
@@ -69,10 +70,11 @@ def test_equals_brute_force_across_blocks_and_ranges(spark, many_small_parts, le
     texts = ["a" * (length + 1), "b" * length, "c" * 80_000, "xyz" * 50, "é" * 99, shared[: length - 1]]
     for n in range(60):
         start, bits = chance.randrange(2000), "".join(chance.choices("01", k=chance.randrange(300)))
-        texts.append(prose(n, chance.randrange(30)) + shared[start : start + chance.randrange(80, 300)] + bits)
+        texts.append(prose(n, chance.randrange(30)) + shared[start:][: chance.randrange(80, 300)] + bits)
     texts += [shared, shared, shared.replace("ä", "e", 9)]
     rows = list(zip(chance.sample(range(-500, 500), len(texts)), texts))
-    assert in_order(results_of(remove_repeats(documents(spark, rows), length))) == in_order(brute_force(rows, length))
+    cut = remove_repeats(documents(spark, rows), length)
+    assert in_order(results_of(cut)) == in_order(brute_force(rows, length))
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -84,7 +86,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_dropping_text_keeps_whole_characters(spark):
     passage = prose("passage", 60)
-    docs = documents(spark, [(1, f"é{passage}ä"), (2, f"new ©{passage}ö end"), (3, passage), (4, None), (5, "")])
+    docs = documents(spark, enumerate([f"é{passage}ä", f"new ©{passage}ö end", passage, None, ""], 1))
     left = drop_repeated_text(docs)
     assert left.dtypes == docs.dtypes
     expected = [(1, f"é{passage}ä", len(passage) + 2), (2, "new  end", 8), (4, None, None), (5, "", 0)]

@@ -74,15 +74,18 @@ def test_index_splits_crowded_cells_and_reaches_its_recall(spark, monkeypatch):
 
 def test_neighbor_query_has_exact_scores_and_high_recall(spark, sample_dir):
     vectors = {row.vec_id: row.embedding for row in read_table(spark, sample_dir, "embeddings").collect()}
-    found, expected = queries.approximate_neighbors(spark, sample_dir).collect(), brute_force(vectors, cosine, 50)
+    found = queries.approximate_neighbors(spark, sample_dir).collect()
+    expected = brute_force(vectors, cosine, 50)
     assert len(found) == len(expected) and recall(found, expected) >= 0.9
-    assert all(row.score == pytest.approx(cosine(vectors[row[0]], vectors[row[2]]), abs=1e-14) for row in found)
+    exact = [cosine(vectors[row.query_id], vectors[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, abs=1e-14)
 
 
-@pytest.mark.parametrize(("rows", "sound"), [(ODD_VECTORS, SOUND), ([], {}), ([(1, [1.0])], {})], ids=["odd", "none", "one"])
+@pytest.mark.parametrize(("rows", "sound"), [(ODD_VECTORS, SOUND), ([], {}), ([(1, [1.0])], {})])
 def test_neighbors_among_odd_vectors(spark, rows, sound):
     table = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS))
-    assert_same_neighbors(multi_index.nearest_neighbors(multi_index.build_index(table), table), brute_force(sound, cosine))
+    found = multi_index.nearest_neighbors(multi_index.build_index(table), table)
+    assert_same_neighbors(found, brute_force(sound, cosine))
 
 
 @pytest.mark.parametrize(("n_lists", "scale"), [(3, 0.004), (2, 1e6)], ids=["many ties", "beyond doubles"])
@@ -91,11 +94,12 @@ def test_threshold_search_is_exact_across_blocks(spark, monkeypatch, n_lists, sc
     monkeypatch.setattr(uniform_threshold, "MAX_BLOCK_QUERIES", 25)
     vectors = crowded_vectors(300, 5, scale) | {5: [0.0] * 5}
     table = spark.createDataFrame(vectors.items(), EMBEDDINGS)
-    found = top_inner_products(table, table.where("vec_id % 5 = 0"), ThresholdConfig(n_lists=n_lists, head_factor=1))
+    config = ThresholdConfig(n_lists=n_lists, head_factor=1)
+    found = top_inner_products(table, table.where("vec_id % 5 = 0"), config)
     assert sorted(found.collect()) == brute_force(vectors, integer_product, 5)
 
 
-@pytest.mark.parametrize(("rows", "sound"), [(ODD_VECTORS, SOUND | {4: [0.0], 5: []}), ([], {})], ids=["odd", "none"])
+@pytest.mark.parametrize(("rows", "sound"), [(ODD_VECTORS, SOUND | {4: [0.0], 5: []}), ([], {})])
 def test_inner_products_among_odd_vectors(spark, rows, sound):
     table = with_clashing_columns(spark.createDataFrame(rows, EMBEDDINGS))
     assert sorted(top_inner_products(table, table).collect()) == brute_force(sound, integer_product)

@@ -60,7 +60,8 @@ def test_each_file_starts_with_a_dictionary_that_shrinks_single_records(spark, t
         magic, size = struct.unpack_from("<II", content)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
         frame = content[record.offset : record.offset + record.stored_bytes]
-        assert magic == 0x184D2A5D and zstandard.get_frame_parameters(frame).dict_id == dictionary.dict_id() > 0
+        assert magic == 0x184D2A5D
+        assert zstandard.get_frame_parameters(frame).dict_id == dictionary.dict_id() > 0
         text = zstandard.ZstdDecompressor(dictionary).decompress(frame)
         assert text.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-03-04T00:00:00Z\r\n" in text
         assert text.endswith(pages[record.page_id][2].encode() + b"\r\n\r\n")
