@@ -58,5 +58,7 @@ def find_recurring(
         entries[1] |= counts[which] > 1
         return summarize(entries)
 
-    buckets = texts.mapInArrow(scatter, "bucket long, entries binary").groupBy("bucket")
+    # Where an entry goes depends on its batch, so a retried task has to form the same batches.
+    ordered = texts.sortWithinPartitions(texts.drop(text_column).columns)
+    buckets = ordered.mapInArrow(scatter, "bucket long, entries binary").groupBy("bucket")
     return buckets.applyInArrow(count, schema)
