@@ -33,6 +33,7 @@ _WORDS_PER_STEP = 1 << 12
 _MIN_LEXICON_COUNT = 3
 _LEXICON_BANDS = 4
 _STRETCHES_PER_SEQUENCE = 3
+_OVERSAMPLING = 8
 
 
 @dataclass(frozen=True)
@@ -104,8 +105,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["lang", "word", "n"])
 
 
-def _build_lexicon(counts: DataFrame, totals: DataFrame, config: LanguageConfig) -> pa.Table:
+def _build_lexicon(labelled: DataFrame, config: LanguageConfig) -> pa.Table:
     """(word, tag): the tag tells in which language a common word is most at home, and how clearly."""
+    by_batch = labelled.mapInArrow(_count_words, "lang string, word string, n long")
+    counts = materialize(by_batch.groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     rates = counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
     common = rates.where((F.col("n") >= _MIN_LEXICON_COUNT) & (F.col("rate") * config.lexicon_words >= 1))
     home = F.max(F.struct("rate", "lang"))["lang"]
@@ -113,9 +117,13 @@ def _build_lexicon(counts: DataFrame, totals: DataFrame, config: LanguageConfig)
     return common.groupBy("word").agg(F.xxhash64(home, clarity).alias("tag")).toArrow().combine_chunks()
 
 
-def _sample_stretches(labelled: DataFrame, per_language: int, config: LanguageConfig) -> pa.Table:
-    """(lang, text) in a seeded order. Every task keeps only its own best few before the shuffle."""
-    drawn = labelled.withColumn("draw", F.xxhash64(F.lit(config.seed), "text"))
+def _sample_stretches(
+    labelled: DataFrame, sizes: DataFrame, per_language: int, config: LanguageConfig
+) -> pa.Table:
+    """Distinct (lang, text) in a seeded order. Only a few times as many as are needed get shuffled."""
+    hashed = labelled.withColumn("draw", F.xxhash64(F.lit(config.seed), "text"))
+    is_drawn = F.pmod("draw", "n_docs") < _OVERSAMPLING * per_language
+    drawn = hashed.join(F.broadcast(sizes), "lang").where(is_drawn)
     start = 1 + F.pmod("draw", F.greatest(F.length("text") - config.example_chars, F.lit(1))).cast("int")
     stretches = drawn.withColumn("text", F.substring("text", start, config.example_chars))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
@@ -147,13 +155,12 @@ def fit_language_model(docs: DataFrame, config: LanguageConfig = LanguageConfig(
     """Learn from the ``text`` and ``lang`` of documents. Rows that lack either, or letters, are ignored."""
     labelled = docs.select("lang", "text").dropna()
     with workspace(docs.sparkSession):
-        by_batch = labelled.mapInArrow(_count_words, "lang string, word string, n long")
-        counts = materialize(by_batch.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-        totals = materialize(counts.groupBy("lang").agg(F.sum("n").alias("total")))
-        if (n_languages := totals.count()) > MAX_LANGUAGES:
+        sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("n_docs")))
+        if (n_languages := sizes.count()) > MAX_LANGUAGES:
             raise ValueError(f"{n_languages} languages are more than the {MAX_LANGUAGES} that a model holds")
-        lexicon = _build_lexicon(counts, totals, config)
-        sample = _sample_stretches(labelled, max(1, config.max_examples // max(1, n_languages)), config)
+        lexicon = _build_lexicon(labelled, config)
+        per_language = max(1, config.max_examples // max(1, n_languages))
+        sample = _sample_stretches(labelled, sizes, per_language, config)
     return _fit_on_spliced_text(sample, lexicon, config)
 
 
