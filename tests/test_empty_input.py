@@ -5,7 +5,7 @@ import pytest
 from strainscope.operators.factorization import NoModelError
 from tests.helpers import QUERIES, STATEMENTS
 
-CHOOSE_A_MODEL = ["learn_factors", "logs_to_targeted_clusters"]
+CHOOSE_A_MODEL = ["learn_factors", "logs_to_targeted_clusters", "hand_over_stages_as_text"]
 OTHERS = sorted(QUERIES.keys() - STATEMENTS.keys() - {*CHOOSE_A_MODEL, "tune_factor_grid"})
 
 
