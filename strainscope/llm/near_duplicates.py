@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from strainscope.llm import arrays
-from strainscope.llm.recurrence import find_recurring
+from strainscope.llm.recurrence import RecurrenceTest
 from strainscope.llm.rows import boxed, document_key, named, unboxed
 from strainscope.llm.session import workspace
 from strainscope.llm.set_join import similar_groups
@@ -33,6 +33,7 @@ _SETS = "doc long, variant long, doc_id long, size long, digest binary, elements
 
 # The share of hashes that is probed, as a multiple of the share that a linked document may lack.
 _PROBE_FACTOR = 1.75
+_BYTES_PER_WORD = 6
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -45,16 +46,29 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield found[arrays.changes(found)]
 
 
-def _probes(width: int, limit: int, docs: pa.RecordBatch) -> np.ndarray:
-    probed = [found[found <= limit] for found in _shingle_sets(docs["text"], width)]
-    hashes, row = (np.concatenate(probed) >> 8).view(np.int64), arrays.owners([*map(len, probed)])
-    return np.array([hashes, np.zeros_like(hashes), *(arrays.numbers(docs, name)[row] for name in _KEY)])
+class _UnsharedShingles(RecurrenceTest):
+    """Counts, among a fixed share of all hashes, each document's shingles that no other one has."""
 
+    schema = "doc long, variant long, n_unshared long"
 
-def _count_unshared(probes: np.ndarray) -> pa.Table:
-    doc, variant = probes[2:, probes[1] == 0]
-    starts = np.flatnonzero(arrays.changes(doc, variant))
-    return pa.table([doc[starts], variant[starts], np.diff(starts, append=len(doc))], [*_KEY, "n_unshared"])
+    def __init__(self, width: int, threshold: Fraction) -> None:
+        share = min(1, _PROBE_FACTOR * (1 - threshold))
+        self.width, self.limit = width, min(int(share * 2**64), 2**64 - 1)
+        self.entries_per_byte = share / _BYTES_PER_WORD
+
+    def draw(self, texts: pa.RecordBatch) -> np.ndarray:
+        probed = [found[found <= self.limit] for found in _shingle_sets(texts["text"], self.width)]
+        hashes, row = (np.concatenate(probed) >> 8).view(np.int64), arrays.owners([*map(len, probed)])
+        return np.array([hashes, 0 * hashes, *(arrays.numbers(texts, name)[row] for name in _KEY)])
+
+    def report(self, entries: np.ndarray) -> np.ndarray:
+        doc, variant = entries[2:, entries[1] == 0]
+        starts = np.flatnonzero(arrays.changes(doc, variant))
+        return np.array([doc[starts], variant[starts], np.diff(starts, append=len(doc))])
+
+    def summarize(self, reports: np.ndarray) -> pa.Table:
+        documents = pa.table([*reports], [*_KEY, "n"]).group_by(_KEY, use_threads=False)
+        return documents.aggregate([("n", "sum")]).rename_columns({"n_sum": "n_unshared"})
 
 
 def _describe_sets(
@@ -76,9 +90,7 @@ def _describe_sets(
 def _screened_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each document's key, id and set size, and the set's digest and elements if it may have a link."""
     texts = docs.select(*named(**document_key()), F.col("doc_id").cast("long"), "text")
-    probes = partial(_probes, width, min(int(_PROBE_FACTOR * (1 - threshold) * 2**64), 2**64 - 1))
-    counts = find_recurring(texts, "text", probes, _count_unshared, "doc long, variant long, n_unshared long")
-    unshared = materialize(counts.groupBy(_KEY).agg(F.sum("n_unshared").alias("n_unshared")))
+    unshared = materialize(_UnsharedShingles(width, threshold).run(texts.drop("doc_id"), "text"))
     return texts.join(unshared, _KEY, "left").mapInArrow(partial(_describe_sets, width, threshold), _SETS)
 
 

@@ -1,10 +1,11 @@
-"""Tell which of the hashes drawn from a corpus occur more than once.
+"""Tell each text which of the hashes drawn from it occur more than once in the corpus.
 
-There are dozens of hashes for every kilobyte of text, so they cross the shuffle packed, in one
-value per batch and bucket.
+There are dozens of hashes for every kilobyte of text. They cross both shuffles, to the bucket that
+counts them and back to their text, packed in one value per sender and receiver.
 """
 
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,51 +15,77 @@ from pyspark.sql import functions as F
 from strainscope.llm import arrays
 from strainscope.runtime import partitions_for
 
-# Text whose hashes one task counts.
-MIN_BUCKET_BYTES = 1 << 20
-MAX_BUCKET_BYTES = 1 << 24
+# Hashes that one task counts.
+MIN_BUCKET_ENTRIES = 1 << 16
+MAX_BUCKET_ENTRIES = 1 << 19
 
+_PACKED = "bucket long, entries binary"
 
-def _by_bucket(entries: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """Send one entry per hash to the hash's bucket. The others are known to recur and go anywhere."""
-    hashes, which, counts = np.unique(entries[0], return_inverse=True, return_counts=True)
-    entries[1] |= counts[which] > 1
-    witness = np.empty(len(hashes), np.int64)
-    witness[which] = np.arange(len(which))
-    bucket = entries[3] % n_buckets
-    bucket[witness] = hashes % n_buckets
+
+def _packed(entries: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(arrays.changes(bucket[order]))
-    packed = [arrays.pack(*entries[:, part]) for part in np.split(order, starts[1:])]
-    return pa.record_batch({"bucket": bucket[order[starts]], "entries": packed})
-
-
-def find_recurring(
-    texts: DataFrame,
-    text_column: str,
-    entries_of: Callable[[pa.RecordBatch], np.ndarray],
-    summarize: Callable[[np.ndarray], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Draw entries from batches of texts, flag them and summarize each bucket.
-
-    Entries are the columns of an array whose rows are the hash, whether it recurs, doc, variant and
-    anything else. ``summarize`` gets each entry once, flagged if another has the same hash. However
-    common a hash is, it reaches its bucket only once per batch.
+    values = [arrays.pack(*entries[:, part]) for part in np.split(order, starts)[1:]]
+    return pa.record_batch({"bucket": bucket[order[starts]], "entries": pa.array(values, pa.binary())})
+
+
+def _flag_recurring(entries: np.ndarray) -> np.ndarray:
+    """Flag the entries whose hash another one has too, and return the index of one entry per hash."""
+    _, which, counts = np.unique(entries[0], return_inverse=True, return_counts=True)
+    entries[1] |= counts[which] > 1
+    witnesses = np.empty(len(counts), np.int64)
+    witnesses[which] = np.arange(len(which))
+    return witnesses
+
+
+class RecurrenceTest(ABC):
+    """A subclass says which hashes to draw from a text, and what to make of the answers.
+
+    Entries are the columns of an array. ``schema`` describes the rows of ``summarize``, and
+    ``entries_per_byte`` is an estimate that sizes the buckets.
     """
-    n_bytes = texts.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    n_buckets = partitions_for(texts.sparkSession, n_bytes, MIN_BUCKET_BYTES, MAX_BUCKET_BYTES)
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_by_bucket(entries, n_buckets) for entries in map(entries_of, batches) if entries.size)
-
-    def count(bucket: pa.Table) -> pa.Table:
-        entries = np.hstack([arrays.unpack(packed) for packed in bucket["entries"].to_pylist()])
-        _, which, counts = np.unique(entries[0], return_inverse=True, return_counts=True)
-        entries[1] |= counts[which] > 1
-        return summarize(entries)
-
-    # Where an entry goes depends on its batch, so a retried task has to form the same batches.
-    ordered = texts.sortWithinPartitions(texts.drop(text_column).columns)
-    buckets = ordered.mapInArrow(scatter, "bucket long, entries binary").groupBy("bucket")
-    return buckets.applyInArrow(count, schema)
+
+    schema: str
+    entries_per_byte: float
+
+    @abstractmethod
+    def draw(self, texts: pa.RecordBatch) -> np.ndarray:
+        """Entries of a hash, whether it is known to recur, doc, variant and anything else."""
+
+    @abstractmethod
+    def report(self, entries: np.ndarray) -> np.ndarray:
+        """What to send back for a bucket's flagged entries: doc, variant and anything else."""
+
+    @abstractmethod
+    def summarize(self, reports: np.ndarray) -> pa.Table:
+        """The result for some documents, from all that was reported for them."""
+
+    def run(self, texts: DataFrame, text_column: str) -> DataFrame:
+        """Test texts whose other columns, doc and variant among them, are numbers that identify them."""
+        keys = texts.drop(text_column).columns
+        n_bytes = texts.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+        n_entries = int(n_bytes * self.entries_per_byte)
+        n_buckets = partitions_for(texts.sparkSession, n_entries, MIN_BUCKET_ENTRIES, MAX_BUCKET_ENTRIES)
+
+        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                is_distinct = arrays.changes(*(arrays.numbers(batch, key) for key in keys))
+                entries = self.draw(batch.filter(is_distinct))
+                # A hash reaches its bucket once per batch. Its other entries are flagged, and go anywhere.
+                witnesses, bucket = _flag_recurring(entries), entries[3] % n_buckets
+                bucket[witnesses] = entries[0, witnesses] % n_buckets
+                yield _packed(entries, bucket)
+
+        def count(bucket: pa.Table) -> pa.Table:
+            entries = np.hstack([*map(arrays.unpack, bucket["entries"].to_pylist())])
+            _flag_recurring(entries)
+            reports = self.report(entries)
+            return pa.table(_packed(reports, reports[1] % n_buckets))
+
+        def gather(bucket: pa.Table) -> pa.Table:
+            return self.summarize(np.hstack([*map(arrays.unpack, bucket["entries"].to_pylist())]))
+
+        # Where an entry goes depends on its batch, so a retried task has to form the same batches.
+        scattered = texts.sortWithinPartitions(keys).mapInArrow(scatter, _PACKED)
+        counted = scattered.groupBy("bucket").applyInArrow(count, _PACKED)
+        return counted.groupBy("bucket").applyInArrow(gather, self.schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strainscope.llm import arrays
-from strainscope.llm.recurrence import find_recurring
+from strainscope.llm.recurrence import RecurrenceTest
 from strainscope.runtime import materialize
 
 PLACE = ["doc", "variant", "start"]
@@ -29,9 +29,9 @@ MAX_PASSAGE_WINDOWS = 1 << 12
 _OPENING_RADIUS = 16
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_RUN = np.dtype([("anchor", "i8"), ("offset", "i4"), ("n_windows", "i4"), ("opens", "?")])
+_SIGNATURE_SHIFT = 24
+_RUN = np.dtype([("offset", "i4"), ("n_windows", "i4"), ("opens", "?"), ("anchor", "u4")])
 _PASSAGES = "doc long, variant long, start long, content binary, signature long"
-_RUNS = "doc long, variant long, start long, runs binary"
 
 
 def _doubling_steps(length: int) -> Iterator[int]:
@@ -60,33 +60,48 @@ def _anchor_runs(data: np.ndarray, window: int, substring: int) -> tuple[np.ndar
     return starts[whole], anchors[whole], np.logical_or.reduceat(recurs, whole)
 
 
-def _text_runs(window: int, substring: int, texts: pa.RecordBatch) -> np.ndarray:
-    """Rows of anchor, whether it is known to recur, the text's place, offset, windows and opening."""
-    data, bounds = arrays.text_bytes(texts["content"])
-    run_starts, anchors, recurs = _anchor_runs(data, window, substring)
-    starts = np.insert(run_starts, np.searchsorted(run_starts, bounds[:-1]), bounds[:-1])
-    run, row = (np.searchsorted(known, starts, "right") - 1 for known in (run_starts, bounds))
-    counts = np.minimum(np.append(starts[1:], len(data)), bounds[row + 1] - window + 1) - starts
-    starts, run, row, counts = (values[counts > 0] for values in (starts, run, row, counts))
-    anchors = (arrays.scramble(anchors[run].view(np.uint64)) >> 8).view(np.int64)
-    opens = np.ones(len(run), bool)
+def _openings(anchors: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Which anchors are the least among their neighbours in the same text."""
+    opens = np.ones(len(anchors), bool)
     for step in range(1, _OPENING_RADIUS + 1):
         apart = row[step:] != row[:-step]
         opens[step:] &= apart | (anchors[step:] <= anchors[:-step])
         opens[:-step] &= apart | (anchors[:-step] <= anchors[step:])
-    places = (arrays.numbers(texts, name)[row] for name in PLACE)
-    return np.array([anchors, recurs[run], *places, starts - bounds[row], counts, opens])
+    return opens
 
 
-def _recurring_runs(runs: np.ndarray) -> pa.Table:
-    """One row for each text's recurring runs, which are laid end to end as ``_RUN`` records."""
-    runs = runs[:, runs[1] > 0]
-    places, details = runs[2:5], np.rec.fromarrays(runs[[0, 5, 6, 7]], _RUN).view(np.uint8)
-    firsts = np.flatnonzero(arrays.changes(*places))
-    bounds = np.append(firsts * _RUN.itemsize, len(details)).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(details)]
-    joined = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
-    return pa.table([*places[:, firsts], joined], [*PLACE, "runs"])
+class _RecurringRuns(RecurrenceTest):
+    """Lists each text's runs of windows whose anchor recurs, as ``_RUN`` records laid end to end."""
+
+    schema = "doc long, variant long, start long, runs binary"
+
+    def __init__(self, window: int, substring: int) -> None:
+        self.window, self.substring = window, substring
+        self.entries_per_byte = 2 / (window - substring + 2)
+
+    def draw(self, texts: pa.RecordBatch) -> np.ndarray:
+        data, bounds = arrays.text_bytes(texts["content"])
+        run_starts, anchors, recurs = _anchor_runs(data, self.window, self.substring)
+        starts = np.insert(run_starts, np.searchsorted(run_starts, bounds[:-1]), bounds[:-1])
+        run, row = (np.searchsorted(known, starts, "right") - 1 for known in (run_starts, bounds))
+        counts = np.minimum(np.append(starts[1:], len(data)), bounds[row + 1] - self.window + 1) - starts
+        starts, run, row, counts = (values[counts > 0] for values in (starts, run, row, counts))
+        anchors = (arrays.scramble(anchors[run].view(np.uint64)) >> 8).view(np.int64)
+        places = (arrays.numbers(texts, name)[row] for name in PLACE)
+        details = starts - bounds[row], counts, _openings(anchors, row)
+        return np.array([anchors, recurs[run], *places, *details])
+
+    def report(self, entries: np.ndarray) -> np.ndarray:
+        anchors, _, *details = entries[:, entries[1] > 0]
+        return np.array([*details, anchors >> _SIGNATURE_SHIFT])
+
+    def summarize(self, reports: np.ndarray) -> pa.Table:
+        places, details = np.split(reports[:, np.lexsort(reports[: len(PLACE)])], [len(PLACE)])
+        firsts, records = np.flatnonzero(arrays.changes(*places)), np.rec.fromarrays(details, _RUN)
+        bounds = (np.append(firsts, len(records)) * _RUN.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(records.view(np.uint8))]
+        runs = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+        return pa.table([*places[:, firsts], runs], [*PLACE, "runs"])
 
 
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +119,7 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         end = offset + np.minimum(lengths[whole] - skipped, MAX_PASSAGE_WINDOWS) + window - 1
         content = [data[a:b].tobytes() for a, b in zip(offset.tolist(), end.tolist())]
         doc, variant, start = (arrays.numbers(texts, name)[row] for name in PLACE)
-        columns = [doc, variant, start + offset - bounds[row], content, signatures[whole]]
+        columns = [doc, variant, start + offset - bounds[row], content, signatures[whole].astype(np.int64)]
         yield pa.record_batch(columns, [*PLACE, "content", "signature"])
 
 
@@ -116,8 +131,5 @@ def candidate_passages(texts: DataFrame, window: int, substring: int) -> DataFra
     its passages again.
     """
     texts = texts.where(F.length("content") >= window)
-    runs_of = partial(_text_runs, window, substring)
-    runs = materialize(find_recurring(texts, "content", runs_of, _recurring_runs, _RUNS))
-    joined = F.listagg("runs").alias("runs")
-    marked = texts.join(runs.repartition(*PLACE).groupBy(PLACE).agg(joined), PLACE)
-    return marked.mapInArrow(partial(_cut_passages, window), _PASSAGES)
+    runs = materialize(_RecurringRuns(window, substring).run(texts.select(*PLACE, "content"), "content"))
+    return texts.join(runs, PLACE).mapInArrow(partial(_cut_passages, window), _PASSAGES)

@@ -40,7 +40,7 @@ def results_of(cut):
 def many_small_parts(monkeypatch):
     monkeypatch.setattr(suffix_array, "BLOCK_BYTES", 1500)
     monkeypatch.setattr(sample_sort, "MAX_RANGE_KEYS", 1500)
-    monkeypatch.setattr(recurrence, "MAX_BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(recurrence, "MAX_BUCKET_ENTRIES", 1500)
 
 
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=3, max_size=3)))
