@@ -119,7 +119,7 @@ def _sequences(pieces: Iterable[Piece], capacity: int) -> Iterator[tuple]:
     for lane, lane_pieces in groupby(pieces, attrgetter("lane")):
         for number, (size_class, members) in enumerate(harmonic_bins(lane_pieces, capacity)):
             *offsets, n_tokens = accumulate((piece.length for piece in members), initial=0)
-            places = [(p.doc_id, p.copy, p.doc_tokens, p.start, p.length, at) for p, at in zip(members, offsets)]
+            places = [piece._asdict() | {"offset": offset} for piece, offset in zip(members, offsets)]
             yield lane << 32 | number, size_class, n_tokens, b"".join(p.ids for p in members), places
 
 
