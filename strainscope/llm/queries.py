@@ -85,7 +85,7 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A third are ``held_out`` of the training, to judge it by."""
+    """Each document's predicted language. A third are ``held_out`` of the training, to test it on."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text", "lang")
     model = language_id.fit_language_model(docs.where("NOT held_out"))

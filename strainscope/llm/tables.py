@@ -14,11 +14,11 @@ from strainscope.llm.mixing import ANY, Recipe
 # Half web text, with English at twice the weight of any other language, from four fifths of the tokens.
 STANDARD_RECIPE = Recipe(
     domains={
-        "reference": ("src10", "src11", "src12", "src13", "src14"),
+        "encyclopedia": ("src10", "src11", "src12", "src13", "src14"),
         "books": ("src15", "src16", "src17"),
     },
     other_domain="web",
-    weights={("web",): 5, ("reference",): 3, ("books",): 2, (ANY, "en"): 2},
+    weights={("web",): 5, ("encyclopedia",): 3, ("books",): 2, (ANY, "en"): 2},
     corpus_share=0.8,
     max_epochs=2,
 )

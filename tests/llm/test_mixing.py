@@ -74,5 +74,5 @@ def test_query_meets_the_domain_weights(spark, sample_dir, encode):
         epochs[row.doc_id].append(row.epoch)
     assert tokens.total() == round(0.8 * supply)
     shares = {domain: n / tokens.total() for domain, n in tokens.items()}
-    assert shares == pytest.approx({"web": 0.5, "reference": 0.3, "books": 0.2}, abs=1e-5)
+    assert shares == pytest.approx({"web": 0.5, "encyclopedia": 0.3, "books": 0.2}, abs=1e-5)
     assert {tuple(sorted(found)) for found in epochs.values()} == {(0,), (0, 1)}
