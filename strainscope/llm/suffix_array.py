@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from strainscope.llm import arrays
 from strainscope.llm import difference_cover as cover
 from strainscope.llm.sample_sort import Block, SampleSort, each_block, first_members
+from strainscope.llm.session import workspace
 from strainscope.llm.winnowing import PLACE
 from strainscope.runtime import materialize, partitions_for
 
@@ -112,7 +113,8 @@ def _name_byte_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _with_sample_names(blocks: DataFrame, reduced: DataFrame, level: _Level) -> DataFrame:
     """Recurse on the reduced string, whose suffixes are the sampled suffixes of ``blocks``."""
-    return materialize(blocks.join(_name_suffixes(materialize(reduced), level.below), "block"))
+    with workspace(blocks.sparkSession) as keep:
+        return keep(blocks.join(_name_suffixes(materialize(reduced), level.below), "block"))
 
 
 def _name_suffixes(blocks: DataFrame, level: _Level) -> DataFrame:
