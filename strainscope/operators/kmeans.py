@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strainscope.config import SEED
 from strainscope.functions import vectors as V
 from strainscope.operators.search import search_among_few
-from strainscope.runtime import materialize, partitions_for, run_together
+from strainscope.runtime import broadcast_scope, materialize, partitions_for, run_together
 from strainscope.sources.tables import CENTERS
 
 MAX_ITER = 200
@@ -112,8 +112,9 @@ def refine_centers(
     shape = V.shape_of(centers, "center")
     centers = centers.withColumn("roster", F.lit(None).cast("bigint"))
     for _ in range(max_iter):
-        assigned = assign_clusters(vectors, centers, id_column, shape, keep_features=True)
-        centers = materialize(_move_centers(centers, assigned, id_column, shape.rank))
+        with broadcast_scope():
+            assigned = assign_clusters(vectors, centers, id_column, shape, keep_features=True)
+            centers = materialize(_move_centers(centers, assigned, id_column, shape.rank))
         if centers.where("changed").isEmpty():
             break
     # Around their mean, vectors lie closer than around any other point by exactly this much.

@@ -116,7 +116,7 @@ def search_among_few(
     if skip is not None:
         pairs = skip.selectExpr("seeker AS id", "candidate AS other")
         seekers = _with_skip_lists(seekers, pairs, candidates)
-    shared = seekers.sparkSession.sparkContext.broadcast(candidates.toArrow())
+    shared = runtime.share(seekers.sparkSession, candidates.toArrow())
     match = partial(
         kernels.match_batches, shared=shared, shared_seeks=False, cost=cost, k=k, keep=list(keep)
     )
@@ -133,7 +133,7 @@ def search_for_few(
     if skip is not None:
         pairs = skip.selectExpr("candidate AS id", "seeker AS other")
         candidates = _with_skip_lists(candidates, pairs, seekers)
-    shared = seekers.sparkSession.sparkContext.broadcast(seekers.toArrow())
+    shared = runtime.share(seekers.sparkSession, seekers.toArrow())
     match = partial(
         kernels.match_batches, shared=shared, shared_seeks=True, cost=cost, k=k, keep=["id"]
     )

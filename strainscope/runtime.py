@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from strainscope import files
@@ -39,6 +39,7 @@ SESSION_DEFAULTS = {
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch", default=None)
+_scope_broadcasts: contextvars.ContextVar[list[Broadcast]] = contextvars.ContextVar("broadcasts")
 
 
 def session_builder(app_name: str = "strainscope") -> SparkSession.Builder:
@@ -96,14 +97,35 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast a value of bounded size, until the enclosing scope ends or else the application."""
+    shared = spark.sparkContext.broadcast(value)
+    _scope_broadcasts.get([]).append(shared)
+    return shared
+
+
+@contextmanager
+def broadcast_scope() -> Iterator[None]:
+    """Free what the block shares once it ends. It has to store the results that depend on that."""
+    held: list[Broadcast] = []
+    token = _scope_broadcasts.set(held)
+    try:
+        yield
+    finally:
+        _scope_broadcasts.reset(token)
+        for shared in held:
+            shared.destroy()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give the block a new scratch folder and free it afterwards, so long runs don't pile up."""
+    """Give the block a new scratch folder, then free it and what was shared, so long runs don't pile up."""
     folder = scratch_path(spark, "scope")
     files.make_folder(spark, folder)
     token = _scope_folder.set(folder)
     try:
-        yield
+        with broadcast_scope():
+            yield
     finally:
         _scope_folder.reset(token)
         system, made = files.locate(spark, folder)

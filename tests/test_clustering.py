@@ -1,9 +1,11 @@
 """K-means results against NumPy: exact where the start is given, by their laws where it is random."""
 
 from collections import defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
 from strainscope.config import GENERIC_FAMILIES
 from strainscope.operators import kmeans
@@ -53,6 +55,18 @@ def test_copies_on_equal_centres_stay_with_the_lowest_id(spark):
     assert_rows(refined, [(n, spot, 0 if n else 1000, 0.0) for n in range(9)])
 
 
+def test_refining_frees_the_centres_of_every_step(spark):
+    vectors = tables.FAMILY_FACTORS.of(spark, [(n, [float(n)]) for n in range(8)])
+    centers = tables.CENTERS.of(spark, [(0, [0.0]), (1, [1.0])])
+    with (
+        patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as made,
+        patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy) as freed,
+    ):
+        refined = kmeans.refine_centers(vectors, centers, "family_id")
+    assert freed.call_count == made.call_count > 2
+    assert_rows(refined, [(0, [1.5], 4, 5.0), (1, [5.5], 4, 5.0)])
+
+
 def test_silhouettes_equal_the_pairwise_definition(spark, data_dir):
     _, points = vectors_of(data_dir, "family_factors")
     ids, centers = vectors_of(data_dir, "centers")
