@@ -25,7 +25,7 @@ from strainscope.llm.product_grid import ProductGrid, scaled_rows
 from strainscope.llm.rows import bounded_sample
 from strainscope.llm.session import workspace
 from strainscope.llm.vectors import best_per_query, finite_vectors, highest, pair_batch
-from strainscope.runtime import materialize, partitions_for
+from strainscope.runtime import materialize, partitions_for, share
 
 # The sizes of all cells are gathered and broadcast, so their number has a limit: the square of this.
 MAX_CODEBOOK_SIZE = 1024
@@ -91,7 +91,7 @@ def _rerank(entries: pa.Table | pa.RecordBatch, queries: pa.Table, width: int, k
 
 def _calibrate(index: MultiIndex, sample: pa.Table, config: IndexConfig) -> int:
     """How many candidates the sample needs to reach the wanted share of its true neighbours."""
-    width, shared = index.grid.width, index.entries.sparkSession.sparkContext.broadcast(sample)
+    width, shared = index.grid.width, share(index.entries.sparkSession, sample)
 
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_rerank(entries, shared.value, width, config.k) for entries in batches)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strainscope.llm import arrays
-from strainscope.runtime import partitions_for
+from strainscope.runtime import partitions_for, share
 
 MIN_RANGE_KEYS = 1 << 15
 MAX_RANGE_KEYS = 1 << 19
@@ -66,7 +66,7 @@ class SampleSort:
         """(block, ``name``): each block's packed numbers. The blocks hold about ``n_keys`` keys."""
         spark = blocks.sparkSession
         n_ranges = min(MAX_RANGES, partitions_for(spark, n_keys, MIN_RANGE_KEYS, MAX_RANGE_KEYS))
-        splitters = spark.sparkContext.broadcast(self._splitters(blocks, n_keys, n_ranges))
+        splitters = share(spark, self._splitters(blocks, n_keys, n_ranges))
 
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (self._runs(block, splitters.value) for block in each_block(batches))
@@ -88,12 +88,12 @@ class SampleSort:
         return merged.groupBy("block").applyInArrow(gather, f"block long, {name} binary")
 
     def _splitters(self, blocks: DataFrame, n_keys: int, n_ranges: int) -> np.ndarray | None:
-        share = min(MAX_SAMPLE_KEYS, _SAMPLE_KEYS_PER_RANGE * n_ranges) / max(n_keys, 1)
+        rate = min(MAX_SAMPLE_KEYS, _SAMPLE_KEYS_PER_RANGE * n_ranges) / max(n_keys, 1)
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_block(batches):
                 keys = self.keys_of(block)
-                drawn = np.random.default_rng(block["block"]).random(keys.shape[1]) < share
+                drawn = np.random.default_rng(block["block"]).random(keys.shape[1]) < rate
                 if drawn.any():
                     yield pa.record_batch({"keys": [arrays.pack(*keys[:, drawn])]})
 
