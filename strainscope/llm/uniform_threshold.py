@@ -1,16 +1,20 @@
 """Exact top-k inner products by the three-phase uniform threshold algorithm (Cao and Wang, 2004).
 
 The dimensions are cut into parts. For a query, each part scores all candidates in a list of its
-own, and a candidate's total is the sum over the lists. Only a small share of them is ever sent on:
+own, and a candidate's total is the sum over the lists. Only a small share of them is ever totalled:
 
-1. The head of every list is gathered. The k-th best total among those candidates is a lower bound.
+1. The heads of the lists are gathered. The k-th best total among those candidates is a lower bound.
 2. A candidate that reaches the bound has an equal share of it in some list. That cutoff is sent to
-   all lists, and they return the entries that reach it. The bound rises, and candidates that can't
+   all lists, and the entries that reach it are collected. The bound rises, and candidates that can't
    reach it even with the most that their missing entries could add are dropped.
-3. The remaining candidates are scored exactly.
+3. The missing entries of the remaining candidates are looked up, which gives their exact totals.
 
 Partial scores can be negative, so a missing one can't be taken for zero as in the paper. Phase 1
-therefore looks the totals of its few candidates up.
+therefore looks the totals of its few candidates up too.
+
+The entries of phase 2 are a share of all pairs, too many to shuffle. So the lists are cut into blocks
+of candidates, all lists of a block lie in one task, and that task collects and resolves their entries.
+At most k rows per query leave it.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,25 +23,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from strainscope.functions.buckets import every_bucket, hash_bucket
 from strainscope.llm import arrays
-from strainscope.llm.rows import named
 from strainscope.llm.session import workspace
 from strainscope.llm.vectors import as_matrix, best_per_query, finite_vectors, highest, pair_batch
 from strainscope.runtime import materialize, partitions_for
 
-# A task scores one block of queries against one block of a list.
+# A task scores one group of queries against one block of the lists.
 MIN_BLOCK_CANDIDATES = 1 << 12
 MAX_BLOCK_CANDIDATES = 1 << 14
 MAX_BLOCK_QUERIES = 1 << 11
 
-_QUERIES_PER_PRODUCT = 64
-_PAIR = ["query_id", "vec_id"]
+_LISTS_PER_PRODUCT = 64
 
-Selection = Callable[[dict, np.ndarray, np.ndarray], np.ndarray]
+# From a query, a block's ids and its scores by list and candidate, to some candidates' ids and totals.
+Phase = Callable[[dict, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -66,99 +69,95 @@ def _measure(vectors: DataFrame) -> tuple[int, int, float]:
     return tuple(value or 0 for value in measures)
 
 
-def _head(length: int, query: dict, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    return highest(scores, ids, length + 1)
+def _resolve(ids: np.ndarray, lists: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and exact totals of the candidates at these places."""
+    return ids[places], lists[:, places].sum(axis=0).astype(np.int64)
+
+
+def _heads(length: int, query: dict, ids: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Phase 1. Each head has one entry to spare, in case it holds the query itself."""
+    heads = [highest(scores, ids, length + 1) for scores in lists]
+    return _resolve(ids, lists, np.unique(np.concatenate(heads)))
+
+
+def open_candidates(lists: np.ndarray, bound: int, cutoff: int, n_best: int) -> np.ndarray:
+    """Phase 2: the places that may reach the bound and the ``n_best``, by their entries above the cutoff."""
+    seen = np.flatnonzero((lists >= cutoff).any(axis=0))
+    entries = lists[:, seen].astype(np.int64)
+    is_collected = entries >= cutoff
+    at_most = np.where(is_collected, entries, cutoff - 1).sum(axis=0)
+    complete = at_most[is_collected.all(axis=0)]
+    if len(complete) >= n_best:
+        bound = np.partition(complete, -n_best)[-n_best]
+    return seen[at_most >= bound]
+
+
+def _reaching_bound(k: int, query: dict, ids: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Phases 2 and 3, again with one place to spare."""
+    ids, totals = _resolve(ids, lists, open_candidates(lists, query["bound"], query["cutoff"], k + 1))
+    reaches = totals >= query["bound"]
+    return ids[reaches], totals[reaches]
 
 
-def _above_cutoff(query: dict, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    reaching = np.flatnonzero(scores >= query["cutoff"])
-    return reaching[(ids[reaching] <= query["last_id"]) | (scores[reaching] >= query["later_cutoff"])]
+def _partial_scores(
+    n_lists: int, width: int, number_type: type, askers: pa.Table, block: pa.Table
+) -> Iterator[np.ndarray]:
+    """Each query's scores for a block, by list and candidate. A list covers ``width`` dimensions."""
 
+    def parts(vectors: pa.Table) -> np.ndarray:
+        matrix = as_matrix(arrays.column(vectors, "vector"), n_lists * width).astype(number_type)
+        return np.stack(np.hsplit(matrix, n_lists))
 
-def _products(width: int, number_type: type, askers: pa.Table, block: pa.Table) -> Iterator[np.ndarray]:
-    """Each query's partial scores for all candidates of a block."""
-    queries = as_matrix(arrays.column(askers, "part"), width).astype(number_type)
-    candidates = as_matrix(arrays.column(block, "part"), width).astype(number_type)
-    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-        yield from queries[start : start + _QUERIES_PER_PRODUCT] @ candidates.T
+    queries, candidates = parts(askers), parts(block).swapaxes(1, 2)
+    step = max(1, _LISTS_PER_PRODUCT // n_lists)
+    for start in range(0, len(askers), step):
+        yield from (queries[:, start : start + step] @ candidates).swapaxes(0, 1)
+
+
+def _tiled(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
+    """Hash vectors over one named axis of tiles, and copy them along the other."""
+    placed = vectors.withColumn(own[0], hash_bucket("vec_id", own[1]))
+    return placed.withColumn(other[0], every_bucket(other[1])).groupBy("block", "group")
 
 
 class _ScoreLists:
     """The lists of stored queries and candidates, which are computed block by block when asked for."""
 
     def __init__(self, queries: DataFrame, candidates: DataFrame, n_lists: int) -> None:
-        self.queries, self.candidates, self.n_lists = queries, candidates, n_lists
         (n_queries, n_candidates), lengths, magnitudes = zip(_measure(queries), _measure(candidates))
-        self.width = max(1, -(-max(lengths) // n_lists))
-        self.n_groups = max(1, -(-n_queries // MAX_BLOCK_QUERIES))
-        spark = queries.sparkSession
-        self.n_blocks = partitions_for(spark, n_candidates, MIN_BLOCK_CANDIDATES, MAX_BLOCK_CANDIDATES)
         greatest_score = max(lengths) * magnitudes[0] * magnitudes[1]
         if greatest_score >= 2**62:
             raise ValueError("these vectors could score beyond 64 bits; use a smaller scale")
         # Doubles multiply much faster, and are exact up to this size.
-        self.number_type = np.float64 if greatest_score < 2**53 else np.int64
-
-    def _tiled(self, vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
-        """Hash vectors over one named axis of tiles, copy them along the other, and part them by list."""
-        parts = F.array(*(F.slice("vector", 1 + n * self.width, self.width) for n in range(self.n_lists)))
-        placed = vectors.withColumn(own[0], hash_bucket("vec_id", own[1]))
-        copied = placed.withColumn(other[0], every_bucket(other[1]))
-        parted = copied.select("*", F.posexplode(parts).alias("list", "part")).drop("vector")
-        return parted.groupBy("list", "block", "group")
-
-    def entries(self, queries: DataFrame, select: Selection) -> DataFrame:
-        """(query_id, vec_id, score, list): the entries that ``select`` picks from each block of each list."""
-        multiply = partial(_products, self.width, self.number_type)
-
-        def scan(key: tuple, block: pa.Table, askers: pa.Table) -> pa.Table:
-            ids, found = arrays.numbers(block, "vec_id"), []
-            for query, scores in zip(askers.drop_columns("part").to_pylist(), multiply(askers, block)):
-                picked = select(query, ids, scores)
-                picked = picked[ids[picked] != query["vec_id"]]
-                found.append((ids[picked], scores[picked].astype(np.int64)))
+        number_type = np.float64 if greatest_score < 2**53 else np.int64
+        self.scores = partial(_partial_scores, n_lists, max(1, -(-max(lengths) // n_lists)), number_type)
+        self.candidates, spark = candidates, candidates.sparkSession
+        self.n_groups = max(1, -(-n_queries // MAX_BLOCK_QUERIES))
+        self.n_blocks = partitions_for(spark, n_candidates, MIN_BLOCK_CANDIDATES, MAX_BLOCK_CANDIDATES)
+
+    def best(self, queries: DataFrame, phase: Phase, k: int) -> DataFrame:
+        """(query_id, rank, vec_id, score): the ``k`` best totals that a phase finds in all of the blocks."""
+        scores = self.scores
+
+        def scan(block: pa.Table, askers: pa.Table) -> pa.Table:
+            block_ids, found = arrays.numbers(block, "vec_id"), []
+            for query, lists in zip(askers.drop_columns("vector").to_pylist(), scores(askers, block)):
+                ids, totals = phase(query, block_ids, lists)
+                others = np.flatnonzero(ids != query["vec_id"])
+                leaders = others[highest(totals[others], ids[others], k)]
+                found.append((ids[leaders], totals[leaders]))
             query_ids = arrays.numbers(askers, "vec_id")
-            hits = pair_batch(query_ids, found or [(query_ids, query_ids)], ["vec_id", "score"])
-            return pa.table(hits.append_column("list", pa.repeat(key[0], len(hits))))
+            return pa.table(pair_batch(query_ids, found or [(query_ids, query_ids)], ["vec_id", "score"]))
 
         block, group = ("block", self.n_blocks), ("group", self.n_groups)
-        tiles = self._tiled(self.candidates, block, group).cogroup(self._tiled(queries, group, block))
-        return tiles.applyInArrow(scan, "query_id long, vec_id long, score long, list int")
-
-    def totals(self, pairs: DataFrame) -> DataFrame:
-        """(query_id, vec_id, score): the exact totals of some pairs."""
-        queries = self.queries.toDF("query_id", "query")
-        both = pairs.select(_PAIR).join(self.candidates, "vec_id").join(queries, "query_id")
-        terms = F.zip_with("vector", "query", lambda a, b: F.coalesce(a * b, F.lit(0)))
-        total = F.aggregate(terms, F.lit(0).cast("long"), lambda a, b: a + b)
-        return both.select(*_PAIR, total.alias("score"))
-
-
-def _bounds(best: DataFrame) -> DataFrame:
-    """(query_id, bound, last_id): the score and id of each query's last place so far."""
-    return best.groupBy("query_id").agg(*named(bound=F.min("score"), last_id=F.max_by("vec_id", "rank")))
+        tiles = _tiled(self.candidates, block, group).cogroup(_tiled(queries, group, block))
+        return best_per_query(tiles.applyInArrow(scan, "query_id long, vec_id long, score long"), k)
 
 
 def _cutoffs(best: DataFrame, n_lists: int) -> DataFrame:
-    """Each query's bound divided among the lists. A candidate after ``last_id`` has to beat the bound."""
-
-    def share(total: Column) -> Column:
-        return F.call_function("div", total + F.pmod(-total, F.lit(n_lists)), F.lit(n_lists))
-
-    shares = named(cutoff=share(F.col("bound")), later_cutoff=share(F.col("bound") + 1))
-    return _bounds(best).select("query_id", "last_id", *shares)
-
-
-def _still_open(seen: DataFrame, cutoffs: DataFrame, best: DataFrame) -> DataFrame:
-    """The partly seen pairs that would reach the bound if each missing entry were just under its cutoff."""
-    limits = materialize(cutoffs.join(_bounds(best).drop("last_id"), "query_id"))
-    cutoff = F.when(F.col("vec_id") <= F.col("last_id"), F.col("cutoff")).otherwise(F.col("later_cutoff"))
-    at_most = F.col("score") + F.col("n_missing") * (cutoff - 1)
-    return seen.where("n_missing > 0").join(limits, "query_id").where(at_most >= F.col("bound"))
-
-
-def _improved(best: DataFrame, scored: DataFrame, k: int) -> DataFrame:
-    return best_per_query(best.drop("rank").union(scored).distinct(), k)
+    """(vec_id, bound, cutoff): each query's last score so far, and a list's share of it, rounded up."""
+    bounds = best.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("bound"))
+    return bounds.withColumn("cutoff", F.expr(f"(bound + pmod(-bound, {n_lists})) div {n_lists}"))
 
 
 def top_inner_products(
@@ -180,13 +179,5 @@ def top_inner_products(
         asked = materialize(_quantised(queries, config.scale))
         lists = _ScoreLists(asked, materialize(useful.drop("copy")), n_lists)
 
-        heads = best_per_query(lists.entries(asked, partial(_head, head)), head, "list")
-        best = materialize(best_per_query(lists.totals(heads.select(_PAIR).distinct()), k))
-
-        cutoffs = materialize(_cutoffs(best, n_lists))
-        informed = asked.join(cutoffs.withColumnRenamed("query_id", "vec_id"), "vec_id")
-        sums = named(score=F.sum("score"), n_missing=n_lists - F.count("*"))
-        seen = materialize(lists.entries(informed, _above_cutoff).groupBy(_PAIR).agg(*sums))
-        best = materialize(_improved(best, seen.where("n_missing = 0").drop("n_missing"), k))
-
-        return keep(_improved(best, lists.totals(_still_open(seen, cutoffs, best)), k))
+        cutoffs = materialize(_cutoffs(lists.best(asked, partial(_heads, head), k), n_lists))
+        return keep(lists.best(asked.join(cutoffs, "vec_id"), partial(_reaching_bound, k), k))

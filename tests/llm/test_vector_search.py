@@ -4,11 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import array_shapes, arrays
 
 from strainscope.llm import multi_index, queries, uniform_threshold
 from strainscope.llm.product_grid import ProductGrid
 from strainscope.llm.tables import read_table
-from strainscope.llm.uniform_threshold import ThresholdConfig, top_inner_products
+from strainscope.llm.uniform_threshold import ThresholdConfig, open_candidates, top_inner_products
 from tests.llm.corpus import in_order, run_sql, with_clashing_columns
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -19,6 +22,7 @@ ODD_VECTORS = [
     *[(4, [0.0, 0.0, 0.0]), (5, []), (6, None), (None, [1.0, 1.0, 1.0])],
     *[(7, [1.0, None, 1.0]), (8, [1.0, float("nan"), 1.0]), (9, [1.0, float("-inf"), 1.0])],
 ]
+SCORE_LISTS = arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=9), elements=st.integers(-9, 9))
 
 
 def cosine(a, b):
@@ -88,6 +92,19 @@ def test_neighbors_among_odd_vectors(spark, rows, sound):
     assert_same_neighbors(found, brute_force(sound, cosine))
 
 
+@given(SCORE_LISTS, st.integers(-30, 30), st.integers(1, 4))
+def test_the_cutoff_drops_no_candidate_that_could_be_among_the_best(lists, bound, n_best):
+    totals = lists.sum(axis=0)
+    needed = np.flatnonzero(totals >= max(bound, np.sort(totals)[-n_best:][0]))
+    assert set(needed) <= set(open_candidates(lists, bound, -(-bound // len(lists)), n_best))
+
+
+def test_complete_entries_raise_the_bound_and_close_other_candidates():
+    lists = np.array([[9, 6, 20, 4], [9, 0, -30, 4]])
+    assert open_candidates(lists, bound=10, cutoff=5, n_best=2).tolist() == [0, 1, 2]
+    assert open_candidates(lists, bound=10, cutoff=5, n_best=1).tolist() == [0, 2]
+
+
 @pytest.mark.parametrize(("n_lists", "scale"), [(3, 0.004), (2, 1e6)], ids=["many ties", "beyond doubles"])
 def test_threshold_search_is_exact_across_blocks(spark, monkeypatch, n_lists, scale):
     monkeypatch.setattr(uniform_threshold, "MAX_BLOCK_CANDIDATES", 70)
