@@ -25,6 +25,9 @@ from strainscope.runtime import materialize
 _HASH_BITS = 32
 # What describes a whole text weighs this much against the presence of a single word.
 _STYLE_SCALE = 4.0
+# A word's first letters stand for all of its inflected forms, each of which may be too rare to learn.
+_STEM_LENGTHS = (4, 5)
+_STEM_SCALE = 16.0
 # A feature gets a weight only if this many examples have it.
 _MIN_EXAMPLES = 2
 _RATE = 0.3
@@ -83,13 +86,19 @@ def _tally(texts: np.ndarray, hashes: np.ndarray, kind: int) -> Features:
     return Features(pairs >> _HASH_BITS, pairs & (1 << _HASH_BITS) - 1, counts)
 
 
+def _as_shares(tally: Features, n_words: np.ndarray, scale: float) -> Features:
+    """Counts as the root of their share of the text, so that a stray word in a long one weighs little."""
+    return tally._replace(value=scale * np.sqrt(tally.value / n_words[tally.text]))
+
+
 def text_features(texts: pa.Array) -> Features:
-    """Which words each text has, how its words are shaped, how much it repeats itself, and its length."""
+    """Which words each text has, the shares of their stems and shapes, its repetition, and its length."""
     vocabulary, owners, codes = split_words(texts)
     n_words = np.bincount(owners, minlength=len(texts))
     worded = np.flatnonzero(n_words)
-    stems = hash_strings(pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation))[codes]
-    words = _tally(owners, stems, 0)
+    bare = pc.utf8_trim(pc.utf8_lower(vocabulary), string.punctuation)
+    word_hashes = hash_strings(bare)[codes]
+    words = _tally(owners, word_hashes, 0)
 
     outlines = pc.replace_substring_regex(vocabulary, r"[\pL\pM]+", "a").dictionary_encode()
     patterns = pc.replace_substring_regex(outlines.dictionary, r"\pN+", "0")
@@ -100,11 +109,15 @@ def text_features(texts: pa.Array) -> Features:
     lengths = _tally(np.repeat(worded, doublings), arrays.expand(0 * doublings, doublings).view(np.uint64), 2)
     parts = [
         words._replace(value=np.ones(len(words.text))),
-        shapes._replace(value=_STYLE_SCALE * np.sqrt(shapes.value / n_words[shapes.text])),
+        _as_shares(shapes, n_words, _STYLE_SCALE),
         lengths._replace(value=_STYLE_SCALE * lengths.value),
     ]
+    for kind, length in enumerate(_STEM_LENGTHS, 4):
+        stems = pc.utf8_slice_codeunits(bare, 0, length).dictionary_encode()
+        stem_hashes = hash_strings(stems.dictionary)[stems.indices]
+        parts.append(_as_shares(_tally(owners, stem_hashes[codes], kind), n_words, _STEM_SCALE))
     for width in (1, 2, 4):
-        runs, run_owners = shingles(stems, owners, width)
+        runs, run_owners = shingles(word_hashes, owners, width)
         n_runs = np.bincount(run_owners)[worded]
         n_distinct = np.bincount(_tally(run_owners, runs, 0).text)[worded]
         repetition = _tally(worded, np.full(len(worded), width, np.uint64), 3)

@@ -44,6 +44,18 @@ def test_odd_rows_and_ratings(spark):
     assert [n in lenient for n in (300, 301, 302)] == [False, True, True]
 
 
+def test_unseen_forms_of_a_rated_stem_count_by_their_share_of_the_text(spark):
+    # Made up for the test: "grumbl" stands in for an insult, and no two texts have the same form of it.
+    def insulting(n, n_words):
+        return f"{prose(n, n_words)} grumbl{prose(n, 6).replace(' ', '')}"
+
+    rated = [(n, insulting(n, 30) if n % 2 else prose(n, 31)) for n in range(300)]
+    ratings = spark.createDataFrame([(n, TOXIC if n % 2 else CLEAN) for n in range(300)], RATINGS)
+    model = quality.fit_quality_model(documents(spark, rated), ratings)
+    unseen = documents(spark, [(1, insulting(400, 30)), (2, prose(401, 31)), (3, insulting(402, 3000))])
+    assert {row.doc_id for row in quality.keep_accepted(unseen, model).collect()} == {2, 3}
+
+
 def test_without_ratings_every_text_with_words_is_kept(spark):
     model = quality.fit_quality_model(documents(spark, []), spark.createDataFrame([], RATINGS))
     assert quality.score_quality(documents(spark, []), model).collect() == []
