@@ -31,6 +31,7 @@ _STEM_SCALE = 16.0
 # A feature gets a weight only if this many examples have it.
 _MIN_EXAMPLES = 2
 _RATE = 0.3
+_SAMPLE_SLICE_BYTES = 1 << 18
 _SCORES = ["expected_grade", "tail_probability"]
 
 
@@ -168,6 +169,16 @@ def _sample_examples(docs: DataFrame, ratings: DataFrame, config: QualityConfig)
     return chosen.select("variant", "text", "grade").distinct().toArrow().sort_by("variant")
 
 
+def _compact_features(texts: pa.Array) -> Features:
+    """The features of a whole sample, found in small slices and held in 32-bit numbers."""
+    parts = []
+    for part in arrays.text_slices(texts, _SAMPLE_SLICE_BYTES):
+        text, feature, value = text_features(texts[part])
+        text += part.start
+        parts.append((text.astype(np.int32), feature.astype(np.uint32), value.astype(np.float32)))
+    return Features(*map(np.concatenate, zip(*parts)))
+
+
 def fit_quality_model(
     docs: DataFrame, ratings: DataFrame, config: QualityConfig = QualityConfig()
 ) -> QualityModel:
@@ -180,11 +191,7 @@ def fit_quality_model(
         sample = _sample_examples(docs, ratings, config)
     if not len(sample):
         return QualityModel(np.empty(0, np.int64), np.empty(0), np.full(config.n_grades - 1, -np.inf))
-    texts, parts = arrays.column(sample, "text"), []
-    for part in arrays.text_slices(texts):
-        found = text_features(texts[part])
-        parts.append(found._replace(text=found.text + part.start))
-    examples = Features(*map(np.concatenate, zip(*parts)))
+    examples = _compact_features(arrays.column(sample, "text"))
     return fit_cumulative_link(examples, arrays.numbers(sample, "grade"), config)
 
 
