@@ -11,6 +11,15 @@ import zstandard
 SLICE_BYTES = 2 << 20
 
 _COMPRESSOR = zstandard.ZstdCompressor(level=1)
+_DECOMPRESSOR = zstandard.ZstdDecompressor()
+
+
+def reuse_freed_memory() -> None:
+    """Let a task that makes many short-lived arrays reuse their memory instead of faulting it in anew.
+
+    The GNU allocator holds on to twice the largest block that it has freed, for blocks below 32 MB.
+    """
+    np.empty(31 << 20, np.uint8)
 
 
 def column(rows: pa.Table | pa.RecordBatch, name: str) -> pa.Array:
@@ -42,11 +51,69 @@ def owners(lengths: np.ndarray) -> np.ndarray:
 
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Which rows differ from the one before in any column. The first row does."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for values in columns:
+        differs[1:] |= values[1:] != values[:-1]
     return differs
 
 
+def _leading_bits(columns: Sequence[np.ndarray], room: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The first ``room`` bits that can tell rows apart as one number, and the columns with the others."""
+    word, rest = np.zeros(len(columns[0]), np.uint64), list(columns)
+    while rest and room:
+        values = rest.pop(0)
+        values = (values - values.min()).view(f"u{values.itemsize}")
+        n_bits = int(values.max()).bit_length()
+        if n_bits > room:
+            rest.insert(0, values & ((1 << n_bits - room) - 1))
+            values, n_bits = values >> n_bits - room, room
+        word <<= n_bits
+        word |= values
+        room -= n_bits
+    return word, rest
+
+
+def lexical_order(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of rows by integer columns, and which rows then differ from the one before.
+
+    A row's leading bits and its index are sorted as one number, which is several times quicker than
+    an indirect sort. Only ties that differ further on are sorted again.
+    """
+    reuse_freed_memory()
+    size = len(columns[0])
+    order = places = indexes = np.arange(size)
+    is_new = np.ones(size, bool)
+    while size:
+        index_bits = size.bit_length()
+        word, rest = _leading_bits(columns, 64 - index_bits)
+        word <<= index_bits
+        word |= indexes[:size].view(np.uint64)
+        word.sort()
+        moved = (word & ((1 << index_bits) - 1)).view(np.int64)
+        word >>= index_bits
+        opens = changes(word)
+        if places is indexes:
+            order, is_new = moved, opens
+        else:
+            order[places], is_new[places] = order[places[moved]], opens
+        if not rest:
+            break
+        tied = np.flatnonzero(~opens)
+        later, earlier, differs = moved.take(tied), moved.take(tied - 1), np.zeros(len(tied), bool)
+        for values in rest:
+            differs |= values.take(later) != values.take(earlier)
+        if not len(unequal := np.flatnonzero(differs)):
+            break
+        groups = tied[unequal] - unequal - 1
+        groups, bounds = groups[changes(groups)], np.flatnonzero(np.append(opens, True))
+        lengths = bounds[groups + 1] - bounds[groups]
+        unsettled = expand(bounds[groups], lengths)
+        size, places, rows = len(unsettled), places[unsettled], moved[unsettled]
+        columns = [owners(lengths), *(values.take(rows) for values in rest)]
+    return order, is_new
+
+
 def find(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By binary search, where each value lies among the sorted ``known`` ones, and whether it is one."""
     places = np.searchsorted(known, values)
@@ -80,32 +147,54 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Integer columns as one value, which crosses a shuffle far more cheaply than their rows would.
+def pack_runs(columns: Sequence[np.ndarray], starts: Sequence[int] | np.ndarray) -> list[bytes]:
+    """Integer columns cut at ``starts``. Each run is one value, far cheaper to shuffle than its rows.
 
-    Each column keeps only the bytes in which its values differ, and those are compressed.
+    A column keeps only as many bytes as its values need. Bytes of one significance lie together, and
+    are compressed.
     """
-    table = np.array(columns, np.int64)
-    least = table.min(axis=1) if table.size else np.zeros(len(table), np.int64)
-    table -= least[:, None]
-    used = np.bitwise_or.reduce(table, axis=1)
-    planes = _byte_planes(table)[_byte_planes(used[:, None])[..., 0] > 0]
-    return _COMPRESSOR.compress(np.concatenate([table.shape, least, used]).tobytes() + planes.tobytes())
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The columns that ``pack`` was given, as the rows of an array."""
-    content = zstandard.decompress(packed)
-    width, length = np.frombuffer(content, np.int64, 2).tolist()
-    least, used = np.frombuffer(content, np.int64, 2 * width, 16).reshape(2, width, 1)
-    table = np.zeros((width, length), np.int64)
-    stored = _byte_planes(used)[..., 0] > 0
-    planes = np.frombuffer(content, np.uint8)[16 + 16 * width :]
-    _byte_planes(table)[stored] = planes.reshape(stored.sum(), length)
-    table += least
-    return table
-
-
-def _byte_planes(table: np.ndarray) -> np.ndarray:
-    """A view of 64-bit columns by column, byte and row."""
-    return table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    planes, widths = [], []
+    for values in map(np.ascontiguousarray, columns):
+        if values.dtype.kind not in "bu":
+            values = values.astype(np.int64, copy=False)
+        widths.append((int(values.view(f"u{values.itemsize}").max(initial=1)).bit_length() + 7) // 8)
+        planes.extend(values.view(np.uint8)[byte :: values.itemsize] for byte in range(widths[-1]))
+    header, table = bytes([*widths, 0]), np.array(planes)
+    bounds = pairwise([*map(int, starts), table.shape[1]])
+    return [_COMPRESSOR.compress(header + table[:, start:end].copy().tobytes()) for start, end in bounds]
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    """The numbers with these rows of bytes, least significant first, in their narrowest type."""
+    if len(planes) == 1:
+        return planes[0]
+    half = 1 << (len(planes) - 1).bit_length() - 1
+    values = _from_planes(planes[half:]).astype(np.int64 if half == 4 else f"u{2 * half}")
+    values <<= 8 * half
+    values |= _from_planes(planes[:half])
+    return values
+
+
+def unpack_runs(runs: Sequence[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of packed runs end to end, each in its narrowest type, and where the runs start."""
+    headers, tables = [], []
+    for content in map(_DECOMPRESSOR.decompress, runs):
+        headers.append(header := content[: content.index(0)])
+        tables.append(np.frombuffer(content, np.uint8)[len(header) + 1 :].reshape(sum(header), -1))
+    offsets, widths = offsets_of([table.shape[1] for table in tables]), [*map(max, zip(*set(headers)))]
+    firsts = offsets_of(widths)
+    rows = {header: expand(firsts[:-1], np.array([*header])) for header in set(headers) - {bytes(widths)}}
+    planes = np.zeros((firsts[-1], offsets[-1]), np.uint8)
+    for header, table, (start, end) in zip(headers, tables, pairwise(offsets.tolist())):
+        planes[rows.get(header, ...), start:end] = table
+    return [_from_planes(planes[first:last]) for first, last in pairwise(firsts)], offsets[:-1]
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Integer columns as a single run."""
+    return pack_runs(columns, [0])[0]
+
+
+def unpack(*runs: bytes) -> np.ndarray:
+    """The columns of packed runs end to end, as the rows of a 64-bit array."""
+    return np.array(unpack_runs(runs)[0], np.int64)

@@ -6,35 +6,43 @@ compare by up to two leading symbols and one name.
 
 Suffixes are only ever compared on their first ``depth`` symbols. A name therefore covers a fixed
 number of whole triples, and a key also carries the few last symbols that the name may not reach.
-Keys are the columns of an array, and two keys rank equal exactly if their prefixes are equal.
+Keys come as one array per field, and two keys rank equal exactly if their prefixes are equal.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
 
+from strainscope.llm import arrays
+
 # The position modulo 3, two leading symbols, the names at three shifts and up to four last symbols.
 KEY_WIDTH = 10
 
+Keys = Sequence[np.ndarray]
+
+
+def lexical_ranks(keys: Keys) -> np.ndarray:
+    """Dense ranks of keys that compare field by field."""
+    order, is_new = arrays.lexical_order(keys)
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(is_new.astype(np.int64)) - 1
+    return ranks
 
-def _dense_ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+
+def sample_positions(length: int) -> np.ndarray:
+    """The sampled positions that start a whole triple, in the order of the reduced string."""
+    return np.concatenate([np.arange(1, length - 2, 3), np.arange(2, length - 2, 3)])
 
 
-def _bits(values: np.ndarray | int) -> int:
-    return int(np.max(values, initial=0)).bit_length()
+def sampled(values: np.ndarray, shift: int = 0) -> np.ndarray:
+    """The values ``shift`` places after the ``sample_positions``."""
+    starts = values[shift:][: max(len(values) - 2, 0)]
+    return np.concatenate([starts[1::3], starts[2::3]])
 
 
-def lexical_ranks(keys: Iterable[np.ndarray]) -> np.ndarray:
-    """Dense ranks of keys of non-negative numbers. Each sort takes as many rows as fit in a word."""
-    word = 0
-    for row in keys:
-        if _bits(word) + _bits(row) > 63:
-            word = _dense_ranks(word)
-            if _bits(word) + _bits(row) > 63:
-                row = _dense_ranks(row)
-        word = word << _bits(row) | row
-    return _dense_ranks(word)
+def reduced_length(length: int) -> int:
+    """How many whole triples start at sampled positions."""
+    return len(range(1, length - 2, 3)) + len(range(2, length - 2, 3))
 
 
 def sample_positions(length: int) -> np.ndarray:
@@ -44,10 +52,9 @@ def sample_positions(length: int) -> np.ndarray:
 
 def reduced_positions(positions: np.ndarray, length: int) -> np.ndarray:
     """The suffixes of the reduced string whose names the suffixes at ``positions`` are compared by."""
-    is_needed = np.zeros(length, bool)
-    for shift in range(3):
-        is_needed[shift:][positions] = True
-    return np.flatnonzero(is_needed[sample_positions(length)])
+    is_start = np.zeros(length + 2, bool)
+    is_start[2:][positions] = True
+    return np.flatnonzero(sampled(is_start[2:] | is_start[1:-1] | is_start[:-2]))
 
 
 def reduced_depth(depth: int) -> int:
@@ -55,36 +62,57 @@ def reduced_depth(depth: int) -> int:
     return (depth - 2) // 3
 
 
-def prefixes(symbols: np.ndarray, positions: np.ndarray, width: int) -> np.ndarray:
+def prefixes(symbols: np.ndarray, positions: np.ndarray, width: int) -> Keys:
     """The ``width`` symbols from each position, as keys."""
-    return np.array([symbols[step:][positions] for step in range(width)])
+    return [symbols[step:].take(positions) for step in range(width)]
 
 
 def suffix_keys(
-    symbols: np.ndarray, sample_names: np.ndarray, positions: np.ndarray, depth: int
-) -> np.ndarray:
-    """The keys of the suffixes at ``positions``, given the names at their ``reduced_positions``."""
-    names = np.zeros(len(symbols), np.int64)
+    symbols: np.ndarray,
+    sample_names: np.ndarray,
+    positions: np.ndarray,
+    depth: int,
+    chosen: np.ndarray | slice = slice(None),
+) -> Keys:
+    """The keys of the ``chosen`` suffixes among ``positions``, given the names at ``reduced_positions``."""
+    names = np.zeros(len(symbols), sample_names.dtype)
     names[sample_positions(len(symbols))[reduced_positions(positions, len(symbols))]] = sample_names
-    named = 3 * reduced_depth(depth)
-    leading, last = prefixes(symbols, positions, 2), prefixes(symbols, positions + named, depth - named)
-    return np.vstack([positions % 3, leading, prefixes(names, positions, 3), last])
-
-
-def merge_ranks(keys: np.ndarray) -> np.ndarray:
+    named, positions = 3 * reduced_depth(depth), positions[chosen]
+    leading, last = prefixes(symbols, positions, 2), prefixes(symbols[named:], positions, depth - named)
+    residue = (positions - positions // 3 * 3).astype(np.uint8)
+    return [residue, *leading, *prefixes(names, positions, 3), *last]
+
+
+def with_joined_ends(keys: Keys, symbol_bits: int) -> Keys:
+    """The same suffix keys with their last symbols as one field, if these fit in a number."""
+    joined, *others = keys[6:]
+    n_bits = symbol_bits * len(keys[6:])
+    if n_bits > 63:
+        return keys
+    joined = joined.astype(np.uint32 if n_bits <= 32 else np.int64)
+    for symbols in others:
+        joined <<= symbol_bits
+        joined |= symbols
+    return [*keys[:6], joined]
+
+
+def merge_ranks(keys: Keys) -> np.ndarray:
     """Dense ranks of suffix keys, by merging the three classes of positions pairwise.
 
     A suffix's place in the whole order is the number of smaller suffixes of its own class plus
-    those of the two others. It meets its own class in both of its merges, so the others count twice.
+    those of the two others. It meets its own class in both of its merges, so one leaves that out.
     """
     residue, leading, names, last = keys[0], keys[1:3], keys[3:6], keys[6:]
-    doubled_place = np.zeros(len(residue), np.int64)
+    place = np.zeros(len(residue), np.int64)
     for shift in range(3):
         pair = np.flatnonzero(residue != -shift % 3)
-        ranks = lexical_ranks(row[pair] for row in (*leading[:shift], names[shift], *last))
-        is_first = residue[pair] == (1 - shift) % 3
-        for is_member in (is_first, ~is_first):
-            counts = np.bincount(ranks[is_member], minlength=len(pair))
-            doubled_place[pair] += (np.cumsum(counts) - counts)[ranks] * (2 - is_member)
-    place = doubled_place // 2
-    return np.cumsum(np.bincount(place) > 0)[place] - 1
+        compared = *leading[:shift], names[shift], *last
+        order, is_new = arrays.lexical_order([field.take(pair) for field in compared])
+        pair = pair.take(order)
+        is_first = (residue.take(pair) == (1 - shift) % 3).astype(np.int32)
+        smaller = np.maximum.accumulate(np.arange(len(pair), dtype=np.int32) * is_new)
+        smaller_firsts = np.maximum.accumulate((np.cumsum(is_first, dtype=np.int32) - is_first) * is_new)
+        np.add.at(place, pair, (smaller - smaller_firsts * is_first).astype(np.int64))
+    is_taken = np.zeros(len(place), np.int32)
+    is_taken[place] = 1
+    return (np.cumsum(is_taken, dtype=np.int32) - 1).take(place).astype(np.int64)

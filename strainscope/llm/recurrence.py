@@ -23,19 +23,18 @@ _PACKED = "bucket long, entries binary"
 
 
 def _packed(entries: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(bucket, kind="stable")
-    starts = np.flatnonzero(arrays.changes(bucket[order]))
-    values = [arrays.pack(*entries[:, part]) for part in np.split(order, starts)[1:]]
+    order, is_new = arrays.lexical_order([bucket])
+    starts = np.flatnonzero(is_new)
+    values = arrays.pack_runs([field.take(order) for field in entries], starts)
     return pa.record_batch({"bucket": bucket[order[starts]], "entries": pa.array(values, pa.binary())})
 
 
 def _flag_recurring(entries: np.ndarray) -> np.ndarray:
     """Flag the entries whose hash another one has too, and return the index of one entry per hash."""
-    _, which, counts = np.unique(entries[0], return_inverse=True, return_counts=True)
-    entries[1] |= counts[which] > 1
-    witnesses = np.empty(len(counts), np.int64)
-    witnesses[which] = np.arange(len(which))
-    return witnesses
+    order, is_first = arrays.lexical_order(entries[:1])
+    is_last = np.roll(is_first, -1)
+    entries[1][order.compress(~(is_first & is_last))] |= 1
+    return order.compress(is_last)
 
 
 class RecurrenceTest(ABC):
@@ -77,13 +76,13 @@ class RecurrenceTest(ABC):
                 yield _packed(entries, bucket)
 
         def count(bucket: pa.Table) -> pa.Table:
-            entries = np.hstack([*map(arrays.unpack, bucket["entries"].to_pylist())])
+            entries = arrays.unpack(*bucket["entries"].to_pylist())
             _flag_recurring(entries)
             reports = self.report(entries)
             return pa.table(_packed(reports, reports[1] % n_buckets))
 
         def gather(bucket: pa.Table) -> pa.Table:
-            return self.summarize(np.hstack([*map(arrays.unpack, bucket["entries"].to_pylist())]))
+            return self.summarize(arrays.unpack(*bucket["entries"].to_pylist()))
 
         # Where an entry goes depends on its batch, so a retried task has to form the same batches.
         scattered = texts.sortWithinPartitions(keys).mapInArrow(scatter, _PACKED)

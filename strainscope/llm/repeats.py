@@ -9,6 +9,7 @@ that provably holds no repeat, and of byte-for-byte equal passages only the firs
 """
 
 from collections.abc import Iterable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -58,22 +59,23 @@ def _find_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
         return keep(spans.groupBy("doc", "variant").agg(in_order))
 
 
-def _merged(spans: Iterable[dict[str, int]]) -> list[tuple[int, int]]:
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     runs = []
-    for span in spans:
-        if runs and span["start"] <= runs[-1][1]:
-            runs[-1] = runs[-1][0], max(runs[-1][1], span["end"])
+    for start, end in spans:
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
         else:
-            runs.append((span["start"], span["end"]))
+            runs.append((start, end))
     return runs
 
 
 def _cut(text: Column, spans: Column, whole_characters: bool) -> Column:
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut_spans(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        results = []
-        for content, found in zip(texts.cast(pa.binary()), all_spans):
-            content, removed = content.as_py(), _merged(found.as_py() or [])
+        results, counts = [], all_spans.value_lengths().fill_null(0).to_numpy().tolist()
+        found = zip(*(edges.to_numpy().tolist() for edges in all_spans.flatten().flatten()))
+        for content, n_spans in zip(texts.cast(pa.binary()), counts):
+            content, removed = content.as_py(), _merged(islice(found, n_spans))
             edges = [0, *(edge for span in removed for edge in span), len(content)]
             parts = [content[start:end] for start, end in zip(edges[::2], edges[1::2])]
             if whole_characters and removed:

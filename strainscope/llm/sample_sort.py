@@ -8,6 +8,7 @@ of the text thus reaches its range only once per block.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from strainscope.llm import arrays
+from strainscope.llm.difference_cover import Keys
 from strainscope.runtime import partitions_for, share
 
 MIN_RANGE_KEYS = 1 << 15
@@ -29,6 +31,9 @@ _RUNS = "block long, range long, run binary, members binary"
 
 Block = dict[str, Any]
 
+# Given how many keys a block has, which of them are wanted.
+Choice = Callable[[int], np.ndarray | slice]
+
 
 def first_members(ranks: np.ndarray) -> np.ndarray:
     """The index at which each dense rank first occurs."""
@@ -43,18 +48,23 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         yield from batch.to_pylist()
 
 
+def _draw(seed: int, rate: float, n_keys: int) -> np.ndarray:
+    chance = np.random.default_rng(seed)
+    return chance.choice(n_keys, chance.binomial(n_keys, rate), replace=False)
+
+
 @dataclass(frozen=True)
 class SampleSort:
     """Names keys: equal keys get equal numbers, and smaller keys smaller ones.
 
-    ``keys_of`` gives a block's keys as the columns of an array, and ``rank`` their dense ranks.
+    ``keys_of`` gives the chosen ones of a block's keys, and ``rank`` their dense ranks.
     A subclass can draw another conclusion from the order by replacing ``reply`` and ``deliver``.
     """
 
-    keys_of: Callable[[Block], np.ndarray]
-    rank: Callable[[np.ndarray], np.ndarray]
+    keys_of: Callable[[Block, Choice], Keys]
+    rank: Callable[[Keys], np.ndarray]
 
-    def reply(self, keys: np.ndarray, range_number: int) -> np.ndarray:
+    def reply(self, keys: Keys, range_number: int) -> np.ndarray:
         """A number for each key of one range."""
         return range_number << 28 | self.rank(keys)
 
@@ -72,52 +82,50 @@ class SampleSort:
             return (self._runs(block, splitters.value) for block in each_block(batches))
 
         def merge(runs: pa.Table) -> pa.Table:
-            keys = [arrays.unpack(run) for run in runs["run"].to_pylist()]
-            ends = np.cumsum([run.shape[1] for run in keys])
-            keys = np.hstack(keys)
-            replies = np.split(self.reply(keys, runs["range"][0].as_py()), ends[:-1])
-            return runs.set_column(2, "run", pa.array(map(arrays.pack, replies), pa.binary()))
+            keys, starts = arrays.unpack_runs(runs["run"].to_pylist())
+            replies = self.reply(keys, runs["range"][0].as_py())
+            return runs.set_column(2, "run", pa.array(arrays.pack_runs([replies], starts), pa.binary()))
 
         def gather(runs: pa.Table) -> pa.Table:
             runs = runs.sort_by("range").to_pydict()
-            replies = np.hstack([*map(arrays.unpack, runs["run"])])[0]
-            members = np.hstack([*map(arrays.unpack, runs["members"])])[0]
+            replies = arrays.unpack(*runs["run"])[0]
+            members = arrays.unpack(*filter(None, runs["members"]))[0]
             return pa.table({"block": runs["block"][:1], name: [arrays.pack(self.deliver(replies, members))]})
 
         merged = blocks.mapInArrow(scatter, _RUNS).groupBy("range").applyInArrow(merge, _RUNS)
         return merged.groupBy("block").applyInArrow(gather, f"block long, {name} binary")
 
-    def _splitters(self, blocks: DataFrame, n_keys: int, n_ranges: int) -> np.ndarray | None:
+    def _splitters(self, blocks: DataFrame, n_keys: int, n_ranges: int) -> Keys | None:
         rate = min(MAX_SAMPLE_KEYS, _SAMPLE_KEYS_PER_RANGE * n_ranges) / max(n_keys, 1)
 
         def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_block(batches):
-                keys = self.keys_of(block)
-                drawn = np.random.default_rng(block["block"]).random(keys.shape[1]) < rate
-                if drawn.any():
-                    yield pa.record_batch({"keys": [arrays.pack(*keys[:, drawn])]})
+                keys = self.keys_of(block, partial(_draw, block["block"], min(rate, 1)))
+                if len(keys[0]):
+                    yield pa.record_batch({"keys": [arrays.pack(*keys)]})
 
         if n_ranges == 1 or not (rows := blocks.mapInArrow(sample, "keys binary").collect()):
             return None
-        keys = np.hstack([arrays.unpack(row[0]) for row in rows])
+        keys, _ = arrays.unpack_runs([row[0] for row in rows])
         order = np.argsort(self.rank(keys))
-        return keys[:, order[np.arange(1, n_ranges) * len(order) // n_ranges]]
-
-    def _runs(self, block: Block, splitters: np.ndarray | None) -> pa.RecordBatch:
-        """A block's distinct keys by range. Its ``members`` ride along in equal parts, unread."""
-        keys = self.keys_of(block)
-        ranks = self.rank(keys if splitters is None else np.hstack([keys, splitters]))
-        ranks, bounds = np.split(ranks, [keys.shape[1]])
-        members = np.cumsum(np.bincount(ranks) > 0)[ranks] - 1
-        sent = first_members(members)
-        ranges = np.searchsorted(bounds, ranks[sent], "right")
-        starts = np.flatnonzero(arrays.changes(ranges))
-        runs = [arrays.pack(*keys[:, part]) for part in np.split(sent, starts[1:])]
+        return [field[order[np.arange(1, n_ranges) * len(order) // n_ranges]] for field in keys]
+
+    def _runs(self, block: Block, splitters: Keys | None) -> pa.RecordBatch:
+        """A block's distinct keys by range. Its ``members`` ride along with one of the runs, unread."""
+        keys = self.keys_of(block, slice)
+        n_keys = len(keys[0])
+        ranks = self.rank(keys if splitters is None else [*map(np.concatenate, zip(keys, splitters))])
+        ranks, bounds = np.split(ranks, [n_keys])
+        firsts = first_members(ranks)
+        held = np.flatnonzero(firsts < n_keys)
+        sent, renumbered = firsts.take(held), np.empty(len(firsts), np.uint32)
+        renumbered[held] = np.arange(len(held))
+        starts = np.append(0, np.searchsorted(held, bounds))
+        ranges = np.flatnonzero(np.diff(starts, append=len(held))) if n_keys else np.zeros(1, np.int64)
+        runs = arrays.pack_runs([field.take(sent) for field in keys], starts[ranges])
+        members = [None] * len(runs)
+        carrier = np.random.default_rng(block["block"]).integers(len(runs))
+        members[carrier] = arrays.pack(renumbered.take(ranks))
         return pa.record_batch(
-            {
-                "block": [block["block"]] * len(runs),
-                "range": ranges[starts] if len(sent) else [0],
-                "run": runs,
-                "members": [arrays.pack(part) for part in np.array_split(members, len(runs))],
-            }
+            {"block": [block["block"]] * len(runs), "range": ranges, "run": runs, "members": members}
         )

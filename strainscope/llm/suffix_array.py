@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from strainscope.llm import arrays
 from strainscope.llm import difference_cover as cover
-from strainscope.llm.sample_sort import Block, SampleSort, each_block, first_members
+from strainscope.llm.sample_sort import Block, Choice, SampleSort, each_block, first_members
 from strainscope.llm.session import workspace
 from strainscope.llm.winnowing import PLACE
 from strainscope.runtime import materialize, partitions_for
@@ -34,11 +34,15 @@ _BLOCKS_PER_TASK = 16
 # The shortest prefix that still holds a whole triple after the largest shift.
 MIN_DEPTH = 5
 
+# The two top levels hold bytes and triples of bytes. Those below hold names of any size.
+_SYMBOL_BITS = {0: 8, 1: 24}
+
 _BLOCK = pa.schema({"block": pa.int64(), "places": pa.binary(), "symbols": pa.binary()})
 
 
 def _unpacked(block: Block, name: str) -> np.ndarray:
-    return arrays.unpack(block[name])[0]
+    (values,), _ = arrays.unpack_runs([block[name]])
+    return values
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,7 @@ class _Level:
     n_symbols: int
     n_suffixes: int
     n_above: int = 0
+    has_variants: bool = True
 
     @property
     def below(self) -> "_Level":
@@ -64,27 +69,35 @@ class _Level:
         length = lengths.sum()
         for _ in range(self.n_above):
             positions = cover.reduced_positions(positions, length)
-            length = len(cover.sample_positions(length))
+            length = cover.reduced_length(length)
         return positions
 
-    def places(self, block: Block) -> np.ndarray:
-        """Where the top level's suffixes start in the corpus."""
+    def places(self, block: Block, chosen: np.ndarray | slice) -> cover.Keys:
+        """Where the chosen ones of the top level's suffixes start in the corpus."""
         doc, variant, start, lengths = arrays.unpack(block["places"])
         counts = lengths - self.window + 1
-        return np.array([np.repeat(doc, counts), np.repeat(variant, counts), arrays.expand(start, counts)])
+        passage, firsts = arrays.owners(counts)[chosen], arrays.offsets_of(counts)
+        starts = (start - firsts[:-1]).take(passage) + np.arange(firsts[-1])[chosen]
+        return [doc.take(passage), variant.take(passage), starts]
 
-    def whole_prefixes(self, block: Block) -> np.ndarray:
+    def whole_prefixes(self, block: Block, choose: Choice) -> cover.Keys:
         """Keys that spell out all the symbols that count."""
-        return cover.prefixes(_unpacked(block, "symbols"), self.positions(block), self.depth)
+        positions = self.positions(block)
+        return cover.prefixes(_unpacked(block, "symbols"), positions[choose(len(positions))], self.depth)
 
-    def suffix_keys(self, block: Block) -> np.ndarray:
+    def suffix_keys(self, block: Block, choose: Choice) -> cover.Keys:
         """Keys for merging, once the sample has names."""
         symbols, names = _unpacked(block, "symbols"), _unpacked(block, "names")
-        return cover.suffix_keys(symbols, names, self.positions(block), self.depth)
+        positions = self.positions(block)
+        keys = cover.suffix_keys(symbols, names, positions, self.depth, choose(len(positions)))
+        return cover.with_joined_ends(keys, _SYMBOL_BITS.get(self.n_above, 64))
 
-    def placed_suffix_keys(self, block: Block) -> np.ndarray:
-        """The top level's keys, each preceded by its place."""
-        return np.vstack([self.places(block), self.suffix_keys(block)])
+    def placed_suffix_keys(self, block: Block, choose: Choice) -> cover.Keys:
+        """The top level's keys, each preceded by its place. Variants are left out if they decide nothing."""
+        chosen = choose((arrays.unpack(block["places"])[-1] - self.window + 1).sum())
+        doc, variant, start = self.places(block, chosen)
+        variant = variant if self.has_variants else np.zeros(len(doc), np.uint8)
+        return [doc, variant, start, *self.suffix_keys(block, lambda _: chosen)]
 
 
 def _lay_out(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,15 +111,16 @@ def _lay_out(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch([[next(numbers)], [places], [arrays.pack(data)]], _BLOCK.names)
 
 
-def _sampled_triples(block: Block) -> np.ndarray:
+def _sampled_triples(block: Block, choose: Choice = slice) -> cover.Keys:
     symbols = _unpacked(block, "symbols")
-    return cover.prefixes(symbols, cover.sample_positions(len(symbols)), 3)
+    chosen = choose(cover.reduced_length(len(symbols)))
+    return [cover.sampled(symbols, shift)[chosen] for shift in range(3)]
 
 
 def _name_byte_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first reduced string. Three bytes, read as a number, already sort as they should."""
     for block in each_block(batches):
-        first, second, third = _sampled_triples(block)
+        first, second, third = (field.astype(np.uint32) for field in _sampled_triples(block))
         names = first << 16 | second << 8 | third
         yield pa.RecordBatch.from_pylist([block | {"symbols": arrays.pack(names)}])
 
@@ -126,19 +140,24 @@ def _name_suffixes(blocks: DataFrame, level: _Level) -> DataFrame:
     return SampleSort(level.suffix_keys, cover.merge_ranks).run(named, level.n_suffixes, "names")
 
 
-def _rank_placed_keys(keys: np.ndarray) -> np.ndarray:
+def _rank_placed_keys(keys: cover.Keys) -> np.ndarray:
     return cover.merge_ranks(keys[len(PLACE) :])
 
 
 class _NeighborComparison(SampleSort):
     """The last merge, which marks each suffix whose prefix equals that of the one before it."""
 
-    def reply(self, keys: np.ndarray, range_number: int) -> np.ndarray:
+    def reply(self, keys: cover.Keys, range_number: int) -> np.ndarray:
         prefix = self.rank(keys)
-        shared = np.flatnonzero(np.bincount(prefix)[prefix] > 1)
-        suffixes = shared[np.lexsort([*keys[: len(PLACE), shared][::-1], prefix[shared]])]
-        is_repeat = np.zeros(len(prefix), bool)
-        is_repeat[suffixes[1:]] = prefix[suffixes[1:]] == prefix[suffixes[:-1]]
+        earliest, n_prefixes = np.arange(len(prefix)), prefix.max(initial=-1) + 1
+        for field in keys[: len(PLACE)]:
+            if len(earliest) > n_prefixes:
+                values, owner = field[earliest].astype(np.int64), prefix[earliest]
+                least = np.full(n_prefixes, values.max())
+                np.minimum.at(least, owner, values)
+                earliest = earliest[values == least[owner]]
+        is_repeat = np.ones(len(prefix), bool)
+        is_repeat[earliest[first_members(prefix[earliest])]] = False
         return is_repeat
 
     def deliver(self, replies: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -151,7 +170,7 @@ def _spans(top: _Level, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     for block in each_block(batches):
         repeats = np.flatnonzero(_unpacked(block, "repeats"))
         runs = np.flatnonzero(arrays.changes(top.positions(block)[repeats] - np.arange(len(repeats))))
-        doc, variant, start = top.places(block)[:, repeats[runs]]
+        doc, variant, start = top.places(block, repeats[runs])
         end = start + np.diff(runs, append=len(repeats)) + top.window - 1
         yield pa.record_batch([doc, variant, start, end], [*PLACE, "end"])
 
@@ -163,8 +182,11 @@ def repeated_spans(passages: DataFrame, window: int) -> DataFrame:
     none shorter than that. "Earlier" is the order of the first three columns. Spans may overlap.
     Passages of one signature are laid together, so that much of what they share is sent only once.
     """
-    n_passages, n_bytes = (n or 0 for n in passages.agg(F.count("*"), F.sum(F.length("content"))).first())
-    top = _Level(window, window, n_bytes, n_bytes - n_passages * (window - 1))
+    measures = "count(*) AS n", "sum(length(content)) AS size", "min(variant) < max(variant) AS varies"
+    docs = passages.groupBy("doc").agg(*map(F.expr, measures))
+    totals = docs.agg(F.sum("n"), F.sum("size"), F.count_if("varies")).first()
+    n_passages, n_bytes, n_varying = (total or 0 for total in totals)
+    top = _Level(window, window, n_bytes, n_bytes - n_passages * (window - 1), has_variants=n_varying > 0)
     n_tasks = partitions_for(passages.sparkSession, n_bytes, BLOCK_BYTES, _BLOCKS_PER_TASK * BLOCK_BYTES)
     blocks = materialize(
         passages.repartitionByRange(n_tasks, "signature", *PLACE)

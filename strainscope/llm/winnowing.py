@@ -43,17 +43,23 @@ def _doubling_steps(length: int) -> Iterator[int]:
 
 def _anchor_runs(data: np.ndarray, window: int, substring: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offset and anchor of each run of windows with one anchor, and whether it recurs within the run."""
-    parts = []
+    parts, size = [], CHUNK_WINDOWS + window + 1
+    rising, falling = (np.full(size, pow(_MULTIPLIER, n, 1 << 64), np.uint64).cumprod() for n in (1, -1))
+    sums = np.zeros(size, np.uint64)
     for first in range(0, len(data) - window + 1, CHUNK_WINDOWS):
-        hashes = data[first : first + CHUNK_WINDOWS + window] * np.uint64(_MULTIPLIER)
-        for step in _doubling_steps(substring):
-            hashes = hashes[:-step] * np.uint64(pow(_MULTIPLIER, step, 1 << 64)) + hashes[step:]
+        chunk = data[first : first + CHUNK_WINDOWS + window]
+        end = len(chunk) + 1
+        # A substring's polynomial hash is the difference of two running sums, scaled to its place.
+        np.cumsum(chunk * falling[: len(chunk)], out=sums[1:end])
+        hashes = (sums[substring:end] - sums[: end - substring]) * rising[substring:end]
         anchors = hashes = hashes.view(np.int64)
         for step in _doubling_steps(window - substring + 1):
             anchors = np.minimum(anchors[:-step], anchors[step:])
         is_new = arrays.changes(anchors)
         starts = np.flatnonzero(is_new)
-        recurs = np.logical_or.reduceat((hashes[window - substring :] == anchors) & ~is_new, starts)
+        again = np.flatnonzero((hashes[window - substring :] == anchors) & ~is_new)
+        recurs = np.zeros(len(starts), bool)
+        recurs[np.searchsorted(starts, again) - 1] = True
         parts.append((first + starts, anchors[starts], recurs))
     starts, anchors, recurs = map(np.concatenate, zip(*parts))
     whole = np.flatnonzero(arrays.changes(anchors))
@@ -92,12 +98,13 @@ class _RecurringRuns(RecurrenceTest):
         return np.array([anchors, recurs[run], *places, *details])
 
     def report(self, entries: np.ndarray) -> np.ndarray:
-        anchors, _, *details = entries[:, entries[1] > 0]
+        anchors, _, *details = entries.compress(entries[1] > 0, axis=1)
         return np.array([*details, anchors >> _SIGNATURE_SHIFT])
 
     def summarize(self, reports: np.ndarray) -> pa.Table:
-        places, details = np.split(reports[:, np.lexsort(reports[: len(PLACE)])], [len(PLACE)])
-        firsts, records = np.flatnonzero(arrays.changes(*places)), np.rec.fromarrays(details, _RUN)
+        order, is_new = arrays.lexical_order(reports[: len(PLACE)])
+        places, details = np.split(reports.take(order, axis=1), [len(PLACE)])
+        firsts, records = np.flatnonzero(is_new), np.rec.fromarrays(details, _RUN)
         bounds = (np.append(firsts, len(records)) * _RUN.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(records.view(np.uint8))]
         runs = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)

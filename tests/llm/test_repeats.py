@@ -101,3 +101,30 @@ def test_query_equals_brute_force(spark, sample_dir):
     rows = [tuple(row) for row in read_table(spark, sample_dir, "documents").collect()]
     expected = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in brute_force(rows, 100)]
     assert in_order(queries.repeats_removed(spark, sample_dir).collect()) == in_order(expected)
+
+
+EDGES = st.sampled_from([0, 1, 255, 256, 2**32, 2**40 + 1, 2**63 - 1, -1, -(2**63)])
+
+
+@given(st.lists(st.tuples(EDGES, EDGES, EDGES), max_size=80))
+@settings(deadline=None)
+def test_sorting_by_leading_bits_settles_every_tie(rows):
+    order, is_new = arrays.lexical_order(np.array(rows, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+    assert [rows[at] for at in order[is_new]] == sorted(set(rows))
+
+
+@given(st.lists(st.lists(st.tuples(EDGES, EDGES)), min_size=1))
+@settings(deadline=None)
+def test_runs_of_different_widths_unpack_together(tables):
+    columns = [np.array(rows, np.int64).reshape(-1, 2).T for rows in tables]
+    runs = [run for table in columns for run in arrays.pack_runs(table, [0, table.shape[1] // 2])]
+    found, starts = arrays.unpack_runs(runs)
+    assert np.array_equal(found, np.hstack(columns))
+    assert np.array_equal(starts[::2], arrays.offsets_of([*map(len, tables)])[:-1])
+
+
+def test_texts_of_one_id_keep_their_order_whatever_the_offsets(spark):
+    first, second = prose("first", 60), prose("second", 60)
+    cut = remove_repeats(documents(spark, [(1, f"<{first}|{second}>"), (1, f"[{second}~{first}]")]))
+    assert sorted(row.n_removed for row in cut.collect()) == [0, len(f"{first}{second}".encode())]
