@@ -1,25 +1,49 @@
-"""Learning host and family vectors with MLlib's alternating least squares."""
+"""Learning host and family vectors by alternating least squares.
+
+In every iteration MLlib shuffles each host's vector to each block that holds one of its families.
+Where hosts far outnumber families, it therefore makes only the seeded first iteration. The others
+solve the same equations where the hosts lie, and shuffle exact sums per family instead.
+"""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strainscope.config import SEED, FactorConfig, Setting
+from strainscope.functions import least_squares
 from strainscope.operators import scoring
 from strainscope.operators.matrix import split_ratings
 from strainscope.operators.numbering import build_index
 from strainscope.operators.scoring import Factors
-from strainscope.runtime import ensure_checkpoint_folder, materialize, partitions_for, run_together
+from strainscope.runtime import (
+    broadcast_scope,
+    ensure_checkpoint_folder,
+    materialize,
+    partitions_for,
+    run_together,
+    share,
+)
 from strainscope.sources import tables
 
 MIN_CELLS_PER_BLOCK = 15_000
 MAX_CELLS_PER_BLOCK = 5_000_000
 
+# A task that works on the families' equations is worth what it exchanges with this many cells for each.
+MIN_TASK_CELLS_PER_FAMILY = 512
+
+# The most that the sums of all families may take in one task. Their vectors are far smaller.
+MAX_SUMS_BYTES = 256 * 1024 * 1024
+
+_VECTORS = "id int, features array<float>"
+
 _INT_RANGE = range(-(2**31), 2**31)
 
 
@@ -27,19 +51,30 @@ class NoModelError(RuntimeError):
     """No setting of the grid has a finite test error."""
 
 
+def _next_families(hosts: DataFrame, step: least_squares.Step) -> DataFrame:
+    """The families' (id, features) one iteration on."""
+
+    def solve(parts: pa.Table) -> pa.Table:
+        return step.family_vectors(parts)
+
+    sums = hosts.mapInArrow(step.family_sums, least_squares.SUMS)
+    return sums.groupBy("first").applyInArrow(solve, _VECTORS)
+
+
 class TrainingSet:
     """Rated cells made ready for MLlib, once for any number of fits.
 
     MLlib takes 32-bit ids, so a side with wider ones is renumbered for the fit. Every id is fitted
-    whole. The task that solves for it holds one partner vector for each of its cells.
+    whole. MLlib's task that solves for it holds one partner vector for each of its cells.
     """
 
     def __init__(self, rated: DataFrame) -> None:
         self.spark = rated.sparkSession
         sides = ("host_id", "family_id")
         extremes = [F.array(F.min(side), F.max(side)).alias(side) for side in sides]
-        extent = rated.agg(F.count("*").alias("n_cells"), *extremes).first()
-        self.n_cells = extent.n_cells
+        sizes = F.count("*"), *map(F.approx_count_distinct, sides)
+        extent = rated.agg(*sizes, *extremes).first()
+        self.n_cells, self.n_hosts, self.n_families = extent[:3]
         self.numbers = {
             side: build_index(rated, side, "number")
             for side in sides
@@ -49,6 +84,47 @@ class TrainingSet:
         for side, numbers in self.numbers.items():
             cells = cells.join(numbers, side).withColumn(side, F.col("number")).select(*cells.columns)
         self.cells = materialize(cells) if self.numbers else cells
+        self.host_blocks = partitions_for(self.spark, self.n_cells, MIN_CELLS_PER_BLOCK, MAX_CELLS_PER_BLOCK)
+        task_cells = MIN_TASK_CELLS_PER_FAMILY * max(self.n_families, 1)
+        n_tasks = partitions_for(self.spark, self.n_cells, task_cells, MAX_CELLS_PER_BLOCK)
+        self.family_tasks = min(self.host_blocks, max(n_tasks, 2))
+        self._hosts: DataFrame | None = None
+        self._lock = Lock()
+
+    def _by_host(self) -> DataFrame:
+        """A row for each host with the lists ``family_id`` and ``rating``, stored on first use."""
+        with self._lock:
+            if self._hosts is None:
+                cell = "struct(int(family_id) AS family_id, float(rating) AS rating)"
+                grouped = self.cells.repartition(self.family_tasks, "host_id").groupBy("host_id")
+                hosts = grouped.agg(F.expr(f"sort_array(collect_list({cell})) AS cells"))
+                columns = "int(host_id) AS host_id", "cells.family_id", "cells.rating"
+                self._hosts = materialize(hosts.selectExpr(*columns))
+            return self._hosts
+
+    def _sums_are_smaller(self, rank: int) -> bool:
+        """Whether the families' sums fit in a task and weigh less than the copies of the hosts' vectors."""
+        sums_bytes = 8 * self.n_families * rank * (rank + 1)
+        copies_bytes = 4 * rank * min(self.n_cells, self.n_hosts * self.family_tasks)
+        return sums_bytes <= MAX_SUMS_BYTES and self.family_tasks * sums_bytes // 2 < copies_bytes
+
+    def _continue(self, families: DataFrame, setting: Setting, implicit: bool) -> tuple[DataFrame, DataFrame]:
+        """Both sides' (id, features) after the last iteration, from the families' after the first."""
+
+        def fetch(fitted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+            rows = fitted.toArrow().sort_by("id")
+            values = rows["features"].combine_chunks().flatten().to_numpy()
+            return rows["id"].to_numpy(), values.reshape(-1, setting.rank)
+
+        hosts, known = self._by_host(), fetch(families)
+        for _ in range(1, setting.max_iter):
+            with broadcast_scope():
+                step = least_squares.Step(share(self.spark, known), setting.reg_param, implicit)
+                known = fetch(_next_families(hosts, step))
+        with broadcast_scope():
+            step = least_squares.Step(share(self.spark, known), setting.reg_param, implicit)
+            fitted = materialize(hosts.mapInArrow(step.host_vectors, _VECTORS))
+        return fitted, self.spark.createDataFrame(pa.table(least_squares.vector_rows(*known)))
 
     def _vectors(self, fitted: DataFrame, side: str) -> DataFrame:
         vectors = fitted.selectExpr("bigint(id) AS number", "CAST(features AS array<double>) AS features")
@@ -57,25 +133,27 @@ class TrainingSet:
         return vectors.join(self.numbers[side], "number").select(side, "features")
 
     def fit(self, setting: Setting, implicit: bool = False, seed: int = SEED) -> Factors:
-        """A vector for every host and family that has a cell. MLlib keeps them cached."""
+        """A vector for every host and family that has a cell, cached or in scratch space."""
         if not self.n_cells:
             empty = (t.of(self.spark, []) for t in (tables.HOST_FACTORS, tables.FAMILY_FACTORS))
             return Factors(*empty)
         ensure_checkpoint_folder(self.spark)
-        blocks = partitions_for(self.spark, self.n_cells, MIN_CELLS_PER_BLOCK, MAX_CELLS_PER_BLOCK)
+        by_sums = setting.max_iter > 1 and setting.reg_param > 0 and self._sums_are_smaller(setting.rank)
         model = ALS(
             rank=setting.rank,
             regParam=setting.reg_param,
-            maxIter=setting.max_iter,
+            maxIter=1 if by_sums else setting.max_iter,
             implicitPrefs=implicit,
             userCol="host_id",
             itemCol="family_id",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numUserBlocks=self.host_blocks,
+            numItemBlocks=self.family_tasks,
             seed=seed,
         ).fit(self.cells)
-        hosts = self._vectors(model.userFactors, "host_id")
-        return Factors(hosts, self._vectors(model.itemFactors, "family_id"))
+        hosts, families = model.userFactors, model.itemFactors
+        if by_sums:
+            hosts, families = self._continue(families, setting, implicit)
+        return Factors(self._vectors(hosts, "host_id"), self._vectors(families, "family_id"))
 
 
 def rate_cells(cells: DataFrame, config: FactorConfig) -> DataFrame:

@@ -8,7 +8,7 @@ from strainscope.runtime import scratch_path
 from strainscope.sources import log_text, replay
 from strainscope.sources.dataset import Dataset
 from strainscope.sources.store import Snapshot
-from strainscope.sources.tables import DETECTIONS, QUARANTINE
+from strainscope.sources.tables import COMPRESSION, DETECTIONS, QUARANTINE
 from strainscope.streaming import clusters, episodes, families, ingest, matrix, refit
 from strainscope.streaming.catalog import JOBS
 
@@ -120,6 +120,6 @@ def stream_refit_and_track(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = log_text.parse_log_lines(data.log_lines)
     ingest.rejects_store(spark, store.root).publish(QUARANTINE, log_text.invalid_lines(parsed))
     for arrival in (data.detections, log_text.valid_detections(parsed)):
-        arrival.write.mode("append").parquet(inbox)
+        arrival.write.mode("append").parquet(inbox, compression=COMPRESSION)
         refit.start_refits(DETECTIONS.stream(spark, inbox), store.root).awaitTermination()
     return store.current().read(refit.CAMPAIGN_HISTORY)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Guids are random hexadecimal text, which the default codec hardly shrinks.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -41,7 +44,7 @@ class Table:
         rows = rows.selectExpr(*casts, *extra)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(path)
+        rows.write.partitionBy(*self.partition_by).parquet(path, compression=COMPRESSION)
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """The rows under ``paths``; no paths give an empty table."""
@@ -74,7 +77,10 @@ QUARANTINE = Table("quarantine", "shard string, line string, reason string")
 HOST_INDEX = Table("host_index", "guid string, host_id bigint")
 FAMILY_INDEX = Table("family_index", "family string, family_id bigint")
 PAIR_COUNTS = Table(
-    "pair_counts", "guid string, family string, n_detections bigint", key=("guid", "family")
+    "pair_counts",
+    "guid string, family string, n_detections bigint",
+    key=("guid", "family"),
+    sort_by=("guid",),
 )
 RATINGS = Table(
     "ratings",

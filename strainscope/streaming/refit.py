@@ -1,7 +1,7 @@
 """A stream that reruns the whole analysis on the latest weeks and follows campaigns across reruns."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, GroupedData
@@ -21,7 +21,7 @@ from strainscope.streaming.runner import start_commits
 
 log = logging.getLogger(__name__)
 
-RECEIVED = replace(tables.DETECTIONS, sort_by=("ts",))
+RECEIVED = tables.DETECTIONS
 DAILY_HOSTS = tables.Table(
     "daily_hosts", "day bigint, hosts binary", key=("day",), combine=(("hosts", "hll_union_agg"),)
 )
@@ -82,6 +82,18 @@ def log_progress(days: DataFrame, policy: RefitPolicy, known: Progress | None =
     return Progress(known.first_day if known else first_end - policy.steady_days + 1, latest, usual)
 
 
+def _drop_expired(out: Draft, start: int) -> None:
+    """Drop the detections from before ``start`` once they outnumber the others.
+
+    The window only moves forward, so they are never needed again. Waiting for that many keeps all
+    rewrites together smaller than the log.
+    """
+    received, is_recent = out.read(RECEIVED), F.col("ts") >= start
+    n_recent, n_expired = received.agg(F.count_if(is_recent), F.count_if(~is_recent)).first()
+    if n_expired > n_recent:
+        out.write(RECEIVED, received.where(is_recent))
+
+
 def _refit(out: Draft, detections: DataFrame, day: int, config: AnalysisConfig) -> None:
     """Run the four stages into the commit and add the new report to the campaigns' history."""
     stages.write_matrix(out, detections, config.split)
@@ -111,8 +123,9 @@ def start_refits(
 
     def receive(out: Draft, batch: DataFrame, batch_id: int) -> None:
         out.append(RECEIVED, batch)
+        added = RECEIVED.read(out.spark, out.paths(RECEIVED.name)[-1])
+        out.upsert(DAILY_HOSTS, added.groupBy(day_of().alias("day")).agg(host_sketch().alias("hosts")))
         out.tidy(RECEIVED)
-        out.upsert(DAILY_HOSTS, batch.groupBy(day_of().alias("day")).agg(host_sketch().alias("hosts")))
 
     def refit_as_due(store: Store) -> None:
         current = store.current()
@@ -126,9 +139,9 @@ def start_refits(
             window = TimeWindow((day - policy.window_days) * DAY_SECONDS, day * DAY_SECONDS)
             log.info("day %d: refitting on %s", day, window)
             with store.commit() as out:
-                # The window only moves forward, so what lies before it is never needed again.
-                recent = out.save(RECEIVED, out.read(RECEIVED).where(F.col("ts") >= window.start))
-                _refit(out, recent.where(window.covers()), day, config)
+                _drop_expired(out, window.start)
+                _refit(out, out.read(RECEIVED).where(window.covers()), day, config)
                 out.manifest.notes.update(next_refit_day=day + policy.every_days, progress=progress)
 
-    return start_commits(timed(detections).drop("family"), root, receive, interval, catch_up=refit_as_due)
+    arriving = timed(detections).drop("family")
+    return start_commits(arriving, root, receive, interval, catch_up=refit_as_due, store_batches=False)

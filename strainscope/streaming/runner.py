@@ -51,13 +51,15 @@ def start_commits(
     interval: str | None = None,
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     catch_up: Callable[[Store], None] = lambda store: None,
+    store_batches: bool = True,
 ) -> StreamingQuery:
     """Call ``apply(commit, rows, batch_id)`` for each batch of new or updated rows.
 
     ``condense`` shrinks a batch before it is stored for ``apply`` to read as often as it likes.
     The batch's number is published in the same commit as its changes, so one that Spark repeats
     after a stop is recognised and skipped. ``catch_up`` follows every batch, also a repeated one, for
-    work that has become due and makes commits of its own.
+    work that has become due and makes commits of its own. A stream without state whose ``apply``
+    reads each batch once can do without ``store_batches``.
     """
     spark = stream.sparkSession
     store = Store(spark, root)
@@ -65,7 +67,7 @@ def start_commits(
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # A repeated batch is computed all the same: that is what commits the streaming state.
-            rows = materialize(condense(batch), spark)
+            rows = materialize(condense(batch), spark) if store_batches else condense(batch)
             if not store.current().has_applied(STREAM, batch_id):
                 with store.commit(STREAM, batch_id) as out:
                     apply(out, rows, batch_id)

@@ -124,3 +124,10 @@ def file_states(folder):
 def physical_plan(frame):
     """The plan that Spark would run, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(spark):
+    """All that the session's tasks have written to shuffles so far, by its metrics."""
+    context = spark.sparkContext
+    metrics = context._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return metrics.METRIC_SHUFFLE_BYTES_WRITTEN().getCount()

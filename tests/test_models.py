@@ -10,7 +10,7 @@ from strainscope.config import SEED, FactorConfig, Setting
 from strainscope.operators import factorization, recommend, scoring
 from strainscope.queries import models, runs, shared_sql
 from strainscope.sources import tables
-from tests.helpers import assert_rows, fetch
+from tests.helpers import assert_rows, fetch, shuffled_bytes
 
 
 def vectors_by_side(result):
@@ -120,3 +120,19 @@ def test_folded_in_hosts_solve_their_ridge_problem(spark, data_dir, monkeypatch,
         system = known.T @ known + 0.1 * len(known) * np.eye(known.shape[1])
         expected.append((guid, len(known), np.linalg.solve(system, known.sum(axis=0)).tolist()))
     assert_rows(models.fold_in_new_hosts(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("implicit, first_host", [(False, 0), (True, 2**40)])
+def test_many_hosts_get_the_mllib_model_without_shuffling_their_vectors(spark, implicit, first_host):
+    host, family = "if(id < 50000, id % 20000, id % 300)", "int(pow(pmod(hash(id), 1000) / 1000, 3) * 270)"
+    cells = spark.range(60_000).selectExpr(f"{host} AS user", f"{family} AS item", "id % 7 - 1D AS rating")
+    rated = cells.selectExpr(f"user + {first_host} AS host_id", "item AS family_id", "rating")
+    plain = ALS(rank=6, regParam=0.1, maxIter=9, implicitPrefs=implicit, seed=SEED).setNumBlocks(4)
+    start = shuffled_bytes(spark)
+    expected, between = plain.fit(cells), shuffled_bytes(spark)
+    found = factorization.fit_als(rated, Setting(6, 0.1, 9), implicit)
+    assert shuffled_bytes(spark) - between < (between - start) / 2
+    for side, fitted, first_id in zip(found, (expected.userFactors, expected.itemFactors), (first_host, 0)):
+        ours, theirs = sorted(side.collect()), sorted(fitted.collect())
+        assert [row[0] - first_id for row in ours] == [row.id for row in theirs]
+        assert np.allclose([row.features for row in ours], [row.features for row in theirs], atol=1e-5)

@@ -216,3 +216,14 @@ def test_refits_account_for_every_earlier_campaign(spark, sample_dir):
         followed = [row for row in history if row.refit_day == later and row.status != "new"]
         assert sorted(row.campaign for row in followed) == sorted(row.campaign for row in alive)
         assert {row.status for row in followed} == {"continued", "ended"}
+
+
+def test_received_detections_are_rewritten_only_once_most_have_expired(spark, tmp_path, monkeypatch):
+    sizes, feed = [], Feed(spark, tmp_path, refit.start_refits)
+    monkeypatch.setattr(refit, "_refit", lambda out, window, *_: sizes.append(window.count()))
+    seen = [(f"g{host}", "A", day * 86400) for day in range(100, 165) for host in range(10)]
+    stored = feed.detections(*seen)
+    assert sizes == [270, *[280] * 5]
+    assert len(list(Path(feed.root).glob(f"v*/{refit.RECEIVED.name}"))) == 1
+    days = [row.ts // 86400 for row in stored.read(refit.RECEIVED).collect()]
+    assert sorted(days) == sorted([*range(134, 165)] * 10)
