@@ -24,3 +24,13 @@ def test_stage_two_from_text(spark, tmp_path):
     learned = analysis.learn_factors(spark, root, GRID)
     assert 0 < shuffled_bytes(spark) - start < ONE_COPY_EACH
     assert learned.read(tables.HOST_FACTORS).count() == N_HOSTS
+
+
+def test_stage_two_is_fitted_once_across_a_restart(spark, tmp_path):
+    root = str(tmp_path)
+    analysis.stage_store(spark, root, analysis.MATRIX).publish(tables.RATINGS, made_up_cells(spark))
+    start = shuffled_bytes(spark)
+    first, again = (analysis.learn_factors(spark, root, GRID) for _ in range(2))
+    assert 0 < shuffled_bytes(spark) - start < ONE_COPY_EACH
+    assert again.version == first.version
+    assert again.read(tables.HOST_FACTORS).count() == N_HOSTS
