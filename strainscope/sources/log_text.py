@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strainscope import files
 from strainscope.functions.labels import country_label
 from strainscope.sources.store import Draft
-from strainscope.sources.tables import DETECTIONS, QUARANTINE
+from strainscope.sources.tables import COMPRESSION, DETECTIONS, QUARANTINE
 from strainscope.sources.text_files import LINE_SCHEMA, read_lines
 
 FIELDS = DETECTIONS.columns
@@ -83,7 +83,8 @@ def sort_out(parsed: DataFrame) -> DataFrame:
 
 def write_log(out: Draft, lines: DataFrame, strict: bool = False, append: bool = False) -> None:
     """Store raw lines as typed detections and quarantined lines; ``strict`` refuses any of those."""
-    sort_out(parse_log_lines(lines)).write.partitionBy("table").parquet(f"{out.folder}/log")
+    labelled = sort_out(parse_log_lines(lines))
+    labelled.write.partitionBy("table").parquet(f"{out.folder}/log", compression=COMPRESSION)
     for table in (DETECTIONS, QUARANTINE):
         files.make_folder(out.spark, out.claim(table.name, f"log/table={table.name}", append))
     if strict:

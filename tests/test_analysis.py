@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from strainscope import cli
@@ -306,3 +307,9 @@ def test_implicit_run_keeps_close_families_together(spark, sample_dir):
         if a < b and len(large[a] & large[b]) >= max(3, len(large[a] | large[b]) / 2)
     ]
     assert np.mean(together) >= 0.15
+
+
+def test_the_parsed_log_is_stored_compactly(spark, tmp_path):
+    loaded = analysis.load_logs(spark, write_shards(tmp_path), str(tmp_path / "run"))
+    parts = Path(*loaded.paths(tables.DETECTIONS.name)).glob("part-*")
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
