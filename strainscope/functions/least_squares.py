@@ -5,7 +5,7 @@ module travels to the executors by value.
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +14,38 @@ from pyspark import Broadcast, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SUMS = "first long, sums binary, gram binary"
+# For a range of families: the common ones' sums, what all hosts add to each, and the rare ones' cells.
+SUMS = "first long, sums binary, gram binary, cells binary"
+_PACKED = ("sums", "gram", "cells")
 
 # Families whose sums travel as one row, and cells whose vectors are gathered at a time.
 FAMILIES_PER_ROW = 256
 CELLS_AT_ONCE = 1 << 13
 
 
+def sums_width(rank: int) -> int:
+    """The numbers in a family's sums: a triangle of its equations, their right side and its count."""
+    return rank * (rank + 1) // 2 + rank + 1
+
+
+def cell_type(rank: int) -> np.dtype:
+    """How a rare family's cell travels: the family's position, the rating and the host's vector."""
+    return np.dtype([("family", np.int32), ("rating", np.float32), ("host", np.float32, (rank,))])
+
+
+def _sums_rows(firsts: Sequence[int], **packed: list[bytes]) -> pa.RecordBatch:
+    columns = {name: pa.array(packed.get(name, [None] * len(firsts)), pa.binary()) for name in _PACKED}
+    return pa.record_batch({"first": pa.array(firsts, pa.int64()), **columns})
+
+
+def _cell_rows(family: np.ndarray, ratings: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    """``SUMS`` for cells that are sorted by family, given the host's vector of each."""
+    cells = np.empty(len(family), cell_type(vectors.shape[1]))
+    cells["family"], cells["rating"], cells["host"] = family, ratings, vectors
+    firsts, starts = np.unique(family - family % FAMILIES_PER_ROW, return_index=True)
+    return _sums_rows(firsts, cells=[part.tobytes() for part in np.split(cells, starts[1:])])
+
+
 def _by_length(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Consecutive runs in stacks of one length: their numbers, and a row of indexes for each."""
     starts, order = np.cumsum(lengths) - lengths, np.argsort(lengths, kind="stable")
@@ -50,17 +75,19 @@ def vector_rows(ids: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
 
 
 class _Cells(NamedTuple):
-    """Each host's number of cells, and each cell's family, weight, target and share of the penalty."""
+    """Each host's number of cells, and each cell's family and rating."""
 
     lengths: np.ndarray
     family: np.ndarray
-    weights: np.ndarray
-    targets: np.ndarray
-    counted: np.ndarray
+    ratings: np.ndarray
 
 
 class Step(NamedTuple):
-    """From one iteration's ``families``, as sorted ids and their vectors, to the next one's."""
+    """From one iteration's ``families`` to the next one's.
+
+    They are three arrays: sorted ids, their vectors, and whether each is common. A common family's
+    cells are summed where the hosts lie. A rare one's weigh less than its sums, and travel as they are.
+    """
 
     families: Broadcast
     reg_param: float
@@ -68,11 +95,15 @@ class Step(NamedTuple):
 
     def _cells(self, hosts: pa.RecordBatch) -> _Cells:
         family = np.searchsorted(self.families.value[0], hosts["family_id"].flatten().to_numpy())
-        ratings = hosts["rating"].flatten().to_numpy().astype(np.float64)
-        lengths, ones = hosts["rating"].value_lengths().to_numpy(), np.ones_like(ratings)
+        ratings = hosts["rating"]
+        return _Cells(ratings.value_lengths().to_numpy(), family, ratings.flatten().to_numpy())
+
+    def _terms(self, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each cell's weight, target and share of the penalty."""
+        ratings, ones = ratings.astype(np.float64), np.ones(len(ratings))
         if self.implicit:
-            return _Cells(lengths, family, np.abs(ratings), (1 + ratings) * (ratings > 0), ratings > 0)
-        return _Cells(lengths, family, ones, ratings, ones)
+            return np.abs(ratings), (1 + ratings) * (ratings > 0), ratings > 0
+        return ones, ratings, ones
 
     def _solved(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, _Cells, np.ndarray]]:
         """Each batch's ids, cells and vectors. Along its own axes, the term all hosts share is diagonal."""
@@ -82,46 +113,63 @@ class Step(NamedTuple):
         known = known @ axes
         for hosts in batches:
             cells, vectors = self._cells(hosts), np.zeros((len(hosts), rank))
+            weights, targets, counted = self._terms(cells.ratings)
             for stack, at in _by_length(cells.lengths):
-                diagonal = shared + self.reg_param * np.maximum(cells.counted[at].sum(1, keepdims=True), 1)
-                partners = known[cells.family[at]]
-                vectors[stack] = _ridge(partners, cells.weights[at], cells.targets[at], diagonal)
+                diagonal = shared + self.reg_param * np.maximum(counted[at].sum(1, keepdims=True), 1)
+                vectors[stack] = _ridge(known[cells.family[at]], weights[at], targets[at], diagonal)
             yield hosts["host_id"].to_numpy(), cells, (vectors @ axes.T).astype(np.float32)
 
     def host_vectors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """(id, features) for every host."""
         return (vector_rows(ids, vectors) for ids, _, vectors in self._solved(batches))
 
+    def _add(
+        self, sums: np.ndarray, row: np.ndarray, ratings: np.ndarray, host: np.ndarray, vectors: np.ndarray
+    ) -> None:
+        """Add cells to ``sums``, given each one's row there, its rating and its host among ``vectors``."""
+        weights, targets, counted = self._terms(ratings)
+        rank, order = vectors.shape[1], np.argsort(row, kind="stable")
+        upper = np.flatnonzero(np.triu(np.ones((rank, rank + 1))))
+        for stack, at in _by_length(np.bincount(row)):
+            cells = order[at]
+            known = vectors[host[cells]].astype(np.float64)
+            equations = known.swapaxes(1, 2) @ np.dstack([weights[cells, None] * known, targets[cells]])
+            sums[stack, :-1] += equations.reshape(len(stack), -1).take(upper, axis=1)
+        sums[:, -1] += np.bincount(row, counted, len(sums))
+
     def family_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What a task's hosts add to the normal equations of each family, as ``SUMS``."""
-        n_families, rank = self.families.value[1].shape
-        equations, counts = np.zeros((n_families, rank, rank + 1)), np.zeros(n_families)
-        gram = np.zeros((rank, rank))
-        for _, cells, vectors in self._solved(batches):
-            vectors, order = vectors.astype(np.float64), np.argsort(cells.family)
-            host = np.repeat(np.arange(len(vectors)), cells.lengths)[order]
-            weights, targets = cells.weights[order, None], cells.targets[order, None]
-            for stack, at in _by_length(np.bincount(cells.family)):
-                known = vectors[host[at]]
-                equations[stack] += known.swapaxes(1, 2) @ np.dstack([weights[at] * known, targets[at]])
-            counts += np.bincount(cells.family, cells.counted, n_families)
-            gram += vectors.T @ vectors
-        rows, columns = np.triu_indices(rank, m=rank + 1)
-        for first in range(0, n_families, FAMILIES_PER_ROW):
-            part = slice(first, first + FAMILIES_PER_ROW)
-            sums = np.column_stack([equations[part, rows, columns], counts[part]])
-            yield pa.record_batch({"first": [first], "sums": [sums.tobytes()], "gram": [gram.tobytes()]})
+        _, known, is_common = self.families.value
+        (n_families, rank), rows = known.shape, np.cumsum(is_common) - is_common
+        sums, gram = np.zeros((is_common.sum(), sums_width(rank))), np.zeros((rank, rank))
+        for _, (lengths, family, ratings), vectors in self._solved(batches):
+            host, order = np.repeat(np.arange(len(vectors)), lengths), np.argsort(family)
+            common, rare = order[is_common[family[order]]], order[~is_common[family[order]]]
+            self._add(sums, rows[family[common]], ratings[common], host[common], vectors)
+            for start in range(0, len(rare), CELLS_AT_ONCE):
+                at = rare[start : start + CELLS_AT_ONCE]
+                yield _cell_rows(family[at], ratings[at], vectors[host[at]])
+            if self.implicit:
+                gram += vectors.T @ vectors.astype(np.float64)
+        firsts = range(0, n_families, FAMILIES_PER_ROW)
+        shared = {"gram": [gram.tobytes()]} if self.implicit else {}
+        for first, part in zip(firsts, np.split(sums, rows[::FAMILIES_PER_ROW][1:]), strict=True):
+            yield _sums_rows([first], sums=[part.tobytes()], **shared)
 
     def family_vectors(self, parts: pa.Table) -> pa.Table:
-        """(id, features) for the families of one row of ``SUMS``, given that row from every task."""
-        ids, known = self.families.value
-        ids, rank = ids[parts["first"][0].as_py() :][:FAMILIES_PER_ROW], known.shape[1]
+        """(id, features) for one range of families, given its rows of ``SUMS`` from every task."""
+        first = parts["first"][0].as_py()
+        ids, known, is_common = (values[first : first + FAMILIES_PER_ROW] for values in self.families.value)
+        rank = known.shape[1]
         # Adding in sorted order makes the totals independent of the order in which the parts arrive.
-        sums, gram = (sum(map(np.frombuffer, sorted(parts[name].to_pylist()))) for name in ("sums", "gram"))
-        sums, (rows, columns) = sums.reshape(len(ids), -1), np.triu_indices(rank, m=rank + 1)
+        common, grams, rare = (sorted(parts[name].drop_null().to_pylist()) for name in _PACKED)
+        sums, cells = np.zeros((len(ids), sums_width(rank))), np.frombuffer(b"".join(rare), cell_type(rank))
+        sums[is_common] = sum(map(np.frombuffer, common)).reshape(-1, sums_width(rank))
+        self._add(sums, cells["family"] - first, cells["rating"], np.arange(len(cells)), cells["host"])
+        rows, columns = np.triu_indices(rank, m=rank + 1)
         equations = np.zeros((len(ids), rank + 1, rank + 1))
         equations[:, rows, columns] = equations[:, columns, rows] = sums[:, :-1]
         penalty = self.reg_param * np.maximum(sums[:, -1, None, None], 1) * np.eye(rank)
-        left = equations[:, :rank, :rank] + penalty + (gram.reshape(rank, rank) if self.implicit else 0)
-        vectors = np.linalg.solve(left, equations[:, :rank, rank:])[..., 0]
-        return pa.table(vector_rows(ids, vectors.astype(np.float32)))
+        gram = sum(np.frombuffer(part).reshape(rank, rank) for part in grams)
+        vectors = np.linalg.solve(equations[:, :rank, :rank] + penalty + gram, equations[:, :rank, rank:])
+        return pa.table(vector_rows(ids, vectors[..., 0].astype(np.float32)))

@@ -2,7 +2,8 @@
 
 In every iteration MLlib shuffles each host's vector to each block that holds one of its families.
 Where hosts far outnumber families, it therefore makes only the seeded first iteration. The others
-solve the same equations where the hosts lie, and shuffle exact sums per family instead.
+solve the same equations where the hosts lie, and shuffle for each family whatever weighs less: its
+exact sums, or its few hosts' vectors.
 """
 
 import math
@@ -24,6 +25,7 @@ from strainscope.operators.matrix import split_ratings
 from strainscope.operators.numbering import build_index
 from strainscope.operators.scoring import Factors
 from strainscope.runtime import (
+    BROADCAST_BYTES,
     broadcast_scope,
     ensure_checkpoint_folder,
     materialize,
@@ -39,7 +41,7 @@ MAX_CELLS_PER_BLOCK = 5_000_000
 # A task that works on the families' equations is worth what it exchanges with this many cells for each.
 MIN_TASK_CELLS_PER_FAMILY = 512
 
-# The most that the sums of all families may take in one task. Their vectors are far smaller.
+# The most that the sums of all common families may take in one task.
 MAX_SUMS_BYTES = 256 * 1024 * 1024
 
 _VECTORS = "id int, features array<float>"
@@ -89,6 +91,7 @@ class TrainingSet:
         n_tasks = partitions_for(self.spark, self.n_cells, task_cells, MAX_CELLS_PER_BLOCK)
         self.family_tasks = min(self.host_blocks, max(n_tasks, 2))
         self._hosts: DataFrame | None = None
+        self._sizes: np.ndarray | None = None
         self._lock = Lock()
 
     def _by_host(self) -> DataFrame:
@@ -102,19 +105,39 @@ class TrainingSet:
                 self._hosts = materialize(hosts.selectExpr(*columns))
             return self._hosts
 
-    def _sums_are_smaller(self, rank: int) -> bool:
-        """Whether the families' sums fit in a task and weigh less than the copies of the hosts' vectors."""
-        sums_bytes = 8 * self.n_families * rank * (rank + 1)
-        copies_bytes = 4 * rank * min(self.n_cells, self.n_hosts * self.family_tasks)
-        return sums_bytes <= MAX_SUMS_BYTES and self.family_tasks * sums_bytes // 2 < copies_bytes
-
-    def _continue(self, families: DataFrame, setting: Setting, implicit: bool) -> tuple[DataFrame, DataFrame]:
+    def _family_sizes(self) -> np.ndarray:
+        """Each family's number of cells, in order of id, counted on first use."""
+        with self._lock:
+            if self._sizes is None:
+                counts = self.cells.groupBy("family_id").count().toArrow()
+                self._sizes = counts.sort_by("family_id")["count"].to_numpy()
+            return self._sizes
+
+    def _common_families(self, rank: int) -> np.ndarray | None:
+        """Whether each family's sums weigh less than its cells, in order of id.
+
+        None leaves the fit to MLlib, where its copies of both sides' vectors weigh less still, or the
+        families are too many for a task.
+        """
+        cell_bytes, sums_bytes = least_squares.cell_type(rank).itemsize, 8 * least_squares.sums_width(rank)
+        if self.n_families * cell_bytes > BROADCAST_BYTES:
+            return None
+        sizes = self._family_sizes()
+        as_cells, as_sums = sizes * cell_bytes, self.family_tasks * sums_bytes
+        host_copies = min(self.n_cells, self.n_hosts * self.family_tasks)
+        copies_bytes = 4 * rank * (host_copies + np.minimum(sizes, self.host_blocks).sum())
+        is_common, is_lighter = as_sums < as_cells, np.minimum(as_cells, as_sums).sum() < copies_bytes
+        return is_common if is_lighter and is_common.sum() * sums_bytes <= MAX_SUMS_BYTES else None
+
+    def _continue(
+        self, families: DataFrame, is_common: np.ndarray, setting: Setting, implicit: bool
+    ) -> tuple[DataFrame, DataFrame]:
         """Both sides' (id, features) after the last iteration, from the families' after the first."""
 
-        def fetch(fitted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        def fetch(fitted: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             rows = fitted.toArrow().sort_by("id")
             values = rows["features"].combine_chunks().flatten().to_numpy()
-            return rows["id"].to_numpy(), values.reshape(-1, setting.rank)
+            return rows["id"].to_numpy(), values.reshape(-1, setting.rank), is_common
 
         hosts, known = self._by_host(), fetch(families)
         for _ in range(1, setting.max_iter):
@@ -124,7 +147,7 @@ class TrainingSet:
         with broadcast_scope():
             step = least_squares.Step(share(self.spark, known), setting.reg_param, implicit)
             fitted = materialize(hosts.mapInArrow(step.host_vectors, _VECTORS))
-        return fitted, self.spark.createDataFrame(pa.table(least_squares.vector_rows(*known)))
+        return fitted, self.spark.createDataFrame(pa.table(least_squares.vector_rows(*known[:2])))
 
     def _vectors(self, fitted: DataFrame, side: str) -> DataFrame:
         vectors = fitted.selectExpr("bigint(id) AS number", "CAST(features AS array<double>) AS features")
@@ -138,7 +161,9 @@ class TrainingSet:
             empty = (t.of(self.spark, []) for t in (tables.HOST_FACTORS, tables.FAMILY_FACTORS))
             return Factors(*empty)
         ensure_checkpoint_folder(self.spark)
-        by_sums = setting.max_iter > 1 and setting.reg_param > 0 and self._sums_are_smaller(setting.rank)
+        can_continue = setting.max_iter > 1 and setting.reg_param > 0
+        is_common = self._common_families(setting.rank) if can_continue else None
+        by_sums = is_common is not None
         model = ALS(
             rank=setting.rank,
             regParam=setting.reg_param,
@@ -152,7 +177,7 @@ class TrainingSet:
         ).fit(self.cells)
         hosts, families = model.userFactors, model.itemFactors
         if by_sums:
-            hosts, families = self._continue(families, setting, implicit)
+            hosts, families = self._continue(families, is_common, setting, implicit)
         return Factors(self._vectors(hosts, "host_id"), self._vectors(families, "family_id"))
 
 
@@ -233,7 +258,9 @@ def tune_als(
     def try_setting(setting: Setting) -> Trial:
         model = training_set.fit(setting, config.implicit, config.seed)
         tested = test.select("host_id", "family_id", "rating")
-        errors = materialize(scoring.prediction_errors(tested, model, "left"))
+        # Vectors are fitted in 32 bits, so the hosts' lose nothing by going through the join that way.
+        hosts = model.hosts.withColumn("features", F.col("features").cast("array<float>"))
+        errors = materialize(scoring.prediction_errors(tested, model._replace(hosts=hosts), "left"))
         measures = scoring.error_measures()
         scores = errors.agg(*(measures[name].alias(name) for name in ("n_test", "n_scored", "rmse")))
         worst = scoring.worst_predictions(errors.where(F.isnotnull("sq_error")))

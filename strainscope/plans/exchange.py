@@ -141,10 +141,11 @@ def import_report(store: Store, report_path: str) -> Snapshot:
 
 
 def _unambiguous(rows: DataFrame, *key: str) -> DataFrame:
-    """The distinct rows whose key has no second value."""
-    distinct = rows.distinct()
-    disputed = distinct.groupBy(*key).count().where(F.col("count") > 1)
-    return distinct.join(materialize(disputed), list(key), "left_anti")
+    """The distinct rows whose key has no second value, in one shuffle. Imported values are never null."""
+    values = [name for name in rows.columns if name not in key]
+    is_agreed = F.expr(" AND ".join(f"min({name}) = max({name})" for name in values)).alias("is_agreed")
+    merged = rows.groupBy(*key).agg(is_agreed, *(F.min(name).alias(name) for name in values))
+    return merged.where("is_agreed").select(*rows.columns)
 
 
 def _sound_cells(imported: Snapshot, folders: Mapping[str, str]) -> DataFrame:

@@ -1,8 +1,14 @@
 """Stage 2 shuffles less than a copy of each host's vector per iteration, however it is started."""
 
-from strainscope.config import AnalysisConfig, FactorConfig
+import numpy as np
+import pytest
+from pyspark.ml.recommendation import ALS
+
+from strainscope.config import SEED, AnalysisConfig, FactorConfig, Setting
+from strainscope.operators import factorization
 from strainscope.plans import analysis, exchange
 from strainscope.sources import tables, tuple_text
+from strainscope.sources.store import Store
 from tests.helpers import shuffled_bytes
 
 N_HOSTS, RANK, ITERATIONS = 40_000, 20, 6
@@ -34,3 +40,36 @@ def test_stage_two_is_fitted_once_across_a_restart(spark, tmp_path):
     assert 0 < shuffled_bytes(spark) - start < ONE_COPY_EACH
     assert again.version == first.version
     assert again.read(tables.HOST_FACTORS).count() == N_HOSTS
+
+
+@pytest.mark.parametrize("implicit", [False, True])
+def test_a_long_tail_of_rare_families_keeps_the_shuffle_small(spark, implicit):
+    family = "if(id % 13 = 0, pmod(hash(id), 3000), 50 * pmod(hash(id), 30))"
+    rated = spark.range(60_000).selectExpr(
+        "id div 3 AS host_id", f"{family} AS family_id", "id % 7 - 1D AS rating"
+    )
+    plain = ALS(rank=10, regParam=0.1, maxIter=7, implicitPrefs=implicit, seed=SEED).setNumBlocks(4)
+    start = shuffled_bytes(spark)
+    expected = plain.setNumItemBlocks(2).fit(rated.toDF("user", "item", "rating"))
+    between = shuffled_bytes(spark)
+    found = factorization.fit_als(rated, Setting(10, 0.1, 7), implicit)
+    assert shuffled_bytes(spark) - between < (between - start) / 2
+    for side, fitted in zip(found, (expected.userFactors, expected.itemFactors)):
+        ours, theirs = sorted(side.collect()), sorted(fitted.collect())
+        assert [row[0] for row in ours] == [row.id for row in theirs]
+        assert np.allclose([row.features for row in ours], [row.features for row in theirs], atol=1e-5)
+
+
+def test_importing_cells_sets_disputed_ones_aside_in_one_more_shuffle(spark, tmp_path):
+    root, folders = str(tmp_path / "run"), {"ratings": str(tmp_path / "ratings")}
+    cells = made_up_cells(spark)
+    repeated, disputed = cells.where("host_id = 1"), cells.where("host_id = 2").replace(1, 5, "n_detections")
+    tuple_text.format_ratings(cells.union(repeated).union(disputed)).write.text(folders["ratings"])
+    start = shuffled_bytes(spark)
+    exchange.import_run(spark, folders, root)
+    between = shuffled_bytes(spark)
+    exchange.check_split(Store(spark, f"{root}/imported/ratings").finished()).toArrow()
+    one_shuffle = shuffled_bytes(spark) - between
+    sound = analysis.stage_store(spark, root, analysis.MATRIX).finished().read(tables.RATINGS)
+    assert sound.count() == 4 * (N_HOSTS - 2) and sound.where("host_id IN (1, 2)").isEmpty()
+    assert between - start < 2.2 * one_shuffle
