@@ -16,11 +16,15 @@ from strainscope.sources.tables import DETECTIONS
 BATCHES = 3
 MIN_FILES_PER_BATCH = 4
 
+# A gzip file can't be split among tasks, so a shard is delivered in files of at most this many lines.
+MAX_LINES_PER_FILE = 250_000
+
 
 def deliver_log(log_lines: DataFrame) -> list[str]:
-    """Write (shard, line) as a text folder per shard and return the paths to load."""
+    """Write (shard, line) as a folder of gzipped text per shard and return the paths to load."""
     path = scratch_path(log_lines.sparkSession, "delivery")
-    log_lines.write.partitionBy("shard").text(path)
+    writer = log_lines.write.partitionBy("shard").option("maxRecordsPerFile", MAX_LINES_PER_FILE)
+    writer.text(path, compression="gzip")
     return [path]
 
 

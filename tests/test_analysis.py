@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from strainscope import cli
+from strainscope import cli, files
 from strainscope.config import GENERIC_FAMILIES, AnalysisConfig, ClusterConfig, FactorConfig, SplitConfig
 from strainscope.operators.factorization import NoModelError
 from strainscope.plans import analysis, stages
 from strainscope.queries import runs, shared_sql
-from strainscope.sources import tables
+from strainscope.sources import log_text, replay, tables
 from strainscope.sources.evidence import CLUSTER_HOSTS, read_cluster_hosts
 from tests.helpers import assert_kmeans_has_settled, fetch, file_states, rows, total_scatter
 
@@ -313,3 +313,15 @@ def test_the_parsed_log_is_stored_compactly(spark, tmp_path):
     loaded = analysis.load_logs(spark, write_shards(tmp_path), str(tmp_path / "run"))
     parts = Path(*loaded.paths(tables.DETECTIONS.name)).glob("part-*")
     assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+
+
+def test_a_delivered_log_is_compact_and_reads_back_line_for_line(spark):
+    # Made-up detections, and a blank line now and then.
+    fields = "md5(string(id % 5000)), id, 'TW', concat('JS_É.', id % 7), 'Bank'"
+    line = f"if(id % 100 = 0, '', concat_ws('\t', {fields})) AS line"
+    lines = spark.range(300_000, numPartitions=1).selectExpr("'shard1' AS shard", line)
+    paths = replay.deliver_log(lines)
+    assert files.total_bytes(spark, *paths) < lines.selectExpr("sum(length(line))").first()[0] / 2
+    delivered = log_text.read_log_lines(spark, paths)
+    assert len(delivered.inputFiles()) > 1
+    assert files.digest(delivered.select("line")) == files.digest(lines.select("line"))
